@@ -1,0 +1,68 @@
+"""Least squares and its penalised relatives.
+
+These problems depend on the rows only through their ``Moments``, so one scan serves a whole path of
+penalties. The target is the last of the measured columns; features are standardised and the target is not.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+
+from lendlens.operators.core.moments import Moments, reciprocal
+from lendlens.operators.models.linear import LinearModel
+from lendlens.operators.prepare.scaling import Scaler
+
+PERFECT_FIT = 1 - 1e-10
+
+
+def _normal_equations(moments: Moments) -> tuple[np.ndarray, np.ndarray]:
+    """Covariances among the standardised features, and of each with the target."""
+    return moments.correlation[:-1, :-1], moments.covariance[:-1, -1] * reciprocal(moments.sd[:-1])
+
+
+def _model(moments: Moments, coefficients: np.ndarray) -> LinearModel:
+    scaler = Scaler(moments.columns[:-1], moments.mean[:-1].tolist(), moments.sd[:-1].tolist())
+    return LinearModel(scaler, coefficients.tolist(), float(moments.mean[-1]))
+
+
+def ridge(moments: Moments, alpha: float = 0.0) -> LinearModel:
+    """Minimise the summed squared error plus ``alpha`` times the squared norm; 0 gives plain least squares."""
+    gram, link = _normal_equations(moments)
+    return _model(moments, np.linalg.lstsq(gram + alpha / moments.n * np.eye(len(link)), link)[0])
+
+
+def elastic_net(moments: Moments, alpha: float, l1_ratio: float = 1.0, max_sweeps: int = 20_000) -> LinearModel:
+    """Minimise half the mean squared error plus a penalty of which ``l1_ratio`` is L1; 1 gives the lasso."""
+    gram, link = _normal_equations(moments)
+    step = reciprocal(np.diag(gram) + alpha * (1 - l1_ratio))
+    coefficients = np.zeros(len(link))
+    for _ in range(max_sweeps):
+        previous = coefficients.copy()
+        for j in range(len(link)):
+            pull = link[j] - gram[j] @ coefficients + gram[j, j] * coefficients[j]
+            coefficients[j] = (pull - np.clip(pull, -alpha * l1_ratio, alpha * l1_ratio)) * step[j]
+        if np.abs(coefficients - previous).max() < 1e-12:
+            break
+    return _model(moments, coefficients)
+
+
+def mean_squared_error(model: LinearModel, moments: Moments) -> float:
+    """A model's error on the rows behind ``moments``, which need not be those it was fitted to."""
+    slopes = np.array(model.coefficients) * reciprocal(np.array(model.scaler.deviations))
+    contrast = np.append(slopes, -1.0)
+    bias = model.intercept + slopes @ (moments.mean[:-1] - model.scaler.means) - moments.mean[-1]
+    return float(max(contrast @ moments.covariance @ contrast, 0.0) + bias**2)
+
+
+def collinearity(moments: Moments) -> dict[str, tuple[float | None, float | None]]:
+    """Per column, the R-squared of its regression on all others and its variance inflation factor.
+
+    Both are ``None`` for a constant column, and the factor also for one that is explained perfectly.
+    """
+    correlation, found = moments.correlation, dict.fromkeys(moments.columns, (None, None))
+    for own in np.flatnonzero(moments.sd):
+        others = np.delete(np.arange(len(correlation)), own)
+        link = correlation[others, own]
+        r2 = float(np.clip(link @ np.linalg.lstsq(correlation[np.ix_(others, others)], link, 1e-13)[0], 0, 1))
+        found[moments.columns[own]] = (r2, None if r2 > PERFECT_FIT else 1 / (1 - r2))
+    return found

@@ -1,0 +1,65 @@
+"""Numbering terms, so that a model can hold one parameter per term and still have a bounded size."""
+
+import logging
+from dataclasses import dataclass
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from lendlens.functions.vectors import as_lists
+from lendlens.operators.core.ordering import ranked
+from lendlens.operators.core.reshape import aliased
+from lendlens.operators.text.corpus import Corpus
+from lendlens.runtime import materialize, task_count
+
+log = logging.getLogger(__name__)
+
+MAX_SLOTS = 2**21
+LEAST_DOCUMENTS_PER_TASK = 4_000
+
+
+@dataclass(frozen=True)
+class TermSlots:
+    """A vocabulary in which every term has a ``slot`` below ``size``.
+
+    Up to ``max_slots`` terms, each has a slot of its own and models are exact. Beyond that no term is
+    dropped: the commonest keep their own slots and the rarest share the last quarter, by hash.
+    """
+
+    vocabulary: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, vocabulary: DataFrame, max_slots: int = MAX_SLOTS) -> Self:
+        terms, slot = vocabulary.count(), F.col("rank") - 1
+        if terms > max_slots:
+            shared = max_slots // 4
+            own = max_slots - shared
+            log.warning("The rarest %d of %d terms share %d parameters.", terms - own, terms, shared)
+            slot = F.when(slot < own, slot).otherwise(own + F.pmod(F.xxhash64("term"), shared))
+        numbered = ranked(vocabulary, [F.desc("n_docs"), "term"]).withColumn("slot", slot.cast("int"))
+        return cls(materialize(numbered.select("term", "idf", "slot")), min(terms, max_slots))
+
+    def vectors(self, corpus: Corpus) -> DataFrame:
+        """The TF-IDF ``features`` of each document that has terms, as materialized MLlib vectors."""
+        weights = corpus.tfidf(self.vocabulary).groupBy(corpus.key, "slot").agg(F.sum("weight").alias("weight"))
+        entries = F.sort_array(F.collect_list(F.struct("slot", "weight")))
+        # The fields of a sparse vector. Passing them through Arrow only gives them the vector type.
+        fields = aliased(type=F.lit(0).cast("byte"), size=F.lit(self.size), indices=entries["slot"], values=entries["weight"])
+        packed = weights.groupBy(corpus.key).agg(F.struct(*fields).alias("features"))
+        tasks = task_count(packed.sparkSession, corpus.rows.count(), LEAST_DOCUMENTS_PER_TASK)
+        arranged = packed.repartition(tasks, corpus.key).sortWithinPartitions(corpus.key)
+        schema = StructType([packed.schema[corpus.key], StructField("features", VectorUDT())])
+        return materialize(arranged.mapInArrow(lambda batches: batches, schema))
+
+    def with_parameters(self, **parameters: np.ndarray) -> DataFrame:
+        """The vocabulary with more columns, each given as one value, or one row of values, per slot."""
+        columns = {name: values if values.ndim == 1 else as_lists(values) for name, values in parameters.items()}
+        table = pa.table({"slot": np.arange(self.size, dtype=np.int32), **columns})
+        per_slot = self.vocabulary.sparkSession.createDataFrame(table)
+        return materialize(self.vocabulary.drop(*parameters).join(per_slot, "slot").drop("slot"))
