@@ -74,6 +74,10 @@ class Blocks:
         """Other blocks derived from these."""
         return Blocks(self._blocks.map(change))
 
+    def merged(self, merge: Callable[[Any, Any], Any]) -> Any:
+        """All blocks merged into one, which suits blocks that have been mapped to summaries."""
+        return tree_merge(self._blocks, merge)
+
     def total(self, kernel: Callable[[Any, Any], Any], state: Any = None) -> Any:
         """The sum of ``kernel(block, state)`` over all blocks: arrays, numbers or nested lists of them."""
         shared = self._blocks.context.broadcast(state)

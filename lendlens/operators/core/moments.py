@@ -5,15 +5,13 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lendlens.errors import NotEnoughData
-from lendlens.operators.core.blocks import as_matrix, map_batches, tree_merge
+from lendlens.operators.core.blocks import Blocks, as_matrix, map_batches, tree_merge
 
 
-def _summarise(batch: pa.RecordBatch) -> dict:
-    rows = as_matrix(batch)
+def _summarise(rows: np.ndarray) -> dict:
     mean = rows.mean(axis=0)
     centred = rows - mean
     return {"n": len(rows), "mean": mean, "scatter": centred.T @ centred, "low": rows.min(0), "high": rows.max(0)}
@@ -48,7 +46,16 @@ class Moments:
     @classmethod
     def of(cls, df: DataFrame, columns: Sequence[str]) -> Self:
         """Measure the rows of ``df`` that have all ``columns``."""
-        pooled = tree_merge(map_batches(df.select(*columns).dropna(), _summarise), _pool)
+        summaries = map_batches(df.select(*columns).dropna(), lambda batch: _summarise(as_matrix(batch)))
+        return cls._from_pooled(tree_merge(summaries, _pool), columns)
+
+    @classmethod
+    def of_blocks(cls, blocks: Blocks, columns: Sequence[str]) -> Self:
+        """Measure blocks that hold exactly these ``columns``."""
+        return cls._from_pooled(blocks.map(_summarise).merged(_pool), columns)
+
+    @classmethod
+    def _from_pooled(cls, pooled: dict | None, columns: Sequence[str]) -> Self:
         if pooled is None:
             raise NotEnoughData("There are no complete rows.")
         varies = pooled["low"] < pooled["high"]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlens.functions.numeric import translate
 from lendlens.operators.models.base import Examples
-from lendlens.operators.models.linear import Logistic, LogisticModel
+from lendlens.operators.models.logistic import Logistic, LogisticModel
 from lendlens.operators.prepare.evidence import Binning, weights_of_evidence
 from lendlens.runtime import collect_bounded, local_table
 

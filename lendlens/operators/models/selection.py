@@ -2,28 +2,24 @@
 
 import itertools
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.functions.aggregates import pearson
-from lendlens.functions.vectors import expit
-from lendlens.operators.core.blocks import Blocks
 from lendlens.operators.core.moments import Moments
 from lendlens.operators.explore.association import contingency_counts, contingency_measures
 from lendlens.operators.models.base import Examples
-from lendlens.operators.models.regression import elastic_net
+from lendlens.operators.models.linear import elastic_net
+from lendlens.operators.models.logistic import Logistic, LogisticFits, logistic_fits
 from lendlens.operators.models.trees import Forest
 from lendlens.operators.prepare.evidence import Binning, weights_of_evidence
-from lendlens.operators.prepare.scaling import Scaler
 from lendlens.runtime import in_parallel, local_table, materialize
 
 Selector = Callable[[Examples, int], list[str]]
 
-MAX_NEWTON_STEPS = 30
-
 
 def _strongest(features: Sequence[str], strengths: Mapping[str, float | None], count: int) -> list[str]:
     return sorted(features, key=lambda feature: (-(strengths.get(feature) or 0.0), feature))[:count]
@@ -64,75 +60,37 @@ def by_lasso(examples: Examples, count: int) -> list[str]:
     return _strongest(examples.features, dict(zip(examples.features, survival)), count)
 
 
-def _logistic_sums(block: np.ndarray, fits: Sequence[tuple[list[int], np.ndarray]]) -> list:
-    """Loss, gradient and Hessian of each logistic regression, given as its columns and coefficients."""
-    label, sums = block[:, -1], []
-    for columns, coefficients in fits:
-        design = block[:, columns]
-        margin = design @ coefficients
-        chance = expit(margin)
-        loss = np.logaddexp(0, margin).sum() - label @ margin
-        sums.append([loss, (chance - label) @ design, (design.T * (chance * (1 - chance))) @ design])
-    return sums
-
-
-class _SubsetFits:
-    """Standardised L2 logistic regressions (c = 1) on many subsets of the features.
-
-    A wrapper compares dozens of subsets. Newton's method fits all of a step's candidates in the same few
-    scans, where a separate MLlib fit would take some twenty scans for each.
-    """
-
-    def __init__(self, examples: Examples):
-        examples.class_sizes()
-        self.position = {feature: place for place, feature in enumerate(examples.features, start=1)}
-        scaler = Scaler.fit(examples.rows, examples.features)
-        self.blocks = Blocks.of(scaler.transform(examples.rows), [F.lit(1.0), *scaler.outputs, examples.label])
-
-    def fit(self, subsets: Sequence[Sequence[str]]) -> list[tuple[float, np.ndarray]]:
-        """The summed log-loss and the coefficients of each subset."""
-        fits = [([0, *(self.position[name] for name in subset)], np.zeros(len(subset) + 1)) for subset in subsets]
-        for _ in range(MAX_NEWTON_STEPS):
-            sums, largest_step = self.blocks.total(_logistic_sums, fits), 0.0
-            for (_, coefficients), (_, gradient, hessian) in zip(fits, sums):
-                penalised = np.arange(len(coefficients)) > 0
-                step = np.linalg.solve(hessian + np.diag(penalised), gradient + penalised * coefficients)
-                coefficients -= step
-                largest_step = max(largest_step, np.abs(step).max())
-            if largest_step < 1e-4:
-                break
-        return [(loss, coefficients[1:]) for (_, coefficients), (loss, _, _) in zip(fits, sums)]
-
-    def best(self, subsets: Sequence[list[str]]) -> list[str]:
-        """The first of the subsets with the least log-loss."""
-        return subsets[int(np.argmin([loss for loss, _ in self.fit(subsets)]))]
+def _best_subset(fits: LogisticFits, subsets: Iterable[Sequence[str]]) -> list[str]:
+    """The first of the subsets whose logistic regression has the least log-loss."""
+    models = fits.fit([(Logistic(), subset) for subset in subsets])
+    return list(min(models, key=lambda model: model.log_loss).features)
 
 
 def forward(examples: Examples, count: int) -> list[str]:
     """Wrapper: keep adding the feature that most lowers the logistic log-loss."""
-    fits, chosen = _SubsetFits(examples), []
-    with fits.blocks:
+    chosen: list[str] = []
+    with logistic_fits(examples) as fits:
         while len(chosen) < min(count, len(examples.features)):
-            chosen = fits.best([[*chosen, name] for name in sorted(examples.features) if name not in chosen])
+            chosen = _best_subset(fits, ([*chosen, name] for name in sorted(examples.features) if name not in chosen))
     return chosen
 
 
 def backward(examples: Examples, count: int) -> list[str]:
     """Wrapper: keep removing the feature whose loss hurts the logistic log-loss least."""
-    fits, chosen = _SubsetFits(examples), sorted(examples.features)
-    with fits.blocks:
+    chosen = sorted(examples.features)
+    with logistic_fits(examples) as fits:
         while len(chosen) > count:
-            chosen = fits.best([list(subset) for subset in itertools.combinations(chosen, len(chosen) - 1)])
+            chosen = _best_subset(fits, itertools.combinations(chosen, len(chosen) - 1))
     return chosen
 
 
 def recursive(examples: Examples, count: int) -> list[str]:
     """Wrapper: keep refitting and removing the feature with the smallest standardised coefficient."""
-    fits, chosen = _SubsetFits(examples), sorted(examples.features)
-    with fits.blocks:
+    chosen = sorted(examples.features)
+    with logistic_fits(examples) as fits:
         while len(chosen) > count:
-            [(_, coefficients)] = fits.fit([chosen])
-            chosen = _strongest(chosen, dict(zip(chosen, np.abs(coefficients))), len(chosen) - 1)
+            [model] = fits.fit([(Logistic(), chosen)])
+            chosen = _strongest(chosen, dict(zip(chosen, map(abs, model.coefficients))), len(chosen) - 1)
     return chosen
 
 

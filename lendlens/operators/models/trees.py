@@ -25,7 +25,7 @@ from lendlens.operators.models.base import Examples, MllibModel, score_all
 from lendlens.runtime import in_parallel, local_table
 
 LEAST_TREES_PER_GROVE = 25
-LEAST_VALIDATION_ROWS = 50
+LEAST_VALIDATION_ROWS = 15
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from lendlens.jobs import job
 from lendlens.operators.core.moments import Moments
 from lendlens.operators.core.sampling import sample_rows
 from lendlens.operators.explore.gaps import gap_evidence, gap_patterns, gaps_by_group, mean_fill_audit
-from lendlens.operators.models.regression import ridge
+from lendlens.operators.models.linear import ridge
 from lendlens.operators.prepare.imputation import GroupImputer, Imputer
 from lendlens.plans.applications.inputs import (
     CATEGORIES,

@@ -14,7 +14,7 @@ from lendlens.operators.evaluate.fairness import group_rates
 from lendlens.operators.evaluate.ranking import auc_by, ranking_quality
 from lendlens.operators.evaluate.thresholds import cheapest_thresholds, cost_curves
 from lendlens.operators.models.base import Examples, Prepared, PreparedModel, SideBySide, score_all
-from lendlens.operators.models.linear import Logistic
+from lendlens.operators.models.logistic import Logistic
 from lendlens.operators.models.scorecard import Scorecard
 from lendlens.operators.models.trees import BoostedTrees, impurity_importances
 from lendlens.operators.models.validation import best_model, fit_all, fold_summary, out_of_fold_scores

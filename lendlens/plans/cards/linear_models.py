@@ -14,9 +14,9 @@ from lendlens.operators.evaluate.losses import margin_losses
 from lendlens.operators.evaluate.ranking import auc_by
 from lendlens.operators.evaluate.thresholds import confusion
 from lendlens.operators.models.base import Prepared
-from lendlens.operators.models.kernel import KernelSvm
-from lendlens.operators.models.linear import LinearSvm, Logistic
-from lendlens.operators.models.validation import fit_variants, long_scores, out_of_fold_scores
+from lendlens.operators.models.logistic import Logistic, logistic_fits
+from lendlens.operators.models.svm import KernelSvm, LinearSvm
+from lendlens.operators.models.validation import long_scores, out_of_fold_scores
 from lendlens.operators.prepare.encoding import OneHot
 from lendlens.plans.cards.features import (
     KEY,
@@ -29,7 +29,7 @@ from lendlens.plans.cards.features import (
     utilisation,
 )
 from lendlens.plans.policy import FOLDS, TARGET
-from lendlens.runtime import in_parallel, local_table, materialize
+from lendlens.runtime import local_table, materialize
 from lendlens.sources.store import Store
 from lendlens.sources.tables import BILLS, CARD_ACCOUNTS
 
@@ -73,7 +73,8 @@ def baseline_feature_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         "oldest_utilisation": [*examples.without("utilisation").features, "oldest_utilisation"],
         "with_raw_bills": [*SCORING_FEATURES, *BILLS],
     }
-    models = fit_variants(Logistic(), {name: train.using(own) for name, own in features.items()})
+    with logistic_fits(train.using(sorted(set().union(*features.values())))) as fits:
+        models = dict(zip(features, fits.fit([(Logistic(), own) for own in features.values()])))
     scores = long_scores(test.rows, models, [TARGET])
     sizes = local_table(spark, [(name, len(own)) for name, own in features.items()], "model string, n_features int")
     measures = auc_by(scores, "pd", TARGET, ["model"]).join(confusion(scores, "pd", TARGET, [0.5], ["model"]), "model")
@@ -90,13 +91,13 @@ def logistic_odds_path(spark: SparkSession, data_dir: str) -> DataFrame:
     A smaller ``c`` is a stronger penalty. Effects that keep their order along the path can be trusted.
     """
     examples = card_examples(spark, data_dir)
-
-    def effects(setting: tuple[str, float]) -> DataFrame:
-        weighting, c = setting
-        model = Logistic(c, balanced=weighting == "balanced").fit(examples)
-        return marginal_effects(examples.rows, model, TARGET).withColumns({"weighting": F.lit(weighting), "c": F.lit(c)})
-
-    return union_all(in_parallel(effects, product(["plain", "balanced"], [0.01, 0.1, 1.0, 10.0])))
+    path = [Logistic(c, balanced) for balanced, c in product([False, True], [0.01, 0.1, 1.0, 10.0])]
+    with logistic_fits(examples) as fits:
+        models = fits.fit([(settings, examples.features) for settings in path])
+    return union_all(
+        effects.withColumns({"weighting": F.lit("balanced" if settings.balanced else "plain"), "c": F.lit(settings.c)})
+        for settings, effects in zip(path, marginal_effects(examples.rows, models, TARGET))
+    )
 
 
 @job("account_id bigint, feature string, contribution double, intercept double, pd double, reason_rank int")

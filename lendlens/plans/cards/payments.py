@@ -13,7 +13,7 @@ from lendlens.operators.core.quantiles import inner_levels, quantiles
 from lendlens.operators.core.reshape import aliased, fan_out
 from lendlens.operators.core.sampling import held_out
 from lendlens.operators.evaluate.losses import regression_errors
-from lendlens.operators.models.regression import collinearity, elastic_net, mean_squared_error, ridge
+from lendlens.operators.models.linear import collinearity, elastic_net, mean_squared_error, ridge
 from lendlens.operators.prepare.scaling import polynomial_terms
 from lendlens.plans.cards.features import KEY, accounts, is_usable
 from lendlens.plans.policy import TARGET, TEST_SHARE
@@ -132,6 +132,10 @@ def polynomial_ridge_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 @job("feature string, n bigint, r2 double, vif double")
 def variance_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the other raw amounts explain each one; a high factor makes its coefficient unstable."""
-    moments = Moments.of(CARD_ACCOUNTS.read(spark, data_dir), ["limit_bal", "age", *BILLS, *PAYMENTS])
-    rows = [(feature, moments.n, *measures) for feature, measures in collinearity(moments).items()]
+    amounts = ["limit_bal", "age", *BILLS, *PAYMENTS]
+    try:
+        moments = Moments.of(CARD_ACCOUNTS.read(spark, data_dir), amounts)
+        rows = [(feature, moments.n, *measures) for feature, measures in collinearity(moments).items()]
+    except NotEnoughData:
+        rows = [(feature, 0, None, None) for feature in amounts]
     return local_table(spark, rows, variance_inflation.schema)

@@ -10,7 +10,7 @@ from lendlens.functions.numeric import first_match
 from lendlens.jobs import job
 from lendlens.operators.core.reshape import union_all
 from lendlens.operators.evaluate.multiclass import HUMAN_QUEUE, route
-from lendlens.operators.models.linear import Logistic
+from lendlens.operators.models.logistic import Logistic
 from lendlens.operators.text.classify import fit_logistic
 from lendlens.operators.text.corpus import Corpus
 from lendlens.plans.cards.features import card_examples, with_features

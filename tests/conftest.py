@@ -5,34 +5,43 @@ import pytest
 
 from lendlens.session import local_session
 from lendlens.sources.store import Store
+from tests import made_up
+from tests.support import Runs
 
 
 @pytest.fixture(scope="session")
 def spark():
-    """Adaptive coalescing is off, so that even tiny inputs cross partition boundaries."""
     settings = {
+        # Without coalescing, even tiny inputs cross partition boundaries.
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        # No result may depend on the session's time zone.
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        # Tiny jobs never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.log.level": "ERROR",
     }
-    session = local_session(os.cpu_count(), settings)
+    session = local_session(8, settings)
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir():
+    """The smallest of the sample data sets."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def tiny(data_root):
-    return str(data_root / "sf0.001")
+def data_dir(tmp_path_factory):
+    """Made-up tables with planted signal and odd rows."""
+    return made_up.write_tables(tmp_path_factory.mktemp("made-up"))
 
 
 @pytest.fixture(scope="session")
-def small(data_root):
-    return str(data_root / "sf0.01")
+def run_jobs(spark, data_dir, tmp_path_factory):
+    """Runs the named jobs side by side, by default on the made-up tables."""
+    return lambda *names, on=data_dir: Runs(spark, names, on, tmp_path_factory.mktemp("runs"))
 
 
 @pytest.fixture
