@@ -103,7 +103,8 @@ def values_at(
     ]
     if not brackets:
         return {}
-    while any(bracket.inside > bracket_rows for bracket in brackets):
+    # The two rows around a position may stay inside however tight the bracket gets.
+    while any(bracket.inside - 2 > bracket_rows for bracket in brackets):
         brackets = _narrow(values, brackets)
     found: dict[str, list[float]] = {}
     for bracket, value in zip(brackets, _resolve(values, brackets)):

@@ -30,7 +30,7 @@ def _deal(df: DataFrame, key: str, stratify: str | None, sizes: Callable[[int],
     Only the random numbers at which a new part begins are looked up, so the rows themselves never move.
     """
     draw = uniform(key, "split", seed)
-    stratum = F.lit("all") if stratify is None else F.array(stratify).cast("string")
+    stratum = F.lit("all") if stratify is None else F.concat_ws("=", F.lit(stratify), F.col(stratify))
     starts = values_at(
         df.select(stratum.alias("series"), draw.alias("value")),
         lambda _, n: [start for start in itertools.accumulate(sizes(n)) if start < n],

@@ -82,10 +82,10 @@ def nearest_mean(points: np.ndarray, labels) -> np.ndarray:
     return np.unique(labels)[((means**2).sum(axis=1) - 2 * points @ means.T).argmin(axis=1)]
 
 
-def kmeans(points: np.ndarray, k: int, starts: int = 10) -> np.ndarray:
+def kmeans(points: np.ndarray, k: int, starts: int = 20) -> np.ndarray:
     random, runs = np.random.default_rng(0), []
     for _ in range(starts):
-        labels = random.integers(k, size=len(points))
+        labels = np.argmin([np.linalg.norm(points - seed, axis=1) for seed in random.choice(points, k)], axis=0)
         for _ in range(40):
             labels = nearest_mean(points, labels)
         runs.append(labels)
