@@ -42,7 +42,7 @@ class Itemsets:
     @classmethod
     def mine(cls, baskets: DataFrame, min_support: float, min_count: int = 1) -> "Itemsets":
         """All itemsets, of any size, that reach both limits. Empty baskets count towards the total."""
-        with cached(baskets.select("items")) as items:
+        with cached(materialize(baskets.select("items"))) as items:
             n = items.count()
             needed = _needed(n, min_support, min_count)
             if needed > n:
@@ -51,15 +51,11 @@ class Itemsets:
             found = FPGrowth(minSupport=(needed - 0.5) / n).fit(items).freqItemsets
             return cls(materialize(found.select(*aliased(items=F.sort_array("items"), n=F.col("freq")))), n)
 
-    def support(self, count: str = "n") -> Column:
-        """A count as a share of the baskets."""
-        return F.try_divide(count, F.lit(self.n_baskets))
-
     def report(self) -> DataFrame:
         """The itemsets spelled out, with ``n_items``, ``n_baskets`` and ``support``, then any further columns."""
         others = [column for column in self.table.columns if column not in ("items", "n")]
-        described = aliased(itemset=spelled("items"), n_items=F.size("items"), n_baskets=F.col("n"), support=self.support())
-        return self.table.select(*described, *others)
+        described = aliased(itemset=spelled("items"), n_items=F.size("items"), n_baskets=F.col("n"))
+        return self.table.select(*described, (F.col("n") / self.n_baskets).alias("support"), *others)
 
     def condensed(self) -> "Itemsets":
         """Add ``is_closed`` (no superset is as frequent) and ``is_maximal`` (no superset is frequent).
@@ -81,8 +77,9 @@ def take_up_sequences(
     """
     first_uses = events.groupBy(by, item).agg(F.min(time).alias("time"))
     steps = baskets_by(first_uses, [by, "time"], item)
-    histories = steps.groupBy(by).agg(F.sort_array(F.collect_list(F.struct("time", "items")))["items"].alias("sequence"))
-    with cached(histories.select("sequence")) as sequences:
+    # A history holds each item once, so the catalogue bounds its length.
+    history = F.sort_array(F.collect_list(F.struct("time", "items")))["items"]
+    with cached(materialize(steps.groupBy(by).agg(history.alias("sequence")).drop(by))) as sequences:
         n, longest = sequences.agg(F.count("*"), F.max(F.size("sequence"))).first()
         needed = _needed(n, min_support, min_count)
         if needed > n:

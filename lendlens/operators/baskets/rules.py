@@ -38,7 +38,8 @@ def lift_reaches(limit: float) -> Column:
 def _split_into_rules(itemsets: DataFrame, min_confidence: float, by: Sequence[str] = ()) -> DataFrame:
     """The rules from ``items``, ``n`` and ``n_baskets`` of itemsets whose subsets are all listed too."""
     splits = itemsets.withColumn("antecedent", F.explode(_proper_subsets("items")))
-    rules = splits.select(*by, "antecedent", *aliased(consequent=F.array_except("items", "antecedent"), n_both=F.col("n")), "n_baskets")
+    remainder = aliased(consequent=F.array_except("items", "antecedent"), n_both=F.col("n"))
+    rules = splits.select(*by, "antecedent", *remainder, "n_baskets")
     for side in SIDES:
         rules = rules.join(itemsets.select(*by, "items", "n").toDF(*by, side, f"n_{side}"), [*by, side])
 
@@ -80,7 +81,7 @@ def pruned(rules: DataFrame) -> DataFrame:
     remaining rules that mirror each other, the more confident one stays.
     """
     rules = materialize(rules)
-    simpler = rules.select("antecedent", "consequent", "n_both", "n_antecedent").toDF("part", "consequent", "both", "base")
+    simpler = rules.select(*SIDES, "n_both", "n_antecedent").toDF("part", "consequent", "both", "base")
     parts = rules.withColumn("part", F.explode(_proper_subsets("antecedent"))).join(simpler, ["part", "consequent"])
     decorated = parts.where(wide(F.col("both")) * F.col("n_antecedent") >= wide(F.col("n_both")) * F.col("base"))
     kept = rules.join(decorated.select(*SIDES), SIDES, "left_anti")
@@ -93,10 +94,11 @@ def prospects(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     Best means most confident, then shortest, then first by name. Rules are matched once per distinct
     basket, through an equality join on the antecedent's first item.
     """
-    single = rules.where(F.size("consequent") == 1)
-    offers = single.select(*aliased(first=F.col("antecedent")[0], item=F.col("consequent")[0]), "antecedent", "confidence", "lift")
+    ends = aliased(first=F.col("antecedent")[0], item=F.col("consequent")[0])
+    offers = rules.where(F.size("consequent") == 1).select(*ends, "antecedent", "confidence", "lift")
     held = baskets.select("items").distinct().withColumn("first", F.explode("items"))
     applies = (F.size(F.array_except("antecedent", "items")) == 0) & ~F.array_contains("items", F.col("item"))
     matched = lookup(held, materialize(offers), ["first"], "inner").where(applies).drop("first")
-    best = first_per_group(matched, ["items", "item"], [F.desc("confidence"), F.size("antecedent"), spelled("antecedent")])
+    preference = [F.desc("confidence"), F.size("antecedent"), spelled("antecedent")]
+    best = first_per_group(matched, ["items", "item"], preference)
     return lookup(baskets, materialize(best), ["items"], "inner")

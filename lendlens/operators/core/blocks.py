@@ -6,6 +6,7 @@ on the executors as blocks of one Arrow batch each; only model-sized state and s
 live in an RDD because that gives a tree-shaped reduction and spares each scan the planning of a query.
 """
 
+import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
@@ -16,6 +17,9 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 
+# About this many partial results meet at each level of a reduction.
+FAN_IN = 10
+
 
 def as_matrix(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
     """Numeric Arrow columns as a matrix of doubles."""
@@ -48,8 +52,8 @@ def _merge_present(merge: Callable[[Any, Any], Any], left: Any, right: Any) -> A
 def tree_merge(parts: RDD, merge: Callable[[Any, Any], Any] = _add) -> Any:
     """Merge partial results on the executors, by default by adding them up; ``None`` without any."""
     combine = partial(_merge_present, merge)
-    partitions = parts.getNumPartitions()
-    return parts.treeAggregate(None, combine, combine, depth=1 if partitions <= 32 else 3)
+    depth = math.ceil(math.log(max(parts.getNumPartitions(), 2), FAN_IN))
+    return parts.treeAggregate(None, combine, combine, depth)
 
 
 class Blocks:

@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from lendlens.functions.numeric import total
 from lendlens.operators.core.ordering import running
@@ -13,13 +13,21 @@ from lendlens.runtime import materialize
 BROADCAST_BYTES = 32 * 2**20
 
 
+def _bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StringType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = total(_bytes(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0), lambda size, element: size + _bytes(element, kind.elementType))
+    else:
+        return F.lit(8)
+    return 8 + F.coalesce(content, F.lit(0))
+
+
 def approximate_bytes(df: DataFrame) -> int:
-    """The size of a table as measured from its values, which Catalyst can only guess after an explode."""
-    sizes = [F.lit(8 * len(df.columns))]
-    for field in df.schema:
-        if isinstance(field.dataType, StringType | ArrayType | StructType):
-            sizes.append(F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0)))
-    return df.agg(F.sum(total(sizes))).first()[0] or 0
+    """The size of a table as measured from its values, which Catalyst can only guess after a join or explode."""
+    return df.agg(F.sum(_bytes(F.struct(*df.columns), df.schema))).first()[0] or 0
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

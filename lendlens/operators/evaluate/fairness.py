@@ -74,13 +74,13 @@ def score_drift(
 def mix_drift(counts: DataFrame, period: str, level: str, baseline: DataFrame) -> DataFrame:
     """Add to counts ``n`` per period and level their ``share``, the ``baseline_share`` and the ``share_shift``.
 
-    ``baseline`` holds the rows to compare with. A level absent from them had a share of 0. Null is a level.
+    ``baseline`` holds counts ``n`` by level too, and a level absent from it had a share of 0. Null is a
+    level. Both tables are read more than once, so they should be materialized.
     """
     key = F.struct(level).alias("_level")
-    usual = materialize(baseline.groupBy(level).count().select(key, "count"))
-    usual_rows = number(usual.agg(F.sum("count")).first()[0])
-    counts = materialize(counts)
+    usual = baseline.groupBy(level).agg(F.sum("n").alias("_usual")).select(key, "_usual")
+    usual_rows = number(baseline.agg(F.sum("n")).first()[0])
     sizes = counts.groupBy(period).agg(F.sum("n").alias("_size"))
     joined = lookup(counts, sizes, [period]).select("*", key).join(usual, "_level", "left")
-    now, then = F.col("n") / F.col("_size"), F.coalesce("count", F.lit(0)) / usual_rows
+    now, then = F.col("n") / F.col("_size"), F.coalesce("_usual", F.lit(0)) / usual_rows
     return joined.select(*counts.columns, *aliased(share=now, baseline_share=then, share_shift=now - then))

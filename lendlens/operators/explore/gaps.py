@@ -65,7 +65,9 @@ def gap_evidence(df: DataFrame, gaps: Mapping[str, Column], proxies: Sequence[st
         series[f"{proxy} with {name}"] = F.when(gap, F.col(proxy))
         series[f"{proxy} without {name}"] = F.when(~gap, F.col(proxy))
     outcome = F.when(F.col(target).isin(0, 1), F.col(target))
-    rates = {name: F.array(share(gap), mean_where(outcome, gap), mean_where(outcome, ~gap)) for name, gap in gaps.items()}
+    rates = {
+        name: F.array(share(gap), mean_where(outcome, gap), mean_where(outcome, ~gap)) for name, gap in gaps.items()
+    }
     middle, measured = together(lambda: medians(df, series), df.agg(*aliased(**rates)).first)
 
     rows = []

@@ -64,7 +64,9 @@ def _newton_sums(block: np.ndarray, problems: Sequence[dict]) -> list:
         weight, margin = problem["class_weights"][label.astype(int)], design @ problem["point"]
         chance = expit(margin)
         loss = weight @ (np.logaddexp(0, margin) - label * margin)
-        sums.append([loss, (weight * (chance - label)) @ design, (design.T * (weight * chance * (1 - chance))) @ design])
+        gradient = (weight * (chance - label)) @ design
+        hessian = (design.T * (weight * chance * (1 - chance))) @ design
+        sums.append([loss, gradient, hessian])
     return sums
 
 

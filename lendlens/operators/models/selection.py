@@ -102,4 +102,5 @@ def selection_stability(
     picks = in_parallel(lambda task: selectors[task[0]](examples.where(F.col(fold) != task[1]), count), tasks)
     tally = Counter((method, feature) for (method, _), picked in zip(tasks, picks) for feature in picked)
     rows = [(*pair, tally[pair], tally[pair] / len(folds)) for pair in itertools.product(selectors, examples.features)]
-    return local_table(examples.rows.sparkSession, rows, "method string, feature string, n_selected int, survival double")
+    schema = "method string, feature string, n_selected int, survival double"
+    return local_table(examples.rows.sparkSession, rows, schema)

@@ -39,7 +39,9 @@ class Tree:
     def fit(self, examples: Examples) -> MllibModel:
         if examples.rows.isEmpty():
             raise NotEnoughData("A tree needs rows.")
-        tree = DecisionTreeRegressor(maxDepth=self.max_depth, minInstancesPerNode=self.min_leaf, maxBins=self.bins, seed=SEED)
+        tree = DecisionTreeRegressor(
+            maxDepth=self.max_depth, minInstancesPerNode=self.min_leaf, maxBins=self.bins, seed=SEED
+        )
         return MllibModel(examples.features, tree.fit(examples.vectors()))
 
 

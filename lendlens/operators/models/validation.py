@@ -38,7 +38,9 @@ def _scored_without(examples: Examples, learner: Learner, held_out: Column, keep
     return materialize(model.score(examples.rows.where(held_out), "pd").select(*keep, examples.label, "pd"))
 
 
-def out_of_fold_scores(examples: Examples, learners: Mapping[str, Learner], fold: str, folds: Iterable[int]) -> DataFrame:
+def out_of_fold_scores(
+    examples: Examples, learners: Mapping[str, Learner], fold: str, folds: Iterable[int]
+) -> DataFrame:
     """The ``pd`` of every example from each ``model``, fitted with all its preparation to the other folds."""
 
     def run(task: tuple[str, int]) -> DataFrame:

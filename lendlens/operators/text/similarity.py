@@ -41,7 +41,10 @@ def _vectors(corpus: Corpus, is_query: Column) -> DataFrame:
     entry = F.struct(*aliased(term=F.xxhash64("term"), weight=weight))
     entries = F.sort_array(F.collect_list(F.when(F.col("shared"), entry)))
     summary = aliased(
-        length=F.sqrt(F.sum(weight * weight)), shape=F.xxhash64(entries), terms=entries["term"], weights=entries["weight"]
+        length=F.sqrt(F.sum(weight * weight)),
+        shape=F.xxhash64(entries),
+        terms=entries["term"],
+        weights=entries["weight"],
     )
     weighted = lookup(counts, materialize(vocabulary), ["term"], "inner")
     return materialize(weighted.groupBy(F.col(corpus.key).alias("id"), "is_query").agg(*summary))
@@ -102,7 +105,12 @@ def _pair_cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def near_duplicates(
-    corpus: Corpus, is_query: Column, min_cosine: float = 0.9, bands: int = 32, hashes_per_band: int = 6, seed: int = SEED
+    corpus: Corpus,
+    is_query: Column,
+    min_cosine: float = 0.9,
+    bands: int = 32,
+    hashes_per_band: int = 6,
+    seed: int = SEED,
 ) -> DataFrame:
     """For each query document that nearly copies one of the others: a ``match_id`` and their ``cosine``.
 

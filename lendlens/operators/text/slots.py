@@ -19,7 +19,7 @@ from lendlens.runtime import materialize, task_count
 
 log = logging.getLogger(__name__)
 
-MAX_SLOTS = 2**21
+MAX_SLOTS = 2**20
 LEAST_DOCUMENTS_PER_TASK = 4_000
 
 
@@ -50,7 +50,8 @@ class TermSlots:
         weights = corpus.tfidf(self.vocabulary).groupBy(corpus.key, "slot").agg(F.sum("weight").alias("weight"))
         entries = F.sort_array(F.collect_list(F.struct("slot", "weight")))
         # The fields of a sparse vector. Passing them through Arrow only gives them the vector type.
-        fields = aliased(type=F.lit(0).cast("byte"), size=F.lit(self.size), indices=entries["slot"], values=entries["weight"])
+        sparse = F.lit(0).cast("byte")
+        fields = aliased(type=sparse, size=F.lit(self.size), indices=entries["slot"], values=entries["weight"])
         packed = weights.groupBy(corpus.key).agg(F.struct(*fields).alias("features"))
         tasks = task_count(packed.sparkSession, corpus.rows.count(), LEAST_DOCUMENTS_PER_TASK)
         arranged = packed.repartition(tasks, corpus.key).sortWithinPartitions(corpus.key)

@@ -30,7 +30,8 @@ def cluster_documents(corpus: Corpus, k: int, starts: int = 10, seed: int = SEED
         runs = in_parallel(lambda own: KMeans(k=k, seed=own, maxIter=50, tol=2e-3).fit(vectors), seeds)
         best = min(runs, key=lambda run: run.summary.trainingCost)
         assigned = materialize(best.transform(vectors).select(corpus.key, "prediction"))
-    standings = sorted(assigned.groupBy("prediction").agg(-F.count("*"), F.min(corpus.key)).collect(), key=lambda r: r[1:])
+    clusters = assigned.groupBy("prediction").agg(*aliased(size=F.count("*"), smallest=F.min(corpus.key))).collect()
+    standings = sorted(clusters, key=lambda row: (-row.size, row.smallest))
     numbers = {row.prediction: number for number, row in enumerate(standings)}
     return assigned.select(corpus.key, translate(F.col("prediction"), numbers).alias("cluster_id"))
 
@@ -49,9 +50,9 @@ def latent_dimensions(corpus: Corpus, count: int) -> tuple[list[float], DataFram
 
 def latent_scores(corpus: Corpus, singular_values: list[float], vocabulary: DataFrame) -> DataFrame:
     """Each document's ``score`` on each ``topic`` of ``latent_dimensions``, numbered from 1."""
-    topics = (
-        F.struct(*aliased(topic=F.lit(i + 1), singular_value=F.lit(value), score=F.sum(F.col("weight") * F.col("loadings")[i])))
-        for i, value in enumerate(singular_values)
-    )
+    topics = []
+    for index, value in enumerate(singular_values):
+        score = F.sum(F.col("weight") * F.col("loadings")[index])
+        topics.append(F.struct(*aliased(topic=F.lit(index + 1), singular_value=F.lit(value), score=score)))
     scores = corpus.tfidf(vocabulary).groupBy(corpus.key).agg(F.array(*topics).alias("topics"))
     return scores.select(corpus.key, F.inline("topics"))

@@ -11,6 +11,7 @@ from lendlens.operators.explore import association, checks, profile, rates
 from lendlens.plans.applications import gaps
 from lendlens.plans.applications.inputs import (
     CATEGORIES,
+    EMPLOYMENT,
     INCOME,
     KEY,
     NUMERIC,
@@ -25,7 +26,7 @@ from lendlens.sources.store import Store
 from lendlens.sources.tables import APPLICATIONS
 
 QUANTILE_BINS = {"debt_to_income": 5, "loan_amount_pln": 5, "credit_utilization": 10, "num_existing_loans": 10}
-HISTOGRAM_COLUMNS = ["age", INCOME, "debt_to_income", "credit_utilization", "loan_amount_pln", "employment_length_years"]
+HISTOGRAM_COLUMNS = ["age", INCOME, "debt_to_income", "credit_utilization", "loan_amount_pln", EMPLOYMENT]
 
 
 def _quality_checks(delivered: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -55,7 +56,8 @@ def _segment_rates(settled: DataFrame) -> DataFrame:
     }
     named = materialize(rates.rate_by_segment(settled, segments, TARGET).withColumnRenamed("segment", "level"))
     overall = named.where(F.col("level") == "all").first()["rate"]
-    report = rates.rate_by_level(settled, CATEGORIES, TARGET).unionByName(named.withColumn("dimension", F.lit("segment")))
+    levels = rates.rate_by_level(settled, CATEGORIES, TARGET)
+    report = levels.unionByName(named.withColumn("dimension", F.lit("segment")))
     return report.withColumn("overall_rate", F.lit(overall).cast("double"))
 
 
@@ -155,7 +157,8 @@ def target_correlation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Where the rank correlations are much stronger than Pearson's, outliers are hiding a real link.
     """
-    return association.target_correlations(materialize(settled_applications(spark, data_dir, *NUMERIC)), NUMERIC, TARGET)
+    rows = materialize(settled_applications(spark, data_dir, *NUMERIC))
+    return association.target_correlations(rows, NUMERIC, TARGET)
 
 
 @job("column_a string, column_b string, n bigint, levels_a bigint, levels_b bigint, chi2 double, cramers_v double")

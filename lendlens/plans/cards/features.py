@@ -107,4 +107,5 @@ def stratified_split_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = CARD_ACCOUNTS.read(spark, data_dir, TARGET)
     dealt = rows.withColumn("fold", fold_numbers(rows, KEY, TARGET, len(FOLDS), TEST_SHARE))
     is_test = F.col("fold") == TEST_FOLD
-    return dealt.withColumns({"side": F.when(is_test, "test").otherwise("train"), "fold": F.when(~is_test, F.col("fold"))})
+    side = F.when(is_test, "test").otherwise("train")
+    return dealt.withColumns({"side": side, "fold": F.when(~is_test, F.col("fold"))})

@@ -142,10 +142,11 @@ def unsupervised_feature_comparison(spark: SparkSession, data_dir: str) -> DataF
 
     Components and segments are refitted inside each fold, like everything else.
     """
+    as_prepared = Logistic(standardise=False)
     learners = {
         "raw": Logistic(),
-        "components": Prepared(lambda own: PrincipalComponents.fit(own.rows, own.features, 4), Logistic(standardise=False)),
-        "segments": Prepared(lambda own: SegmentFeatures.fit(own.rows, KEY, own.features, 4), Logistic(standardise=False)),
+        "components": Prepared(lambda own: PrincipalComponents.fit(own.rows, own.features, 4), as_prepared),
+        "segments": Prepared(lambda own: SegmentFeatures.fit(own.rows, KEY, own.features, 4), as_prepared),
     }
     scores = out_of_fold_scores(folded_examples(spark, data_dir), learners, "fold", FOLDS)
     return auc_by(scores, "pd", TARGET, ["model", "fold"]).withColumnsRenamed({"model": "variant", "n": "n_scored"})

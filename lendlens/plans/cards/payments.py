@@ -40,10 +40,6 @@ def _usable_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts(spark, data_dir).where(is_usable() & _is_payer()).withColumns(derived)
 
 
-def _line(df: DataFrame, x: Column, y: Column) -> tuple[float | None, float | None]:
-    return tuple(df.agg(intercept(x, y), slope(x, y)).first())
-
-
 @job("account_id bigint, is_test boolean, log_payment double, predicted double, residual double")
 def payment_elasticity_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Fit log payment on log bill for the paying training accounts, and predict it for all paying accounts.
@@ -54,7 +50,8 @@ def payment_elasticity_model(spark: SparkSession, data_dir: str, out: str | None
     rows = CARD_ACCOUNTS.read(spark, data_dir, PAYMENT, BILL, TARGET)
     log_bill, log_payment = (F.when(_is_payer(), F.log10(column)) for column in (BILL, PAYMENT))
     rows = rows.withColumns({"is_test": held_out(rows, KEY, TARGET, TEST_SHARE), "log_payment": log_payment})
-    constant, elasticity = _line(rows.where(~F.col("is_test")), log_bill, log_payment)
+    line = intercept(log_bill, log_payment), slope(log_bill, log_payment)
+    constant, elasticity = rows.where(~F.col("is_test")).agg(*line).first()
     scored = rows.withColumn("predicted", number(constant) + number(elasticity) * log_bill)
     Store(spark, out).write_all(
         line=local_table(spark, [(elasticity, constant)], "elasticity double, intercept double"),
@@ -120,7 +117,8 @@ def polynomial_ridge_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     payers = _usable_payers(spark, data_dir)
     terms = polynomial_terms(PAYMENT_FEATURES)
     is_valid, columns = held_out(payers, KEY, None, TEST_SHARE), [*PAYMENT_FEATURES, *terms, "log_payment"]
-    train, valid = in_parallel(lambda side: Moments.of(payers.where(side).withColumns(terms), columns), [~is_valid, is_valid])
+    expanded = payers.withColumns(terms)
+    train, valid = in_parallel(lambda side: Moments.of(expanded.where(side), columns), [~is_valid, is_valid])
 
     alphas = np.logspace(-4, 4, 60)
     errors = np.array([[mean_squared_error(ridge(train, alpha), side) for side in (train, valid)] for alpha in alphas])

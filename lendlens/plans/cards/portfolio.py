@@ -56,7 +56,8 @@ def upsert(portfolio: DataFrame, records: DataFrame) -> DataFrame:
     values = [column for column in portfolio.columns if column not in (KEY, "origin", "exported_at", "record_id")]
     version = F.struct("exported_at", "record_id", *values)
     newest = first_per_group(records.dropna(subset=[KEY]), [KEY], [F.desc("exported_at"), F.desc("record_id")])
-    met = portfolio.select(KEY, "origin", version.alias("stored")).join(newest.select(KEY, version.alias("sent")), KEY, "full")
+    stored = portfolio.select(KEY, "origin", version.alias("stored"))
+    met = stored.join(newest.select(KEY, version.alias("sent")), KEY, "full")
     changes = {"inserted": F.isnull("stored"), "updated": F.isnotnull("sent") & (F.col("origin") == "kept")}
     origin = first_match(changes, otherwise=F.col("origin")).alias("origin")
     return met.select(KEY, origin, F.greatest("stored", "sent").alias("winner")).select(KEY, "origin", "winner.*")
@@ -70,7 +71,9 @@ def _refresh_checks(portfolio: DataFrame) -> DataFrame:
         "missing_values": ~all_present(CARD_VALUES),
         "missing_outcome": F.isnull(TARGET),
     }
-    repeated, violations = together(lambda: surplus_rows(portfolio, [KEY]), lambda: rule_violations(portfolio, implausible))
+    repeated, violations = together(
+        lambda: surplus_rows(portfolio, [KEY]), lambda: rule_violations(portfolio, implausible)
+    )
     return check_report(portfolio.sparkSession, {"repeated_accounts": repeated, **violations})
 
 
@@ -82,7 +85,10 @@ def card_refresh_merge(spark: SparkSession, data_dir: str, out: str | None = Non
     ``portfolio``. Also writes ``records_without_account`` and the ``refresh_checks`` of the new portfolio.
     """
     store = Store(spark, out)
-    stored = store.read("portfolio") if store.has("portfolio") else opening_portfolio(CARD_ACCOUNTS.read(spark, data_dir))
+    if store.has("portfolio"):
+        stored = store.read("portfolio")
+    else:
+        stored = opening_portfolio(CARD_ACCOUNTS.read(spark, data_dir))
     records = typed_records(CARD_FEED.delivered(spark, data_dir))
     portfolio, _ = together(
         lambda: store.write("portfolio", upsert(stored, records)),

@@ -78,7 +78,8 @@ def panel_to_customer_grain(spark: SparkSession, data_dir: str, out: str | None
     )
     customers = materialize(_current_panel(CUSTOMER_MONTHS.delivered(spark, data_dir)).groupBy(CUSTOMER).agg(*summary))
     rates = aliased(
-        per_customer_month=F.try_divide(F.sum("n_bad_months"), F.sum("n_known_months")), per_customer=F.avg("ever_defaulted")
+        per_customer_month=F.try_divide(F.sum("n_bad_months"), F.sum("n_known_months")),
+        per_customer=F.avg("ever_defaulted"),
     )
     Store(spark, out).write("default_rates", customers.agg(*rates))
     return customers

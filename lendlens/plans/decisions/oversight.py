@@ -88,7 +88,7 @@ def channel_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A changing population shows here at once, months before outcomes can reveal a weaker score.
     """
-    decisions = materialize(CREDIT_DECISIONS.read(spark, data_dir, "decided_at", "channel"))
-    counts = decisions.groupBy(period_start("decided_at", "month").alias("month_start"), "channel")
-    baseline = decisions.where(before("decided_at", BASELINE_END))
-    return mix_drift(counts.agg(F.count("*").alias("n")), "month_start", "channel", baseline)
+    decisions = CREDIT_DECISIONS.read(spark, data_dir, "decided_at", "channel")
+    month = period_start("decided_at", "month").alias("month_start")
+    counts = materialize(decisions.groupBy(month, "channel").agg(F.count("*").alias("n")))
+    return mix_drift(counts, "month_start", "channel", counts.where(before("month_start", BASELINE_END)))

@@ -40,7 +40,8 @@ def monthly_baskets(spark: SparkSession, data_dir: str, out: str | None = None)
     """Turn the product log into one basket of distinct products per customer and month. Writes ``baskets``."""
     month = period_start("occurred_at", "month").alias("month_start")
     baskets = baskets_by(_uses(spark, data_dir), [CUSTOMER, month], "product")
-    return Store(spark, out).write("baskets", baskets.withColumns({"basket": spelled("items"), "n_items": F.size("items")}))
+    described = baskets.withColumns({"basket": spelled("items"), "n_items": F.size("items")})
+    return Store(spark, out).write("baskets", described)
 
 
 @job("itemset string, n_items int, n_baskets bigint, support double, is_closed boolean, is_maximal boolean")
@@ -72,7 +73,8 @@ def quarterly_family_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the orders in which 3% or more of customers first take up products, to see what tends to come next."""
     found = take_up_sequences(_uses(spark, data_dir), CUSTOMER, "product", "occurred_at", MIN_SUPPORT, MIN_CUSTOMERS)
-    return found.withColumns({"pattern": F.array_join("items", " > "), "n_items": F.size("items"), "n_customers": F.col("n")})
+    described = found.withColumns({"pattern": F.array_join("items", " > "), "n_items": F.size("items")})
+    return described.withColumnRenamed("n", "n_customers")
 
 
 @job(

@@ -69,7 +69,9 @@ def segment_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     base = clusterings.pop("base")
     tables = in_parallel(lambda trial: _cross_table(trials[trial][0], base, clusterings[trial]), clusterings)
     cells = [
-        (trial, *pair, n, agreement(counts)) for trial, counts in zip(clusterings, tables) for pair, n in np.ndenumerate(counts)
+        (trial, *pair, n, agreement(counts))
+        for trial, counts in zip(clusterings, tables)
+        for pair, n in np.ndenumerate(counts)
     ]
     return local_table(spark, cells, segment_stability.schema)
 

@@ -16,7 +16,7 @@ from lendlens.operators.evaluate.fairness import mix_drift
 from lendlens.plans.decisions.oversight import LIVE_SCORE
 from lendlens.plans.decisions.quality import is_probability
 from lendlens.plans.policy import BASELINE_END, DECLINE_FROM, FEMALE, MALE, ROUTING_BAR
-from lendlens.runtime import local_table
+from lendlens.runtime import local_table, materialize
 from lendlens.sources.store import Store
 from lendlens.sources.tables import COMPLAINTS, CREDIT_DECISIONS
 from lendlens.streaming.sinks import FILES_PER_BATCH, write_batches
@@ -41,7 +41,8 @@ def stream_routing_monitor(
     of ``weekly_figures`` and of the count of ``late_rows``.
     """
     store = Store(spark, out)
-    baseline = COMPLAINTS.read(spark, data_dir, "received_at", "desk").where(before("received_at", BASELINE_END))
+    early = COMPLAINTS.read(spark, data_dir).where(before("received_at", BASELINE_END))
+    baseline = materialize(early.groupBy("desk").agg(F.count("*").alias("n")))
     too_late = F.col("logged_at") > F.col("received_at") + F.expr(ALLOWED_DELAY)
     counts = (
         COMPLAINTS.stream(spark, data_dir, files_per_batch)

@@ -30,7 +30,7 @@ def write_batches(
     """
 
     def write(batch: DataFrame, number: int) -> None:
-        # A stateful batch must be computed exactly once, even if nothing is left to write.
+        # Computing an aggregated batch commits its state, so that happens once, even if all was written.
         for name, table in tables(materialize(batch) if mode == "complete" else batch).items():
             if not store.has(name, number):
                 store.write(name, table, number)

@@ -222,7 +222,8 @@ def _complaints(random: np.random.Generator) -> list[dict]:
     rows = []
     for number in range(300):
         category, received_at = _pick(random, list(TOPIC_WORDS)), _moment(random)
-        words = [*TOPIC_WORDS[category].split() * 2, *FILLER.split(), *_pick(random, list(TOPIC_WORDS.values())).split()]
+        aside = _pick(random, list(TOPIC_WORDS.values()))
+        words = [*TOPIC_WORDS[category].split() * 2, *FILLER.split(), *aside.split()]
         text = " ".join([*random.choice(words, random.integers(3, 15)), f"case{random.integers(200)}"]).capitalize()
         if number % 10 == 0:
             text = ODD_TEXTS[number // 10 % len(ODD_TEXTS)]

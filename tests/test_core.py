@@ -106,7 +106,8 @@ def test_shuffled_columns_keep_their_values_and_lose_their_link(rows, skewed):
 
 
 def test_every_row_donates_once_per_repeat(rows):
-    paired = frame(with_donors(rows.withColumn("own", F.col("id")), "id", ["own"], 2).select("repeat", "id", "donor.own"))
+    donated = with_donors(rows.withColumn("own", F.col("id")), "id", ["own"], repeats=2)
+    paired = frame(donated.select("repeat", "id", "donor.own"))
     assert (paired.groupby("repeat")[["id", "own"]].nunique() == 3_000).all(axis=None)
     assert len(paired.drop_duplicates(["id", "own"])) == 6_000
 

@@ -22,8 +22,9 @@ def test_crowded_cells_are_linked_only_if_two_points_really_are_neighbours(spark
     """Parallel diagonal rows have boxes that nearly touch, while their points are just in or out of reach."""
     along = np.linspace(-0.03, 0.03, 40)[:, None] * [1, -1]
     across = np.array([1, 1]) / np.sqrt(2)
-    rows = [along, along + 0.1203 * across, along + 4.2, along + 4.2 + 0.125 * across, [along[20] + 4.2 + 0.1199 * across]]
-    points = point_table(np.vstack(rows))
+    apart = np.vstack([along, along + 0.1203 * across])
+    bridged = np.vstack([along, along + 0.125 * across, along[20] + 0.1199 * across])
+    points = point_table(np.vstack([apart, bridged + 4.2]))
     found = frame(dbscan(spark.createDataFrame(points), "point_id", "x", "y", 0.12, 10, direct_pairs=100))
     assert found.cluster_id.nunique() == 3
     folder = write_table(tmp_path, DISPUTE_POINTS, points.to_dict("records"))

@@ -95,7 +95,8 @@ def test_lasso_path_meets_the_optimality_conditions(runs, payments):
     z, target = standardised(payments[0]), payments[1]
     assert len(runs["lasso_path"]) == 560
     for (penalty, alpha), step in runs["lasso_path"].groupby(["penalty", "alpha"]):
-        weights, l1 = step.set_index("feature").coefficient[PAYMENT_FEATURES].to_numpy(), 1 if penalty == "lasso" else 0.5
+        weights = step.set_index("feature").coefficient[PAYMENT_FEATURES].to_numpy()
+        l1 = 1 if penalty == "lasso" else 0.5
         pull = z.T @ (target - z @ weights) / len(z) - alpha * (1 - l1) * weights
         assert_allclose(pull[weights != 0], alpha * l1 * np.sign(weights[weights != 0]), atol=1e-9)
         assert (np.abs(pull) <= alpha * l1 + 1e-9).all()
@@ -129,7 +130,8 @@ def test_baseline_is_the_optimum_of_its_training_rows(runs, cards):
 def test_baseline_reports_describe_its_test_scores(runs, cards, stored):
     test = runs["default_baseline_model"].query("is_test")
     assert runs.report("default_baseline_model", "coverage").n_left_out[0] == len(stored) - len(cards)
-    assert runs.report("default_baseline_model", "test_auc").auc[0] == pytest.approx(brute_force.auc(test.defaulted, test.pd))
+    [reported] = runs.report("default_baseline_model", "test_auc").auc
+    assert reported == pytest.approx(brute_force.auc(test.defaulted, test.pd))
     confusion = runs.report("default_baseline_model", "test_confusion").set_index("threshold")
     assert confusion.tp[0.3] == len(test.query("pd >= 0.3 and defaulted == 1"))
 
@@ -152,7 +154,8 @@ def test_odds_path_holds_the_optimum_of_every_setting(runs, cards):
     assert len(runs["logistic_odds_path"]) == 80
     for (weighting, c), own in runs["logistic_odds_path"].groupby(["weighting", "c"]):
         weights = 0.5 / np.where(cards.defaulted == 1, rate, 1 - rate) if weighting == "balanced" else None
-        optimum, own = brute_force.logistic(z, cards.defaulted, c, weights), own.set_index("feature").loc[SCORING_FEATURES]
+        optimum = brute_force.logistic(z, cards.defaulted, c, weights)
+        own = own.set_index("feature").loc[SCORING_FEATURES]
         chance = brute_force.probabilities(z, optimum)
         assert_allclose(own.odds_ratio, np.exp(optimum[1:]))
         assert_allclose(own.marginal_effect, optimum[1:] * np.mean(chance * (1 - chance)), atol=1e-8)
@@ -170,7 +173,8 @@ def test_decline_reasons_add_up_and_are_ranked(runs, cards):
 
 
 def test_linear_svm_is_within_a_percent_of_the_minimum(runs, cards):
-    result, z, signs = by_account(runs["linear_svm_margins"]), standardised(cards[SCORING_FEATURES]), 2 * cards.defaulted - 1
+    result = by_account(runs["linear_svm_margins"])
+    z, signs = standardised(cards[SCORING_FEATURES]), 2 * cards.defaulted - 1
     found = np.linalg.lstsq(with_intercept(z), result.margin)[0]
     assert_allclose(with_intercept(z) @ found, result.margin, atol=1e-9)
     minimum = brute_force.svm_objective(z, signs, brute_force.linear_svm(z, signs, 10), 10)

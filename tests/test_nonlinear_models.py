@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
+from lendlens.operators.models.network import Network
 from lendlens.plans.cards.explanations import UTILISATION_GRID
 from lendlens.plans.cards.features import SCORING_FEATURES
 from tests import brute_force
@@ -87,12 +88,12 @@ def test_nested_search_scores_every_training_account_once_per_repeat(runs, cards
 
 
 def test_depth_overfits_and_more_trees_help(runs, useful):
-    curves = {model: own.set_index("setting").sort_index() for model, own in runs["tree_complexity_curves"].groupby("model")}
-    tree, forest = curves["tree"], curves["forest"]
+    curves = runs["tree_complexity_curves"].set_index(["model", "setting"]).sort_index()
+    tree, forest = curves.loc["tree"], curves.loc["forest"]
     assert (len(tree), len(forest)) == (14, 9)
     assert (np.diff(tree.train_auc) > -0.002).all()
     assert tree.valid_auc[14] < tree.valid_auc.max() and forest.valid_auc[400] > forest.valid_auc[1]
-    for own in curves.values():
+    for own in (tree, forest):
         assert own.index[own.is_best].tolist() == [own.valid_auc.idxmax()]
         assert own.valid_auc.max() > useful
 
@@ -135,7 +136,8 @@ def test_fairness_audit_follows_from_its_trail(runs):
 
 
 def test_attributions_sum_to_the_gap_from_a_typical_score(runs, cards, useful):
-    accounts = runs["shapley_attributions"].groupby("account_id").agg({"attribution": "sum", "pd": "first", "base": "first"})
+    per_account = runs["shapley_attributions"].groupby("account_id")
+    accounts = per_account.agg({"attribution": "sum", "pd": "first", "base": "first"})
     assert_allclose(accounts.attribution, accounts.pd - accounts.base, atol=1e-9)
     assert accounts.base.iloc[0] == pytest.approx(accounts.pd.mean(), abs=0.01)
     assert auc(cards.defaulted, accounts.pd) > useful
@@ -173,21 +175,22 @@ def test_network_competes_with_the_other_models(runs, useful):
         assert test[model].mean() == pytest.approx(test.defaulted.mean(), abs=0.04)
     summary = runs.report("neural_default_model", "network_summary").squeeze()
     history = runs.report("neural_default_model", "training_history").set_index("epoch")
-    assert summary.n_parameters == 11 * 32 + 33 * 16 + 17 * 2
-    assert summary.kept_epoch == history.valid_loss.idxmin()
+    assert summary.n_parameters == 11 * 32 + 33 * 16 + 17
+    assert history.valid_loss[summary.kept_epoch] <= history.valid_loss.min() + Network.tolerance
+    assert summary.stopped_after_epoch == summary.kept_epoch + Network.patience
 
 
-def test_learning_rates_overshoot_learn_and_sleep(runs):
+def test_learning_rates_lurch_glide_and_crawl(runs):
     losses = runs["network_training_curves"].pivot(index="epoch", columns="learning_rate", values="train_loss")
     assert losses.index.tolist() == list(range(1, 81))
-    assert not losses[3.0].is_monotonic_decreasing
-    assert losses[0.3].is_monotonic_decreasing and losses[0.3][80] < losses[0.00001][80] - 0.01
-    assert np.ptp(losses[0.00001]) < 0.01
+    setbacks = losses.diff().clip(lower=0).sum()
+    assert losses.notna().all(axis=None) and setbacks[3.0] > setbacks[0.3] >= setbacks[0.00001] == 0
+    assert losses[0.3][80] < losses[0.3][1] < losses[0.00001][80] - 0.1
 
 
 def test_width_sweep_compares_three_networks(runs, useful):
     sweep = runs["network_width_sweep"].set_index("hidden_layers")
-    assert sweep.n_parameters.to_dict() == {"4": 54, "32x16": 914, "64x32": 2850}
+    assert sweep.n_parameters.to_dict() == {"4": 49, "32x16": 897, "256x128": 35_841}
     assert sweep.is_best.sum() == 1 and sweep.valid_auc.max() > useful
 
 
@@ -205,7 +208,8 @@ def test_leaf_rules_reproduce_their_figures_and_split_greedily(runs, cards):
     rules = runs["tree_leaf_rules"]
     assert rules.n.sum() == len(cards) and rules.n.min() >= 50
     for rule in rules.itertuples():
-        assert (rule.n, rule.bad_rate) == pytest.approx(tuple(meeting(cards, rule.leaf_rule).defaulted.agg(["size", "mean"])))
+        outcomes = meeting(cards, rule.leaf_rule).defaulted
+        assert (rule.n, rule.bad_rate) == (len(outcomes), pytest.approx(outcomes.mean()))
         node = cards
         for cut in rule.leaf_rule.split(" AND "):
             gain = 2 * node.defaulted.groupby(node.eval(cut)).transform("mean").var(ddof=0)

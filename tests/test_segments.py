@@ -56,7 +56,8 @@ def test_segments_are_a_settled_and_good_k_means_solution(runs, points):
 def test_reported_silhouette_is_the_euclidean_one(runs, points):
     labels, values = by_account(runs["account_segmentation"]).segment.to_numpy(), []
     for point, own in zip(points[:2_000], labels):
-        means = np.bincount(labels, np.linalg.norm(points - point, axis=1)) / (np.bincount(labels) - (np.arange(4) == own))
+        others = np.bincount(labels) - (np.arange(4) == own)
+        means = np.bincount(labels, np.linalg.norm(points - point, axis=1)) / others
         values.append((np.delete(means, own).min() - means[own]) / max(np.delete(means, own).min(), means[own]))
     quality = runs.report("account_segmentation", "fit_quality").squeeze()
     assert quality.silhouette == pytest.approx(np.mean(values), abs=1e-6 if len(points) <= 2_000 else 0.02)
@@ -136,8 +137,9 @@ def test_components_and_scores_equal_the_singular_value_decomposition(runs, poin
     _, lengths, axes = np.linalg.svd(points, full_matrices=False)
     axes *= np.sign([axis[np.abs(axis).argmax()] for axis in axes])[:, None]
     components = runs["principal_components"]
-    assert_allclose(components.pivot(index="component", columns="feature", values="loading")[BEHAVIOUR], axes, atol=1e-9)
-    assert_allclose(components.groupby("component").cumulative_ratio.first(), np.cumsum(lengths**2) / np.sum(lengths**2))
+    loadings = components.pivot(index="component", columns="feature", values="loading")
+    assert_allclose(loadings[BEHAVIOUR], axes, atol=1e-9)
+    assert_allclose(np.unique(components.cumulative_ratio), np.cumsum(lengths**2) / np.sum(lengths**2))
     scores = by_account(runs["component_scores"])
     assert_allclose(scores[["pc1", "pc2"]], points @ axes[:2].T, atol=1e-9)
     assert_allclose(scores.reconstruction_error, ((points @ axes[2:].T) ** 2).sum(axis=1), atol=1e-9)
