@@ -32,14 +32,12 @@ def tokens(text: Column) -> Column:
 def word_ngrams(words: Column, sizes: Iterable[int]) -> Column:
     """Every run of successive ``words`` of the given sizes, joined by one space."""
 
-    def runs(bound: Column, size: int) -> Column:
-        if size == 1:
-            return bound
-        starts = F.slice(bound, 1, F.greatest(F.size(bound) - (size - 1), F.lit(0)))
-        return F.transform(starts, lambda _, start: F.array_join(F.slice(bound, start + 1, size), " "))
-
-    # The lambda binds the array once; otherwise the text would be tokenized again for every n-gram.
-    return F.transform(F.array(words), lambda bound: F.concat(*(runs(bound, size) for size in sizes)))[0]
+    def runs(size: int) -> Column:
+        # Each match consumes one word and looks ahead at the rest, which lets runs overlap.
+        pattern = rf"(?<![^ ])(?=([^ ]++(?: [^ ]++){{{size - 1}}}))[^ ]++"
+        return F.regexp_extract_all(F.array_join(words, " "), F.lit(pattern), 1)
+
+    return F.concat(*(words if size == 1 else runs(size) for size in sizes))
 
 
 def char_ngrams(text: Column, sizes: Iterable[int]) -> Column:

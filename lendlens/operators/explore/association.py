@@ -1,7 +1,7 @@
 """Two columns at a time: correlations, contingency measures and trend lines."""
 
 from collections.abc import Iterable, Sequence
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,21 +18,22 @@ PAIR = ["column_a", "column_b"]
 
 def correlations(df: DataFrame, columns: Sequence[str], redundant_above: float = 0.8) -> DataFrame:
     """The full Pearson matrix in long form. Each pair uses all ``n`` rows that have both its values."""
-    pairs = list(combinations_with_replacement(columns, 2))
-    numbers = df.select(*(F.col(column).cast("double") for column in columns))
+    places = F.lit(list(range(len(columns))))
+    x, y = F.col("values")[F.col("i")], F.col("values")[F.col("j")]
+    # Indexing into one array keeps the generated code small enough to be compiled, however many pairs there are.
     measured = (
-        fan_out(numbers, ({"pair": f"{a},{b}", "x": F.col(a), "y": F.col(b)} for a, b in pairs))
-        .dropna()
-        .groupBy("pair")
+        df.select(F.array(*columns).cast("array<double>").alias("values"))
+        .withColumn("i", F.explode(places))
+        .withColumn("j", F.explode(places))
+        .where((F.col("i") <= F.col("j")) & x.isNotNull() & y.isNotNull())
+        .select("i", "j", *aliased(x=x, y=y))
+        .groupBy("i", "j")
         .agg(*aliased(n=F.count("*"), pearson=pearson(F.col("x"), F.col("y"))))
     )
-    names = F.split("pair", ",")
-    mirrored = with_every(measured, "pair", (f"{a},{b}" for a, b in pairs), zero=["n"]).withColumn(
-        "names", F.explode(F.array_distinct(F.array(names, F.reverse(names))))
-    )
-    a, b = F.col("names")[0], F.col("names")[1]
-    redundant = holds((a != b) & (F.abs("pearson") > redundant_above))
-    return mirrored.select(*aliased(column_a=a, column_b=b), "n", "pearson", redundant.alias("redundant"))
+    cells = [(a, b, min(i, j), max(i, j)) for (i, a), (j, b) in product(enumerate(columns), repeat=2)]
+    matrix = local_table(df.sparkSession, cells, "column_a string, column_b string, i int, j int")
+    redundant = holds((F.col("i") != F.col("j")) & (F.abs("pearson") > redundant_above)).alias("redundant")
+    return matrix.join(measured, ["i", "j"], "left").fillna(0, ["n"]).select(*PAIR, "n", "pearson", redundant)
 
 
 def _rank_correlations(values: DataFrame, target: str, levels: Sequence[int]) -> DataFrame:

@@ -26,6 +26,13 @@ def auc(labels, scores) -> float:
     return (ranks[bad].mean() - (bad.sum() + 1) / 2) / (~bad).sum()
 
 
+def auc_standard_error(labels: pd.Series, scores: pd.Series) -> float:
+    """DeLong's estimate, from the share of the other class that each row outscores."""
+    bad = labels == 1
+    beaten = scores.rank() - scores.groupby(bad).rank()
+    return np.sqrt(sum((beaten[side] / (~side).sum()).var() / side.sum() for side in (bad, ~bad)))
+
+
 def with_intercept(features) -> np.ndarray:
     return np.column_stack([np.ones(len(features)), np.asarray(features, float)])
 

@@ -9,8 +9,6 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 import lendlens
 from lendlens.jobs import catalogue
@@ -18,6 +16,15 @@ from lendlens.runtime import in_parallel
 from lendlens.sources.store import Store
 from lendlens.sources.tables import Table
 
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "boolean": pa.bool_(),
+    "date": pa.date32(),
+    "double": pa.float64(),
+    "int": pa.int32(),
+    "string": pa.string(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 JOBS = catalogue()
 SQL = {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(lendlens.__file__).parent.rglob("*.sql"))}
 
@@ -47,7 +54,7 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, tolerance: fl
 def write_table(folder: Path, table: Table, rows: list[dict] | pa.Table, part: str = "part") -> str:
     """Add a file to a table under ``folder``, with nulls for whatever the rows leave out."""
     if isinstance(rows, list):
-        rows = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(table.schema)))
+        rows = pa.Table.from_pylist(rows, pa.schema({name: ARROW_TYPES[kind] for name, kind in table.types.items()}))
     path = Path(table.path(str(folder)))
     path.mkdir(parents=True, exist_ok=True)
     pq.write_table(rows, path / f"{part}.parquet")

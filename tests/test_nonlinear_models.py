@@ -77,7 +77,9 @@ def test_tournament_judges_all_models_on_the_same_folds(runs, cards, useful):
     assert_allclose(summary.sd_auc, folds.groupby("model").auc.std(ddof=0))
     assert summary.index[summary.is_winner].tolist() == [folds.groupby("model").auc.mean().idxmax()]
     assert set(runs.report("model_tournament", "test_curves").model) == {"logistic", "boosted"}
-    assert 0.1 < runs.report("model_tournament", "boosted_threshold").best_threshold[0] < 0.45
+    priced, rate = runs.report("model_tournament", "boosted_threshold").squeeze(), cards.defaulted.mean()
+    accept_all, decline_all = 3 * rate, 1 - rate
+    assert priced.best_cost <= min(priced.half_cost, 0.75 * accept_all, 0.75 * decline_all)
 
 
 def test_nested_search_scores_every_training_account_once_per_repeat(runs, cards, useful):
