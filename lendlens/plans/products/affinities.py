@@ -10,8 +10,8 @@ from lendlens.functions.numeric import holds, ratio_reaches
 from lendlens.jobs import job
 from lendlens.operators.baskets.itemsets import Itemsets, flagged_items, spelled
 from lendlens.operators.baskets.rules import SIDES, association_rules, lift_reaches, prospects, pruned
-from lendlens.operators.core.ordering import top_rows
-from lendlens.operators.core.reshape import melt
+from lendlens.operators.core.ordering import top_per_group, top_rows
+from lendlens.operators.core.reshape import fan_out, melt
 from lendlens.operators.core.sampling import random_flags
 from lendlens.runtime import local_table, together
 from lendlens.sources.store import Store
@@ -21,6 +21,7 @@ KEY = PRODUCT_HOLDINGS.key
 MIN_SUPPORT = 0.03
 MIN_CONFIDENCE = 0.3
 REPORTED_SUPPORT = 0.05
+REPORTED_RULES = 10
 CALLING_LIFT = 1.2
 SUPPORT_PERCENTS = [1, 3, 5, 15]
 
@@ -33,6 +34,12 @@ def _rules(baskets: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
     return association_rules(Itemsets.mine(baskets, min_support), MIN_CONFIDENCE)
 
 
+def _short_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules common and simple enough to show to a product manager."""
+    rules = _rules(_baskets(PRODUCT_HOLDINGS.read(spark, data_dir)), REPORTED_SUPPORT)
+    return rules.where((F.size("antecedent") <= 2) & (F.size("consequent") == 1))
+
+
 def spelled_out(rules: DataFrame) -> DataFrame:
     """Rules with their sides as text."""
     return rules.withColumns({side: spelled(side) for side in SIDES})
@@ -62,9 +69,23 @@ def basket_rule_mining(spark: SparkSession, data_dir: str, out: str | None = Non
 @job("rule_rank int, antecedent string, consequent string, support double, confidence double, lift double")
 def top_pruned_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the ten short rules with the highest lift, without mirror images or needlessly longer variants."""
-    rules = _rules(_baskets(PRODUCT_HOLDINGS.read(spark, data_dir)), REPORTED_SUPPORT)
-    short = rules.where((F.size("antecedent") <= 2) & (F.size("consequent") == 1))
-    return top_rows(spelled_out(pruned(short)), [F.desc("lift"), *SIDES], 10, "rule_rank")
+    distinct = spelled_out(pruned(_short_rules(spark, data_dir)))
+    return top_rows(distinct, [F.desc("lift"), *SIDES], REPORTED_RULES, "rule_rank")
+
+
+@job(
+    "ranked_by string, rule_rank int, antecedent string, consequent string, support double, confidence double, "
+    "lift double"
+)
+def confidence_versus_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the ten most confident short rules beside the ten with the highest lift.
+
+    The confident ones mostly lead to a product that nearly everybody holds, and are worth nothing.
+    """
+    rules = spelled_out(_short_rules(spark, data_dir))
+    measures = [{"ranked_by": measure, "value": F.col(measure)} for measure in ("confidence", "lift")]
+    rankings = fan_out(rules, measures, keep=rules.columns)
+    return top_per_group(rankings, ["ranked_by"], [F.desc("value"), *SIDES], REPORTED_RULES, "rule_rank")
 
 
 @job("support_percent int, n_itemsets bigint, n_rules bigint, best_lift double")

@@ -57,11 +57,11 @@ class Table:
         return rows.distinct() if self.resent else rows
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
-        """The delivered rows as a stream of files."""
+        """The rows as a stream of files, exactly as they arrive."""
         # The braces make the path a pattern, which a stream accepts for a single file as for a folder.
         pattern = f"{data_dir}/{{{self.name}.parquet}}"
         reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
-        return without_non_finite(reader.parquet(pattern))
+        return reader.parquet(pattern)
 
 
 # The six months of card history, newest first.

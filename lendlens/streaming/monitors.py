@@ -44,10 +44,11 @@ def stream_routing_monitor(
     early = COMPLAINTS.read(spark, data_dir).where(before("received_at", BASELINE_END))
     baseline = materialize(early.groupBy("desk").agg(F.count("*").alias("n")))
     too_late = F.col("logged_at") > F.col("received_at") + F.expr(ALLOWED_DELAY)
+    sure = holds(~F.isnan("desk_confidence") & (F.col("desk_confidence") >= ROUTING_BAR))
     counts = (
         COMPLAINTS.stream(spark, data_dir, files_per_batch)
         .groupBy(period_start("received_at", "week").alias("week_start"), "desk", too_late.alias("too_late"))
-        .agg(*aliased(n=F.count("*"), low_share=share(~holds(F.col("desk_confidence") >= ROUTING_BAR))))
+        .agg(*aliased(n=F.count("*"), low_share=share(~sure)))
     )
 
     def figures(so_far: DataFrame) -> dict[str, DataFrame]:

@@ -238,7 +238,7 @@ def _complaints(random: np.random.Generator) -> list[dict]:
                 "text": text,
                 "category": None if number % 9 == 0 else category,
                 "desk": _pick(random, [category, category, category, "fees", "lost_and_found"]),
-                "desk_confidence": _pick(random, [0.0, 0.5, 0.6, 0.7, 1.0, 1.5, round(random.random(), 3)]),
+                "desk_confidence": _pick(random, [0.0, 0.5, 0.6, 0.7, 1.0, 1.5, nan, inf, round(random.random(), 3)]),
             }
         )
     return rows
