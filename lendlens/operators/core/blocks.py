@@ -4,6 +4,7 @@ MLlib scans the data once per model and iteration. Where many small models learn
 (starts of k-means, candidate features), their sums are instead taken together in one scan. The rows stay
 on the executors as blocks of one Arrow batch each; only model-sized state and sums travel. The blocks
 live in an RDD because that gives a tree-shaped reduction and spares each scan the planning of a query.
+Blocks, state and sums are plain data (arrays, lists and dictionaries), never objects of this package.
 """
 
 import math

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import Self, TypedDict
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,13 +11,21 @@ from lendlens.errors import NotEnoughData
 from lendlens.operators.core.blocks import Blocks, as_matrix, map_batches, tree_merge
 
 
-def _summarise(rows: np.ndarray) -> dict:
+class _Summary(TypedDict):
+    n: int
+    mean: np.ndarray
+    scatter: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+
+def _summarise(rows: np.ndarray) -> _Summary:
     mean = rows.mean(axis=0)
     centred = rows - mean
     return {"n": len(rows), "mean": mean, "scatter": centred.T @ centred, "low": rows.min(0), "high": rows.max(0)}
 
 
-def _pool(a: dict, b: dict) -> dict:
+def _pool(a: _Summary, b: _Summary) -> _Summary:
     """Pool centred summaries (Chan, Golub and LeVeque), which avoids the cancellation of raw sums."""
     n, shift = a["n"] + b["n"], b["mean"] - a["mean"]
     return {
@@ -55,7 +63,7 @@ class Moments:
         return cls._from_pooled(blocks.map(_summarise).merged(_pool), columns)
 
     @classmethod
-    def _from_pooled(cls, pooled: dict | None, columns: Sequence[str]) -> Self:
+    def _from_pooled(cls, pooled: _Summary | None, columns: Sequence[str]) -> Self:
         if pooled is None:
             raise NotEnoughData("There are no complete rows.")
         varies = pooled["low"] < pooled["high"]

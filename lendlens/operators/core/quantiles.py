@@ -56,16 +56,12 @@ def _sketch(column: str) -> list[Column]:
     return [F.count(column).alias("inside"), percentiles.alias("grid")]
 
 
-def _with_brackets(values: DataFrame, brackets: Sequence[_Bracket]) -> DataFrame:
+def _narrow(values: DataFrame, brackets: Sequence[_Bracket]) -> list[_Bracket]:
     rows = [(slot, bracket.series, bracket.low, bracket.high) for slot, bracket in enumerate(brackets)]
     table = local_table(values.sparkSession, rows, "slot int, series string, low double, high double")
-    return values.join(F.broadcast(table), "series")
-
-
-def _narrow(values: DataFrame, brackets: Sequence[_Bracket]) -> list[_Bracket]:
     value = F.col("value")
     sketches = (
-        _with_brackets(values, brackets)
+        values.join(F.broadcast(table), "series")
         .withColumn("within", F.when((value > F.col("low")) & (value < F.col("high")), value))
         .groupBy("slot")
         .agg(F.count_if(value <= F.col("low")).alias("below"), *_sketch("within"))
@@ -75,12 +71,19 @@ def _narrow(values: DataFrame, brackets: Sequence[_Bracket]) -> list[_Bracket]:
 
 
 def _resolve(values: DataFrame, brackets: Sequence[_Bracket]) -> list[float]:
-    """Clamping a series to a bracket leaves the bracketed position unchanged, and few distinct values."""
-    clamped = F.least(F.greatest("value", "low"), "high").alias("value")
-    counts = _with_brackets(values, brackets).groupBy("slot", clamped).count().toArrow().to_pandas()
-    found = []
-    for bracket, (_, own) in zip(brackets, counts.sort_values("value").groupby("slot"), strict=True):
-        ranks = [math.floor(bracket.position), math.ceil(bracket.position)]
+    """Raising each value between two brackets to the start of the next leaves few values and no rank changed."""
+    rows, covered = [], {}
+    for bracket in sorted(brackets, key=lambda bracket: bracket.position):
+        after = covered.get(bracket.series, -math.inf)
+        rows.append((bracket.series, after, bracket.low, bracket.high))
+        covered[bracket.series] = max(after, bracket.high)
+    stretches = local_table(values.sparkSession, rows, "series string, after double, low double, high double")
+    placed = values.join(F.broadcast(stretches), "series").where("value > after AND value <= high")
+    counts = placed.groupBy("series", F.greatest("value", "low").alias("value")).count().toArrow().to_pandas()
+
+    by_series, found = dict(list(counts.sort_values("value").groupby("series"))), []
+    for bracket in brackets:
+        own, ranks = by_series[bracket.series], [math.floor(bracket.position), math.ceil(bracket.position)]
         lower, upper = own["value"].to_numpy()[np.searchsorted(own["count"].cumsum(), ranks, side="right")]
         found.append(float(lower + (upper - lower) * float(bracket.position % 1)))
     return found
@@ -92,9 +95,9 @@ def values_at(
     """The values at given places of each sorted series in a ``(series, value)`` table.
 
     ``positions(series, n)`` names the places, counted from 0; a fractional place is interpolated. Nulls
-    are skipped, and a series without values or places is absent from the result.
+    and non-finite values are skipped, and a series without values or places is absent from the result.
     """
-    values = values.where(F.isnotnull("value"))
+    values = values.where(F.abs("value") < math.inf)
     sketches = collect_bounded(values.groupBy("series").agg(*_sketch("value")), MAX_SERIES, "series")
     brackets = [
         _Bracket(row.series, Fraction(position)).narrowed(0, row.inside, row.grid)

@@ -13,7 +13,7 @@ from lendlens.operators.core.blocks import as_matrix
 from lendlens.operators.core.sampling import sample_rows
 from lendlens.operators.models.base import Examples, MllibModel
 from lendlens.operators.models.trees import leaves
-from lendlens.runtime import spread
+from lendlens.runtime import widened
 
 BACKGROUND_POOL = 10_000
 
@@ -102,6 +102,6 @@ class ShapleyExplainer:
 
         features = list(self.model.features)
         values = rowwise(attribute, features, "array<double>").alias("values")
-        explained = self.model.score(spread(df, key), "pd").select(key, "pd", values)
+        explained = self.model.score(widened(df, key), "pd").select(key, "pd", values)
         pairs = F.explode_outer(F.map_from_arrays(F.lit(features), "values")).alias("feature", "attribution")
         return explained.select(key, "pd", pairs).withColumn("base", F.lit(self.base))

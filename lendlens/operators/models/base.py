@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.errors import NotEnoughData
+from lendlens.runtime import arrange
 
 
 def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -39,6 +40,10 @@ class Examples:
     def with_columns(self, **columns: Column) -> "Examples":
         return replace(self, rows=self.rows.withColumns(columns))
 
+    def arranged(self) -> "Examples":
+        """Stored once in a fixed layout, which makes trees and networks repeatable and many fits cheaper."""
+        return replace(self, rows=arrange(self.rows, self.key))
+
     def prepared(self, preparation: "Preparation") -> "Examples":
         """The same rows described by the outputs of a fitted preparation."""
         return replace(self, rows=preparation.transform(self.rows), features=preparation.outputs)

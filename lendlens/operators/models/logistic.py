@@ -8,6 +8,7 @@ penalties and feature subsets can share those scans.
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import TypedDict
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -55,7 +56,21 @@ class Logistic:
             return fits.fit([(self, examples.features)])[0]
 
 
-def _newton_sums(block: np.ndarray, problems: Sequence[dict]) -> list:
+class _Problem(TypedDict, total=False):
+    """One regression: how it reads a block, its current ``point``, and its last accepted step."""
+
+    columns: list[int]
+    shift: np.ndarray
+    scale: np.ndarray
+    class_weights: np.ndarray
+    penalty: np.ndarray
+    point: np.ndarray
+    step: np.ndarray
+    loss: float
+    objective: float
+
+
+def _newton_sums(block: np.ndarray, problems: Sequence[_Problem]) -> list:
     """The loss, gradient and Hessian of each problem at its current ``point``, the intercept being first."""
     label, sums = block[:, -1], []
     for problem in problems:
@@ -88,7 +103,7 @@ class LogisticFits:
                 break
         return [_model(features, problem) for (_, features), problem in zip(requests, problems)]
 
-    def _problem(self, settings: Logistic, features: Sequence[str]) -> dict:
+    def _problem(self, settings: Logistic, features: Sequence[str]) -> _Problem:
         columns = [self.moments.columns.index(feature) for feature in features]
         mean, sd, rate = self.moments.mean[columns], self.moments.sd[columns], self.moments.mean[-1]
         class_weights = 0.5 / np.array([1 - rate, rate]) if settings.balanced else np.ones(2)
@@ -104,7 +119,7 @@ class LogisticFits:
         }
 
 
-def _advance(problem: dict, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> float:
+def _advance(problem: _Problem, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> float:
     """Take a Newton step, or take back half of one that overshot, and return its size."""
     point, penalty = problem["point"], problem["penalty"]
     objective = loss + penalty @ point**2 / 2
@@ -116,7 +131,7 @@ def _advance(problem: dict, loss: float, gradient: np.ndarray, hessian: np.ndarr
     return np.abs(problem["step"]).max()
 
 
-def _model(features: Sequence[str], problem: dict) -> LogisticModel:
+def _model(features: Sequence[str], problem: _Problem) -> LogisticModel:
     scaler = Scaler(list(features), problem["shift"].tolist(), reciprocal(problem["scale"]).tolist())
     intercept, *coefficients = problem["point"].tolist()
     return LogisticModel(scaler, coefficients, intercept, float(problem["loss"]))

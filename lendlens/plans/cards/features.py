@@ -8,7 +8,6 @@ from lendlens.jobs import job
 from lendlens.operators.core.sampling import TEST_FOLD, fold_numbers, held_out
 from lendlens.operators.models.base import Examples
 from lendlens.plans.policy import FEMALE, FOLDS, TARGET, TEST_SHARE
-from lendlens.runtime import arrange
 from lendlens.sources.tables import CARD_ACCOUNTS, PAY_STATUSES
 
 KEY = CARD_ACCOUNTS.key
@@ -67,9 +66,9 @@ def accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def card_examples(spark: SparkSession, data_dir: str, *carried: str) -> Examples:
-    """The complete accounts with the scoring features, ready for repeated fits."""
+    """The complete accounts with the scoring features and any further columns to be ``carried`` along."""
     complete = accounts(spark, data_dir).where(is_complete()).select(KEY, *SCORING_FEATURES, TARGET, *carried)
-    return Examples(arrange(complete, KEY), KEY, SCORING_FEATURES, TARGET)
+    return Examples(complete, KEY, SCORING_FEATURES, TARGET)
 
 
 def split_examples(spark: SparkSession, data_dir: str, *carried: str) -> Examples:

@@ -113,7 +113,7 @@ def linear_svm_margins(spark: SparkSession, data_dir: str, out: str | None = Non
 
     Those lie inside the margin or on the wrong side. Writes ``coefficients`` and ``losses``.
     """
-    examples = card_examples(spark, data_dir)
+    examples = card_examples(spark, data_dir).arranged()
     model = LinearSvm(c=10.0).fit(examples)
     scored = model.score(examples.rows, "margin")
     weights = [*zip(model.features, model.coefficients), ("intercept", model.intercept)]
@@ -130,7 +130,7 @@ def kernel_svm_scores(spark: SparkSession, data_dir: str, out: str | None = None
 
     A positive margin predicts default. Writes ``test_auc``.
     """
-    examples = split_examples(spark, data_dir)
+    examples = split_examples(spark, data_dir).arranged()
     scored = materialize(KernelSvm().fit(train_and_test(examples)[0]).score(examples.rows, "margin"))
     Store(spark, out).write("test_auc", auc_by(scored.where("is_test"), "margin", TARGET))
     return scored
@@ -148,5 +148,5 @@ def unsupervised_feature_comparison(spark: SparkSession, data_dir: str) -> DataF
         "components": Prepared(lambda own: PrincipalComponents.fit(own.rows, own.features, 4), as_prepared),
         "segments": Prepared(lambda own: SegmentFeatures.fit(own.rows, KEY, own.features, 4), as_prepared),
     }
-    scores = out_of_fold_scores(folded_examples(spark, data_dir), learners, "fold", FOLDS)
+    scores = out_of_fold_scores(folded_examples(spark, data_dir).arranged(), learners, "fold", FOLDS)
     return auc_by(scores, "pd", TARGET, ["model", "fold"]).withColumnsRenamed({"model": "variant", "n": "n_scored"})

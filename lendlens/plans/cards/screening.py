@@ -38,7 +38,7 @@ def feature_selection_stability(spark: SparkSession, data_dir: str) -> DataFrame
     A feature that comes and goes with the fold was picked by luck.
     """
     selectors = {"filter": selection.by_correlation, "forward": selection.forward, "embedded": selection.by_forest}
-    return selection.selection_stability(folded_examples(spark, data_dir), selectors, FEATURES_TO_KEEP, "fold", FOLDS)
+    return selection.selection_stability(folded_examples(spark, data_dir).arranged(), selectors, FEATURES_TO_KEEP, "fold", FOLDS)
 
 
 @job("method string, feature string, selected boolean, n_methods int")
@@ -54,7 +54,7 @@ def feature_selection_consensus(spark: SparkSession, data_dir: str) -> DataFrame
         "lasso": selection.by_lasso,
         "forest": selection.by_forest,
     }
-    examples = card_examples(spark, data_dir)
+    examples = card_examples(spark, data_dir).arranged()
     picks = in_parallel(lambda select: select(examples, FEATURES_TO_KEEP), selectors.values())
     rows = [
         (method, feature, feature in own, sum(feature in other for other in picks))

@@ -15,7 +15,7 @@ from lendlens.operators.core.reshape import aliased
 from lendlens.operators.prepare.scaling import Scaler
 from lendlens.plans.cards.features import KEY, accounts, is_usable
 from lendlens.plans.policy import TARGET
-from lendlens.runtime import arrange, local_table
+from lendlens.runtime import local_table, staged
 from lendlens.sources.store import Store
 
 BEHAVIOUR = ["log_limit", "age", "utilisation", "months_delayed", "pay_ratio", "bill_trend"]
@@ -29,7 +29,7 @@ def behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaled_behaviour(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Scaler]:
     """``behaviour`` ready for repeated scans, with the z-scores that the returned scaler added."""
-    rows = arrange(behaviour(spark, data_dir), KEY)
+    rows = staged(behaviour(spark, data_dir), KEY)
     scaler = Scaler.fit(rows, BEHAVIOUR)
     return scaler.transform(rows), scaler
 

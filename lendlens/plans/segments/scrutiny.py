@@ -15,7 +15,7 @@ from lendlens.operators.core.sampling import held_out, shuffle_columns
 from lendlens.plans.cards.features import KEY
 from lendlens.plans.segments.behaviour import BEHAVIOUR, scaled_behaviour
 from lendlens.plans.segments.segmentation import SEGMENTS
-from lendlens.runtime import arrange, in_parallel, local_table, together
+from lendlens.runtime import in_parallel, local_table, materialize, staged, together
 
 SEGMENT_COUNTS = range(2, 11)
 RESAMPLE_SHARE = 0.8
@@ -38,7 +38,7 @@ def choose_segment_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
     on_real, on_shuffled = together(
         lambda: search("real", real),
-        lambda: search("shuffled", arrange(shuffle_columns(real, KEY, scaler.outputs), KEY)),
+        lambda: search("shuffled", staged(materialize(shuffle_columns(real, KEY, scaler.outputs)), KEY)),
     )
     return local_table(spark, on_real + on_shuffled, choose_segment_count.schema)
 

@@ -61,6 +61,12 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(max(cores, df.rdd.getNumPartitions()), key)
 
 
+def widened(df: DataFrame, key: str) -> DataFrame:
+    """``spread`` for costly work on single rows: a table that already occupies every core is not shuffled."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, key)
+
+
 def task_count(spark: SparkSession, rows: int, least_rows: int = 20_000) -> int:
     """Partitions for iterating over ``rows``: one per core, but between 1 and 50 times ``least_rows`` each."""
     cores = spark.sparkContext.defaultParallelism
@@ -76,6 +82,12 @@ def arrange(df: DataFrame, key: str) -> DataFrame:
     return materialize(df.repartition(partitions, key).sortWithinPartitions(key))
 
 
+def staged(df: DataFrame, key: str) -> DataFrame:
+    """``arrange`` for fits that do not depend on the layout: a table that occupies every core is not shuffled."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return materialize(df) if df.rdd.getNumPartitions() >= cores else arrange(df, key)
+
+
 def in_parallel(action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark actions side by side and return their results in the order of ``items``."""
     inherit = inheritable_thread_target(SparkSession.active())
