@@ -38,7 +38,8 @@ def feature_selection_stability(spark: SparkSession, data_dir: str) -> DataFrame
     A feature that comes and goes with the fold was picked by luck.
     """
     selectors = {"filter": selection.by_correlation, "forward": selection.forward, "embedded": selection.by_forest}
-    return selection.selection_stability(folded_examples(spark, data_dir).arranged(), selectors, FEATURES_TO_KEEP, "fold", FOLDS)
+    examples = folded_examples(spark, data_dir).arranged()
+    return selection.selection_stability(examples, selectors, FEATURES_TO_KEEP, "fold", FOLDS)
 
 
 @job("method string, feature string, selected boolean, n_methods int")
