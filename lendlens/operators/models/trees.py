@@ -24,7 +24,8 @@ from lendlens.functions.randomness import SEED, uniform
 from lendlens.operators.models.base import Examples, MllibModel, score_all
 from lendlens.runtime import in_parallel, local_table
 
-LEAST_TREES_PER_GROVE = 25
+MAX_GROVES = 4
+LEAST_TREES_PER_GROVE = 50
 LEAST_VALIDATION_ROWS = 15
 
 
@@ -68,23 +69,19 @@ class ForestModel:
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest. ``max_depth`` keeps the size of the model independent of the number of rows.
-
-    A fit occupies one core per partition. Where it runs alone and leaves cores idle, ``max_groves`` lets
-    parts of the forest grow side by side.
-    """
+    """A random forest. ``max_depth`` keeps the size of the model independent of the number of rows."""
 
     trees: int = 300
     min_leaf: int = 10
     max_depth: int = 8
-    max_groves: int = 1
     seed: int = SEED
 
     def fit(self, examples: Examples) -> ForestModel:
+        """A fit occupies one core per partition, so a small table grows several groves side by side."""
         examples.class_sizes()
         vectors = examples.vectors()
         idle = vectors.sparkSession.sparkContext.defaultParallelism // examples.rows.rdd.getNumPartitions()
-        groves = max(1, min(idle, self.max_groves, self.trees // LEAST_TREES_PER_GROVE))
+        groves = max(1, min(idle, MAX_GROVES, self.trees // LEAST_TREES_PER_GROVE))
         seeds = np.random.default_rng(self.seed).integers(2**31, size=groves).tolist()
 
         def grow(number: int) -> MllibModel:

@@ -29,11 +29,6 @@ class Scaler:
         deviations = (F.when(varies(F.col(column)), F.stddev_pop(column)).otherwise(0.0) for column in columns)
         return cls(list(columns), *df.agg(F.array(*map(F.avg, columns)), F.array(*deviations)).first())
 
-    @classmethod
-    def identity(cls, columns: Sequence[str]) -> Self:
-        """A scaler that changes nothing."""
-        return cls(list(columns), [0.0] * len(columns), [1.0] * len(columns))
-
     @property
     def outputs(self) -> list[str]:
         return [f"{column}_z" for column in self.columns]

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlens.functions.numeric import indicator
 from lendlens.functions.randomness import SEED, uniform
 from lendlens.functions.vectors import as_lists
 from lendlens.operators.core.joins import lookup
@@ -29,8 +30,8 @@ WAVE_GROWTH = 8
 def _vectors(corpus: Corpus, is_query: Column) -> DataFrame:
     """Per document with terms: its ``id``, ``is_query``, and its hashed ``terms`` with their ``weights``.
 
-    A term that occurs on one side only adds to a document's ``length`` but to no cosine, so it is left out
-    of the arrays. Documents with equal arrays share a ``shape`` and differ in length alone.
+    The rarest terms come first. A term that occurs on one side only adds to a document's ``length`` but to
+    no cosine, so it is left out. Documents with equal arrays share a ``shape`` and differ in length alone.
     """
     sided = Corpus(corpus.rows.withColumn("is_query", is_query), corpus.key, corpus.text, corpus.analyser)
     counts = sided.term_counts(["is_query"]).dropna()
@@ -38,7 +39,7 @@ def _vectors(corpus: Corpus, is_query: Column) -> DataFrame:
     vocabulary = counts.groupBy("term").agg(*aliased(idf=idf, shared=F.max("is_query") & ~F.min("is_query")))
 
     weight = F.col("n") * F.col("idf")
-    entry = F.struct(*aliased(term=F.xxhash64("term"), weight=weight))
+    entry = F.struct(*aliased(commonness=-F.col("idf"), term=F.xxhash64("term"), weight=weight))
     entries = F.sort_array(F.collect_list(F.when(F.col("shared"), entry)))
     summary = aliased(
         length=F.sqrt(F.sum(weight * weight)),
@@ -55,6 +56,21 @@ def _best_of_each_shape(vectors: DataFrame, k: int) -> DataFrame:
     return top_per_group(vectors.where(~F.col("is_query")), ["shape"], ["length", "id"], k).drop("rank")
 
 
+def _telling_terms(min_cosine: float) -> Column:
+    """A document's rarest terms, up to where the others weigh too little to reach ``min_cosine`` by themselves.
+
+    Two documents that do reach it always have such a term in common (Bayardo, Ma and Srikant, 2007).
+    """
+    needed = (min_cosine * F.col("length")) ** 2 * (1 - 1e-9)
+
+    def add(rest: Column, weight: Column) -> Column:
+        mass = rest["mass"] + weight * weight
+        return F.struct(*aliased(mass=mass, telling=rest["telling"] + indicator(mass >= needed)))
+
+    nothing = F.struct(*aliased(mass=F.lit(0.0), telling=F.lit(0)))
+    return F.slice("terms", 1, F.aggregate(F.reverse("weights"), nothing, add)["telling"])
+
+
 def _flat(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy()
 
@@ -67,7 +83,7 @@ def _scramble(bits: np.ndarray) -> np.ndarray:
 
 
 def _signatures(vectors: DataFrame, bands: int, hashes_per_band: int, seed: int) -> DataFrame:
-    """One row per document and ``band``, with the band's MinHash values as the array ``signature``."""
+    """One row per document and ``band``, with the band's MinHash values, the ``signature``, for its arrays."""
     salts = np.random.default_rng(seed).integers(2**64, size=bands * hashes_per_band, dtype=np.uint64)
 
     @F.arrow_udf("array<int>")
@@ -83,10 +99,10 @@ def _signatures(vectors: DataFrame, bands: int, hashes_per_band: int, seed: int)
             drawn[:, index] = np.minimum.reduceat(arrivals, starts).astype(np.int32)
         return as_lists(drawn)
 
-    hashed = vectors.where(F.size("terms") > 0).select("id", "is_query", minhashes("terms", "weights").alias("all"))
+    hashed = vectors.where(F.size("terms") > 0).withColumn("all", minhashes("terms", "weights"))
     banded = hashed.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
     signature = F.slice("all", F.col("band") * hashes_per_band + 1, hashes_per_band)
-    return banded.select("id", "is_query", "band", signature.alias("signature"))
+    return banded.withColumn("signature", signature).drop("all", "terms", "weights", "length", "shape")
 
 
 def _pair_cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,14 +130,17 @@ def near_duplicates(
 ) -> DataFrame:
     """For each query document that nearly copies one of the others: a ``match_id`` and their ``cosine``.
 
+    Two documents share a bucket if they agree on a whole band of hashes and on one of their rarest terms.
     Exact copies are always found, and with the default bands about 99 in 100 pairs at a cosine of 0.9.
+
     One match per query is enough, so crowded buckets are searched in waves that meet ever more of the
     candidates, and in the end all of them. A query with many matches leaves after an early, small wave.
     """
     vectors = _vectors(corpus, is_query)
     searched = vectors.where("is_query").unionByName(_best_of_each_shape(vectors, 1))
-    signatures = _signatures(searched, bands, hashes_per_band, seed)
-    entries = materialize(signatures.select("id", "is_query", F.xxhash64("band", "signature").alias("bucket")))
+    hopeful = searched.withColumn("telling", _telling_terms(min_cosine)).where(F.size("telling") > 0)
+    keys = _signatures(hopeful, bands, hashes_per_band, seed).withColumn("term", F.explode("telling"))
+    entries = materialize(keys.select("id", "is_query", F.xxhash64("term", "band", "signature").alias("bucket")))
     waiting = entries.where("is_query").drop("is_query")
     candidates = entries.where(~F.col("is_query")).select("bucket", F.col("id").alias("match_id"))
 

@@ -27,6 +27,10 @@ def cluster_documents(corpus: Corpus, k: int, starts: int = 10, seed: int = SEED
     """The ``cluster_id`` of each document that has terms, numbered by falling size and then smallest key."""
     seeds = np.random.default_rng(seed).integers(2**31, size=starts).tolist()
     with cached(_slots(corpus).vectors(corpus)) as vectors:
+        # MLlib fails if it is asked for more clusters than there are distinct points, or for a single one.
+        k = vectors.select(F.xxhash64("features")).distinct().limit(k).count()
+        if k == 1:
+            return vectors.select(corpus.key, F.lit(0).alias("cluster_id"))
         runs = in_parallel(lambda own: KMeans(k=k, seed=own, maxIter=50, tol=2e-3).fit(vectors), seeds)
         best = min(runs, key=lambda run: run.summary.trainingCost)
         assigned = materialize(best.transform(vectors).select(corpus.key, "prediction"))

@@ -2,8 +2,22 @@
 
 import pytest
 
+from lendlens.operators.core import joins
 from tests.support import SQL, assert_same_rows, frame, query
 
+JOBS_WITH_LOOKUPS = [
+    "broker_target_encoding",
+    "categorical_association",
+    "channel_mix_drift",
+    "cross_sell_prospects",
+    "density_clusters",
+    "impute_with_indicators",
+    "naive_bayes_router",
+    "quarterly_family_rules",
+    "similar_applications",
+    "tfidf_matrix",
+]
+
 
 @pytest.fixture(scope="module")
 def runs(run_jobs):
@@ -15,6 +29,22 @@ def sample_runs(run_jobs, sample_dir):
     return run_jobs(*SQL, on=sample_dir)
 
 
+@pytest.fixture(scope="module")
+def runs_without_broadcasts(spark, run_jobs):
+    """As if every lookup table were too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "BROADCAST_BYTES", 0)
+        results = run_jobs(*JOBS_WITH_LOOKUPS)
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return results
+
+
+@pytest.mark.parametrize("name", JOBS_WITH_LOOKUPS)
+def test_job_equals_its_sql_with_salted_joins(runs_without_broadcasts, data_dir, name):
+    assert_same_rows(runs_without_broadcasts[name], query(SQL[name], data_dir))
+
+
 @pytest.mark.parametrize("name", SQL)
 def test_job_equals_its_sql_on_odd_rows(runs, data_dir, name):
     assert len(runs[name])
