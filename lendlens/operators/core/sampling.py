@@ -39,6 +39,10 @@ def _deal(df: DataFrame, key: str, stratify: str | None, sizes: Callable[[int],
     return translate(stratum, parts, otherwise=0)
 
 
+def _quota(share: float, n: int) -> int:
+    return math.floor(exact(share) * n + Fraction(1, 2))
+
+
 def fold_numbers(
     df: DataFrame, key: str, stratify: str | None, folds: int = 5, test_share: float = 0.0, seed: int = SEED
 ) -> Column:
@@ -48,7 +52,7 @@ def fold_numbers(
     """
 
     def sizes(n: int) -> list[int]:
-        test = math.floor(exact(test_share) * n + Fraction(1, 2))
+        test = _quota(test_share, n)
         return [test, *((n - test + fold) // folds for fold in range(folds))]
 
     return _deal(df, key, stratify, sizes, seed)
@@ -59,6 +63,14 @@ def held_out(df: DataFrame, key: str, stratify: str | None, share: float = 0.3,
     return fold_numbers(df, key, stratify, 1, share, seed) == TEST_FOLD
 
 
+def three_way_split(
+    df: DataFrame, key: str, stratify: str | None, test_share: float, valid_share: float, seed: int = SEED
+) -> Column:
+    """For the rows of ``df``: 'test', 'valid' or 'train'. The test rows are those of ``held_out``."""
+    part = _deal(df, key, stratify, lambda n: [_quota(test_share, n), _quota(valid_share, n)], seed)
+    return F.lit(["test", "valid", "train"])[part]
+
+
 def held_out_groups(group: str, share: float = 0.3, seed: int = SEED) -> Column:
     """Whether a row's whole group is held out, which happens with chance ``share``."""
     return uniform(group, "group split", seed) < share

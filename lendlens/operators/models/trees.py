@@ -112,7 +112,10 @@ class Forest:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient boosting on the log-loss. It stops early once a tree no longer helps a validation share."""
+    """Gradient boosting on the log-loss.
+
+    It stops at the first tree that does not help the ``validation_share``, unless that is too few rows to judge by.
+    """
 
     rate: float = 0.03
     trees: int = 100

@@ -85,7 +85,8 @@ def _fill_and_encode(examples: Examples) -> SideBySide:
 
 STUDY_LEARNERS = {
     "logistic": Prepared(_fill_and_encode, Logistic()),
-    "boosted": Prepared(_fill_and_encode, BoostedTrees(rate=0.2, trees=50)),
+    # Risk is spread over many weak features here, so one unhelpful tree is no reason to stop.
+    "boosted": Prepared(_fill_and_encode, BoostedTrees(rate=0.2, trees=40, validation_share=0.0)),
 }
 
 

@@ -15,7 +15,14 @@ from lendlens.operators.core.components import connected_components
 from lendlens.operators.core.moments import Moments
 from lendlens.operators.core.ordering import running
 from lendlens.operators.core.quantiles import median_by_group, quantiles, values_at
-from lendlens.operators.core.sampling import fold_numbers, random_flags, shuffle_columns, with_donors
+from lendlens.operators.core.sampling import (
+    fold_numbers,
+    held_out,
+    random_flags,
+    shuffle_columns,
+    three_way_split,
+    with_donors,
+)
 from lendlens.runtime import local_table
 from tests.support import assert_same_rows, frame
 
@@ -88,6 +95,13 @@ def test_folds_do_not_depend_on_the_layout(rows):
     assert_same_rows(first, second)
 
 
+def test_a_validation_part_comes_out_of_the_training_rows(rows):
+    sides = {"side": three_way_split(rows, "id", None, 0.3, 0.1), "is_test": held_out(rows, "id", None, 0.3)}
+    split = frame(rows.withColumns(sides))
+    assert split.side.value_counts().to_dict() == {"train": 1_800, "test": 900, "valid": 300}
+    assert (split.is_test == (split.side == "test")).all()
+
+
 def test_strata_smaller_than_the_fold_count_are_dealt_too(spark):
     few = local_table(spark, [(1, "a"), (2, None), (3, None), (4, "null")], "id long, label string")
     folds = frame(few.withColumn("fold", fold_numbers(few, "id", "label", 5, 0.3))).set_index("id").fold
