@@ -41,26 +41,36 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return salted_join(rows, table, on, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    sizes: str | None = None,
+    one_per_key: bool = False,
+) -> DataFrame:
     """A shuffle join that deals each key with more than a partition's share of ``rows`` over several tasks.
 
     There are fewer such keys than partitions, which bounds both their broadcast and the copies made of
-    the matching ``table`` rows.
+    the matching ``table`` rows. Finding them takes one pass over the keys of ``rows``, or none if the table's
+    column ``sizes`` already counts them. ``one_per_key`` drops the table's repeats within the join's shuffle.
     """
-    rows = materialize(rows)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fair_share = max(rows.count() / partitions, 1.0)
-    needs = rows.dropna(subset=list(on)).groupBy(*on).agg(F.ceil(F.count("*") / fair_share).alias("_salts"))
+    counts = table.select(*on, F.col(sizes).alias("count")) if sizes else rows.groupBy(*on).count()
+    fair_share = counts.select(F.greatest(F.sum("count") / partitions, F.lit(1.0))).scalar()
+    needs = counts.dropna(subset=list(on)).select(*on, F.ceil(F.col("count") / fair_share).alias("_salts"))
     hot = F.broadcast(materialize(needs.where(F.col("_salts") > 1)))
 
     salts = F.coalesce("_salts", F.lit(1))
     # A null key matches nothing, so such rows may go anywhere.
     keyless = F.array_contains(F.array(*(F.isnull(column) for column in on)), True)
-    scatter = F.xxhash64(*rows.columns)
+    scatter = F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind))
     dealt = rows.join(hot, list(on), "left").withColumn(
         "_salt", F.when(keyless, scatter).otherwise(F.pmod(scatter, salts))
     )
     copied = table.join(hot, list(on), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    if one_per_key:
+        copied = copied.dropDuplicates([*on, "_salt"])
     return dealt.drop("_salts").join(copied.drop("_salts").hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
