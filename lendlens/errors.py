@@ -7,3 +7,7 @@ class NotEnoughData(ValueError):
 
 class TooManyRows(ValueError):
     """Something that has to stay small, such as the list of a column's levels, outgrew its bound."""
+
+
+class NotConverged(RuntimeError):
+    """An iterative fit reached its limit of steps before it had settled."""

@@ -1,5 +1,6 @@
 """Randomness derived from a row's key, so that retries, reruns and repartitioning change nothing."""
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +10,10 @@ SEED = 42
 def uniform(key: str | Column, purpose: str, seed: int = SEED) -> Column:
     """A number in ``[0, 1)`` per key. Different purposes and seeds give independent draws."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose}/{seed}"), key), 11) / float(2**53)
+
+
+def scrambled(bits: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit values with every bit made to depend on all others (the SplitMix64 finaliser)."""
+    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
+    return bits ^ (bits >> 31)

@@ -1,55 +1,177 @@
-"""Themes in unlabelled text: clusters and latent dimensions of the TF-IDF matrix."""
+"""Themes in unlabelled text: clusters and latent dimensions of the TF-IDF matrix, both sharded by term."""
+
+from functools import partial
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlens.errors import NotEnoughData
+from lendlens.errors import NotConverged, NotEnoughData
 from lendlens.functions.numeric import translate
 from lendlens.functions.randomness import SEED
 from lendlens.operators.core.reshape import aliased
 from lendlens.operators.text.corpus import Corpus
-from lendlens.operators.text.slots import TermSlots
-from lendlens.runtime import cached, in_parallel, materialize
+from lendlens.operators.text.matrix import (
+    NOTHING,
+    Message,
+    Part,
+    TermMatrix,
+    by_document,
+    by_term,
+    smoothed_idf,
+    term_noise,
+    unit_weights,
+)
+
+MAX_STEPS = 1_000
+# K-means has settled once no more than this share of the documents changes cluster in a step.
+SETTLED_SHARE = 0.002
+NUDGE = 1e-6
+SPARE_DIMENSIONS = 30
+RESIDUAL_TOLERANCE = 3e-7
+# Squared singular values below this share of the largest are rounding error.
+RANK_TOLERANCE = 1e-12
 
 
-def _slots(corpus: Corpus) -> TermSlots:
-    slots = TermSlots.of(corpus.vocabulary())
-    if not slots.size:
+def _learn_idf(matrix: TermMatrix) -> None:
+    if not matrix.links:
         raise NotEnoughData("No document has any term.")
-    return slots
+    matrix.step(
+        lambda shard: (np.zeros((0, len(shard["terms"]))), NOTHING),
+        lambda block, *_: (by_term(block, np.ones(1), np.ones((1, block["size"]))), np.array(block["size"])),
+        lambda _, holders, documents: ({"idf": smoothed_idf(holders, documents)}, 0),
+    )
+
+
+def _centres(shard: Part, sources: np.ndarray, seed: int) -> np.ndarray:
+    """The centres by start and cluster. Each is the mean of the cluster named in ``sources``.
+
+    At first, and where that is not its own, a centre is nudged at random, so that it splits a cluster in two.
+    """
+    noise = NUDGE * term_noise(shard, sources.size, seed).reshape(*sources.shape, -1)
+    if "means" not in shard:
+        return noise
+    borrowed = sources != np.arange(sources.shape[1])
+    return np.take_along_axis(shard["means"], sources[..., None], axis=1) + noise * borrowed[..., None]
+
+
+def _send_centres(shard: Part, sources: np.ndarray, seed: int) -> Message:
+    """The idf, the new centres and the previous ones, with the squared length of each."""
+    centres = _centres(shard, sources, seed)
+    both = np.stack([centres, shard.get("centres", 0 * centres)])
+    return np.vstack([shard["idf"], *both.reshape(2, sources.size, -1)]), (both**2).sum(axis=-1)
+
+
+def _nearest(block: Part, rows: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The block's weights, and under each set of centres each document's cluster, or -1 if it has no terms."""
+    weights = unit_weights(block, rows[0])
+    closeness = by_document(block, weights, rows[1:]).reshape(*lengths.shape, -1) - lengths[..., None] / 2
+    return weights, np.where(np.bincount(block["row"], minlength=block["size"]) > 0, closeness.argmax(axis=-2), -1)
+
+
+def _cluster_sums(block: Part, rows: np.ndarray, lengths: np.ndarray) -> Message:
+    """Per start: the summed weights of each cluster, and their sizes followed by the documents that moved."""
+    weights, (clusters, previous) = _nearest(block, rows, lengths)
+    members = clusters[:, None] == np.arange(lengths.shape[-1])[:, None]
+    sums = np.array([by_term(block, weights, own) for own in members])
+    return sums, np.column_stack([members.sum(axis=-1), (clusters != previous).sum(axis=-1)])
+
+
+def _move_means(shard: Part, sums: np.ndarray, counts: np.ndarray, sources: np.ndarray, seed: int) -> tuple:
+    means = sums / np.maximum(counts[:, :-1, None], 1)
+    return {"centres": _centres(shard, sources, seed), "means": means}, (means**2).sum(axis=-1)
+
+
+def _best_start(matrix: TermMatrix, k: int, starts: int, seed: int) -> int:
+    """Run Lloyd's steps for all starts until the one with the least inertia has settled."""
+    own = np.tile(np.arange(k), (starts, 1))
+    sources = own
+    for step in range(MAX_STEPS):
+        drawn = {"sources": sources, "seed": seed + step}
+        counts, lengths = matrix.step(partial(_send_centres, **drawn), _cluster_sums, partial(_move_means, **drawn))
+        sizes, moved = counts[:, :-1], counts[:, -1]
+        inertia = sizes * (1 - lengths)
+        refill = (sizes == 0) & (inertia > 1e-9 * sizes).any(axis=1, keepdims=True)
+        sources = np.where(refill, inertia.argmax(axis=1, keepdims=True), own)
+        best = inertia.sum(axis=1).argmin()
+        restless = moved / sizes.sum(axis=1)
+        # The other starts only have to be calm enough not to overtake it.
+        if step and not refill[best].any() and restless[best] <= SETTLED_SHARE and restless.max() <= 10 * SETTLED_SHARE:
+            return int(best)
+    raise NotConverged(f"The clusters have not settled after {MAX_STEPS} steps.")
 
 
 def cluster_documents(corpus: Corpus, k: int, starts: int = 10, seed: int = SEED) -> DataFrame:
     """The ``cluster_id`` of each document that has terms, numbered by falling size and then smallest key."""
-    seeds = np.random.default_rng(seed).integers(2**31, size=starts).tolist()
-    with cached(_slots(corpus).vectors(corpus)) as vectors:
-        # MLlib fails if it is asked for more clusters than there are distinct points, or for a single one.
-        k = vectors.select(F.xxhash64("features")).distinct().limit(k).count()
-        if k == 1:
-            return vectors.select(corpus.key, F.lit(0).alias("cluster_id"))
-        runs = in_parallel(lambda own: KMeans(k=k, seed=own, maxIter=50, tol=2e-3).fit(vectors), seeds)
-        best = min(runs, key=lambda run: run.summary.trainingCost)
-        assigned = materialize(best.transform(vectors).select(corpus.key, "prediction"))
-    clusters = assigned.groupBy("prediction").agg(*aliased(size=F.count("*"), smallest=F.min(corpus.key))).collect()
+    with TermMatrix(corpus) as matrix:
+        _learn_idf(matrix)
+        best = _best_start(matrix, k, starts, seed)
+        assigned = matrix.documents(
+            lambda shard: (np.vstack([shard["idf"], shard["centres"][best]]), (shard["centres"][best] ** 2).sum(axis=1)),
+            lambda block, rows, lengths: (block["key"], _nearest(block, rows, lengths)[1]),
+            f"{corpus.key} {dict(corpus.rows.dtypes)[corpus.key]}, cluster int",
+        ).where("cluster >= 0")
+    clusters = assigned.groupBy("cluster").agg(*aliased(size=F.count("*"), smallest=F.min(corpus.key))).collect()
     standings = sorted(clusters, key=lambda row: (-row.size, row.smallest))
-    numbers = {row.prediction: number for number, row in enumerate(standings)}
-    return assigned.select(corpus.key, translate(F.col("prediction"), numbers).alias("cluster_id"))
-
-
-def latent_dimensions(corpus: Corpus, count: int) -> tuple[list[float], DataFrame]:
-    """The truncated SVD: falling singular values, and a vocabulary with each term's array of ``loadings``."""
-    slots = _slots(corpus)
-    with cached(slots.vectors(corpus).select("features")) as vectors:
-        matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors), numCols=slots.size)
-        # The values come from the Gram matrix, whose rounding error shows as singular values near 1e-8.
-        svd = matrix.computeSVD(min(count, slots.size), rCond=1e-6)
-    loadings = svd.V.toArray()
-    signs = np.sign(np.take_along_axis(loadings, np.abs(loadings).argmax(axis=0, keepdims=True), axis=0))
-    return svd.s.toArray().tolist(), slots.with_parameters(loadings=signs * loadings)
+    numbers = {row.cluster: number for number, row in enumerate(standings)}
+    return assigned.select(corpus.key, translate(F.col("cluster"), numbers).alias("cluster_id"))
+
+
+def _directions(shard: Part, mix: np.ndarray, seed: int) -> np.ndarray:
+    """Mixtures of the shard's basis, which is random at first and then the last directions with their images."""
+    return mix @ (shard["basis"] if "basis" in shard else term_noise(shard, len(mix), seed))
+
+
+def _send_directions(shard: Part, mix: np.ndarray, seed: int) -> Message:
+    return np.vstack([shard["idf"], _directions(shard, mix, seed)]), NOTHING
+
+
+def _images(block: Part, rows: np.ndarray, _: np.ndarray) -> Message:
+    weights = unit_weights(block, rows[0])
+    return by_term(block, weights, by_document(block, weights, rows[1:])), NOTHING
+
+
+def _keep_basis(shard: Part, images: np.ndarray, _: np.ndarray, mix: np.ndarray, seed: int) -> tuple:
+    basis = np.vstack([_directions(shard, mix, seed), images])
+    return {"basis": basis}, basis @ basis.T
+
+
+def _leading_axes(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    values, axes = np.linalg.eigh(symmetric)
+    real = np.flatnonzero(values > RANK_TOLERANCE * values[-1])[::-1]
+    return values[real], axes[:, real].T
+
+
+def latent_dimensions(corpus: Corpus, count: int, seed: int = SEED) -> tuple[list[float], DataFrame]:
+    """The truncated SVD: falling singular values, and a vocabulary with each term's array of ``loadings``.
+
+    This is subspace iteration on the terms' Gram matrix, which is never formed. Each step multiplies a few
+    dozen directions by it, and the best approximations within them follow from their dot products alone.
+    """
+    width = count + SPARE_DIMENSIONS
+    mix = np.eye(width)
+    with TermMatrix(corpus) as matrix:
+        _learn_idf(matrix)
+        for step in range(MAX_STEPS):
+            drawn, n = {"mix": mix, "seed": seed}, len(mix)
+            _, products = matrix.step(partial(_send_directions, **drawn), _images, partial(_keep_basis, **drawn))
+            lengths, axes = _leading_axes(products[:n, :n])
+            whitening = axes / np.sqrt(lengths)[:, None]
+            squares, axes = _leading_axes(whitening @ products[:n, n:] @ whitening.T)
+            axes = axes @ whitening
+            residuals = np.einsum("an,nm,am->a", axes, products[n:, n:], axes) / squares**2 - 1
+            if step and residuals[:count].max() <= RESIDUAL_TOLERANCE**2:
+                final = np.hstack([axes, 0 * axes])[:count]
+                vocabulary = matrix.terms(
+                    lambda shard: (shard["idf"][0], _directions(shard, final, seed).T),
+                    "idf double, loadings array<double>",
+                )
+                return np.sqrt(squares[:count]).tolist(), vocabulary
+            # Shifting the unwanted part of the spectrum to both sides of zero halves the steps.
+            shift = squares[-1] / 2 if step and len(squares) == width else 0.0
+            mix = np.hstack([-shift * axes, axes])
+            mix /= np.sqrt(np.einsum("an,nm,am->a", mix, products, mix))[:, None]
+    raise NotConverged(f"The latent dimensions have not settled after {MAX_STEPS} steps.")
 
 
 def latent_scores(corpus: Corpus, singular_values: list[float], vocabulary: DataFrame) -> DataFrame:

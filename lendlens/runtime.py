@@ -1,5 +1,6 @@
 """Execution helpers: reliable lineage cuts, partition layout, concurrent actions and small tables."""
 
+import getpass
 import math
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -20,6 +21,7 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 12
+SMALL_TABLE_TASKS = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,6 +38,13 @@ def shared_folder(spark: SparkSession) -> str:
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
+def cache_folder(spark: SparkSession) -> str:
+    """Where results are kept for later runs: the shared folder, or a fixed one if a local session names none."""
+    if spark.conf.get(CHECKPOINT_SETTING, None) or not spark.sparkContext.master.startswith("local"):
+        return f"{shared_folder(spark)}/lendlens/cache"
+    return f"{tempfile.gettempdir()}/lendlens-cache-{getpass.getuser()}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
@@ -67,19 +76,20 @@ def widened(df: DataFrame, key: str) -> DataFrame:
     return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, key)
 
 
-def task_count(spark: SparkSession, rows: int, least_rows: int = 20_000) -> int:
-    """Partitions for iterating over ``rows``: one per core, but between 1 and 50 times ``least_rows`` each."""
-    cores = spark.sparkContext.defaultParallelism
-    return max(1, min(cores, rows // least_rows), math.ceil(rows / (50 * least_rows)))
+def task_count(size: int, least: int = 5_000) -> int:
+    """Partitions for iterating over ``size`` rows or other units: between 1 and 50 times ``least`` each.
+
+    The count does not depend on the cluster, so a fit that draws random numbers per partition is the same on any.
+    """
+    return max(1, min(SMALL_TABLE_TASKS, size // least), math.ceil(size / (50 * least)))
 
 
 def arrange(df: DataFrame, key: str) -> DataFrame:
-    """Materialize ``df`` for repeated fits, in a layout that does not depend on the input's files or order.
+    """Materialize ``df`` for repeated fits, in a layout that depends on its rows alone.
 
     MLlib draws its random numbers per partition and row position, so a fixed layout makes fits repeatable.
     """
-    partitions = task_count(df.sparkSession, df.count())
-    return materialize(df.repartition(partitions, key).sortWithinPartitions(key))
+    return materialize(df.repartition(task_count(df.count()), key).sortWithinPartitions(key))
 
 
 def staged(df: DataFrame, key: str) -> DataFrame:
