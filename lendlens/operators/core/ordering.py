@@ -5,60 +5,84 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlens.runtime import materialize
+from lendlens.runtime import SMALL_TABLE_TASKS, materialize
 
 Order = Sequence[str | Column]
 
-# How to aggregate within a block, and how to fold in what the earlier blocks carry over.
+# How to aggregate within a block, and how to fold in what other blocks carry over.
 _FOLDS = {
     "sum": (F.sum, lambda own, carried: own + F.coalesce(carried, F.lit(0))),
     "min": (F.min, F.least),
     "max": (F.max, F.greatest),
 }
+SAMPLES_PER_BLOCK = 100
+MAX_SAMPLES = 1_000_000
+
+
+def _block_starts(keys: DataFrame, blocks: int, rows: int) -> Column:
+    """A sorted literal array of fewer than ``blocks`` keys that cut the column ``_key`` into even ranges."""
+    sample = keys.sample(min(1.0, min(SAMPLES_PER_BLOCK * blocks, MAX_SAMPLES) / max(rows, 1)), seed=0)
+    listed = sample.agg(F.sort_array(F.collect_list("_key")).alias("keys"))
+    size = F.size("keys")
+    picked = F.filter("keys", lambda _, at: (at > 0) & (at.cast("long") * blocks % size < blocks))
+    # Any keys serve as bounds, so it does not matter that JSON rounds timestamps.
+    text = listed.select(F.to_json(picked)).first()[0]
+    return F.sort_array(F.from_json(F.lit(text), listed.schema["keys"].dataType))
 
 
 def running(
     df: DataFrame, order: Order, by: Sequence[str] = (), totals: bool = False, **outputs: tuple[str, str]
 ) -> DataFrame:
-    """Add running aggregates along ``order`` within each group, the current row included.
+    """Add running aggregates along the ascending ``order`` within each group, the current row included.
 
     An output is given as ``name=("sum" | "min" | "max", column)``; summed columns must not be null. With
     ``totals``, ``<name>_total`` holds the aggregate of the whole group.
 
-    A window would sort each group in one task. Here the rows are cut into ranges of equal size, each
-    range runs its own window, and a table with at most one row per range carries a group's aggregate over
-    from the ranges before. End ``order`` with a key where many rows can tie, so that ties can be cut too.
+    A window would sort each group in one task. Here the rows are shuffled once, into ranges of equal size, and
+    each range runs its own window. Only a group at a range's border reaches into others, so a table with at most
+    two rows per range carries those over. End ``order`` with a key where many rows can tie, so that ties can be
+    cut too.
     """
-    ranged = df.repartitionByRange(*by, *order).withColumn("_block", F.spark_partition_id())
-    # The ranges come from a sample, so they must be fixed before two branches rely on them.
-    blocks = materialize(ranged)
-
-    group = Window.partitionBy(*by)
-    earlier = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy("_block", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    fields = [F.col(column) if isinstance(column, str) else column for column in [*by, *order]]
+    key = F.struct(*(field.alias(f"_{at}") for at, field in enumerate(fields)))
+    rows = materialize(df).withColumn("_key", key)
+    n = rows.count()
+    blocks = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), max(n // 1_000, SMALL_TABLE_TASKS))
+    starts = _block_starts(rows.select("_key"), blocks, n)
+
+    def advance(block: Column, stride: Column) -> Column:
+        return F.when(F.get(starts, block + stride - 1) <= F.col("_key"), block + stride).otherwise(block)
+
+    def group_of(key: Column) -> Column:
+        return F.struct(key.isNull().alias("absent"), *(key[f"_{at}"].alias(f"_{at}") for at in range(len(by))))
+
+    strides = F.lit([2**power for power in reversed(range(blocks.bit_length()))])
+    placed = rows.withColumns({"_block": F.aggregate(strides, F.lit(0), advance), "_group": group_of(F.col("_key"))})
+    at_border = F.col("_group").isin(*(group_of(F.get(starts, F.col("_block") - side)) for side in (0, 1)))
+
+    across, own_block = Window.partitionBy("_group").orderBy("_block"), Window.partitionBy("_block", "_group")
+    so_far = own_block.orderBy("_key").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.unboundedPreceding, Window.unboundedFollowing
     per_block, carried, within, results = [], [], {}, {}
     for name, (kind, column) in outputs.items():
         aggregate, fold = _FOLDS[kind]
         per_block.append(aggregate(column).alias(name))
-        carried.append(aggregate(name).over(earlier).alias(f"_carried_{name}"))
+        carried.append(aggregate(name).over(across.rowsBetween(whole[0], -1)).alias(f"_carried_{name}"))
         within[f"_own_{name}"] = aggregate(column).over(so_far)
         results[name] = fold(F.col(f"_own_{name}"), F.col(f"_carried_{name}"))
         if totals:
-            carried.append(aggregate(name).over(group).alias(f"{name}_total"))
-            results[f"{name}_total"] = F.col(f"{name}_total")
-
-    # Joining on a struct lets null group values match.
-    place = F.struct("_block", *by).alias("_place")
-    continues = (F.count("*").over(earlier) > 0).alias("_continues")
-    carry = blocks.groupBy("_block", *by).agg(*per_block).select(place, continues, *carried)
-    if not totals:
-        carry = F.broadcast(carry.where("_continues"))
-    joined = blocks.withColumns(within).select("*", place).join(carry, "_place", "left")
+            carried.append(aggregate(name).over(across.rowsBetween(*whole)).alias(f"_spanning_{name}"))
+            within[f"_whole_{name}"] = aggregate(column).over(so_far.rowsBetween(*whole))
+            results[f"{name}_total"] = F.coalesce(f"_spanning_{name}", f"_whole_{name}")
+
+    carry = placed.where(at_border).groupBy("_block", "_group").agg(*per_block).select("_block", "_group", *carried)
+    windowed = placed.repartitionById(blocks, "_block").withColumns(within)
+    joined = windowed.join(F.broadcast(carry), ["_block", "_group"], "left")
     return joined.select(*df.columns, *(result.alias(name) for name, result in results.items()))
 
 
 def ranked(df: DataFrame, order: Order, by: Sequence[str] = (), rank: str = "rank") -> DataFrame:
-    """Number each group's rows from 1 along ``order``."""
+    """Number each group's rows from 1 along the ascending ``order``."""
     ones = df.withColumn("_one", F.lit(1))
     return running(ones, order, by, **{rank: ("sum", "_one")}).drop("_one")
 

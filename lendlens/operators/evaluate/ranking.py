@@ -26,7 +26,7 @@ def score_counts(df: DataFrame, score: str, label: str, by: Sequence[str] = ())
 def curve(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
     """The ROC and precision-recall point of every distinct score, with the counts behind it."""
     counts = score_counts(df, score, label, by)
-    flagged = running(counts, [F.desc("score")], by, totals=True, tp=("sum", "bad"), fp=("sum", "good"))
+    flagged = running(counts, [-F.col("score")], by, totals=True, tp=("sum", "bad"), fp=("sum", "good"))
     return flagged.withColumns(
         {
             "tpr": F.try_divide("tp", "tp_total"),
@@ -95,7 +95,7 @@ def bootstrap_auc(
     resampled. A block of neighbouring scores is reduced to three numbers per resample before any shuffle,
     instead of the table being copied once per resample.
     """
-    counts = ranked(score_counts(df, score, label, by), [F.desc("score")], by)
+    counts = ranked(score_counts(df, score, label, by), [-F.col("score")], by)
     blocks = counts.withColumn("block", F.floor(F.col("rank") / SCORES_PER_BLOCK))
     keys = [*by, "block"]
 

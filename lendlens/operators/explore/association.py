@@ -1,7 +1,7 @@
 """Two columns at a time: correlations, contingency measures and trend lines."""
 
 from collections.abc import Iterable, Sequence
-from itertools import combinations, product
+from itertools import combinations, combinations_with_replacement, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +18,14 @@ PAIR = ["column_a", "column_b"]
 
 def correlations(df: DataFrame, columns: Sequence[str], redundant_above: float = 0.8) -> DataFrame:
     """The full Pearson matrix in long form. Each pair uses all ``n`` rows that have both its values."""
-    places = F.lit(list(range(len(columns))))
+    first, second = zip(*combinations_with_replacement(range(len(columns)), 2))
+    pairs = F.inline(F.arrays_zip(F.lit(list(first)), F.lit(list(second)))).alias("i", "j")
     x, y = F.col("values")[F.col("i")], F.col("values")[F.col("j")]
     # Indexing into one array keeps the generated code small enough to be compiled, however many pairs there are.
     measured = (
         df.select(F.array(*columns).cast("array<double>").alias("values"))
-        .withColumn("i", F.explode(places))
-        .withColumn("j", F.explode(places))
-        .where((F.col("i") <= F.col("j")) & x.isNotNull() & y.isNotNull())
+        .select("values", pairs)
+        .where(x.isNotNull() & y.isNotNull())
         .select("i", "j", *aliased(x=x, y=y))
         .groupBy("i", "j")
         .agg(*aliased(n=F.count("*"), pearson=pearson(F.col("x"), F.col("y"))))
@@ -36,6 +36,17 @@ def correlations(df: DataFrame, columns: Sequence[str], redundant_above: float =
     return matrix.join(measured, ["i", "j"], "left").fillna(0, ["n"]).select(*PAIR, "n", "pearson", redundant)
 
 
+def redundant_groups(matrix: DataFrame) -> dict[str, list[str]]:
+    """From ``correlations``: for every column, the sorted columns that a chain of redundant pairs links it with."""
+    pairs = matrix.select(*PAIR, "redundant").collect()
+    groups = {column: {column} for column, _, _ in pairs}
+    for first, second, redundant in pairs:
+        if redundant:
+            merged = groups[first] | groups[second]
+            groups.update(dict.fromkeys(merged, merged))
+    return {column: sorted(members) for column, members in groups.items()}
+
+
 def _rank_correlations(values: DataFrame, target: str, levels: Sequence[int]) -> DataFrame:
     """Spearman's rho and Kendall's tau-a from the counts per distinct value, without forming any pair."""
     counted = [f"n{index}" for index in range(len(levels))]

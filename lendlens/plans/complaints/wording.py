@@ -58,7 +58,7 @@ def complaint_vocabulary(spark: SparkSession, data_dir: str, out: str | None = N
     density = F.try_divide(filled, documents.cast("double") * F.count("*"))
     shape = vocabulary.agg(*aliased(n_documents=documents, n_terms=F.count("*"), n_filled=filled, density=density))
     Store(spark, out).write("matrix_shape", shape)
-    return ranked(vocabulary, [F.desc("n_occurrences"), "term"], rank="frequency_rank")
+    return ranked(vocabulary, [-F.col("n_occurrences"), "term"], rank="frequency_rank")
 
 
 @job("complaint_id bigint, term string, n bigint, weight double")

@@ -56,7 +56,7 @@ def centroid_anomalies(spark: SparkSession, data_dir: str, out: str | None = Non
     wanted = math.ceil(int(clustering.sizes.sum()) * ANOMALY_PERCENT / 100)
     # Only accounts beyond a safely lower quantile need to be ranked.
     [far] = quantiles(measured, ["distance"], [1 - 2 * ANOMALY_PERCENT / 100])["distance"]
-    candidates = ranked(measured.where(F.col("distance") >= far), [F.desc("distance"), KEY], rank="anomaly_rank")
+    candidates = ranked(measured.where(F.col("distance") >= far), [-F.col("distance"), KEY], rank="anomaly_rank")
     shortlist = materialize(candidates.where(F.col("anomaly_rank") <= wanted))
 
     groups = {"shortlist": shortlist, "portfolio": measured}

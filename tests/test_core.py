@@ -43,7 +43,7 @@ def rows(spark, skewed):
 
 def test_running_aggregates_carry_over_block_borders(rows, skewed):
     outputs = {"upto": ("sum", "n"), "least": ("min", "id"), "most": ("max", "id")}
-    result = running(rows, [F.desc("value"), "id"], ["group"], totals=True, **outputs).drop("least_total", "most_total")
+    result = running(rows, [-F.col("value"), "id"], ["group"], totals=True, **outputs).drop("least_total", "most_total")
     groups = skewed.sort_values(["value", "id"], ascending=[False, True]).groupby("group", dropna=False)
     expected = skewed.assign(
         upto=groups.n.cumsum(), upto_total=groups.n.transform("sum"), least=groups.id.cummin(), most=groups.id.cummax()
