@@ -13,18 +13,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlens.functions.numeric import indicator
-from lendlens.functions.randomness import SEED, uniform
+from lendlens.functions.randomness import SEED, scrambled, uniform
 from lendlens.functions.vectors import as_lists
 from lendlens.operators.core.joins import lookup
 from lendlens.operators.core.ordering import first_per_group, running, top_per_group
 from lendlens.operators.core.reshape import aliased, union_all
+from lendlens.operators.core.sampling import sample_rows
 from lendlens.operators.text.corpus import Corpus
-from lendlens.runtime import materialize
+from lendlens.runtime import materialize, together
 
 MATCH_SCHEMA = "id long, match_id long, cosine double"
 PAIRS_PER_QUERY = 100
 WAVE_GROWTH = 8
+# A bucket's candidates are filed by their bound in this many shelves, and a shelf is cut into tiles of this size.
+SHELVES = 32
+TILE_ROWS = 64
+ROUNDING = 1e-8
 
 
 def _vectors(corpus: Corpus, is_query: Column) -> DataFrame:
@@ -56,30 +60,28 @@ def _best_of_each_shape(vectors: DataFrame, k: int) -> DataFrame:
     return top_per_group(vectors.where(~F.col("is_query")), ["shape"], ["length", "id"], k).drop("rank")
 
 
-def _telling_terms(min_cosine: float) -> Column:
-    """A document's rarest terms, up to where the others weigh too little to reach ``min_cosine`` by themselves.
-
-    Two documents that do reach it always have such a term in common (Bayardo, Ma and Srikant, 2007).
-    """
-    needed = (min_cosine * F.col("length")) ** 2 * (1 - 1e-9)
-
-    def add(rest: Column, weight: Column) -> Column:
-        mass = rest["mass"] + weight * weight
-        return F.struct(*aliased(mass=mass, telling=rest["telling"] + indicator(mass >= needed)))
+def _flat(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy()
 
-    nothing = F.struct(*aliased(mass=F.lit(0.0), telling=F.lit(0)))
-    return F.slice("terms", 1, F.aggregate(F.reverse("weights"), nothing, add)["telling"])
 
+def _telling_terms(min_cosine: float) -> Column:
+    """A document's rarest terms, each with its ``rest``: the length of the unit vector from that term on.
 
-def _flat(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy()
+    The cosine of two documents is at most the product of their rests at the first term that they share
+    (Anastasiu and Karypis, 2014). Terms whose rest is below ``min_cosine`` are therefore left out.
+    """
 
+    @F.arrow_udf("array<struct<term long, rest double>>")
+    def telling(terms: pa.Array, weights: pa.Array, lengths: pa.Array) -> pa.Array:
+        rows = terms.value_parent_indices().to_numpy()
+        squares = (_flat(weights) / lengths.to_numpy()[rows]) ** 2
+        rests = np.sqrt(np.abs(np.bincount(rows, squares).cumsum()[rows] - squares.cumsum() + squares)) + ROUNDING
+        kept = rests >= min_cosine
+        entries = pa.StructArray.from_arrays([_flat(terms)[kept], rests[kept]], ["term", "rest"])
+        offsets = np.searchsorted(rows[kept], np.arange(len(terms) + 1))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), entries)
 
-def _scramble(bits: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser."""
-    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
-    return bits ^ (bits >> 31)
+    return telling("terms", "weights", "length")
 
 
 def _signatures(vectors: DataFrame, bands: int, hashes_per_band: int, seed: int) -> DataFrame:
@@ -93,7 +95,7 @@ def _signatures(vectors: DataFrame, bands: int, hashes_per_band: int, seed: int)
         starts = terms.offsets.to_numpy()[:-1] - terms.offsets[0].as_py()
         drawn = np.empty((len(terms), len(salts)), np.int32)
         for index, salt in enumerate(salts):
-            waits = -np.log(((_scramble(distinct ^ salt) >> 12) + 0.5) / 2**52)
+            waits = -np.log(((scrambled(distinct ^ salt) >> 12) + 0.5) / 2**52)
             # Positive floats sort like their bits, so one minimum finds the first arrival and its term.
             arrivals = (waits.astype(np.float32)[which] * slowness).view(np.uint32).astype(np.uint64) << 32 | names
             drawn[:, index] = np.minimum.reduceat(arrivals, starts).astype(np.int32)
@@ -110,7 +112,7 @@ def _pair_cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         rows = [batch[name].value_parent_indices().to_numpy() for name in ("terms", "match_terms")]
         keys = [
-            _flat(batch[name]).view(np.uint64) ^ _scramble(own.astype(np.uint64))
+            _flat(batch[name]).view(np.uint64) ^ scrambled(own.astype(np.uint64))
             for name, own in zip(("terms", "match_terms"), rows)
         ]
         _, left, right = np.intersect1d(*keys, assume_unique=True, return_indices=True)
@@ -120,6 +122,36 @@ def _pair_cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"id": batch["id"], "match_id": batch["match_id"], "cosine": cosines})
 
 
+def _tiles(entries: DataFrame, min_cosine: float, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Deal each bucket's candidates into small tiles, and send a query to those in which it could find a match.
+
+    Candidates with nearly the same ``rest`` share a shelf, so a query passes over a whole shelf of near misses
+    before any pair is formed. Returns the queries with the ``offered`` size of each shelf, and the candidates.
+    """
+    shelf = F.floor(SHELVES * (1 - F.least("rest", F.lit(1.0))) / (1 + ROUNDING - min_cosine))
+    offers = entries.where(~F.col("is_query")).withColumn("shelf", shelf)
+    sizes = aliased(best=F.max("rest"), offered=F.count("*"), tiles=F.ceil(F.count("*") / TILE_ROWS))
+    shelves = materialize(offers.groupBy("bucket", "shelf").agg(*sizes))
+
+    crowded = shelves.where("tiles > 1").select("bucket", "shelf", "tiles")
+    draw = uniform("id", "wave", seed)
+    tile = F.floor(draw * F.coalesce("tiles", F.lit(1)))
+    candidates = lookup(offers, crowded, ["bucket", "shelf"]).select(
+        "bucket", "shelf", *aliased(draw=draw, tile=tile, match_id=F.col("id"), match_rest=F.col("rest"))
+    )
+    queries = lookup(entries.where("is_query"), shelves, ["bucket"], "inner")
+    return materialize(queries.where(F.col("rest") * F.col("best") >= min_cosine)), materialize(candidates)
+
+
+def _hopeful_pairs(queries: DataFrame, candidates: DataFrame, min_cosine: float, low: float, high: float) -> DataFrame:
+    """The pairs whose bounds allow a match, among the candidates with a ``draw`` from ``low`` up to ``high``."""
+    first, last = F.floor(low * F.col("tiles")), F.ceil(high * F.col("tiles")) - 1
+    visits = queries.withColumn("tile", F.explode(F.sequence(first, last)))
+    wave = candidates.where((F.col("draw") >= low) & (F.col("draw") < high))
+    met = lookup(visits, wave, ["bucket", "shelf", "tile"], "inner")
+    return met.where(F.col("rest") * F.col("match_rest") >= min_cosine).select("id", "match_id").distinct()
+
+
 def near_duplicates(
     corpus: Corpus,
     is_query: Column,
@@ -138,22 +170,20 @@ def near_duplicates(
     """
     vectors = _vectors(corpus, is_query)
     searched = vectors.where("is_query").unionByName(_best_of_each_shape(vectors, 1))
-    hopeful = searched.withColumn("telling", _telling_terms(min_cosine)).where(F.size("telling") > 0)
-    keys = _signatures(hopeful, bands, hashes_per_band, seed).withColumn("term", F.explode("telling"))
-    entries = materialize(keys.select("id", "is_query", F.xxhash64("term", "band", "signature").alias("bucket")))
-    waiting = entries.where("is_query").drop("is_query")
-    candidates = entries.where(~F.col("is_query")).select("bucket", F.col("id").alias("match_id"))
-
-    sizes = entries.groupBy("bucket").agg(*aliased(asking=F.count_if("is_query").cast("double"), n=F.count("*")))
-    crowding = sizes.agg(F.try_divide(F.sum(F.expr("asking * (n - asking)")), F.sum("asking"))).first()[0] or 0.0
+    hopeful = materialize(searched.withColumn("telling", _telling_terms(min_cosine))).where(F.size("telling") > 0)
+    keys = _signatures(hopeful, bands, hashes_per_band, seed).select("*", F.inline("telling"))
+    entries = keys.select("id", "is_query", "rest", F.xxhash64("term", "band", "signature").alias("bucket"))
+    waiting, candidates = _tiles(materialize(entries), min_cosine, seed)
+
+    crowding = waiting.agg(F.avg("offered")).first()[0] or 0.0
     early_waves = math.ceil(math.log(max(crowding * bands / PAIRS_PER_QUERY, 1.0), WAVE_GROWTH))
 
     left = vectors.select("id", "length", "terms", "weights")
     right = left.toDF(*(f"match_{column}" for column in left.columns))
-    draw, searched_share, found = uniform("match_id", "wave", seed), 0.0, []
+    searched_share, found = 0.0, []
     for share in (WAVE_GROWTH**-wave for wave in range(early_waves, -1, -1)):
-        met = lookup(waiting, candidates.where((draw >= searched_share) & (draw < share)), ["bucket"], "inner")
-        pairs = lookup(met.select("id", "match_id").distinct().join(left, "id"), right, ["match_id"], "inner")
+        met = _hopeful_pairs(waiting, candidates, min_cosine, searched_share, share)
+        pairs = lookup(met.join(left, "id"), right, ["match_id"], "inner")
         close = pairs.mapInArrow(_pair_cosines, MATCH_SCHEMA).where(F.col("cosine") >= min_cosine)
         found.append(materialize(first_per_group(close, ["id"], [F.desc("cosine"), "match_id"])))
         waiting, searched_share = waiting.join(found[-1], "id", "left_anti"), share
@@ -183,17 +213,8 @@ def _best_in_block(block: pa.Table, k: int) -> pa.Table:
     return pa.table({"id": ids, "match_id": match_ids, "cosine": np.concatenate(cosines)})
 
 
-def most_similar(
-    corpus: Corpus, is_query: Column, k: int, orders: int = 12, block_rows: int = 512, seed: int = SEED
-) -> DataFrame:
-    """For each query document with terms, ``k`` very similar others: ``match_rank``, ``match_id``, ``cosine``.
-
-    The documents are sorted by their MinHash values in several independent ``orders`` (an LSH forest), and
-    in each a query is compared with the block of candidates around it. Blocks follow ranks, so the work is
-    linear and even however the documents cluster. More orders or larger blocks find more of the true best.
-    """
-    vectors = _vectors(corpus, is_query)
-    searched = materialize(vectors.where("is_query").unionByName(_best_of_each_shape(vectors, k)))
+def _search_blocks(searched: DataFrame, k: int, orders: int, block_rows: int, seed: int) -> DataFrame:
+    """Each query's ``k`` best matches within its block of candidates, in each of the ``orders``."""
     n_candidates = searched.where(~F.col("is_query")).count()
     # A document that shares no term with the other side has no hashes, but it still gets or is a match.
     unhashed = searched.where(F.size("terms") == 0).withColumn("band", F.explode(F.lit(list(range(orders)))))
@@ -213,7 +234,67 @@ def most_similar(
     members = queries.unionByName(placed.where(~F.col("is_query")).drop("turn").join(turns, ["band", "block"]))
 
     blocks = members.join(searched.drop("is_query"), "id").groupBy("band", "block", "turn")
-    found = blocks.applyInArrow(lambda rows: _best_in_block(rows, k), MATCH_SCHEMA)
+    return blocks.applyInArrow(lambda rows: _best_in_block(rows, k), MATCH_SCHEMA)
+
+
+def _best_matches(found: DataFrame, k: int) -> DataFrame:
     distinct = found.groupBy("id", "match_id").agg(F.max("cosine").alias("cosine"))
-    best = top_per_group(distinct, ["id"], [F.desc("cosine"), "match_id"], k, "match_rank")
+    return top_per_group(distinct, ["id"], [F.desc("cosine"), "match_id"], k, "match_rank")
+
+
+def _best_possible(searched: DataFrame, k: int, probes: int, seed: int) -> dict[int, float]:
+    """For a random few queries, the summed cosine of their ``k`` best matches among all candidates."""
+    drawn = sample_rows(searched.where(F.col("is_query") & (F.size("terms") > 0)), "id", probes, seed).toArrow()
+    shared = searched.sparkSession.sparkContext.broadcast(drawn)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch) and len(shared.value):
+                block = pa.concat_tables([shared.value.cast(batch.schema), pa.table(batch)])
+                yield from _best_in_block(block, k).to_batches()
+
+    found = searched.where(~F.col("is_query")).mapInArrow(search, MATCH_SCHEMA)
+    return dict(top_per_group(found, ["id"], [F.desc("cosine")], k).groupBy("id").sum("cosine").collect())
+
+
+def _assured_share(matches: DataFrame, possible: dict[int, float]) -> float:
+    """The share of the possible cosines that the probe queries reach, less three standard errors."""
+    reached = dict(matches.where(F.col("id").isin(*possible)).groupBy("id").sum("cosine").collect())
+    found, best = np.array([reached.get(probe, 0.0) for probe in possible]), np.array(list(possible.values()))
+    if not best.sum():
+        return 1.0
+    share = found.sum() / best.sum()
+    return share - 3 * np.linalg.norm(found - share * best) / best.sum()
+
+
+def most_similar(
+    corpus: Corpus,
+    is_query: Column,
+    k: int,
+    min_share: float = 0.9,
+    orders: int = 12,
+    block_rows: int = 512,
+    probes: int = 200,
+    seed: int = SEED,
+) -> DataFrame:
+    """For each query document with terms, ``k`` very similar others: ``match_rank``, ``match_id``, ``cosine``.
+
+    The documents are sorted by their MinHash values in several independent ``orders`` (an LSH forest), and
+    in each a query is compared with the block of candidates around it. Blocks follow ranks, so the work is
+    even however the documents cluster.
+
+    The summed cosine is held to ``min_share`` of the best possible. For that, ``probes`` random queries are
+    compared with all candidates, and while they fall short, new orders with blocks of twice the size are
+    searched. At worst that ends in one block, which is exact.
+    """
+    vectors = _vectors(corpus, is_query)
+    searched = materialize(vectors.where("is_query").unionByName(_best_of_each_shape(vectors, k)))
+    possible, best = together(
+        lambda: _best_possible(searched, k, probes, seed),
+        lambda: materialize(_best_matches(_search_blocks(searched, k, orders, block_rows, seed), k)),
+    )
+    while _assured_share(best, possible) < min_share - ROUNDING:
+        block_rows, seed = 2 * block_rows, seed + 1
+        more = _search_blocks(searched, k, orders, block_rows, seed)
+        best = materialize(_best_matches(best.drop("match_rank").unionByName(more), k))
     return best.select(F.col("id").alias(corpus.key), "match_rank", "match_id", "cosine")
