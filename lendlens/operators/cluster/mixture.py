@@ -11,13 +11,14 @@ from typing import Self
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
+from lendlens.errors import NotConverged
 from lendlens.functions.randomness import SEED
 from lendlens.functions.vectors import rowwise
 from lendlens.operators.cluster.kmeans import membership, pilot_runs, pilot_sample
 from lendlens.operators.core.blocks import Blocks
 
 VARIANCE_FLOOR = 1e-6
-MAX_STEPS = 500
+MAX_STEPS = 5_000
 MEMBERSHIP_TOLERANCE = 2e-4
 LIKELIHOOD_TOLERANCE = 1e-4
 
@@ -62,9 +63,9 @@ def _climb(total: Callable, parameters: Parameters) -> tuple[Parameters, float,
     for step in range(MAX_STEPS):
         n, moments, likelihood, gain, change = total(_step_sums, (old, parameters))
         if step and change / n < MEMBERSHIP_TOLERANCE and abs(gain) / n < LIKELIHOOD_TOLERANCE:
-            break
+            return parameters, likelihood, n
         old, parameters = parameters, _maximise(moments)
-    return parameters, likelihood, n
+    raise NotConverged(f"The mixture has not settled after {MAX_STEPS} steps.")
 
 
 @dataclass(frozen=True)

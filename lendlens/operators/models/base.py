@@ -1,5 +1,6 @@
 """The shape that all supervised models share: a learner is fitted to examples and gives a model that scores."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Protocol
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from lendlens.errors import NotEnoughData
 from lendlens.runtime import arrange
 
+log = logging.getLogger(__name__)
+
 
 def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the ``features`` vector that MLlib works on."""
@@ -136,3 +139,25 @@ class Prepared:
     def fit(self, examples: Examples) -> PreparedModel:
         preparation = self.prepare(examples)
         return PreparedModel(preparation, self.learner.fit(examples.prepared(preparation)))
+
+
+@dataclass(frozen=True)
+class Abstention:
+    """Stands in for a model that could not be fitted, and scores every row with null."""
+
+    def score(self, df: DataFrame, output: str = "pd") -> DataFrame:
+        return df.withColumn(output, F.lit(None).cast("double"))
+
+
+@dataclass(frozen=True)
+class OrAbstain:
+    """A learner that abstains where the rows cannot support it, so that a report keeps its other entries."""
+
+    learner: Learner
+
+    def fit(self, examples: Examples) -> Model:
+        try:
+            return self.learner.fit(examples)
+        except NotEnoughData as reason:
+            log.warning("A model abstains: %s", reason)
+            return Abstention()

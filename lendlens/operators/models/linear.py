@@ -10,6 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
+from lendlens.errors import NotConverged
 from lendlens.functions.numeric import linear
 from lendlens.operators.core.moments import Moments, reciprocal
 from lendlens.operators.prepare.scaling import Scaler
@@ -63,8 +64,8 @@ def elastic_net(moments: Moments, alpha: float, l1_ratio: float = 1.0, max_sweep
             pull = link[j] - gram[j] @ coefficients + gram[j, j] * coefficients[j]
             coefficients[j] = (pull - np.clip(pull, -alpha * l1_ratio, alpha * l1_ratio)) * step[j]
         if np.abs(coefficients - previous).max() < 1e-12:
-            break
-    return _model(moments, coefficients)
+            return _model(moments, coefficients)
+    raise NotConverged(f"The elastic net has not settled after {max_sweeps} sweeps.")
 
 
 def mean_squared_error(model: LinearModel, moments: Moments) -> float:

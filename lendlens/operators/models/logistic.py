@@ -13,7 +13,7 @@ from typing import TypedDict
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
-from lendlens.errors import NotEnoughData
+from lendlens.errors import NotConverged, NotEnoughData
 from lendlens.functions.numeric import sigmoid
 from lendlens.functions.vectors import expit
 from lendlens.operators.core.blocks import Blocks
@@ -22,7 +22,7 @@ from lendlens.operators.models.base import Examples
 from lendlens.operators.models.linear import LinearModel
 from lendlens.operators.prepare.scaling import Scaler
 
-MAX_STEPS = 60
+MAX_STEPS = 200
 # Newton's error is about the square of its last step.
 LAST_STEP = 1e-5
 
@@ -100,8 +100,8 @@ class LogisticFits:
             sums = self.blocks.total(_newton_sums, unsolved)
             unsolved = [problem for problem, own in zip(unsolved, sums) if _advance(problem, *own) > LAST_STEP]
             if not unsolved:
-                break
-        return [_model(features, problem) for (_, features), problem in zip(requests, problems)]
+                return [_model(features, problem) for (_, features), problem in zip(requests, problems)]
+        raise NotConverged(f"A logistic regression has not settled after {MAX_STEPS} steps.")
 
     def _problem(self, settings: Logistic, features: Sequence[str]) -> _Problem:
         columns = [self.moments.columns.index(feature) for feature in features]

@@ -5,6 +5,7 @@ its Gini impurity, so the splits are those of a Gini tree. MLlib's classifier, h
 leaves that vote for the same class, which would erase the difference between a 5% and a 40% risk.
 """
 
+import math
 import operator
 import re
 from collections.abc import Iterator, Sequence
@@ -21,12 +22,13 @@ from pyspark.sql import functions as F
 from lendlens.errors import NotEnoughData
 from lendlens.functions.numeric import first_match, linear
 from lendlens.functions.randomness import SEED, uniform
+from lendlens.operators.core.sampling import held_out
 from lendlens.operators.models.base import Examples, MllibModel, score_all
 from lendlens.runtime import in_parallel, local_table
 
-MAX_GROVES = 4
-LEAST_TREES_PER_GROVE = 50
-LEAST_VALIDATION_ROWS = 15
+# MLlib's limit on the depth of a tree.
+DEEPEST = 30
+TREES_PER_GROVE = 50
 
 
 @dataclass(frozen=True)
@@ -69,19 +71,23 @@ class ForestModel:
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest. ``max_depth`` keeps the size of the model independent of the number of rows."""
+    """A random forest whose trees grow until their leaves would fall below ``min_leaf`` rows.
+
+    Such trees grow with their rows, so ``max_rows`` bounds the model: of more examples than that, a repeatable
+    random sample of about that size is learned from. Every row can be scored.
+    """
 
     trees: int = 300
     min_leaf: int = 10
-    max_depth: int = 8
+    max_depth: int = DEEPEST
+    max_rows: int = 50_000
     seed: int = SEED
 
     def fit(self, examples: Examples) -> ForestModel:
-        """A fit occupies one core per partition, so a small table grows several groves side by side."""
-        examples.class_sizes()
-        vectors = examples.vectors()
-        idle = vectors.sparkSession.sparkContext.defaultParallelism // examples.rows.rdd.getNumPartitions()
-        groves = max(1, min(idle, MAX_GROVES, self.trees // LEAST_TREES_PER_GROVE))
+        """The layout of the rows and the groves follow from the data and the settings, never from the cluster."""
+        drawn = uniform(examples.key, "forest rows", self.seed) < self.max_rows / sum(examples.class_sizes())
+        sample = examples.where(drawn).arranged().vectors()
+        groves = math.ceil(self.trees / TREES_PER_GROVE)
         seeds = np.random.default_rng(self.seed).integers(2**31, size=groves).tolist()
 
         def grow(number: int) -> MllibModel:
@@ -91,9 +97,10 @@ class Forest:
                 minInstancesPerNode=self.min_leaf,
                 featureSubsetStrategy="sqrt",
                 cacheNodeIds=True,
+                checkpointInterval=5,
                 seed=seeds[number],
             )
-            return MllibModel(examples.features, grove.fit(vectors))
+            return MllibModel(examples.features, grove.fit(sample))
 
         return ForestModel(in_parallel(grow, range(groves)))
 
@@ -112,33 +119,46 @@ class Forest:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient boosting on the log-loss.
-
-    It stops at the first tree that does not help the ``validation_share``, unless that is too few rows to judge by.
-    """
+    """Gradient boosting on the log-loss, with all ``trees`` fitted to all rows."""
 
     rate: float = 0.03
     trees: int = 100
     max_depth: int = 3
     min_leaf: int = 60
-    validation_share: float = 0.1
     seed: int = SEED
 
     def fit(self, examples: Examples) -> MllibModel:
-        n = sum(examples.class_sizes())
+        examples.class_sizes()
         booster = GBTClassifier(
             stepSize=self.rate,
             maxIter=self.trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf,
             maxBins=64,
-            validationTol=0.0,
             seed=self.seed,
         )
-        if n * self.validation_share >= LEAST_VALIDATION_ROWS:
-            booster.setValidationIndicatorCol("validation")
-        validation = uniform(examples.key, "early stopping", self.seed) < self.validation_share
-        return MllibModel(examples.features, booster.fit(examples.vectors(validation.alias("validation"))))
+        return MllibModel(examples.features, booster.fit(examples.vectors()))
+
+
+@dataclass(frozen=True)
+class StoppedEarly:
+    """Boosting for as many rounds as give the lowest loss on a ``validation_share``, refitted to all rows.
+
+    The round is read off the whole validation curve, so one unhelpful tree stops nothing.
+    """
+
+    booster: BoostedTrees
+    validation_share: float = 0.1
+
+    def fit(self, examples: Examples) -> MllibModel:
+        examples.class_sizes()
+        # Not the seed of the test split, of which these rows may be the remainder.
+        held = held_out(examples.rows, examples.key, examples.label, self.validation_share, self.booster.seed + 1)
+        validation, trial = examples.where(held).vectors(), self.booster.fit(examples.where(~held))
+        if validation.isEmpty():
+            return trial
+        rounds = int(np.argmin(trial.fitted.evaluateEachIteration(validation))) + 1
+        return replace(self.booster, trees=rounds).fit(examples)
 
 
 def impurity_importances(model: MllibModel) -> dict[str, float]:

@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlens.functions.randomness import SEED
+from lendlens.operators.core.ordering import top_rows
 from lendlens.operators.core.reshape import aliased, melt, union_all
 from lendlens.operators.core.sampling import fold_numbers
 from lendlens.operators.evaluate.ranking import auc_by
 from lendlens.operators.models.base import Examples, Learner, Model, score_all
-from lendlens.runtime import in_parallel, materialize
+from lendlens.runtime import in_parallel, local_table, materialize
 
 
 def fit_all(examples: Examples, learners: Mapping[str, Learner]) -> dict[str, Model]:
@@ -51,9 +52,17 @@ def out_of_fold_scores(
     return union_all(in_parallel(run, itertools.product(learners, folds)))
 
 
-def fold_summary(fold_aucs: DataFrame) -> DataFrame:
+def fold_aucs(scores: DataFrame, label: str, models: Iterable[str], folds: Iterable[int]) -> DataFrame:
+    """For every ``model`` and ``fold``: the rows ``n_scored``, and their ``auc``, null without both classes."""
+    keys = ["model", "fold"]
+    grid = local_table(scores.sparkSession, itertools.product(models, folds), "model string, fold int")
+    counted = grid.join(scores.groupBy(keys).agg(F.count("*").alias("n_scored")), keys, "left").fillna(0, ["n_scored"])
+    return counted.join(auc_by(scores, "pd", label, keys).drop("n"), keys, "left")
+
+
+def fold_summary(aucs: DataFrame) -> DataFrame:
     """The mean and population standard deviation of each model's AUC over its folds."""
-    return fold_aucs.groupBy("model").agg(*aliased(mean_auc=F.avg("auc"), sd_auc=F.stddev_pop("auc")))
+    return aucs.groupBy("model").agg(*aliased(mean_auc=F.avg("auc"), sd_auc=F.stddev_pop("auc")))
 
 
 def best_model(summary: DataFrame) -> str:
@@ -70,11 +79,28 @@ def validation_curve(scores: DataFrame, label: str, held_out: str, by: Sequence[
     return curve.withColumn("is_best", standing == 1)
 
 
+def cross_validated_curve(examples: Examples, learners: Mapping[int, Learner], folds: int) -> DataFrame:
+    """Per ``setting``: mean training and held-out AUC over the folds, the latter's spread, and which ``is_best``."""
+    fold = fold_numbers(examples.rows, examples.key, examples.label, folds)
+
+    def run(task: tuple[int, int]) -> DataFrame:
+        setting, number = task
+        scored = learners[setting].fit(examples.where(fold != number)).score(examples.rows, "pd")
+        roles = aliased(setting=F.lit(setting), fold=F.lit(number), held_out=fold == number)
+        return materialize(scored.select(*roles, examples.label, "pd"))
+
+    scores = union_all(in_parallel(run, itertools.product(learners, range(1, folds + 1))))
+    train, valid = (F.when(side, F.col("auc")) for side in (~F.col("held_out"), F.col("held_out")))
+    means = aliased(train_auc=F.avg(train), valid_auc=F.avg(valid), valid_sd=F.stddev_pop(valid))
+    curve = auc_by(scores, "pd", examples.label, ["setting", "fold", "held_out"]).groupBy("setting").agg(*means)
+    return top_rows(curve, [F.desc("valid_auc"), "setting"], len(learners)).withColumn("is_best", F.col("rank") == 1)
+
+
 def random_settings(learner: Learner, space: Mapping[str, Sequence], n: int, seed: int = SEED) -> list[Learner]:
-    """Up to ``n`` distinct variations of a learner, drawn from the given choices per setting."""
-    grid = list(itertools.product(*space.values()))
-    drawn = random.Random(seed).sample(grid, min(n, len(grid)))
-    return [replace(learner, **dict(zip(space, values))) for values in drawn]
+    """The learner itself and distinct variations of it, up to ``n`` in all, drawn from the choices per setting."""
+    grid = (replace(learner, **dict(zip(space, values))) for values in itertools.product(*space.values()))
+    others = [variation for variation in grid if variation != learner]
+    return [learner, *random.Random(seed).sample(others, min(n - 1, len(others)))]
 
 
 @dataclass(frozen=True)

@@ -1,29 +1,27 @@
 """Judging applications: by a scorecard, by their precedents, and by the full credit study."""
 
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlens.functions.numeric import total
 from lendlens.jobs import job
-from lendlens.operators.cluster.neighbours import gower, nearest_neighbours
-from lendlens.operators.core.reshape import melt
+from lendlens.operators.cluster.neighbours import Metric, cosine, euclidean, gower, manhattan, nearest_neighbours
+from lendlens.operators.core.reshape import union_all
 from lendlens.operators.core.sampling import fold_numbers
-from lendlens.operators.evaluate.calibration import reliability
 from lendlens.operators.evaluate.fairness import group_rates
-from lendlens.operators.evaluate.ranking import auc_by, ranking_quality
+from lendlens.operators.evaluate.ranking import auc_by
 from lendlens.operators.evaluate.thresholds import cheapest_thresholds, cost_curves
-from lendlens.operators.models.base import Examples, Prepared, PreparedModel, SideBySide, score_all
-from lendlens.operators.models.logistic import Logistic
+from lendlens.operators.models.base import Examples, score_all
 from lendlens.operators.models.scorecard import Scorecard
-from lendlens.operators.models.trees import BoostedTrees, impurity_importances
+from lendlens.operators.models.study import AUDIT_SCHEMA, CreditPolicy, feature_weights, final_reports, study_learners
 from lendlens.operators.models.validation import best_model, fit_all, fold_summary, out_of_fold_scores
-from lendlens.operators.prepare.encoding import OneHot
-from lendlens.operators.prepare.imputation import Imputer
+from lendlens.operators.prepare.scaling import Scaler
 from lendlens.plans.applications.inputs import CATEGORIES, KEY, applications, in_training_period, is_settled
 from lendlens.plans.applications.preparation import BINNED
 from lendlens.plans.policy import FOLDS, MISS_COST, TARGET, YOUNG_BELOW
-from lendlens.runtime import arrange, local_table, materialize, together
+from lendlens.runtime import arrange, in_parallel, local_table, materialize, together
 from lendlens.sources.store import Store
 from lendlens.sources.tables import APPLICATIONS
 
@@ -38,6 +36,8 @@ WITHHELD = {
     TARGET: "the target",
 }
 PRECEDENTS = 5
+COMPARED = ["age", "loan_amount_pln", "credit_utilization", "debt_to_income"]
+STUDY_LEARNERS = study_learners(CATEGORIES)
 
 
 @job("application_id bigint, pd double, points double")
@@ -59,35 +59,31 @@ def points_scorecard(spark: SparkSession, data_dir: str, out: str | None = None)
 @job("application_id bigint, neighbour_rank int, neighbour_id bigint, distance double")
 def similar_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every application without an outcome its five closest settled precedents by Gower distance."""
-    numbers, categories = ["age", "loan_amount_pln", "credit_utilization", "debt_to_income"], ["housing", "purpose"]
+    numbers, categories = COMPARED, ["housing", "purpose"]
     rows = materialize(applications(spark, data_dir, *numbers, *categories, TARGET).dropna(subset=numbers + categories))
     metric = gower(rows, numbers, categories)
     return nearest_neighbours(rows.where(F.isnull(TARGET)), rows.where(is_settled()), KEY, metric, PRECEDENTS)
 
 
-@dataclass(frozen=True)
-class CreditPolicy:
-    """All that is needed to decide tidied applications: the preparation, the model and the threshold."""
-
-    name: str
-    model: PreparedModel
-    threshold: float
-
-    def decide(self, df: DataFrame) -> DataFrame:
-        """Add ``pd`` and ``declined``."""
-        return self.model.score(df, "pd").withColumn("declined", F.col("pd") >= self.threshold)
+@job("metric string, application_id bigint, neighbour_rank int, neighbour_id bigint, distance double")
+def precedents_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each open application's five closest settled ones by 'euclidean', 'manhattan' and 'cosine' distance.
 
+    All three use the standardised numbers of ``similar_applications``. Cosine compares the direction in which an
+    applicant departs from the average and ignores how far, so an exactly average one has no neighbours under it.
+    """
+    complete = materialize(applications(spark, data_dir, *COMPARED, TARGET).dropna(subset=COMPARED))
+    scaler = Scaler.fit(complete, COMPARED)
+    scaled, length = scaler.transform(complete), F.sqrt(total(score**2 for score in scaler.scores()))
+    directions = scaled.withColumns({name: F.try_divide(name, length) for name in scaler.outputs}).where(length > 0)
+    spaces = {euclidean: scaled, manhattan: scaled, cosine: directions}
 
-def _fill_and_encode(examples: Examples) -> SideBySide:
-    numeric = examples.without(*CATEGORIES).features
-    return SideBySide([Imputer.fit(examples.rows, median=numeric).or_else(0.0), OneHot.fit(examples.rows, CATEGORIES)])
+    def search(metric: Callable[[Sequence[str]], Metric]) -> DataFrame:
+        sides = spaces[metric].where(F.isnull(TARGET)), spaces[metric].where(is_settled())
+        found = nearest_neighbours(*sides, KEY, metric(scaler.outputs), PRECEDENTS)
+        return found.withColumn("metric", F.lit(metric.__name__))
 
-
-STUDY_LEARNERS = {
-    "logistic": Prepared(_fill_and_encode, Logistic()),
-    # Risk is spread over many weak features here, so one unhelpful tree is no reason to stop.
-    "boosted": Prepared(_fill_and_encode, BoostedTrees(rate=0.2, trees=40, validation_share=0.0)),
-}
+    return union_all(in_parallel(search, spaces))
 
 
 def _choose(training: Examples, store: Store) -> tuple[str, float]:
@@ -98,25 +94,12 @@ def _choose(training: Examples, store: Store) -> tuple[str, float]:
     return winner, cheapest_thresholds(costs).first()["best_threshold"]
 
 
-def _feature_weights(spark: SparkSession, logistic: PreparedModel, boosted: PreparedModel) -> DataFrame:
-    linear = zip(logistic.model.features, logistic.model.coefficients)
-    rows = [("logistic", "coefficient", *pair) for pair in linear]
-    rows += [("boosted", "impurity_importance", *pair) for pair in impurity_importances(boosted.model).items()]
-    return local_table(spark, rows, "model string, measure string, feature string, weight double")
-
-
 def _audit(decided: DataFrame, policy: CreditPolicy) -> dict[str, DataFrame]:
     """The one look at the later applications whose outcome is known."""
     age_group = F.when(F.col("age") < YOUNG_BELOW, f"under_{YOUNG_BELOW}").otherwise("rest")
     settled = decided.where(is_settled()).withColumn("age_group", age_group)
-    scores = melt(settled, {name: F.col(f"pd_{name}") for name in STUDY_LEARNERS}, [TARGET], "model", "pd")
-    winning = f"pd_{policy.name}"
-    return {
-        "test_ranking": ranking_quality(scores, "pd", TARGET, ["model"]),
-        "test_calibration": reliability(scores, "pd", TARGET, ["model"]),
-        "test_cost": cost_curves(settled, winning, TARGET, [MISS_COST], thresholds=[policy.threshold]),
-        "test_age_groups": group_rates(settled, winning, TARGET, policy.threshold, ["age_group"]),
-    }
+    by_age = group_rates(settled, f"pd_{policy.name}", TARGET, policy.threshold, ["age_group"])
+    return {**final_reports(settled, TARGET, policy, MISS_COST), "test_age_groups": by_age}
 
 
 @job(
@@ -135,7 +118,7 @@ def application_credit_study(spark: SparkSession, data_dir: str, out: str | None
     """
     store = Store(spark, out)
     verdicts = [(c, c not in WITHHELD, WITHHELD.get(c, "known when applying")) for c in APPLICATIONS.columns]
-    store.write("leakage_audit", local_table(spark, verdicts, "column_name string, kept boolean, reason string"))
+    store.write("leakage_audit", local_table(spark, verdicts, AUDIT_SCHEMA))
 
     features = [column for column, kept, _ in verdicts if kept]
     rows = materialize(applications(spark, data_dir, "applied_at", *features, TARGET))
@@ -146,7 +129,6 @@ def application_credit_study(spark: SparkSession, data_dir: str, out: str | None
     store.save_model("credit_policy", policy)
 
     scored = score_all(rows.where(~in_training_period()), **{f"pd_{name}": model for name, model in models.items()})
-    outcome = {"winner": F.lit(winner), "threshold": F.lit(threshold), "declined": F.col(f"pd_{winner}") >= threshold}
-    decided = store.write("decisions", scored.withColumns(outcome))
-    store.write_all(feature_weights=_feature_weights(spark, **models), **_audit(decided, policy))
+    decided = store.write("decisions", policy.verdicts(scored))
+    store.write_all(feature_weights=feature_weights(spark, **models), **_audit(decided, policy))
     return decided

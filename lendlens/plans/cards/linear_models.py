@@ -13,10 +13,10 @@ from lendlens.operators.evaluate.explanations import contributions, marginal_eff
 from lendlens.operators.evaluate.losses import margin_losses
 from lendlens.operators.evaluate.ranking import auc_by
 from lendlens.operators.evaluate.thresholds import confusion
-from lendlens.operators.models.base import Prepared
+from lendlens.operators.models.base import OrAbstain, Prepared
 from lendlens.operators.models.logistic import Logistic, logistic_fits
 from lendlens.operators.models.svm import KernelSvm, LinearSvm
-from lendlens.operators.models.validation import long_scores, out_of_fold_scores
+from lendlens.operators.models.validation import fold_aucs, long_scores, out_of_fold_scores
 from lendlens.operators.prepare.encoding import OneHot
 from lendlens.plans.cards.features import (
     KEY,
@@ -148,5 +148,6 @@ def unsupervised_feature_comparison(spark: SparkSession, data_dir: str) -> DataF
         "components": Prepared(lambda own: PrincipalComponents.fit(own.rows, own.features, 4), as_prepared),
         "segments": Prepared(lambda own: SegmentFeatures.fit(own.rows, KEY, own.features, 4), as_prepared),
     }
-    scores = out_of_fold_scores(folded_examples(spark, data_dir).arranged(), learners, "fold", FOLDS)
-    return auc_by(scores, "pd", TARGET, ["model", "fold"]).withColumnsRenamed({"model": "variant", "n": "n_scored"})
+    lenient = {name: OrAbstain(learner) for name, learner in learners.items()}
+    scores = out_of_fold_scores(folded_examples(spark, data_dir).arranged(), lenient, "fold", FOLDS)
+    return fold_aucs(scores, TARGET, learners, FOLDS).withColumnRenamed("model", "variant")

@@ -9,8 +9,10 @@ from lendlens.operators.cluster import neighbours
 from lendlens.operators.cluster.density import dbscan
 from lendlens.operators.cluster.hierarchy import link
 from lendlens.operators.cluster.kmeans import agreement, kmeans, silhouettes
+from lendlens.plans.applications.scoring import COMPARED
 from lendlens.plans.disputes.hot_spots import neighbour_distance_curve
 from lendlens.sources.tables import DISPUTE_POINTS
+from tests import brute_force
 from tests.support import SQL, assert_same_rows, frame, query, write_table
 
 
@@ -77,3 +79,20 @@ def test_agreement_ignores_how_clusters_are_numbered():
 def test_linkages_measure_the_last_merge_differently(linkage, height):
     merges = link(np.array([[0.0], [1.0], [5.0]]), np.ones(3), linkage)
     assert merges == [(0, 0, 1, pytest.approx(1.0), 2), (1, 2, 3, pytest.approx(height), 3)]
+
+
+def test_precedents_are_the_nearest_under_each_metric(run_jobs, data_dir):
+    rows = query("SELECT DISTINCT * FROM applications", data_dir).set_index("application_id").sort_index()
+    rows = rows[np.isfinite(rows[COMPARED]).all(axis=1)]
+    z = brute_force.standardised(rows[COMPARED])
+    asked, settled = z[rows.defaulted.isna()], z[rows.defaulted.isin([0, 1])]
+    lengths = np.outer(np.linalg.norm(asked, axis=1), np.linalg.norm(settled, axis=1))
+    expected = {
+        "euclidean": np.linalg.norm(asked[:, None] - settled, axis=2),
+        "manhattan": np.abs(asked[:, None] - settled).sum(axis=2),
+        "cosine": 1 - asked @ settled.T / lengths,
+    }
+    found = run_jobs("precedents_by_metric")["precedents_by_metric"]
+    for metric, distances in expected.items():
+        own = found[found.metric == metric].pivot(index="application_id", columns="neighbour_rank", values="distance")
+        assert_allclose(own, np.sort(distances)[:, :5], atol=1e-9)

@@ -1,16 +1,21 @@
 """What holds for every learner, on a table that is not one of the lender's."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
+from lendlens.errors import NotConverged
+from lendlens.operators.cluster import kmeans, mixture
 from lendlens.operators.core.blocks import Blocks
 from lendlens.operators.evaluate.explanations import permutation_importance
+from lendlens.operators.models import logistic, svm
 from lendlens.operators.models.base import Examples, score_all
 from lendlens.operators.models.logistic import Logistic
 from lendlens.operators.models.network import Network
 from lendlens.operators.models.svm import KernelSvm, LinearSvm
-from lendlens.operators.models.trees import BoostedTrees, Forest, Tree
+from lendlens.operators.models.trees import BoostedTrees, Forest, StoppedEarly, Tree
 from lendlens.operators.models.validation import fit_all
 from lendlens.runtime import local_table
 from tests.brute_force import auc
@@ -21,7 +26,7 @@ LEARNERS = {
     "tree": Tree(max_depth=3),
     "forest": Forest(trees=5),
     "boosted": BoostedTrees(rate=0.3, trees=3, min_leaf=10),
-    "network": Network(hidden=(4,), max_epochs=5),
+    "network": Network(hidden=(4,), epochs_per_stage=5),
     "linear_svm": LinearSvm(),
     "kernel_svm": KernelSvm(landmarks=20),
 }
@@ -64,4 +69,41 @@ def test_losing_the_cache_before_every_scan_changes_nothing(spark, monkeypatch,
         return total(blocks, *arguments)
 
     monkeypatch.setattr(Blocks, "total", after_a_loss)
-    assert LEARNERS["network"].fit(examples).history == models["network"].history
+    assert LEARNERS["logistic"].fit(examples) == models["logistic"]
+
+
+def test_a_forest_is_the_same_on_any_cluster(spark, monkeypatch, examples):
+    scores = []
+    for cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        relaid = replace(examples, rows=examples.rows.repartition(cores))
+        scores.append(frame(Forest(trees=100).fit(relaid).score(examples.rows)).sort_values("id").pd.tolist())
+    assert scores[0] == scores[1]
+
+
+def test_only_the_bound_on_its_rows_limits_a_forest(examples):
+    noisy = examples.using(["noise"])
+    whole, bounded = (Forest(trees=3, min_leaf=1, max_rows=rows).fit(noisy).groves[0].fitted for rows in (400, 40))
+    assert max(tree.depth for tree in whole.trees) > 8
+    assert bounded.totalNumNodes < 0.7 * whole.totalNumNodes
+
+
+def test_boosting_grows_every_tree_unless_told_to_stop_early(examples):
+    booster, noisy = BoostedTrees(rate=0.5, trees=8, min_leaf=2), examples.using(["noise"])
+    assert booster.fit(noisy).fitted.getNumTrees == 8
+    assert StoppedEarly(booster, validation_share=0.4).fit(noisy).fitted.getNumTrees < 8
+
+
+@pytest.mark.parametrize(
+    ("module", "fit"),
+    [
+        (logistic, Logistic().fit),
+        (svm, LinearSvm().fit),
+        (kmeans, lambda own: kmeans.kmeans(own.rows, own.key, own.features, 3)),
+        (mixture, lambda own: mixture.Mixture.fit(own.rows, own.key, own.features, 3)),
+    ],
+)
+def test_a_fit_that_runs_out_of_steps_fails(monkeypatch, examples, module, fit):
+    monkeypatch.setattr(module, "MAX_STEPS", 2)
+    with pytest.raises(NotConverged):
+        fit(examples)
