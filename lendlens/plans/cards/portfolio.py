@@ -9,7 +9,7 @@ from lendlens.operators.core.ordering import first_per_group
 from lendlens.operators.explore.checks import check_report, rule_violations, surplus_rows
 from lendlens.plans.cards.features import KEY
 from lendlens.plans.policy import TARGET
-from lendlens.runtime import shared_folder, together
+from lendlens.runtime import cache_folder, together
 from lendlens.sources import files
 from lendlens.sources.card_feed import typed_records
 from lendlens.sources.store import Store
@@ -20,14 +20,14 @@ RECORDS_SCHEMA = f"record_id bigint, account_id bigint, {VALUES_SCHEMA}"
 
 
 @job(RECORDS_SCHEMA)
-def card_portfolio_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def card_portfolio_load(spark: SparkSession, data_dir: str, cache_root: str | None = None) -> DataFrame:
     """Type the raw card export, one row per record, and serve it from a CSV cache.
 
     A value that is not a plain finite decimal becomes null. The cache is named after the export's file
     listing, so it is reused, without the export being read, until the export changes. A cache whose
-    writing was stopped is ignored and built again. It lives in the shared folder unless ``out`` is given.
+    writing was stopped is ignored and built again. It outlives the run, in ``cache_root`` or the ``cache_folder``.
     """
-    cache = Store(spark, out or f"{shared_folder(spark)}/lendlens/cache", table_format="csv")
+    cache = Store(spark, cache_root or cache_folder(spark), table_format="csv")
     name = f"card_records_{files.fingerprint(spark, CARD_FEED.path(data_dir))}"
     if not cache.has(name):
         records = typed_records(CARD_FEED.read(spark, data_dir))

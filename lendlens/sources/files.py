@@ -25,6 +25,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(located))
 
 
+def folders_holding(spark: SparkSession, folder: str, name: str) -> set[str]:
+    """The names of the subfolders that hold a file called ``name``, found by one pattern search."""
+    system, pattern = _locate(spark, f"{folder}/*/{name}")
+    return {status.getPath().getParent().getName() for status in system.globStatus(pattern) or ()}
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file. An existing file is an error."""
     system, located = _locate(spark, path)

@@ -59,7 +59,9 @@ class Store:
 
     def read_all(self, name: str, schema: str) -> DataFrame:
         """All finished versions of a table together, each once: the batches that a stream has appended."""
-        folders = list(dict(self._finished(name)).values())
+        done = files.folders_holding(self.spark, self.path(name), FINISHED)
+        finished = {number: folder for number, folder in self._attempts(name) if folder.rpartition("/")[2] in done}
+        folders = list(finished.values())
         return self._load(folders, schema) if folders else local_table(self.spark, [], schema)
 
     def save_model(self, name: str, model: Any) -> None:

@@ -22,7 +22,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     return without_non_finite(spark.read.csv(path, schema=schema, header=True, inferSchema=schema is None))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
     """A Parquet file or folder ``<name>.parquet`` whose first column is its key."""
 

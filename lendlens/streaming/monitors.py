@@ -19,7 +19,7 @@ from lendlens.plans.policy import BASELINE_END, DECLINE_FROM, FEMALE, MALE, ROUT
 from lendlens.runtime import local_table, materialize
 from lendlens.sources.store import Store
 from lendlens.sources.tables import COMPLAINTS, CREDIT_DECISIONS
-from lendlens.streaming.sinks import FILES_PER_BATCH, write_batches
+from lendlens.streaming.sinks import FILES_PER_BATCH, Ledger, write_batches
 
 ALLOWED_DELAY = "INTERVAL 48 HOURS"
 
@@ -71,24 +71,29 @@ def stream_fairness_monitor(
 ) -> DataFrame:
     """Keep each day's decline rates by sex, and their gap, up to date as decisions are logged.
 
-    A decision counts once, on the day it was made, however late or often it arrives. Every batch writes a
-    new version of ``daily_rates``, with one row per day.
+    A decision counts once, on the day it was made, however late or often it arrives. Every batch adds its new
+    decisions to the stored sums and writes a new version of ``daily_rates``, with one row per day.
     """
+    store = Store(spark, out)
     score = F.when(is_probability(LIVE_SCORE), F.col(LIVE_SCORE))
-    male_rate, female_rate = (share(score >= DECLINE_FROM, among=F.col("sex") == sex) for sex in (MALE, FEMALE))
-    rates = aliased(
-        n=F.count("*"),
-        n_unscored=F.count_if(score.isNull()),
-        mean_score=F.avg(score),
-        decline_rate=share(score >= DECLINE_FROM),
-        male_rate=male_rate,
-        female_rate=female_rate,
-        parity_gap=male_rate - female_rate,
-    )
+    groups = {"decline": F.lit(True), "male": F.col("sex") == MALE, "female": F.col("sex") == FEMALE}
+    sums = {"n": F.count("*"), "n_unscored": F.count_if(score.isNull()), "score_sum": F.sum(score)}
+    rates = {"mean_score": F.try_divide("score_sum", "decline_of")}
+    for name, member in groups.items():
+        sums[f"{name}_count"] = F.count_if(member & (score >= DECLINE_FROM))
+        sums[f"{name}_of"] = F.count_if(member & score.isNotNull())
+        rates[f"{name}_rate"] = F.try_divide(f"{name}_count", f"{name}_of")
+    rates["parity_gap"] = rates["male_rate"] - rates["female_rate"]
+
+    def updated(new: DataFrame) -> dict[str, DataFrame]:
+        daily = new.groupBy("decision_date").agg(*aliased(**sums))
+        if store.has("daily_rates"):
+            both = daily.unionByName(store.read("daily_rates").select(daily.columns))
+            daily = both.groupBy("decision_date").agg(*(F.sum(name).alias(name) for name in sums))
+        return {"daily_rates": daily.withColumns(rates)}
+
     decisions = CREDIT_DECISIONS.stream(spark, data_dir, files_per_batch).select(
         CREDIT_DECISIONS.key, day_of("decided_at").alias("decision_date"), "sex", LIVE_SCORE
     )
-    daily = decisions.dropDuplicates([CREDIT_DECISIONS.key]).groupBy("decision_date").agg(*rates)
-    store = Store(spark, out)
-    write_batches(daily, store, lambda so_far: {"daily_rates": so_far}, mode="complete")
+    write_batches(decisions, store, updated, ledger=Ledger(CREDIT_DECISIONS.key, "decision_date"))
     return _latest(store, "daily_rates", stream_fairness_monitor.schema)

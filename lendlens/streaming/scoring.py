@@ -6,6 +6,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlens.functions.dates import day_of
 from lendlens.functions.numeric import first_match
 from lendlens.jobs import job
 from lendlens.operators.core.reshape import union_all
@@ -20,7 +21,7 @@ from lendlens.runtime import materialize
 from lendlens.sources.card_feed import typed_records
 from lendlens.sources.store import Store
 from lendlens.sources.tables import CARD_FEED, COMPLAINTS
-from lendlens.streaming.sinks import FILES_PER_BATCH, append_rows, write_batches
+from lendlens.streaming.sinks import FILES_PER_BATCH, Ledger, write_batches
 
 Fitted = TypeVar("Fitted")
 
@@ -40,15 +41,17 @@ def stream_card_scoring(
 ) -> DataFrame:
     """Decide raw card records as they arrive, with the feature code and logistic model of the batch jobs.
 
-    A record that lacks a feature is referred to a person. A copy may come at any later time, so no
-    watermark expires the ids already seen. Appends to ``decisions``.
+    A record that lacks a feature is referred to a person. A copy may come at any later time, and is
+    recognised by the ``ledger`` of its export day. Appends to ``decisions``.
     """
     store = Store(spark, out)
     model = _deployed(store, lambda: Logistic().fit(card_examples(spark, data_dir)))
     scored = model.score(with_features(typed_records(CARD_FEED.stream(spark, data_dir, files_per_batch))))
     decision = first_match({"refer": F.isnull("pd"), "decline": F.col("pd") >= DECLINE_FROM}, otherwise="accept")
-    decided = scored.select(CARD_FEED.key, "account_id", "pd").dropDuplicates([CARD_FEED.key])
-    return append_rows(decided.withColumn("decision", decision), store, "decisions")
+    export_date = day_of("exported_at").alias("export_date")
+    decided = scored.select(CARD_FEED.key, "account_id", export_date, "pd", decision.alias("decision"))
+    write_batches(decided, store, lambda new: {"decisions": new}, ledger=Ledger(CARD_FEED.key, "export_date"))
+    return store.read_all("decisions", stream_card_scoring.schema)
 
 
 @job(ROUTED_SCHEMA)

@@ -1,38 +1,76 @@
 """Running a stream into a ``Store`` so that every row takes effect exactly once."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
-from lendlens.runtime import materialize
+from lendlens.runtime import collect_bounded, materialize, together
+from lendlens.sources import files
 from lendlens.sources.store import Store
 
 FILES_PER_BATCH = 1_000
+MAX_DAYS = 100_000
 
 
-def _catch_up(writer: DataStreamWriter, store: Store) -> None:
-    writer.option("checkpointLocation", store.path("checkpoint")).trigger(availableNow=True).start().awaitTermination()
+@dataclass(frozen=True)
+class Ledger:
+    """Tells first arrivals from copies, however late those come, without any streaming state.
+
+    Copies are equal in every column, so a row can only repeat one of its own ``day``. The keys are filed in
+    monthly folders, in order of day, and a batch reads back only the days that it touches.
+    """
+
+    key: str
+    day: str
 
+    def unseen(self, batch: DataFrame, number: int, store: Store) -> DataFrame:
+        """One row for each key that no earlier batch had. What a stopped attempt at this batch filed is ignored."""
+        rows = materialize(batch.dropDuplicates([self.key]))
+        filed = set(files.children(store.spark, store.path("ledger")))
+        if not filed:
+            return rows
+        days = [day for (day,) in collect_bounded(rows.select(self.day).distinct(), MAX_DAYS, "days in a batch")]
+        folders = [f"{store.path('ledger')}/{name}" for name in filed & {f"month={day:%Y-%m}" for day in days}]
+        schema = rows.select(self.key, self.day).schema.add("batch", "long")
+        seen = store.spark.read.schema(schema).parquet(*folders)
+        earlier = seen.where(F.col(self.day).isin(days) & (F.col("batch") < number))
+        return materialize(rows.join(earlier, self.key, "left_anti"))
 
-def append_rows(stream: DataFrame, store: Store, name: str) -> DataFrame:
-    """Append the stream's rows to a Parquet table whose log records the finished batches, and return it."""
-    _catch_up(stream.writeStream.format("parquet").option("path", store.path(name)), store)
-    return store.spark.read.schema(stream.schema).parquet(store.path(name))
+    def file(self, rows: DataFrame, number: int, store: Store) -> None:
+        """Add the keys of a batch. Filing them twice does no harm."""
+        month = F.date_format(self.day, "yyyy-MM").alias("month")
+        entries = rows.select(self.key, self.day, F.lit(number).cast("long").alias("batch"), month)
+        ordered = entries.repartitionByRange(self.day, self.key).sortWithinPartitions("month", self.day)
+        ordered.write.partitionBy("month").mode("append").parquet(store.path("ledger"))
 
 
 def write_batches(
-    stream: DataFrame, store: Store, tables: Callable[[DataFrame], Mapping[str, DataFrame]], mode: str = "append"
+    stream: DataFrame,
+    store: Store,
+    tables: Callable[[DataFrame], Mapping[str, DataFrame]],
+    mode: str = "append",
+    ledger: Ledger | None = None,
 ) -> None:
     """Write the ``tables`` made from each batch as the version with the batch's number.
 
-    A batch that is replayed after a stop leaves the versions that it had finished as they are.
+    With a ``ledger``, they are made from the rows that are no copies. A batch that is replayed after a stop
+    leaves the versions that it had finished as they are.
     """
 
-    def write(batch: DataFrame, number: int) -> None:
-        # Computing an aggregated batch commits its state, so that happens once, even if all was written.
-        for name, table in tables(materialize(batch) if mode == "complete" else batch).items():
+    def write_tables(rows: DataFrame, number: int) -> None:
+        for name, table in tables(rows).items():
             if not store.has(name, number):
                 store.write(name, table, number)
 
-    _catch_up(stream.writeStream.outputMode(mode).foreachBatch(write), store)
+    def write(batch: DataFrame, number: int) -> None:
+        if ledger:
+            rows = ledger.unseen(batch, number, store)
+            together(lambda: ledger.file(rows, number, store), lambda: write_tables(rows, number))
+        else:
+            # Computing an aggregated batch commits its state, so that happens once, even if all was written.
+            write_tables(materialize(batch) if mode == "complete" else batch, number)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(write)
+    writer.option("checkpointLocation", store.path("checkpoint")).trigger(availableNow=True).start().awaitTermination()

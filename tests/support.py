@@ -26,7 +26,11 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 JOBS = catalogue()
-SQL = {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(lendlens.__file__).parent.rglob("*.sql"))}
+SQL = {
+    path.stem: path.read_text(encoding="utf-8")
+    for path in sorted(Path(lendlens.__file__).parent.rglob("*.sql"))
+    if path.stem in JOBS
+}
 
 
 def query(sql: str, data_dir: str) -> pd.DataFrame:
@@ -70,7 +74,8 @@ class Runs:
 
     def _run(self, name: str, data_dir: str) -> Future:
         outcome, job = Future(), JOBS[name]
-        outputs = {"out": self.store(name).root} if "out" in inspect.signature(job).parameters else {}
+        folders = {"out", "cache_root"} & set(inspect.signature(job).parameters)
+        outputs = dict.fromkeys(folders, self.store(name).root)
         try:
             outcome.set_result(frame(job(self._spark, data_dir, **outputs)))
         except Exception as error:

@@ -8,7 +8,7 @@ import pytest
 
 from lendlens import cli
 from lendlens.errors import TooManyRows
-from lendlens.runtime import collect_bounded, shared_folder
+from lendlens.runtime import cache_folder, collect_bounded, shared_folder
 from lendlens.sources import models
 from lendlens.sources.tables import read_csv
 from tests.support import JOBS
@@ -57,6 +57,11 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_local_sessions_without_a_shared_folder_find_the_same_cache():
+    contexts = [SimpleNamespace(master="local[2]", getCheckpointDir=lambda own=own: own) for own in ("/one", "/two")]
+    assert len({cache_folder(SimpleNamespace(conf={}, sparkContext=context)) for context in contexts}) == 1
+
+
 def test_every_job_is_listed_with_a_summary(capsys):
     cli.main(["list"])
     lines = capsys.readouterr().out.splitlines()
