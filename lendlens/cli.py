@@ -1,10 +1,14 @@
-"""The command line: list the jobs, describe one, or run one."""
+"""The command line: list, describe and run the jobs, or profile and study CSV files."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+from pyspark.sql import DataFrame
+
+from lendlens.datasets.profile import profile_csv
+from lendlens.datasets.study import study_csv
 from lendlens.jobs import Job, catalogue
 from lendlens.session import build_session, local_session
 from lendlens.sources.store import Store
@@ -19,21 +23,36 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
     for command in (describe, run):
         command.add_argument("job", choices=jobs, metavar="JOB")
     run.add_argument("data_dir", help="the folder that holds the input tables")
-    run.add_argument("--out", help="the folder for the job's outputs (default: a new one in spark.checkpoint.dir)")
-    run.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of under spark-submit")
-    run.add_argument("--show", type=int, default=0, metavar="ROWS", help="also print this many rows of the result")
+
+    profile = commands.add_parser("profile", help="infer the types of your own CSV files and profile them")
+    study = commands.add_parser("study", help="train, choose and test a model on your own CSV files")
+    for command in (profile, study):
+        command.add_argument("path", help="a CSV file with a header, or a folder of such files")
+        command.add_argument("--target", required=command is study, help="the column with the 0/1 outcome")
+    study.add_argument("--key", required=True, help="the column that identifies a row")
+    study.add_argument("--ignore", nargs="*", default=[], metavar="COLUMN", help="columns that must not be features")
+    study.add_argument("--miss-cost", type=float, default=3, help="what a missed 1 costs, in false alarms")
+
+    for command in (run, profile, study):
+        command.add_argument("--out", help="the folder for the outputs (default: a new one in spark.checkpoint.dir)")
+        command.add_argument("--local", type=int, metavar="CORES", help="run on this machine, not under spark-submit")
+        command.add_argument("--show", type=int, default=0, metavar="ROWS", help="also print this many rows")
     return parser
 
 
-def _run(job: Job, options: argparse.Namespace) -> None:
+def _compute(jobs: Mapping[str, Job], options: argparse.Namespace) -> DataFrame:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lendlens").setLevel(logging.INFO)
     spark = local_session(options.local) if options.local else build_session()
     store = Store(spark, options.out)
+    if options.command == "profile":
+        return profile_csv(spark, options.path, options.target, store.root)
+    if options.command == "study":
+        roles = options.key, options.target, options.ignore
+        return study_csv(spark, options.path, *roles, miss_cost=options.miss_cost, out=store.root)
+    job = jobs[options.job]
     outputs = {"out": store.root} if "out" in inspect.signature(job).parameters else {}
-    result = store.write("result", job(spark, options.data_dir, **outputs))
-    if options.show:
-        result.show(options.show, truncate=False)
+    return store.write("result", job(spark, options.data_dir, **outputs))
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -46,4 +65,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif options.command == "describe":
         print(f"{inspect.getdoc(jobs[options.job])}\n\nReturns: {jobs[options.job].schema}")
     else:
-        _run(jobs[options.job], options)
+        result = _compute(jobs, options)
+        if options.show:
+            result.show(options.show, truncate=False)
