@@ -101,13 +101,17 @@ def _best_start(matrix: TermMatrix, k: int, starts: int, seed: int) -> int:
     raise NotConverged(f"The clusters have not settled after {MAX_STEPS} steps.")
 
 
+def _send_start(shard: Part, start: int) -> Message:
+    return np.vstack([shard["idf"], shard["centres"][start]]), (shard["centres"][start] ** 2).sum(axis=1)
+
+
 def cluster_documents(corpus: Corpus, k: int, starts: int = 10, seed: int = SEED) -> DataFrame:
     """The ``cluster_id`` of each document that has terms, numbered by falling size and then smallest key."""
     with TermMatrix(corpus) as matrix:
         _learn_idf(matrix)
         best = _best_start(matrix, k, starts, seed)
         assigned = matrix.documents(
-            lambda shard: (np.vstack([shard["idf"], shard["centres"][best]]), (shard["centres"][best] ** 2).sum(axis=1)),
+            partial(_send_start, start=best),
             lambda block, rows, lengths: (block["key"], _nearest(block, rows, lengths)[1]),
             f"{corpus.key} {dict(corpus.rows.dtypes)[corpus.key]}, cluster int",
         ).where("cluster >= 0")

@@ -8,7 +8,7 @@ from lendlens.errors import NotEnoughData
 from lendlens.functions.aggregates import intercept, slope
 from lendlens.functions.numeric import bin_number, number
 from lendlens.jobs import job
-from lendlens.operators.core.moments import Moments
+from lendlens.operators.core.moments import Moments, reciprocal
 from lendlens.operators.core.quantiles import inner_levels, quantiles
 from lendlens.operators.core.reshape import aliased, fan_out
 from lendlens.operators.core.sampling import held_out
@@ -60,6 +60,27 @@ def payment_elasticity_model(spark: SparkSession, data_dir: str, out: str | None
     return scored.withColumn("residual", F.col("log_payment") - F.col("predicted"))
 
 
+@job("n_features int, feature string, slope double, intercept double, test_r2 double")
+def payment_slope_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit log payment by plain least squares on log bill, then also on log limit, and compare slopes and test R2.
+
+    Slopes are unscaled, so each is an elasticity. The bill's changes once the limit is held fixed.
+    """
+    payers = _usable_payers(spark, data_dir)
+    is_test = held_out(payers, KEY, None, TEST_SHARE)
+
+    def fit(n_features: int) -> list[tuple]:
+        moments = Moments.of(payers.where(~is_test), [*PAYMENT_FEATURES[:n_features], "log_payment"])
+        model = ridge(moments)
+        slopes = model.coefficients * reciprocal(moments.sd[:-1])
+        r2 = payers.where(is_test).agg(*regression_errors(F.col("log_payment"), model.margin())).first()["r2"]
+        constant = model.intercept - slopes @ moments.mean[:-1]
+        return [(n_features, feature, own, constant, r2) for feature, own in zip(model.features, slopes)]
+
+    alone, with_limit = in_parallel(fit, (1, 2))
+    return local_table(spark, alone + with_limit, payment_slope_comparison.schema)
+
+
 @job("target string, bin int, n bigint, mean_fitted double, mean_residual double, sd_residual double")
 def payment_residual_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the residuals of the payment line by decile of the bill, for raw and for log payment.

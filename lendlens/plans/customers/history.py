@@ -1,6 +1,6 @@
 """The monthly customer panel and the product log as inputs to models, without a glimpse of the future."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.functions.dates import month_number
@@ -24,11 +24,15 @@ def _current_panel(snapshots: DataFrame) -> DataFrame:
     return first_per_group(snapshots, [CUSTOMER, "month_start"], [F.desc("known_at"), F.desc("snapshot_id")])
 
 
+def customer_side() -> Column:
+    """'test' for a random 30% of the customers, and 'train' for the others."""
+    return F.when(held_out_groups(CUSTOMER, TEST_SHARE), "test").otherwise("train")
+
+
 @job("snapshot_id bigint, customer_id bigint, side string")
 def customer_group_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the panel by customer, so that a model is never tested on someone whom it has already met."""
-    side = F.when(held_out_groups(CUSTOMER, TEST_SHARE), "test").otherwise("train")
-    return CUSTOMER_MONTHS.read(spark, data_dir, CUSTOMER).withColumn("side", side)
+    return CUSTOMER_MONTHS.read(spark, data_dir, CUSTOMER).withColumn("side", customer_side())
 
 
 @job("application_id bigint, snapshot_id bigint, month_start date, balance double, payment double, days_past_due int")

@@ -21,10 +21,14 @@ from lendlens.sources.store import Store
 BEHAVIOUR = ["log_limit", "age", "utilisation", "months_delayed", "pay_ratio", "bill_trend"]
 
 
+def with_behaviour(described: DataFrame) -> DataFrame:
+    """Complete the ``BEHAVIOUR`` of accounts or records that have the scoring features."""
+    return described.withColumns({"log_limit": F.log10("limit_bal"), "months_delayed": F.col("months_delayed_6m")})
+
+
 def behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable accounts with their unscaled ``BEHAVIOUR`` and their outcome."""
-    derived = {"log_limit": F.log10("limit_bal"), "months_delayed": F.col("months_delayed_6m")}
-    return accounts(spark, data_dir).where(is_usable()).withColumns(derived).select(KEY, *BEHAVIOUR, TARGET)
+    return with_behaviour(accounts(spark, data_dir).where(is_usable())).select(KEY, *BEHAVIOUR, TARGET)
 
 
 def scaled_behaviour(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Scaler]:

@@ -13,7 +13,7 @@ from lendlens.operators.cluster.kmeans import Clustering, agreement, kmeans, kme
 from lendlens.operators.core.reshape import melt, union_all
 from lendlens.operators.core.sampling import held_out, shuffle_columns
 from lendlens.plans.cards.features import KEY
-from lendlens.plans.segments.behaviour import BEHAVIOUR, scaled_behaviour
+from lendlens.plans.segments.behaviour import BEHAVIOUR, profile, scaled_behaviour
 from lendlens.plans.segments.segmentation import SEGMENTS
 from lendlens.runtime import in_parallel, local_table, materialize, staged, together
 
@@ -43,7 +43,12 @@ def choose_segment_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, on_real + on_shuffled, choose_segment_count.schema)
 
 
-def _cross_table(rows: DataFrame, base: Clustering, other: Clustering) -> np.ndarray:
+def _without_delays(outputs: list[str]) -> list[str]:
+    return [output for feature, output in zip(BEHAVIOUR, outputs) if feature != "months_delayed"]
+
+
+def cross_table(rows: DataFrame, base: Clustering, other: Clustering) -> np.ndarray:
+    """How many rows each pair of segments of two clusterings has in common."""
     counts = np.zeros((SEGMENTS, SEGMENTS), np.int64)
     for left, right, n in rows.groupBy(base.cluster().alias("base"), other.cluster().alias("other")).count().collect():
         counts[left, right] = n
@@ -57,17 +62,16 @@ def segment_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     ``agreement`` is the share of accounts that stay together under the best matching of segments.
     """
     rows, scaler = scaled_behaviour(spark, data_dir)
-    without_delays = [output for feature, output in zip(BEHAVIOUR, scaler.outputs) if feature != "months_delayed"]
     trials = {
         "base": (rows, scaler.outputs, SEED),
         "reseed": (rows, scaler.outputs, SEED + 1),
         "resample": (rows.where(held_out(rows, KEY, None, RESAMPLE_SHARE)), scaler.outputs, SEED + 2),
-        "drop_feature": (rows, without_delays, SEED),
+        "drop_feature": (rows, _without_delays(scaler.outputs), SEED),
     }
     fitted = in_parallel(lambda own: kmeans(own[0], KEY, own[1], SEGMENTS, seed=own[2]), trials.values())
     clusterings = dict(zip(trials, fitted))
     base = clusterings.pop("base")
-    tables = in_parallel(lambda trial: _cross_table(trials[trial][0], base, clusterings[trial]), clusterings)
+    tables = in_parallel(lambda trial: cross_table(trials[trial][0], base, clusterings[trial]), clusterings)
     cells = [
         (trial, *pair, n, agreement(counts))
         for trial, counts in zip(clusterings, tables)
@@ -76,6 +80,39 @@ def segment_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, cells, segment_stability.schema)
 
 
+@job("start int, inertia double, excess_inertia double, agreement double")
+def single_start_stability(spark: SparkSession, data_dir: str, starts: int = 6) -> DataFrame:
+    """Run k-means from single starts, and set each beside the best of them, to show what several starts are for.
+
+    ``excess_inertia`` is relative to the best run, and ``agreement`` the share of accounts grouped as there.
+    """
+    rows, scaler = scaled_behaviour(spark, data_dir)
+    runs = in_parallel(lambda start: kmeans(rows, KEY, scaler.outputs, SEGMENTS, 1, SEED + start), range(starts))
+    best = min(runs, key=lambda run: run.inertia)
+    agreements = in_parallel(lambda run: agreement(cross_table(rows, best, run)), runs)
+    report = [
+        (start, run.inertia, run.inertia / best.inertia - 1 if best.inertia else None, share)
+        for start, (run, share) in enumerate(zip(runs, agreements), start=1)
+    ]
+    return local_table(spark, report, single_start_stability.schema)
+
+
+@job("variant string, segment int, n bigint, mean_utilisation double, mean_months_delayed double, default_rate double")
+def segments_without_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile four segments found 'with_delays' and 'without_delays' among the features.
+
+    If the risky segment dissolves without them, it was that one feature under another name.
+    """
+    rows, scaler = scaled_behaviour(spark, data_dir)
+    variants = {"with_delays": scaler.outputs, "without_delays": _without_delays(scaler.outputs)}
+
+    def profiled(name: str) -> DataFrame:
+        segment = kmeans(rows, KEY, variants[name], SEGMENTS).cluster().alias("segment")
+        return rows.groupBy(F.lit(name).alias("variant"), segment).agg(*profile())
+
+    return union_all(in_parallel(profiled, variants))
+
+
 @job("variant string, feature string, explained_share double")
 def segment_scaling_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which features four segments follow when k-means runs on 'scaled' and on 'unscaled' behaviour.
@@ -97,16 +134,19 @@ def segment_scaling_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(in_parallel(explained, {"scaled": scaler.outputs, "unscaled": BEHAVIOUR}.items()))
 
 
-@job("linkage string, segment int, n bigint, share double")
-def linkage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the sizes of four hierarchical segments under single, complete, average and Ward linkage.
+@job("linkage string, segment int, n_micro_clusters int, n bigint, share double")
+def linkage_comparison(spark: SparkSession, data_dir: str, micro_clusters: int = 64) -> DataFrame:
+    """Compare the sizes of four segments when micro-clusters of accounts are merged under four linkages.
 
-    A linkage that leaves one giant group and a few strays has found outliers, not segments.
+    K-means first condenses all accounts into ``micro_clusters``. Single, complete and average linkage measure
+    distances between their centres, so they describe that grain and not single accounts; Ward's criterion is
+    that of the accounts. A linkage that leaves one giant group and a few strays has found outliers, not segments.
     """
     rows, scaler = scaled_behaviour(spark, data_dir)
-    hierarchy = Hierarchy.fit(rows, KEY, scaler.outputs)
+    hierarchy = Hierarchy.fit(rows, KEY, scaler.outputs, micro_clusters)
     means, sizes, report = hierarchy.leaves.means, hierarchy.leaves.sizes, []
     for linkage in LINKAGES:
         groups = replace(hierarchy, merges=link(means, sizes, linkage)).groups(SEGMENTS)
-        report += [(linkage, segment, int(n), n / sizes.sum()) for segment, n in enumerate(np.bincount(groups, sizes))]
+        for segment, n in enumerate(np.bincount(groups, sizes)):
+            report.append((linkage, segment, groups.count(segment), int(n), n / sizes.sum()))
     return local_table(spark, report, linkage_comparison.schema)

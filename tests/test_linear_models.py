@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
+from lendlens.operators.core.sampling import held_out
 from lendlens.plans.cards.features import SCORING_FEATURES, accounts
 from lendlens.plans.cards.payments import PAYMENT_FEATURES
 from lendlens.sources.tables import BILLS, PAYMENTS
@@ -27,6 +28,7 @@ def runs(run_jobs):
         "decline_reasons",
         "stratified_split_folds",
         "payment_elasticity_model",
+        "payment_slope_comparison",
         "ridge_path",
         "lasso_path",
         "polynomial_ridge_curve",
@@ -162,6 +164,16 @@ def test_odds_path_holds_the_optimum_of_every_setting(runs, cards):
         assert_allclose(own.effect_at_base, optimum[1:] * rate * (1 - rate), atol=1e-8)
 
 
+def test_unscaled_slopes_equal_least_squares_on_the_training_payers(spark, runs, stored, cards, payments):
+    ids = spark.createDataFrame(stored.loc[cards.index].query("pay_amt_sep > 0 and bill_amt_aug > 0").index.to_frame())
+    test = by_account(frame(ids.withColumn("test", held_out(ids, "account_id", None)))).test.to_numpy()
+    for n_features, rows in runs["payment_slope_comparison"].groupby("n_features"):
+        design, target = with_intercept(payments[0][:, :n_features]), payments[1]
+        fitted = np.linalg.lstsq(design[~test], target[~test])[0]
+        assert_allclose([rows.intercept.iloc[0], *rows.slope], fitted)
+        assert_allclose(rows.test_r2, 1 - np.mean((target - design @ fitted)[test] ** 2) / target[test].var())
+
+
 def test_decline_reasons_add_up_and_are_ranked(runs, cards):
     reasons, z = runs["decline_reasons"], standardised(cards[SCORING_FEATURES])
     parts = reasons.pivot(index="account_id", columns="feature", values="contribution")[SCORING_FEATURES]

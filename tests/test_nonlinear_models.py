@@ -1,19 +1,35 @@
 """The tree, ensemble and network jobs: held-out accuracy, and the identities that their outputs must obey."""
 
 import math
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
 
 from lendlens.operators.models.network import Network
+from lendlens.operators.models.trees import BoostedTrees
 from lendlens.plans.cards.explanations import UTILISATION_GRID
 from lendlens.plans.cards.features import SCORING_FEATURES
+from lendlens.sources.tables import CARD_ACCOUNTS, CARD_VALUES
 from tests import brute_force
 from tests.brute_force import auc
-from tests.support import frame
+from tests.support import frame, query, write_table
+
+
+@pytest.fixture(scope="module", autouse=True)
+def short_boosting():
+    """Every tree costs several Spark jobs and these jobs fit forty boosters, so each gets 15 rounds here.
+
+    The full 100 rounds are tested on the large portfolio.
+    """
+    fit = BoostedTrees.fit
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(BoostedTrees, "fit", lambda self, rows: fit(replace(self, trees=min(self.trees, 15)), rows))
+        yield
 
 
 @pytest.fixture(scope="module")
@@ -23,8 +39,11 @@ def runs(run_jobs):
         "model_tournament",
         "boosting_nested_search",
         "tree_complexity_curves",
+        "tournament_variants",
         "forest_leaf_sweep",
+        "calibrated_default_model",
         "forest_importances",
+        "grouped_permutation_importance",
         "leak_feature_ablation",
         "missing_value_stress",
         "fairness_unawareness_audit",
@@ -82,6 +101,14 @@ def test_tournament_judges_all_models_on_the_same_folds(runs, cards, useful):
     assert priced.best_cost <= min(priced.half_cost, 0.75 * accept_all, 0.75 * decline_all)
 
 
+def test_variants_share_the_tournaments_test_set(runs):
+    variants = runs["tournament_variants"].pivot(index="model", columns="features", values="auc")
+    tested = runs["model_tournament"].query("fold == 0").set_index("model").auc
+    assert variants.shape == (6, 2) and (variants > 0.65).all(axis=None)
+    assert_allclose(variants.engineered[["logistic", "tree"]], tested[["logistic", "tree"]])
+    assert (variants.loc["boosted"] > variants.loc["hasty"]).all()
+
+
 def test_nested_search_scores_every_training_account_once_per_repeat(runs, cards, useful):
     result = runs["boosting_nested_search"]
     outer, test = result[result.stage == "outer"], result[result.stage == "test"].squeeze()
@@ -100,6 +127,47 @@ def test_depth_overfits_and_more_trees_help(runs, useful):
         assert own.valid_auc.max() > useful
 
 
+def test_forests_grow_deep_enough_to_overfit(runs):
+    """With the trees cut off at depth 8, the training AUC stays below this."""
+    assert runs["tree_complexity_curves"].query("model == 'forest' and setting == 400").train_auc.item() > 0.96
+
+
+@pytest.mark.parametrize(("name", "n_rows"), [("model_tournament", 24), ("unsupervised_feature_comparison", 15)])
+def test_a_missing_class_leaves_the_counts_without_an_auc(run_jobs, data_dir, cards, tmp_path, name, n_rows):
+    repaid = pq.read_table(CARD_ACCOUNTS.path(data_dir), filters=[("defaulted", "=", 0)])
+    result = run_jobs(name, on=write_table(tmp_path, CARD_ACCOUNTS, repaid))[name]
+    assert len(result) == n_rows and result.auc.isna().all()
+    assert (result.groupby(result.columns[0]).n_scored.sum() == (cards.defaulted == 0).sum()).all()
+
+
+def test_calibration_is_the_monotone_fit_to_the_out_of_fold_scores(spark, runs, cards, useful):
+    result = runs["calibrated_default_model"].set_index("account_id").sort_index()
+    train, test = result[result.fold > 0], result[result.fold == 0]
+    per_score, pools = train.groupby("pd_boosted").defaulted.agg(["sum", "size"]), []
+    for pool in np.column_stack([per_score, np.ones(len(per_score), int)]):
+        while pools and pools[-1][0] * pool[1] > pool[0] * pools[-1][1]:
+            pool = pool + pools.pop()
+        pools.append(pool)
+    fitted = [bad / size for bad, size, scores in pools for _ in range(scores)]
+    assert_allclose(result.pd_calibrated, np.interp(result.pd_boosted, per_score.index, fitted), atol=1e-9)
+    assert min(auc(test.defaulted, test[name]) for name in ("pd_boosted", "pd_calibrated", "pd_network")) > useful
+
+    saved = runs.store("calibrated_default_model").load_model("model")
+    features = cards.loc[test.index, SCORING_FEATURES].to_numpy(float)
+    assert_allclose(scores_of(spark, saved, features), test.pd_calibrated)
+
+
+def test_groups_are_the_connected_sets_of_correlated_columns(runs, cards, data_dir):
+    raw = query("FROM card_accounts", data_dir).set_index("account_id").loc[cards.index, sorted(CARD_VALUES)]
+    linked = np.linalg.matrix_power((raw.corr().abs() > 0.8).to_numpy() | np.eye(23, dtype=bool), 23)
+    result = runs["grouped_permutation_importance"].set_index("feature").loc[raw.columns]
+    assert result.group_name.tolist() == raw.columns[linked.argmax(axis=1)].tolist()
+    assert result.group_size.tolist() == linked.sum(axis=1).tolist()
+    lone = result[result.group_size == 1]
+    assert (lone.auc_drop == lone.group_drop).all() and (result.groupby("group_name").group_drop.nunique() == 1).all()
+    assert result.auc_drop.idxmax().startswith("pay_status")
+
+
 def test_larger_leaves_fit_the_training_rows_less_closely(runs, useful):
     sweep = runs["forest_leaf_sweep"].sort_values("setting")
     assert sweep.train_auc.is_monotonic_decreasing and (sweep.valid_auc > useful).all()
@@ -167,6 +235,12 @@ def test_monotonicity_audit_lists_exactly_the_accounts_whose_score_falls(spark,
     assert found.n_falls.tolist() == (falls > 0).sum(axis=1).tolist()
     assert_allclose(found.largest_fall, falls.max(axis=1), atol=1e-9)
 
+    listed = runs["monotonicity_audit"].sort_values("severity_rank")
+    assert listed.severity_rank.tolist() == list(range(1, len(listed) + 1))
+    assert listed.largest_fall.is_monotonic_decreasing
+    for size in runs.report("monotonicity_audit", "summary").itertuples():
+        assert (size.n_accounts, size.n_affected) == (len(cards), (listed.largest_fall > size.fall_above).sum())
+
 
 def test_network_competes_with_the_other_models(runs, useful):
     test = runs["neural_default_model"].query("is_test")
@@ -177,9 +251,9 @@ def test_network_competes_with_the_other_models(runs, useful):
         assert test[model].mean() == pytest.approx(test.defaulted.mean(), abs=0.04)
     summary = runs.report("neural_default_model", "network_summary").squeeze()
     history = runs.report("neural_default_model", "training_history").set_index("epoch")
-    assert summary.n_parameters == 11 * 32 + 33 * 16 + 17
+    assert summary.n_parameters == 11 * 32 + 33 * 16 + 17 * 2
     assert history.valid_loss[summary.kept_epoch] <= history.valid_loss.min() + Network.tolerance
-    assert summary.stopped_after_epoch == summary.kept_epoch + Network.patience
+    assert summary.stopped_after_epoch == summary.kept_epoch + Network.patience * Network.epochs_per_stage
 
 
 def test_learning_rates_lurch_glide_and_crawl(runs):
@@ -192,7 +266,7 @@ def test_learning_rates_lurch_glide_and_crawl(runs):
 
 def test_width_sweep_compares_three_networks(runs, useful):
     sweep = runs["network_width_sweep"].set_index("hidden_layers")
-    assert sweep.n_parameters.to_dict() == {"4": 49, "32x16": 897, "256x128": 35_841}
+    assert sweep.n_parameters.to_dict() == {"4": 54, "32x16": 914, "256x128": 35_970}
     assert sweep.is_best.sum() == 1 and sweep.valid_auc.max() > useful
 
 

@@ -18,6 +18,8 @@ def runs(run_jobs):
     return run_jobs(
         "choose_segment_count",
         "segment_stability",
+        "single_start_stability",
+        "segments_without_delays",
         "account_segmentation",
         "centroid_anomalies",
         "soft_segments",
@@ -127,6 +129,19 @@ def test_ward_segments_are_the_most_even(runs):
     assert sizes.sum().nunique() == 1 and sizes.single[0] > sizes.ward[0]
 
 
+def test_the_best_single_start_is_as_good_as_an_independent_search(runs, points):
+    starts = runs["single_start_stability"].sort_values("inertia")
+    assert starts.inertia.iloc[0] <= 1.01 * inertia(points, brute_force.kmeans(points, 4))
+    assert_allclose(starts.excess_inertia, starts.inertia / starts.inertia.iloc[0] - 1)
+    assert starts.agreement.iloc[0] == 1 and (starts.agreement[starts.excess_inertia > 1e-6] < 1).all()
+
+
+def test_no_segment_is_as_risky_once_the_delays_are_left_out(runs):
+    profiles = dict(list(runs["segments_without_delays"].sort_values("segment").groupby("variant")))
+    assert profiles["with_delays"].n.tolist() == runs["account_segmentation"].segment.value_counts().tolist()
+    assert profiles["without_delays"].default_rate.max() < profiles["with_delays"].default_rate.max() - 0.1
+
+
 def test_unscaled_segments_follow_age_alone(runs):
     shares = runs["segment_scaling_effect"].pivot(index="feature", columns="variant", values="explained_share")
     assert shares.unscaled["age"] > 0.8 > 0.1 > shares.unscaled.drop("age").max()
