@@ -29,6 +29,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest of the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample data sets.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
