@@ -28,6 +28,7 @@ FEATURES = (
     "letterless_word_share",
     "distinct_word_share",
     "top_word_share",
+    "stutter_share",
     "repeated_pair_share",
     "repeated_line_share",
     "finished_line_share",
@@ -86,6 +87,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
         "letterless_word_share": per_word(spelling["lower"] + spelling["upper"] + spelling["non_ascii"] == 0),
         "distinct_word_share": distinct_words / n_words,
         "top_word_share": top_word / n_words,
+        "stutter_share": row_sums(words.ids[starts] == words.ids[starts + 1], pair_offsets) / n_words,
         "repeated_pair_share": (np.diff(pair_offsets) - distinct_pairs) / n_words,
         "repeated_line_share": (n_lines - distinct_lines) / np.maximum(n_lines, 1),
         "finished_line_share": row_sums(is_finished[lines.ids], lines.offsets) / np.maximum(n_lines, 1),

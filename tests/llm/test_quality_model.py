@@ -20,6 +20,7 @@ def is_held_out(doc_id):
 def test_features_of_a_worked_example():
     rows = text_features(pa.array([None, "Go on.\nGo on.\n\n### 42!", ""]))
     assert not rows[[0, 2]].any()
+    assert text_features(pa.array(["so so so far", "far"]))[:, FEATURES.index("stutter_share")].tolist() == [0.5, 0]
     assert dict(zip(FEATURES, rows[1], strict=True)) == pytest.approx(
         {
             "n_words": 6,
@@ -37,6 +38,7 @@ def test_features_of_a_worked_example():
             "letterless_word_share": 2 / 6,
             "distinct_word_share": 4 / 6,
             "top_word_share": 2 / 6,
+            "stutter_share": 0,
             "repeated_pair_share": 1 / 6,
             "repeated_line_share": 1 / 3,
             "finished_line_share": 2 / 3,
