@@ -1,10 +1,13 @@
 """Intermediate tables of operators whose shuffles are as large as the corpus."""
 
+import threading
+
 from pyspark.sql import DataFrame
 
 from lendlens.runtime import materialize
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_changing_settings = threading.Lock()
 
 
 def stage(df: DataFrame) -> DataFrame:
@@ -13,11 +16,12 @@ def stage(df: DataFrame) -> DataFrame:
     They would otherwise fill the executors' disks until the next full garbage collection.
     """
     settings = df.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
-        # A DataFrame takes the setting that holds when it is made.
-        tidy = df.select("*")
-    finally:
-        settings.set(SHUFFLE_CLEANUP, before)
+    with _changing_settings:
+        before = settings.get(SHUFFLE_CLEANUP)
+        settings.set(SHUFFLE_CLEANUP, "true")
+        try:
+            # A DataFrame takes the setting that holds when it is made.
+            tidy = df.select("*")
+        finally:
+            settings.set(SHUFFLE_CLEANUP, before)
     return materialize(tidy)

@@ -140,6 +140,7 @@ def canonical_url(url: Column) -> Column:
     scheme, host = F.lower(scheme), F.lower(F.regexp_replace(host, r"\.$", ""))
     own_port = F.when((port != "") & ~F.concat_ws(":", scheme, port).isin(*DEFAULT_PORTS), port)
     parameters = F.filter(F.split(_plain_escapes(query), "&"), lambda one: (one != "") & ~one.rlike(TRACKING_PARAMETER))
-    place = F.concat(scheme, F.lit("://"), F.concat_ws(":", host, own_port), _without_dot_segments(_plain_escapes(path)))
-    spelled = F.concat(place, F.lit("?"), F.array_join(F.sort_array(parameters), "&"))
+    origin = F.concat(scheme, F.lit("://"), F.concat_ws(":", host, own_port))
+    path = _without_dot_segments(_plain_escapes(path))
+    spelled = F.concat(origin, path, F.lit("?"), F.array_join(F.sort_array(parameters), "&"))
     return F.when(host != "", F.regexp_replace(spelled, r"^([^?]*)\?$", "$1"))

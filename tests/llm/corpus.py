@@ -34,7 +34,7 @@ class Writer(random.Random):
 
 def documents(spark, rows, partitions=4):
     """(doc_id, text) rows as a table, with extra columns named like the operators' working columns."""
-    clashing = ["key", "row", "block", "tie", "size", "node", "chunk", "ids", "start", "features", "kept", "dotted.name"]
+    clashing = "key row block tie size node chunk ids start features kept dotted.name".split()
     table = local_table(spark, rows, "doc_id long, text string").repartition(partitions)
     return table.withColumns({**dict.fromkeys(clashing, F.lit("extra")), "tags": F.create_map(F.lit(1), F.lit(2))})
 

@@ -92,7 +92,8 @@ def test_verdicts_equal_tiling_every_document_with_every_item(spark, planted, fi
 def test_dropping_reads_whole_texts_and_keeps_all_columns_and_repeats(spark):
     writer = Writer(6)
     item = writer.prose(30)
-    rows = [(1, f"{writer.prose(100_000)} {item}"), (2, item), (2, item), (2, "clean"), (None, item), *[(None, None)] * 2]
+    rows = [(1, f"{writer.prose(100_000)} {item}"), (2, item), (2, item), (2, "clean"), (None, item)]
+    rows += [(None, None)] * 2
     docs = documents(spark, rows)
     kept = drop_contaminated(docs, benchmark(spark, [item]))
     assert kept.columns == docs.columns

@@ -28,7 +28,8 @@ def test_signals_equal_a_plain_count(spark):
     writer = Writer(13)
     twice = writer.prose(15)
     texts = [writer.prose(19), writer.prose(20), *(f"{twice} {writer.prose(gap)} {twice}" for gap in (70, 69))]
-    texts += ["a " * 8, "a " * 9, "<b>#1 & 50% | $*</b>\n \n \nx\nx\nx \nx\r", f"{writer.prose(50_000)} {twice}\n{twice}"]
+    texts += ["a " * 8, "a " * 9, "<b>#1 & 50% | $*</b>\n \n \nx\nx\nx \nx\r"]
+    texts += [f"{writer.prose(50_000)} {twice}\n{twice}"]
     texts += [" ".join(writer.choices("ab", k=size)) for size in range(5, 90, 4)] + ODD_TEXTS
     found = by_id(judge_documents(documents(spark, enumerate(texts)).withColumn("source", F.lit(None))))
     assert [tuple(found[at][name] for name in SIGNALS) for at in range(len(texts))] == list(map(plain_signals, texts))

@@ -64,7 +64,7 @@ def test_cuts_lie_at_the_local_minima_of_the_rolling_hash(spark, texts, window,
 def test_later_copies_go_and_colliding_fingerprints_remove_nothing(spark, texts, passage, fingerprint_bits):
     result = remove_repeated_chunks(documents(spark, enumerate(texts)), fingerprint_bits=fingerprint_bits)
     found = by_id(result)
-    outcome = [tuple(found[at][name] for name in ("text", "n_removed_lines", "n_removed_chunks")) for at in sorted(found)]
+    outcome = [(row["text"], row["n_removed_lines"], row["n_removed_chunks"]) for _, row in sorted(found.items())]
     assert outcome == plain_dedup(texts)
     assert found[0]["text"] == texts[0]
     assert all(found[shift]["n_removed_lines"] >= len(passage) - 12 for shift in range(1, 30))

@@ -38,7 +38,8 @@ def texts():
     writer = Writer(20)
     unbroken = ["a" * 501, " " * 150 + "x", "=" * 300, "ab" * 200, "".join(writer.words(200)), "😀梦\n" * 60]
     edges = [writer.prose(30)[:size] for size in (39, 40, 41, 79, 80)]
-    return [*(writer.prose(writer.randint(1, 150)) for _ in range(12)), writer.prose(1500), *unbroken, *edges, *ODD_TEXTS]
+    short = [writer.prose(writer.randint(1, 150)) for _ in range(12)]
+    return [*short, writer.prose(1500), *unbroken, *edges, *ODD_TEXTS]
 
 
 def test_the_best_path_equals_a_search_of_all_paths():
