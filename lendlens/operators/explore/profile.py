@@ -122,16 +122,24 @@ def histograms(
     return grid.join(counts, ["series", "bin"], "left").fillna(0, ["n", "n_bad"])
 
 
-def outlier_fences(df: DataFrame, columns: Sequence[str], whisker: float = 1.5) -> DataFrame:
+def outlier_fences(
+    df: DataFrame, columns: Sequence[str], whisker: float = 1.5, described: DataFrame | None = None
+) -> DataFrame:
     """The boxplot rule: values strictly beyond ``whisker`` interquartile ranges from the quartiles.
 
     Fences are kept to eight decimals, so that rounding noise cannot push a value on a fence beyond it.
+    If the table has been ``described``, its quartiles are taken from there.
     """
+    if described is None:
+        quartiles = quantiles(df, columns, [0.25, 0.75])
+    else:
+        known = described.where(F.col("column_name").isin(*columns) & F.isnotnull("q1")).collect()
+        quartiles = {row.column_name: (row.q1, row.q3) for row in known}
     fences = local_table(
         df.sparkSession,
         [
             (column, q1, q3, round(q1 - whisker * (q3 - q1), 8), round(q3 + whisker * (q3 - q1), 8))
-            for column, (q1, q3) in quantiles(df, columns, [0.25, 0.75]).items()
+            for column, (q1, q3) in quartiles.items()
         ],
         "feature string, q1 double, q3 double, lower_fence double, upper_fence double",
     )

@@ -78,8 +78,13 @@ def application_eda_report(spark: SparkSession, data_dir: str, out: str | None =
     settled = tidied(rows).where(is_settled())
     described = [column for column in rows.columns if column not in (KEY, "customer_id", "applied_at")]
     balance = profile.level_counts(rows, [TARGET])
+
+    def fences_from_profile() -> DataFrame:
+        column_profile = store.write("column_profile", profile.describe(rows, described))
+        return profile.outlier_fences(rows, NUMERIC, described=column_profile)
+
     chapters = {
-        "column_profile": lambda: profile.describe(rows, described),
+        "outlier_fences": fences_from_profile,
         "quality_checks": lambda: _quality_checks(APPLICATIONS.delivered(spark, data_dir), rows),
         "target_balance": lambda: balance.withColumn(
             "share", F.col("n") / F.sum("n").over(Window.partitionBy("column_name"))
@@ -88,13 +93,12 @@ def application_eda_report(spark: SparkSession, data_dir: str, out: str | None =
         "default_rate_by_level": lambda: _segment_rates(settled),
         "default_rate_by_quintile": lambda: rates.rate_by_quantile(settled, dict.fromkeys(NUMERIC, 5), TARGET),
         "correlations": lambda: association.correlations(rows, [*NUMERIC, TARGET]),
-        "outlier_fences": lambda: profile.outlier_fences(rows, NUMERIC),
         "missingness_by_group": lambda: gaps.by_group(tidied(rows)),
         "missingness_evidence": lambda: gaps.evidence(rows),
         "imputation_experiment": lambda: gaps.imputation_experiment(settled),
     }
-    written = dict(zip(chapters, in_parallel(lambda name: store.write(name, chapters[name]()), chapters)))
-    return written["column_profile"]
+    in_parallel(lambda name: store.write(name, chapters[name]()), chapters)
+    return store.read("column_profile")
 
 
 @job("check_name string, violations bigint, passed boolean")

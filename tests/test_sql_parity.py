@@ -20,8 +20,31 @@ JOBS_WITH_LOOKUPS = [
 
 
 @pytest.fixture(scope="module")
-def runs(run_jobs):
-    return run_jobs(*SQL)
+def plans():
+    return []
+
+
+@pytest.fixture(scope="module")
+def runs(spark, run_jobs, plans):
+    """Also notes the plan behind every checkpoint and result, which together make up a job."""
+
+    def noting(action):
+        def run(df):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return action(df)
+
+        return run
+
+    frames = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "toArrow"):
+            patch.setattr(frames, name, noting(getattr(frames, name)))
+        return run_jobs(*SQL)
+
+
+def test_no_step_of_any_job_pairs_all_rows_or_calls_python_per_row(runs, plans):
+    assert len(plans) > len(SQL)
+    assert not [plan for plan in plans if "CartesianProduct" in plan or "BatchEvalPython" in plan]
 
 
 @pytest.fixture(scope="module")
