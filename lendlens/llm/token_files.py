@@ -25,7 +25,7 @@ from lendlens.llm.arrays import SLICE_BYTES, as_lists, offsets_of, text_slices
 from lendlens.llm.columns import document_key, id_and_text, shuffle_partitions
 from lendlens.llm.huffman import CanonicalCode, code_lengths
 from lendlens.llm.staging import stage
-from lendlens.llm.words import WordEncoder, Words
+from lendlens.llm.text_encoder import TextEncoder
 from lendlens.runtime import local_table
 
 Batches = Iterator[pa.RecordBatch]
@@ -35,38 +35,12 @@ SEGMENT = (
     "block_tokens long, checkpoints array<long>, payload binary, payload_crc32 long"
 )
 UNCODED = "part long, start long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, ids binary"
-WORDS_PER_CALL = 1000
-# Made-up words between all kinds of gaps, to see whether a tokenizer takes notice of white space.
-SPACING_PROBE = "  It's one,\ttwo \r\n\x0b\x0c 3 of the é ́x. "
-
-
-def _ignores_spacing(tokenizer: Tokenizer) -> bool:
-    encode = partial(tokenizer.encode, add_special_tokens=False)
-    return encode(SPACING_PROBE).ids == encode(SPACING_PROBE.split(), is_pretokenized=True).ids
-
-
-def _encode_each(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
-    ids, sizes = [], []
-    for start in range(0, len(words), WORDS_PER_CALL):
-        some = words[start : start + WORDS_PER_CALL]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids += encoding.ids
-        sizes += np.bincount(np.array(encoding.word_ids, int), minlength=len(some)).tolist()
-    return as_lists(np.array(ids, np.int32), offsets_of(np.array(sizes, int)))
 
 
 def _tokenize(batches: Batches, definition: Broadcast, end_id: int, id_type: np.dtype, segment_bytes: int) -> Batches:
-    tokenizer = Tokenizer.from_str(definition.value)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    by_word = WordEncoder(partial(_encode_each, tokenizer)) if _ignores_spacing(tokenizer) else None
-    start = 0
+    encoder, start = TextEncoder(definition.value), 0
     for batch in text_slices(batches, segment_bytes):
-        if by_word:
-            ids, offsets = by_word.encode(Words.of(batch["text"]))
-        else:
-            lists = _encode_each(tokenizer, batch["text"].fill_null("").to_pylist())
-            ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy().astype(np.int64)
+        ids, offsets = encoder.encode(batch["text"])
         ids = np.insert(ids, offsets[1:], end_id)
         yield pa.record_batch(
             {

@@ -3,6 +3,7 @@ import zlib
 from itertools import accumulate, combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 from lendlens.llm.huffman import CanonicalCode, code_lengths
 from lendlens.llm.queries import WORD_TOKENIZER, huffman_token_files
 from lendlens.llm.tables import tokenizer_file
+from lendlens.llm.text_encoder import TextEncoder
 from lendlens.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpus import ODD_TEXTS, Writer, by_id, documents, records
 
@@ -73,6 +75,21 @@ def test_every_block_decodes_on_its_own(ids, block, max_bits):
         assert code.decode(payload, checkpoints[[number]], block)[0, : len(expected)].tolist() == expected
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    definition = tokenizer_file(WORD_TOKENIZER).read_text(encoding="utf-8")
+    return TextEncoder(definition), Tokenizer.from_str(definition)
+
+
+@given(st.lists(st.text("aAsStéÉßÿÞ×İΣ'1.,.,!  \n\xa0\u0301", max_size=40) | st.text(max_size=20), min_size=1))
+@settings(deadline=None, max_examples=300)
+def test_the_shortcut_for_plain_words_gives_the_librarys_ids(encoders, samples):
+    own, library = encoders
+    ids, offsets = own.encode(pa.array(samples))
+    assert own.works_by_word
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [library.encode(text).ids for text in samples]
+
+
 @pytest.fixture(scope="module")
 def texts():
     writer = Writer(1)
