@@ -7,31 +7,13 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 
-from lendlens.llm.arrays import as_binary, from_binary, offsets_of, run_offsets, scrambled
+from lendlens.functions.randomness import scrambled
+from lendlens.llm.arrays import offsets_of, owners, run_offsets, run_starts
+from lendlens.llm.packing import as_bits, as_gaps, from_bits, from_gaps
 
 LARGEST_SLICE = 2**24
 
 
-def _to_varints(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
-    """Rows of numbers below 2^28 in seven bits per byte; the eighth marks a number's last byte."""
-    values = values.astype("<u4")
-    extra = sum((values >= 1 << bits).astype("<u4") for bits in (7, 14, 21))
-    spread = sum((values >> 7 * byte & 0x7F) << 8 * byte for byte in range(4)) | 0x80 << 8 * extra
-    used = 0x01010101 >> 8 * (3 - extra)
-    return as_binary(spread.view(np.uint8)[used.view(bool)], offsets_of(extra + 1)[offsets])
-
-
-def _from_varints(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    data, byte_offsets = from_binary(column, np.uint8)
-    ends = np.flatnonzero(data >= 0x80)
-    sizes = np.diff(ends, prepend=-1)
-    values = (data[ends] & 0x7F).astype(np.uint32)
-    for back in range(1, 4):
-        longer = np.flatnonzero(sizes > back)
-        values[longer] = values[longer] << 7 | data[ends[longer] - back]
-    return values, np.searchsorted(ends, byte_offsets)
-
-
 @dataclass(frozen=True)
 class CountMin:
     """The shape of a sketch over pairs of 64-bit hashes. Counters stop at 2, which stands for "more than once"."""
@@ -44,34 +26,28 @@ class CountMin:
     def sized(cls, width: int, depth: int, least_slices: int) -> Self:
         return cls(width, depth, min(math.ceil(width * depth / least_slices), LARGEST_SLICE))
 
-    def _cells(self, high: np.ndarray, low: np.ndarray, row: int) -> np.ndarray:
-        return (scrambled(high + np.uint64(row) * low) % np.uint64(self.width)).astype(np.int64) + row * self.width
+    def _cells(self, high: np.ndarray, low: np.ndarray) -> np.ndarray:
+        """One counter per row and item, with the rows numbered one after another."""
+        rows = np.arange(self.depth, dtype=np.uint64)[:, None]
+        return (scrambled(high + rows * low) % self.width + rows * self.width).view(np.int64)
 
     def parts(self, high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, pa.BinaryArray]:
-        """Sketch some items. For each slice that they touch: its number, and the gaps and values of its counters."""
-        hits = np.concatenate([np.sort(self._cells(high, low, row)) for row in range(self.depth)])
-        runs = run_offsets(hits)
-        slices, cells = np.divmod(hits[runs[:-1]], self.slice_size)
+        """Sketch some items: the slices that they touch, and in each the counters, listed once or twice."""
+        hits = np.sort(self._cells(high, low), axis=None)
+        slices, cells = np.divmod(np.delete(hits, np.flatnonzero(hits[2:] == hits[:-2])), self.slice_size)
         offsets = run_offsets(slices)
-        gaps = np.diff(cells, prepend=0)
-        gaps[offsets[:-1]] = cells[offsets[:-1]]
-        return slices[offsets[:-1]], _to_varints(2 * gaps + (np.diff(runs) > 1), offsets)
+        return slices[offsets[:-1]], as_gaps(cells, offsets)
 
     def merged(self, parts: pa.ChunkedArray) -> pa.BinaryArray:
-        """Add up all parts of one slice, and give each part the totals of its own counters, one byte each."""
-        entries, offsets = _from_varints(parts)
-        reached = offsets_of(entries >> 1)
-        cells = reached[1:] - np.repeat(reached[offsets[:-1]], np.diff(offsets))
+        """Add up all parts of one slice, and tell each part which of its own counters have reached 2."""
+        cells, offsets = from_gaps(parts)
         counters = np.zeros(self.slice_size, np.uint32)
-        np.add.at(counters, cells, 1 + (entries & 1))
-        return as_binary(np.minimum(counters[cells], 2).astype(np.uint8), offsets)
+        np.add.at(counters, cells, np.uint32(1))
+        is_new = run_starts(cells, owners(offsets))
+        return as_bits(counters[cells[is_new]] > 1, offsets_of(is_new)[offsets])
 
     def estimates(self, high: np.ndarray, low: np.ndarray, totals: pa.ChunkedArray) -> np.ndarray:
         """Each item's smallest counter, given the ``merged`` totals of these items' parts in slice order."""
-        counters, _ = from_binary(totals, np.uint8)
-        smallest = np.full(len(high), 2, np.uint8)
-        for row in range(self.depth):
-            touched, places = np.unique(self._cells(high, low, row), return_inverse=True)
-            smallest = np.minimum(smallest, counters[places])
-            counters = counters[len(touched) :]
-        return smallest
+        touched, places = np.unique(self._cells(high, low), return_inverse=True)
+        counters = 1 + from_bits(totals, np.diff(run_offsets(touched // self.slice_size)))
+        return counters[places].min(axis=0)

@@ -16,17 +16,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lendlens.llm.arrays import as_binary, as_lists, from_binary, offsets_of, owners, run_offsets, run_starts
 from lendlens.llm.columns import id_and_text
 from lendlens.llm.count_min import CountMin
+from lendlens.llm.packing import as_gaps, from_gaps
 from lendlens.llm.words import Words
 
-SKETCH_PARTS = "slice long, block long, counters binary"
-SUSPECTS = "bucket long, block long, windows binary, starts binary"
-REPEATS = "block long, starts binary"
+SKETCH_PARTS = "slice int, block int, counters binary"
+SUSPECTS = "bucket int, block int, windows binary, starts binary"
+REPEATS = "block int, starts binary"
 RESULT = "doc_id long, n_words long, n_removed long, spans array<struct<start long, end long>>, text string"
 WINDOW = np.dtype([("high", "<u8"), ("low", "<u8"), ("doc_id", "<i8")])
 TIE_BITS = 31
@@ -52,12 +53,13 @@ class _Passes:
         windows = np.empty(len(starts), WINDOW)
         windows["high"], windows["low"] = words.window_hashes(starts, self.width, lanes=2)
         windows["doc_id"] = np.repeat(block["doc_id"].fill_null(2**63 - 1).to_numpy(), np.diff(offsets))
-        return windows, starts.astype("<u4")
+        return windows, starts
 
     def sketch_block(self, key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
         windows, _ = self._windows(block)
         slices, counters = self.sketch.parts(windows["high"], windows["low"])
-        return pa.table({"slice": slices, "block": pa.repeat(key[0], len(slices)), "counters": counters})
+        senders = pa.repeat(key[0], len(slices))
+        return pa.table({"slice": slices.astype(np.int32), "block": senders, "counters": counters})
 
     def merge_slice(self, parts: pa.Table) -> pa.Table:
         return parts.drop_columns("counters").append_column("counters", self.sketch.merged(parts["counters"]))
@@ -78,10 +80,10 @@ class _Passes:
         offsets = run_offsets(buckets[order])
         return pa.table(
             {
-                "bucket": np.append(buckets[order][offsets[:-1]], -1 - key[0].as_py()),
+                "bucket": np.append(buckets[order][offsets[:-1]], -1 - key[0].as_py()).astype(np.int32),
                 "block": pa.repeat(key[0], len(offsets)),
                 "windows": as_binary(windows[order], np.append(offsets, len(order))),
-                "starts": as_binary(np.append(starts[order], repeats), np.append(offsets, len(order) + len(repeats))),
+                "starts": as_gaps(np.append(starts[order], repeats), np.append(offsets, len(order) + len(repeats))),
             }
         )
 
@@ -89,19 +91,19 @@ class _Passes:
         if key[0].as_py() < 0:
             return suspects.select(["block", "starts"])
         windows, offsets = from_binary(suspects["windows"], WINDOW)
-        starts, _ = from_binary(suspects["starts"], "<u4")
+        starts, _ = from_gaps(suspects["starts"])
         blocks = suspects["block"].to_numpy()[owners(offsets)]
         order = np.lexsort((blocks, windows["doc_id"], windows["low"], windows["high"]))
         is_repeat = np.empty(len(order), bool)
         is_repeat[order] = ~run_starts(windows["high"][order], windows["low"][order])
         offsets = offsets_of(is_repeat)[offsets]
-        repeats = pa.table({"block": suspects["block"], "starts": as_binary(starts[is_repeat], offsets)})
+        repeats = pa.table({"block": suspects["block"], "starts": as_gaps(starts[is_repeat], offsets)})
         return repeats.filter(np.diff(offsets) > 0)
 
     def remove(self, block: pa.Table, repeats: pa.Table) -> pa.Table:
         block = _in_order(block)
         words = Words.of(block["text"])
-        starts, _ = from_binary(repeats["starts"], "<u4")
+        starts, _ = from_gaps(repeats["starts"])
         opened = np.zeros(len(words.ids) + 1, np.int32)
         opened[starts] += 1
         opened[starts + self.width] -= 1
@@ -147,16 +149,18 @@ def remove_repeated_windows(
     n_blocks = max(math.ceil(total_bytes / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     passes = _Passes(width, n_blocks, CountMin.sized(math.ceil(total_bytes * counters_per_byte), depth, n_blocks))
 
+    def dealt(df: DataFrame, number: str) -> GroupedData:
+        """Groups are numbered, so they can take turns over the tasks more evenly than a hash would deal them."""
+        return df.repartitionById(n_blocks, F.col(number)).groupBy(number)
+
     # Blocks are ranges of the tie-breaking hash, so their numbers order equal ids as that hash does.
     tie = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - TIE_BITS)
-    blocks = docs.withColumn("tie", tie).withColumn("block", F.shiftright(F.col("tie") * n_blocks, TIE_BITS))
-    blocks = blocks.repartition("block").groupBy("block")
-
-    parts = blocks.applyInArrow(lambda key, block: passes.sketch_block(key, block), SKETCH_PARTS)
-    totals = parts.groupBy("slice").applyInArrow(lambda table: passes.merge_slice(table), SKETCH_PARTS)
-    suspects = blocks.cogroup(totals.groupBy("block")).applyInArrow(
-        lambda key, block, table: passes.find_suspects(key, block, table), SUSPECTS
-    )
-    repeats = suspects.groupBy("bucket").applyInArrow(lambda key, table: passes.find_repeats(key, table), REPEATS)
-    marked = blocks.cogroup(repeats.groupBy("block"))
-    return marked.applyInArrow(lambda block, table: passes.remove(block, table), RESULT)
+    block = F.shiftright(F.col("tie") * n_blocks, TIE_BITS).cast("int")
+    blocks = dealt(docs.withColumn("tie", tie).withColumn("block", block), "block")
+
+    parts = blocks.applyInArrow(lambda key, rows: passes.sketch_block(key, rows), SKETCH_PARTS)
+    totals = dealt(parts, "slice").applyInArrow(lambda rows: passes.merge_slice(rows), SKETCH_PARTS)
+    informed = blocks.cogroup(dealt(totals, "block"))
+    suspects = informed.applyInArrow(lambda key, rows, news: passes.find_suspects(key, rows, news), SUSPECTS)
+    repeats = dealt(suspects, "bucket").applyInArrow(lambda key, rows: passes.find_repeats(key, rows), REPEATS)
+    return blocks.cogroup(dealt(repeats, "block")).applyInArrow(lambda rows, news: passes.remove(rows, news), RESULT)

@@ -4,11 +4,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from lendlens.llm.count_min import LARGEST_SLICE, CountMin
+from lendlens.llm.packing import as_bits, as_gaps, from_bits, from_gaps
 from lendlens.llm.queries import repeated_window_dedup
 from lendlens.llm.repeats import remove_repeated_windows
-from tests.llm.corpus import ODD_TEXTS, Writer, by_id, documents, records, words_of
+from tests.llm.corpus import ODD_TEXTS, Writer, by_id, documents, final_plan, records, words_of
 
 
 def plain_removal(texts, width):
@@ -77,3 +80,18 @@ def test_report_gives_digests_of_the_sample(spark, sample_dir):
     found = by_id(repeated_window_dedup(spark, sample_dir))
     digests = [hashlib.sha256(kept_text(*outcome).encode()).hexdigest() for outcome in plain_removal(texts, 20)]
     assert [found[doc_id]["kept_sha256"] for doc_id in sorted(found)] == digests
+
+
+def test_texts_are_shuffled_once(spark):
+    cleaned = remove_repeated_windows(documents(spark, [(1, "a b"), (2, "a b")]), 2)
+    cleaned.collect()
+    assert final_plan(cleaned).count("ReusedExchange") == 2 and "ENSURE_REQUIREMENTS" not in final_plan(cleaned)
+
+
+@given(st.lists(st.lists(st.integers(0, 2**40)).map(sorted)))
+@settings(deadline=None)
+def test_packed_rows_come_back_whole(rows):
+    values, sizes = np.array([value for row in rows for value in row], int), np.array(list(map(len, rows)), int)
+    offsets = np.append(0, sizes.cumsum())
+    assert [part.tolist() for part in from_gaps(as_gaps(values, offsets))] == [values.tolist(), offsets.tolist()]
+    assert from_bits(as_bits(values % 2, offsets), sizes).tolist() == (values % 2).tolist()
