@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ Batches = Iterator[pa.RecordBatch]
 
 # A chunk's own characters are ``text[left:right]``; the margins hold the pieces that cross its boundaries.
 CHUNKS = "chain string, doc_id long, text_hash long, step long, text string, left long, right long"
-ENCODED = "doc_id long, text_hash long, ids array<int>"
+ENCODED = "doc_id long, ids array<int>, round_trip boolean"
 TRACED = "doc_id long, text_hash long, copies long, step long, ids array<int>"
 CHUNKS_PER_BATCH = 128
 
@@ -31,7 +32,8 @@ def _encode_whole(batches: Batches, proto: Broadcast) -> Batches:
     for batch in text_slices(batches):
         model = model or PieceModel(proto.value)
         ids = as_lists(*model.encode([model.normalize(text) for text in batch["text"].to_pylist()]))
-        yield batch.select(["doc_id", "text_hash"]).append_column("ids", ids)
+        round_trip = pc.equal(model.decode(ids), batch["text"].fill_null(""))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "round_trip": round_trip})
 
 
 def _split(batches: Batches, proto: Broadcast, chunk_chars: int) -> Batches:
@@ -81,7 +83,7 @@ def _backtrace(batches: Batches, proto: Broadcast) -> Batches:
 
 
 def encode_pieces(docs: DataFrame, model_path: str | Path, chunk_chars: int = 16_384, fan_in: int = 64) -> DataFrame:
-    """The model's piece ``ids`` of every whole text, with ``doc_id``, ``text_hash`` (xxhash64) and ``n_chunks``.
+    """Per row: ``doc_id``, the piece ``ids`` of its text, ``n_chunks``, and if they decode to it, ``round_trip``.
 
     A text of over ``chunk_chars`` characters is cut at fixed distances, wherever they fall. Any task can
     turn a chunk into its matrix of scores between boundary states, the matrices are combined ``fan_in`` at a
@@ -114,7 +116,8 @@ def encode_pieces(docs: DataFrame, model_path: str | Path, chunk_chars: int = 16
         F.flatten(F.sort_array(F.collect_list(F.struct("step", "ids"))).ids).alias("ids"),
         F.count("*").alias("n_chunks"),
     )
-    per_row = joined.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+    checked = decode_pieces(joined, model_path).withColumn("round_trip", F.xxhash64("text") == F.col("text_hash"))
+    per_row = checked.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*whole.columns, "n_chunks")
     return whole.withColumn("n_chunks", F.lit(1).cast("long")).unionByName(per_row)
 
 

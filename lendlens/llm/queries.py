@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.llm.arrays import list_offsets
-from lendlens.llm.columns import id_and_text
 from lendlens.llm.contamination import find_contamination
 from lendlens.llm.host_rules import SIGNALS, judge_documents
 from lendlens.llm.line_chunks import remove_repeated_chunks
 from lendlens.llm.near_duplicates import near_duplicate_groups
-from lendlens.llm.pieces import decode_pieces, encode_pieces
+from lendlens.llm.pieces import encode_pieces
 from lendlens.llm.quality_model import document_features, fit_quality_model, score_quality
 from lendlens.llm.repeats import remove_repeated_windows
 from lendlens.llm.sharding import shard_by_bytes
@@ -89,10 +88,8 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checked_pieces(docs: DataFrame) -> DataFrame:
     """Each document's piece ``ids``, and as ``round_trip`` whether they decode to its text; null counts as empty."""
-    model = tokenizer_file(PIECE_MODEL)
-    decoded = decode_pieces(encode_pieces(id_and_text(docs).fillna("", "text"), model), model)
-    round_trip = (F.xxhash64("text") == F.col("text_hash")).alias("round_trip")
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "n_chunks", round_trip, "ids")
+    encoded = encode_pieces(docs, tokenizer_file(PIECE_MODEL))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "n_chunks", "round_trip", "ids")
 
 
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

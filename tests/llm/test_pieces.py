@@ -75,6 +75,7 @@ def test_ids_are_the_models_own_at_any_chunk_size_and_decode_again(spark, path,
     found = by_id(decode_pieces(encoded, path))
     assert [found[at]["ids"] for at in range(len(texts))] == [library.encode(text or "") for text in texts]
     assert [found[at]["text"] for at in range(len(texts))] == [text or "" for text in texts]
+    assert all(row["round_trip"] for row in found.values())
     assert found[12]["n_chunks"] == len(texts[12]) // chunk_chars + 1
 
 
@@ -99,7 +100,7 @@ def test_decoding_follows_the_model_for_special_ids(model, library):
 
 def test_repeated_rows_odd_ids_and_the_space_sign(spark, library):
     giant, other = Writer(23).prose(6000), Writer(24).prose(6000)
-    rows = [(1, giant), (1, giant), (1, other), (None, giant), (None, None), (2, "a▁b")]
+    rows = [(1, giant), (1, giant), (1, other), (None, giant), (None, None), (2, "a▁b"), (2, f"▁{giant}")]
     found = [(row["doc_id"], row["ids"], row["round_trip"]) for row in records(checked_pieces(documents(spark, rows)))]
     expected = [(doc_id, library.encode(text or ""), doc_id != 2) for doc_id, text in rows]
     assert sorted(found, key=str) == sorted(expected, key=str)
