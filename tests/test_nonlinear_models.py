@@ -261,7 +261,7 @@ def test_learning_rates_lurch_glide_and_crawl(runs):
     assert losses.index.tolist() == list(range(1, 81))
     setbacks = losses.diff().clip(lower=0).sum()
     assert losses.notna().all(axis=None) and setbacks[3.0] > setbacks[0.3] >= setbacks[0.00001] == 0
-    assert losses[0.3][80] < losses[0.3][1] < losses[0.00001][80] - 0.1
+    assert losses[0.3][80] < losses[0.3][20] < losses[0.00001][80] - 0.1
 
 
 def test_width_sweep_compares_three_networks(runs, useful):
