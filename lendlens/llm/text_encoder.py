@@ -12,10 +12,11 @@ from lendlens.llm.words import WordEncoder, Words
 
 # The small letters of Latin-1. Unicode normalisation leaves them alone, and their capitals map to them one to one.
 LETTERS = string.ascii_lowercase + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
-# A word of such letters in either case, with a full stop or a comma at most.
-PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+# Punctuation that may close a word. Apostrophes and angle brackets could begin a contraction or a special token.
+MARKS = '!"#$%&)*,.:;?'
+PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{MARKS}]*$"
 # A made-up text on which the shortcut must agree with the tokenizer before it is taken.
-PROBE = f"  It's One,\ttwo. \r\n\x0b\x0c 3 of the é ́x {LETTERS} {LETTERS.upper()}, {' '.join(LETTERS)} "
+PROBE = f"  It's One,\ttwo. \r\n\x0b\x0c 3 of the é ́x {LETTERS}{MARKS} {LETTERS.upper()}, {' '.join(LETTERS)} "
 TEXTS_PER_CALL = 1000
 
 
@@ -54,7 +55,8 @@ class TextEncoder:
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(texts)
-        parted = pc.replace_substring(pc.replace_substring(pc.utf8_lower(words.vocabulary), ".", " ."), ",", " ,")
+        lowered = pc.utf8_lower(words.vocabulary)
+        parted = pc.binary_join_element_wise(pc.ascii_rtrim(lowered, MARKS), pc.utf8_ltrim(lowered, LETTERS), " ")
         parts = Words.of(pc.if_else(pc.match_substring_regex(words.vocabulary, PLAIN_WORD), parted, words.vocabulary))
         ids, bounds = self._parts.encode(parts)
         positions, offsets = words.expanded(as_lists(ids, bounds))

@@ -37,8 +37,11 @@ SEGMENT = (
 UNCODED = "part long, start long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, ids binary"
 
 
-def _tokenize(batches: Batches, definition: Broadcast, end_id: int, id_type: np.dtype, segment_bytes: int) -> Batches:
-    encoder, start = TextEncoder(definition.value), 0
+def _tokenize(batches: Batches, shared: Broadcast, end_id: int, id_type: np.dtype, segment_bytes: int) -> Batches:
+    # A worker keeps a broadcast's value from task to task, and with it the words that the encoder has seen.
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = TextEncoder(shared.value["definition"])
+    encoder, start = shared.value["encoder"], 0
     for batch in text_slices(batches, segment_bytes):
         ids, offsets = encoder.encode(batch["text"])
         ids = np.insert(ids, offsets[1:], end_id)
@@ -119,8 +122,8 @@ def write_token_files(
 
     order = [document_key()[field] for field in ("unnamed", "doc_id", "tie")]
     ordered = id_and_text(docs).repartitionByRange(shuffle_partitions(docs), *order).sortWithinPartitions(*order)
-    shared = spark.sparkContext.broadcast(definition)
-    tokenize = partial(_tokenize, definition=shared, end_id=end_id, id_type=id_type, segment_bytes=segment_bytes)
+    shared = spark.sparkContext.broadcast({"definition": definition})
+    tokenize = partial(_tokenize, shared=shared, end_id=end_id, id_type=id_type, segment_bytes=segment_bytes)
     uncoded = stage(ordered.withColumn("text", F.make_valid_utf8("text")).mapInArrow(tokenize, UNCODED))
 
     counted = uncoded.select("ids").mapInArrow(partial(_count_ids, id_type=id_type, n_ids=n_ids), "id long, n long")

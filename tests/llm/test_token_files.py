@@ -81,7 +81,7 @@ def encoders():
     return TextEncoder(definition), Tokenizer.from_str(definition)
 
 
-@given(st.lists(st.text("aAsStéÉßÿÞ×İΣ'1.,.,!  \n\xa0\u0301", max_size=40) | st.text(max_size=20), min_size=1))
+@given(st.lists(st.text("aAsStéÉßÿÞ×İΣ'1.,.,!$;)<  \n\xa0\u0301", max_size=40) | st.text(max_size=20), min_size=1))
 @settings(deadline=None, max_examples=300)
 def test_the_shortcut_for_plain_words_gives_the_librarys_ids(encoders, samples):
     own, library = encoders
