@@ -7,10 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlens.functions.randomness import uniform
 from lendlens.llm.additive import AdditiveModel, CyclicBooster
 from lendlens.llm.arrays import as_lists, text_slices, whole
 from lendlens.llm.columns import id_and_text
 from lendlens.llm.text_features import FEATURES, text_features
+from lendlens.runtime import materialize
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -45,8 +47,11 @@ def fit_quality_model(
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col(label).cast("double").alias("label"))
     known = known.where(F.col("label").between(0, 1)).distinct().groupBy("doc_id").agg(F.avg("label").alias("label"))
-    examples = features.select("doc_id", "features").join(known, "doc_id").distinct()
-    drawn = examples.orderBy(F.xxhash64("doc_id", "features")).limit(max_training_rows).toArrow()
+    examples = materialize(features.select("doc_id", "features").join(known, "doc_id").distinct())
+    draw = uniform(F.struct("doc_id", "features"), "quality sample")
+    # Only rows that can be among the lowest draws are sorted, however many partitions there are.
+    contenders = examples.where(draw * examples.count() < 2 * max_training_rows + 100)
+    drawn = contenders.orderBy(draw).limit(max_training_rows).toArrow()
     return booster.fit(_matrix(drawn), drawn["label"].to_numpy())
 
 
