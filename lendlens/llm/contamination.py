@@ -93,15 +93,29 @@ def _telling_seeds(seeds: DataFrame, min_match: int, percent: int) -> DataFrame:
     """The ``(seed, item)`` pairs to join on, without an item's stock seeds if those alone cannot cover enough of it.
 
     A document that reaches the threshold must then share another seed too. This keeps a phrase of many
-    documents and many items from pairing them all.
+    documents and many items from pairing them all. A seed covers at most ``reach`` tokens of its item, and the
+    item's listed seeds have to cover ``needed`` tokens even if all those left out are shared.
     """
     spread = seeds.groupBy("seed").agg(F.count_distinct("item").alias("n_items"))
     marked = stage(lookup(seeds, spread.where(F.col("n_items") > STOCK_ITEMS), ["seed"]))
     under = F.explode(F.sequence("start", F.col("start") + min_match - 1)).alias("position")
     stock = marked.dropna(subset="n_items").select("item", "n_tokens", under).distinct().groupBy("item", "n_tokens")
-    mostly_stock = stock.count().where(100 * F.col("count") >= percent * F.col("n_tokens")).select("item", "count")
-    telling = marked.join(mostly_stock, "item", "left").where(F.isnull("n_items") | F.isnotnull("count"))
-    return stage(telling.select("seed", "item").distinct())
+    left_out = stock.count().where(100 * F.col("count") < percent * F.col("n_tokens")).select("item", "count")
+    telling = marked.join(left_out, "item", "left").where(F.isnull("n_items") | F.isnull("count"))
+    needed = F.ceil(percent * F.col("n_tokens") / 100) - F.coalesce("count", F.lit(0))
+    reach = (min_match * F.count("*")).alias("reach")
+    return stage(telling.groupBy("seed", "item", needed.alias("needed")).agg(reach))
+
+
+def candidate_pairs(hits: DataFrame, seeds: DataFrame, min_match: int, percent: int) -> DataFrame:
+    """The ``(key, item)`` pairs that share enough seeds for tiles to cover ``percent`` of the item.
+
+    ``hits`` are the ``(key, seed)`` of documents, and ``seeds`` the ``(item, n_tokens, start, seed)`` of items.
+    The bound never falls short of the true coverage, so it only spares tiling the pairs that meet by chance.
+    """
+    shared = lookup(hits, _telling_seeds(seeds, min_match, percent), ["seed"], "inner")
+    bounds = shared.groupBy("key", "item", "needed").agg(F.sum("reach").alias("reach"))
+    return bounds.where(F.col("reach") >= F.col("needed")).select("key", "item")
 
 
 class _Excerpt:
@@ -168,7 +182,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, percent: int,
     excerpts = stage(keyed.mapInArrow(partial(_excerpts, seed_filter=seed_filter, min_match=min_match), EXCERPTS))
 
     hits = excerpts.select("key", F.explode(F.array_distinct("seeds")).alias("seed"))
-    pairs = lookup(hits, _telling_seeds(seeds, min_match, percent), ["seed"], "inner").select("key", "item").distinct()
+    pairs = candidate_pairs(hits, seeds, min_match, percent)
     asked = lookup(pairs, items.drop("seeds"), ["item"], "inner").drop("item")
     queue = excerpts.drop("seeds").unionByName(asked, allowMissingColumns=True)
     queue = queue.repartition("key").sortWithinPartitions("key", F.isnull("positions"))

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lendlens.llm.contamination import drop_contaminated, find_contamination
+from lendlens.llm.contamination import candidate_pairs, drop_contaminated, find_contamination
 from lendlens.llm.tiling import greedy_tiles
 from lendlens.runtime import local_table
 from tests.llm.corpus import ODD_TEXTS, Writer, by_id, documents, records
@@ -104,3 +104,21 @@ def test_empty_tables(spark):
     text = Writer(7).prose(30)
     assert find_contamination(documents(spark, []), benchmark(spark, [text])).collect() == []
     assert not find_contamination(documents(spark, [(1, text)]), benchmark(spark, [])).first().contaminated
+
+
+def test_only_pairs_whose_seeds_could_cover_the_threshold_are_tiled(spark):
+    lead_in = list(range(10))
+    items = {item: [*lead_in, *range(100 * item, 100 * item + 26)] for item in range(1, 10)}
+    items |= {10: list(range(1000, 1036)), 11: [2000] * 36}
+    seeds = [(item, 40, start, seed) for item, own in items.items() for start, seed in enumerate(own)]
+    shared = {
+        "lead-in alone": lead_in,
+        "lead-in and five tokens": [*lead_in, 110],
+        "lead-in and ten tokens": [*lead_in, 110, 120],
+        "fifteen tokens": [1000, 1010, 1020],
+        "twenty tokens": [1000, 1010, 1020, 1030],
+        "one seed throughout": [2000],
+    }
+    hits = local_table(spark, [(key, seed) for key, own in shared.items() for seed in own], "key string, seed long")
+    pairs = candidate_pairs(hits, local_table(spark, seeds, "item long, n_tokens int, start int, seed long"), 5, 50)
+    assert set(pairs.collect()) == {("lead-in and ten tokens", 1), ("twenty tokens", 10), ("one seed throughout", 11)}
