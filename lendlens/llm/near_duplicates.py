@@ -21,6 +21,24 @@ from lendlens.operators.core.joins import lookup, salted_join
 
 # In the weight of a tile, a text's sketch counts as this many shingles.
 SKETCH_WEIGHT = 100
+# A column weighs this many times its group's probes, so that copying them to every column adds little.
+COLUMN_TO_PROBES = 4
+# The narrowest column, as a share of the widest.
+NARROWEST_COLUMN = 1 / 32
+
+
+def tile_grids(members: DataFrame, tile_weight: int) -> DataFrame:
+    """Per ``group``, the ``rows`` that its probes and the ``columns`` that all its members are dealt into.
+
+    Each weighs about ``tile_weight`` at most. Few probes are cheap to copy, so their group gets narrow columns:
+    a crowd of near copies around one leader is spread over many tasks.
+    """
+    probes = F.sum(F.when(F.col("is_probe"), F.col("weight")))
+    width = F.least(F.greatest(COLUMN_TO_PROBES * probes, F.lit(NARROWEST_COLUMN * tile_weight)), F.lit(tile_weight))
+    return members.groupBy("group").agg(
+        F.least(F.ceil(probes / tile_weight), F.count_if("is_probe")).cast("int").alias("rows"),
+        F.least(F.ceil(F.sum("weight") / width), F.count("*")).cast("int").alias("columns"),
+    )
 
 
 def _tile_links(members: DataFrame, texts: DataFrame, shingling: Shingling, tile_weight: int) -> DataFrame:
@@ -29,22 +47,15 @@ def _tile_links(members: DataFrame, texts: DataFrame, shingling: Shingling, tile
     A heavy group is a grid: its probes are dealt into rows and its members into columns, one task per cell.
     """
 
-    def strips(weight: Column) -> Column:
-        return F.ceil(F.sum(weight) / tile_weight).cast("int")
-
     def tile(row: Column, column: Column) -> Column:
         return F.struct(row.alias("row"), column.alias("column"))
 
     members = stage(members)
-    weight = F.col("weight")
-    grids = members.groupBy("group").agg(
-        strips(F.when(F.col("is_probe"), weight)).alias("rows"), strips(weight).alias("columns")
-    )
     rows, columns = (F.coalesce(name, F.lit(1)) for name in ("rows", "columns"))
     own_row, own_column = (F.pmod(F.xxhash64("node"), count).cast("int") + 1 for count in (rows, columns))
     as_target = F.transform(one_to(rows), lambda row: tile(row, own_column))
     as_probe = F.transform(one_to(F.when(F.col("is_probe"), columns)), lambda column: tile(own_row, column))
-    placed = lookup(members, grids.where(F.col("columns") > 1), ["group"])
+    placed = lookup(members, tile_grids(members, tile_weight).where(F.col("columns") > 1), ["group"])
     placed = placed.select("*", F.inline(F.array_union(as_target, as_probe))).select(
         *("group", "row", "column", "node", "component"),
         (F.col("is_probe") & (F.col("row") == own_row)).alias("is_probe"),

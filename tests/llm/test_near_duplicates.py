@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from lendlens.llm import hyperminhash
-from lendlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from lendlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, tile_grids
+from lendlens.runtime import local_table
 from tests.llm.corpus import ODD_TEXTS, Writer, by_id, documents, records, words_of
 
 
@@ -73,6 +74,19 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, width, percent, tile_w
     assert all(row["kept"] == (row["doc_id"] == row["component_id"]) for row in found.values())
 
 
+def test_a_crowd_around_one_probe_is_spread_and_no_grid_has_more_strips_than_texts(spark):
+    crowds = {
+        "copies": [(200, True), *[(200, False)] * 1999],
+        "near misses": [(200, True)] * 2000,
+        "giants": [(10**6, True), (10**6, False)],
+        "pair": [(200, True), (200, False)],
+    }
+    rows = [(group, *member) for group, members in crowds.items() for member in members]
+    grids = tile_grids(local_table(spark, rows, "group string, weight long, is_probe boolean"), 320_000)
+    shapes = {group: tuple(shape) for group, *shape in grids.collect()}
+    assert shapes == {"copies": (1, 40), "near misses": (2, 2), "giants": (1, 2), "pair": (1, 1)}
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     rows = [(None, "a b"), (4, "A b"), (4, "A b"), (4, "c"), (5, "d e"), (5, "d  e"), (None, "f"), (6, None), (7, None)]
     docs = documents(spark, rows)
