@@ -1,5 +1,6 @@
-"""Operators that turn a raw text corpus into training data for language models.
+"""Operators that turn a raw text corpus and its embeddings into training data for language models.
 
-Documents are rows with an integer ``doc_id`` and a ``text``. Ids are expected to be unique, but every
-operator states what it does with null and repeated ones. Nothing else in the library depends on this package.
+Documents are rows with an integer ``doc_id`` and a ``text``; vectors are rows with an integer ``vec_id`` and an
+``embedding``. Ids are expected to be unique, but every operator states what it does with null and repeated ones.
+Nothing else in the library depends on this package.
 """

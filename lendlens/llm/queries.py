@@ -1,4 +1,4 @@
-"""Each corpus operator applied to the tables in a data folder, as a report with one row per document."""
+"""Each corpus operator applied to the tables in a data folder, as a report with one row per document or vector."""
 
 import uuid
 import zlib
@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.llm.arrays import list_offsets
+from lendlens.llm.centroids import fit_centroids
 from lendlens.llm.contamination import find_contamination
+from lendlens.llm.embedding_duplicates import embedding_duplicate_groups
 from lendlens.llm.host_rules import SIGNALS, judge_documents
 from lendlens.llm.line_chunks import remove_repeated_chunks
 from lendlens.llm.near_duplicates import near_duplicate_groups
@@ -18,7 +20,7 @@ from lendlens.llm.pieces import encode_pieces
 from lendlens.llm.quality_model import document_features, fit_quality_model, score_quality
 from lendlens.llm.repeats import remove_repeated_windows
 from lendlens.llm.sharding import shard_by_bytes
-from lendlens.llm.tables import BENCHMARK, DOCUMENTS, LABELS, tokenizer_file
+from lendlens.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, tokenizer_file
 from lendlens.llm.token_files import read_token_files, write_token_files
 from lendlens.runtime import materialize, shared_folder
 
@@ -104,3 +106,18 @@ def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     # Only shards that follow from the key alone can say where a row would go with one shard more.
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings that are linked by cosines of 0.95 or more, and keep the first of each group."""
+    return embedding_duplicate_groups(EMBEDDINGS.read(spark, data_dir), min_cosine=0.95)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place the 64-component embeddings in 16 clusters after three rounds, with a digest of each one's centroid."""
+    embeddings = EMBEDDINGS.read(spark, data_dir)
+    centroids = fit_centroids(embeddings, dims=64, k=16, rounds=3, scale=64)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    clusters = centroids.table(spark).select("cluster", "cluster_inertia", "inertia", digest)
+    assigned = centroids.assign(embeddings).join(F.broadcast(clusters), "cluster")
+    return assigned.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")

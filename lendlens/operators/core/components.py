@@ -14,18 +14,23 @@ from lendlens.runtime import materialize
 EDGES_PER_TASK = 1_000_000
 
 
+def linked_roots(root: np.ndarray, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """Given the smallest position that each position is connected with, the same after adding these edges."""
+    root = root.copy()
+    while (root[src] != root[dst]).any():
+        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each node of a task's edges, the smallest node that those edges connect it with."""
     ends = [np.stack([batch["src"].to_numpy(), batch["dst"].to_numpy()]) for batch in batches]
     if not ends:
         return
     nodes, positions = np.unique(np.hstack(ends), return_inverse=True)
-    src, dst = positions.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[src] != root[dst]).any():
-        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
-        while (root[root] != root).any():
-            root = root[root]
+    root = linked_roots(np.arange(len(nodes)), *positions.reshape(2, -1))
     yield pa.record_batch({"node": nodes, "root": nodes[root]})
 
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from lendlens.functions.numeric import total
 from lendlens.operators.core.ordering import running
@@ -14,7 +14,7 @@ BROADCAST_BYTES = 32 * 2**20
 
 
 def _bytes(value: Column, kind: DataType) -> Column:
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         content = F.octet_length(value)
     elif isinstance(kind, StructType):
         content = total(_bytes(value[field.name], field.dataType) for field in kind)

@@ -1,10 +1,18 @@
 """Results must come out the same when Spark has to compute them again after losing its executors' files."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendlens.llm import queries
+from lendlens.llm.hard_negatives import mine_hard_negatives
+from lendlens.llm.tables import EMBEDDINGS
 from lendlens.runtime import in_parallel
 
+
+def hard_negatives(spark, data_dir):
+    return mine_hard_negatives(EMBEDDINGS.read(spark, data_dir), F.col("vec_id") % 20 == 0)
+
+
 REPORTS = [
     queries.huffman_token_files,
     queries.line_chunk_dedup,
@@ -15,6 +23,9 @@ REPORTS = [
     queries.near_duplicate_components,
     queries.sentence_pieces,
     queries.byte_balanced_shards,
+    queries.embedding_components,
+    queries.embedding_clusters,
+    hard_negatives,
 ]
 
 

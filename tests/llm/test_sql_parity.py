@@ -1,19 +1,20 @@
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
 import pytest
 
 from lendlens.llm import queries
-from tests.llm.corpus import by_id
+from tests.llm.corpus import records
 
 
 @pytest.mark.parametrize("file", sorted(Path(queries.__file__).parent.glob("*.sql")), ids=lambda file: file.stem)
 def test_report_equals_its_sql(spark, sample_dir, file):
     with duckdb.connect() as database:
-        database.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        for table in ("documents", "embeddings"):
+            database.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
         stated = database.sql(file.read_text(encoding="utf-8"))
         expected = [dict(zip(stated.columns, row, strict=True)) for row in stated.fetchall()]
-    found = by_id(getattr(queries, file.stem)(spark, sample_dir))
-    assert len(found) == len(expected)
-    for row in expected:
-        assert found[row["doc_id"]] == pytest.approx(row)
+        key = itemgetter(stated.columns[0])
+    found = records(getattr(queries, file.stem)(spark, sample_dir))
+    assert sorted(found, key=key) == [pytest.approx(row) for row in sorted(expected, key=key)]
