@@ -10,18 +10,9 @@ from lendlens.errors import NotConverged, NotEnoughData
 from lendlens.functions.numeric import translate
 from lendlens.functions.randomness import SEED
 from lendlens.operators.core.reshape import aliased
+from lendlens.operators.core.sparse import NOTHING, Message, Part, TermMatrix, by_row, by_term, send_nothing
 from lendlens.operators.text.corpus import Corpus
-from lendlens.operators.text.matrix import (
-    NOTHING,
-    Message,
-    Part,
-    TermMatrix,
-    by_document,
-    by_term,
-    smoothed_idf,
-    term_noise,
-    unit_weights,
-)
+from lendlens.operators.text.matrix import document_matrix, smoothed_idf, term_noise, unit_weights
 
 MAX_STEPS = 1_000
 # K-means has settled once no more than this share of the documents changes cluster in a step.
@@ -34,10 +25,10 @@ RANK_TOLERANCE = 1e-12
 
 
 def _learn_idf(matrix: TermMatrix) -> None:
-    if not matrix.links:
+    if not matrix.total(lambda shard: len(shard["terms"])):
         raise NotEnoughData("No document has any term.")
     matrix.step(
-        lambda shard: (np.zeros((0, len(shard["terms"]))), NOTHING),
+        send_nothing,
         lambda block, *_: (by_term(block, np.ones(1), np.ones((1, block["size"]))), np.array(block["size"])),
         lambda _, holders, documents: ({"idf": smoothed_idf(holders, documents)}, 0),
     )
@@ -65,7 +56,7 @@ def _send_centres(shard: Part, sources: np.ndarray, seed: int) -> Message:
 def _nearest(block: Part, rows: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The block's weights, and under each set of centres each document's cluster, or -1 if it has no terms."""
     weights = unit_weights(block, rows[0])
-    closeness = by_document(block, weights, rows[1:]).reshape(*lengths.shape, -1) - lengths[..., None] / 2
+    closeness = by_row(block, weights, rows[1:]).reshape(*lengths.shape, -1) - lengths[..., None] / 2
     return weights, np.where(np.bincount(block["row"], minlength=block["size"]) > 0, closeness.argmax(axis=-2), -1)
 
 
@@ -107,10 +98,10 @@ def _send_start(shard: Part, start: int) -> Message:
 
 def cluster_documents(corpus: Corpus, k: int, starts: int = 10, seed: int = SEED) -> DataFrame:
     """The ``cluster_id`` of each document that has terms, numbered by falling size and then smallest key."""
-    with TermMatrix(corpus) as matrix:
+    with document_matrix(corpus, k * starts) as matrix:
         _learn_idf(matrix)
         best = _best_start(matrix, k, starts, seed)
-        assigned = matrix.documents(
+        assigned = matrix.rows(
             partial(_send_start, start=best),
             lambda block, rows, lengths: (block["key"], _nearest(block, rows, lengths)[1]),
             f"{corpus.key} {dict(corpus.rows.dtypes)[corpus.key]}, cluster int",
@@ -132,7 +123,7 @@ def _send_directions(shard: Part, mix: np.ndarray, seed: int) -> Message:
 
 def _images(block: Part, rows: np.ndarray, _: np.ndarray) -> Message:
     weights = unit_weights(block, rows[0])
-    return by_term(block, weights, by_document(block, weights, rows[1:])), NOTHING
+    return by_term(block, weights, by_row(block, weights, rows[1:])), NOTHING
 
 
 def _keep_basis(shard: Part, images: np.ndarray, _: np.ndarray, mix: np.ndarray, seed: int) -> tuple:
@@ -154,7 +145,7 @@ def latent_dimensions(corpus: Corpus, count: int, seed: int = SEED) -> tuple[lis
     """
     width = count + SPARE_DIMENSIONS
     mix = np.eye(width)
-    with TermMatrix(corpus) as matrix:
+    with document_matrix(corpus, width) as matrix:
         _learn_idf(matrix)
         for step in range(MAX_STEPS):
             drawn, n = {"mix": mix, "seed": seed}, len(mix)

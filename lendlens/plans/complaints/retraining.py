@@ -6,10 +6,10 @@ from datetime import date, timedelta
 from fractions import Fraction
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlens.functions.dates import period_start
+from lendlens.functions.dates import before, period_start
 from lendlens.jobs import job
 from lendlens.operators.core.reshape import union_all
 from lendlens.operators.evaluate.multiclass import route
@@ -62,16 +62,21 @@ def drift_triggered_retraining(spark: SparkSession, data_dir: str, out: str | No
     store, corpus = Store(spark, out), complaints(spark, data_dir)
     month = period_start("received_at", "month")
 
-    def train(before: date) -> TextClassifier:
-        model = fit_logistic(corpus.where(month < before), CATEGORY)
-        store.save_model(f"router_{before}", model)
+    def received_before(day: date) -> Column:
+        return before("received_at", day.isoformat())
+
+    def train(day: date) -> TextClassifier:
+        model = fit_logistic(corpus.where(received_before(day)), CATEGORY)
+        store.save_model(f"router_{day}", model)
         return model
 
     trained_before, router, baseline = FIRST_MODEL, train(FIRST_MODEL), None
     routed, history = [local_table(spark, [], drift_triggered_retraining.schema)], []
-    for (start,) in sorted(corpus.rows.where(month >= FIRST_MODEL).select(month).distinct().collect()):
+    for (start,) in sorted(corpus.rows.where(~received_before(FIRST_MODEL)).select(month).distinct().collect()):
+        end = (start + timedelta(days=31)).replace(day=1)
+        arrived = corpus.where(~received_before(start) & received_before(end))
         outcome = {"trained_before": F.lit(trained_before), "route": route("predicted", "confidence", ROUTING_BAR)}
-        classified = router.classify(corpus.where(month == start), [CATEGORY]).drop("probabilities")
+        classified = router.classify(arrived, [CATEGORY]).drop("probabilities")
         decided = materialize(classified.withColumns(outcome))
         routed.append(decided.drop(CATEGORY))
 
@@ -80,8 +85,7 @@ def drift_triggered_retraining(spark: SparkSession, data_dir: str, out: str | No
         compared = figures.against(baseline)
         history += [(start, trained_before, *measure) for measure in compared]
         if any(drifted for *_, drifted in compared):
-            trained_before = (start + timedelta(days=31)).replace(day=1)
-            router, baseline = train(trained_before), None
+            trained_before, router, baseline = end, train(end), None
 
     report = local_table(spark, history, FIGURES_SCHEMA)
     store.write_all(monthly_figures=report, retraining_reasons=report.where("drifted"))
