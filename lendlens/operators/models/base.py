@@ -31,6 +31,12 @@ class Examples:
     features: Sequence[str]
     label: str
 
+    @property
+    def categories(self) -> list[str]:
+        """The features that hold levels as text, and not numbers."""
+        types = dict(self.rows.dtypes)
+        return [feature for feature in self.features if types[feature] == "string"]
+
     def where(self, condition: Column) -> "Examples":
         return replace(self, rows=self.rows.where(condition))
 
@@ -118,6 +124,15 @@ class SideBySide:
         return df
 
 
+@dataclass(frozen=True)
+class InTurn(SideBySide):
+    """Several preparations, each of which works on what the one before has added."""
+
+    @property
+    def outputs(self) -> list[str]:
+        return list(self.parts[-1].outputs)
+
+
 @dataclass(frozen=True)
 class PreparedModel:
     """A model that brings its fitted preparation along, and so scores raw rows."""

@@ -52,6 +52,19 @@ def logistic(features, labels, c: float = 1.0, weights=None) -> np.ndarray:
     return found
 
 
+def newton_logistic(features, labels) -> np.ndarray:
+    """The optimum of ``logistic`` where that is too slow, by shortened Newton steps on the whole Hessian."""
+    design, labels = with_intercept(features), np.asarray(labels, float)
+    penalty, found = np.arange(design.shape[1]) > 0, np.zeros(design.shape[1])
+    while True:
+        chances = 1 / (1 + np.exp(-design @ found))
+        hessian = (design.T * chances * (1 - chances)) @ design + np.diag(penalty)
+        step = np.linalg.solve(hessian, design.T @ (chances - labels) + penalty * found)
+        found -= step / max(1, np.abs(design @ step).max() / 3)
+        if np.abs(step).max() < 1e-10:
+            return found
+
+
 def svm_objective(features, signs, coefficients, c: float) -> float:
     margins = with_intercept(features) @ coefficients
     return coefficients[1:] @ coefficients[1:] / 2 + c * np.maximum(0, 1 - signs * margins).sum()
