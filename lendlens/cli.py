@@ -1,4 +1,4 @@
-"""The command line: list, describe and run the jobs, or profile and study CSV files."""
+"""The command line: list, describe and run the jobs, or work on your own CSV files."""
 
 import argparse
 import inspect
@@ -7,9 +7,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from lendlens.datasets.loading import load_csv
 from lendlens.datasets.profile import profile_csv
+from lendlens.datasets.scoring import score_csv, train_on_csv
 from lendlens.datasets.study import study_csv
 from lendlens.jobs import Job, catalogue
+from lendlens.plans.policy import DECLINE_FROM
 from lendlens.session import build_session, local_session
 from lendlens.sources.store import Store
 
@@ -24,16 +27,23 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
         command.add_argument("job", choices=jobs, metavar="JOB")
     run.add_argument("data_dir", help="the folder that holds the input tables")
 
+    load = commands.add_parser("load", help="load your own CSV files as one typed table")
     profile = commands.add_parser("profile", help="infer the types of your own CSV files and profile them")
     study = commands.add_parser("study", help="train, choose and test a model on your own CSV files")
-    for command in (profile, study):
+    train = commands.add_parser("train", help="fit a default model to your own CSV files and save it")
+    score = commands.add_parser("score", help="score CSV files with a model that was saved by train")
+    for command in (load, profile, study, train, score):
         command.add_argument("path", help="a CSV file with a header, or a folder of such files")
-        command.add_argument("--target", required=command is study, help="the column with the 0/1 outcome")
-    study.add_argument("--key", required=True, help="the column that identifies a row")
-    study.add_argument("--ignore", nargs="*", default=[], metavar="COLUMN", help="columns that must not be features")
+    for command in (profile, study, train):
+        command.add_argument("--target", required=command is not profile, help="the column with the 0/1 outcome")
+    for command in (study, train):
+        command.add_argument("--key", required=True, help="the column that identifies a row")
+        command.add_argument("--ignore", nargs="*", default=[], metavar="COLUMN", help="columns that are no features")
     study.add_argument("--miss-cost", type=float, default=3, help="what a missed 1 costs, in false alarms")
+    score.add_argument("--model", required=True, help="the folder that train wrote to")
+    score.add_argument("--threshold", type=float, default=DECLINE_FROM, help="the probability from which to decline")
 
-    for command in (run, profile, study):
+    for command in (run, load, profile, study, train, score):
         command.add_argument("--out", help="the folder for the outputs (default: a new one in spark.checkpoint.dir)")
         command.add_argument("--local", type=int, metavar="CORES", help="run on this machine, not under spark-submit")
         command.add_argument("--show", type=int, default=0, metavar="ROWS", help="also print this many rows")
@@ -45,11 +55,19 @@ def _compute(jobs: Mapping[str, Job], options: argparse.Namespace) -> DataFrame:
     logging.getLogger("lendlens").setLevel(logging.INFO)
     spark = local_session(options.local) if options.local else build_session()
     store = Store(spark, options.out)
-    if options.command == "profile":
-        return profile_csv(spark, options.path, options.target, store.root)
-    if options.command == "study":
-        roles = options.key, options.target, options.ignore
-        return study_csv(spark, options.path, *roles, miss_cost=options.miss_cost, out=store.root)
+    match options.command:
+        case "load":
+            return load_csv(spark, options.path, store.root)
+        case "profile":
+            return profile_csv(spark, options.path, options.target, store.root)
+        case "study":
+            roles = options.key, options.target, options.ignore
+            return study_csv(spark, options.path, *roles, miss_cost=options.miss_cost, out=store.root)
+        case "train":
+            train_on_csv(spark, options.path, options.key, options.target, options.ignore, store.root)
+            return store.read("leakage_audit")
+        case "score":
+            return score_csv(spark, options.path, options.model, options.threshold, store.root)
     job = jobs[options.job]
     outputs = {"out": store.root} if "out" in inspect.signature(job).parameters else {}
     return store.write("result", job(spark, options.data_dir, **outputs))

@@ -1 +1 @@
-"""A first profile and a whole study of any CSV files with a header. No column names or types are built in."""
+"""Loading, profiling, studying and scoring any CSV files with a header. No column names or types are built in."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlens.datasets.sheet import SPARK_TYPES, Sheet
+from lendlens.datasets.sheet import Sheet
 from lendlens.functions.aggregates import share
 from lendlens.functions.numeric import parse_number, translate
 from lendlens.operators.core.reshape import aliased
@@ -27,29 +27,29 @@ def _row_checks(sheet: Sheet) -> DataFrame:
 def profile_csv(spark: SparkSession, path: str, target: str | None = None, out: str | None = None) -> DataFrame:
     """Work out the type of every column of the CSV files at ``path``, and profile it.
 
-    The statistics cover whatever numbers a column holds, also among text. Distinct values are counted as numbers
-    in numeric columns and as written in the others. Writes the ``profile``, the ``inferred_schema``,
-    ``row_checks`` on repeats and, for a 0/1 ``target``, its ``base_rate``.
+    The statistics cover whatever numbers a column holds, also among text. Distinct values are counted as exact
+    numbers in numeric columns and as written in the others. Writes the ``profile``, the ``inferred_schema``, a
+    report on the ``files``, ``row_checks`` on repeats and, for a 0/1 ``target``, its ``base_rate``.
     """
     store, sheet = Store(spark, out), Sheet.read(spark, path)
     numbers = sheet.cells.select(*(parse_number(F.col(name)).alias(name) for name in sheet.headers))
     types, statistics, checks = together(
         lambda: materialize(sheet.types()),
-        lambda: materialize(describe(materialize(numbers), list(sheet.headers))),
+        lambda: materialize(describe(materialize(numbers), list(sheet.headers)).drop("n_distinct")),
         lambda: _row_checks(sheet),
     )
-    kind = F.col("inferred_type")
+    header = translate(F.col("column_name"), sheet.headers).alias("column_name")
     report = types.join(statistics, "column_name").select(
-        translate(F.col("column_name"), sheet.headers).alias("column_name"),
+        header,
         *("inferred_type", "n_rows", "n_missing"),
         F.col("n_present").alias("n_numbers"),
-        F.when(kind.isin("integer", "decimal"), F.col("n_distinct")).otherwise(F.col("n_texts")).alias("n_distinct"),
+        "n_distinct",
         *STATISTICS,
-        F.when(kind == "text", F.col("max_length")).alias("max_length"),
+        F.when(F.col("inferred_type") == "text", F.col("max_length")).alias("max_length"),
     )
     profile = store.write("profile", report)
-    schema = profile.select("column_name", kind, translate(kind, SPARK_TYPES).alias("spark_type"))
-    store.write_all(inferred_schema=schema, row_checks=checks)
+    schema = types.select(header, "inferred_type", "spark_type")
+    store.write_all(inferred_schema=schema, row_checks=checks, files=sheet.files.report())
     if target:
         outcome = F.col(sheet.column(target))
         rates = aliased(n_labelled=F.count_if(outcome.isin(0, 1)), base_rate=share(outcome == 1, outcome.isin(0, 1)))

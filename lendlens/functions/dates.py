@@ -22,3 +22,8 @@ def period_start(column: str, period: str) -> Column:
 def month_number(column: str) -> Column:
     """Calendar months as consecutive integers."""
     return F.year(column) * 12 + F.month(column)
+
+
+def utc_time(instant: Column) -> Column:
+    """The zone-free timestamp that a clock in UTC shows at an instant."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))

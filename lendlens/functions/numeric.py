@@ -23,6 +23,24 @@ def parse_number(text: Column) -> Column:
     return finite(F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double")))
 
 
+def exact_number(text: Column) -> Column:
+    """What ``parse_number`` rounds: a struct of ``negative``, the significant ``digits`` and their ``power`` of ten.
+
+    Two texts give equal structs only if they spell the same number, however many digits that has.
+    """
+    mantissa = F.regexp_extract(text, r"[0-9.]++", 0)
+    exponent = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?[0-9]++)", 1).try_cast("double"), F.lit(0.0))
+    unpadded = F.ltrim(F.replace(mantissa, F.lit(".")), F.lit("0"))
+    digits = F.rtrim(unpadded, F.lit("0"))
+    power = exponent + F.length(unpadded) - F.length(digits) - F.length(F.regexp_extract(mantissa, r"\.(.*)", 1))
+    parts = {
+        "negative": F.ltrim(text).startswith("-") & (digits != ""),
+        "digits": digits,
+        "power": F.when(digits != "", power).otherwise(0.0),
+    }
+    return F.when(parse_number(text).isNotNull(), F.struct(*(part.alias(name) for name, part in parts.items())))
+
+
 def number(value: float | None) -> Column:
     """A double literal that may be missing."""
     return F.lit(None).cast("double") if value is None else F.lit(float(value))

@@ -31,6 +31,15 @@ def folders_holding(spark: SparkSession, folder: str, name: str) -> set[str]:
     return {status.getPath().getParent().getName() for status in system.globStatus(pattern) or ()}
 
 
+def move(spark: SparkSession, source: str, target: str, modified_ms: int | None = None) -> None:
+    """Put a finished file in its place, if wanted with a given time of modification. A taken place is an error."""
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if modified_ms is not None:
+        system.setTimes(old, modified_ms, -1)
+    if system.exists(new) or not (system.mkdirs(new.getParent()) and system.rename(old, new)):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file. An existing file is an error."""
     system, located = _locate(spark, path)

@@ -17,11 +17,6 @@ def without_non_finite(df: DataFrame) -> DataFrame:
     return df.withColumns({name: finite(F.col(name)) for name, kind in df.dtypes if kind in ("double", "float")})
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Any other table, from CSV files with a header. Without a schema, an extra pass infers the types."""
-    return without_non_finite(spark.read.csv(path, schema=schema, header=True, inferSchema=schema is None))
-
-
 @dataclass(frozen=True, eq=False)
 class Table:
     """A Parquet file or folder ``<name>.parquet`` whose first column is its key."""

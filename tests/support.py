@@ -2,7 +2,9 @@
 
 import inspect
 from concurrent.futures import Future
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
@@ -11,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 import lendlens
+from lendlens import cli
 from lendlens.jobs import catalogue
 from lendlens.runtime import in_parallel
 from lendlens.sources.store import Store
@@ -45,6 +48,24 @@ def frame(df: DataFrame) -> pd.DataFrame:
     return df.toArrow().to_pandas()
 
 
+def command(spark, *arguments) -> None:
+    """Run the command line in this session."""
+    with patch.object(cli, "build_session", lambda: spark):
+        cli.main(list(map(str, arguments)))
+
+
+@contextmanager
+def settings(spark, changes: dict):
+    """Set options that the session otherwise leaves at their defaults."""
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in changes:
+            spark.conf.unset(name)
+
+
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, tolerance: float = 1e-8) -> None:
     """Equal columns and rows, in any row order, with a tolerance on floating-point values."""
     assert list(actual.columns) == list(expected.columns)

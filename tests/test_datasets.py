@@ -5,13 +5,12 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
-from lendlens import cli
 from lendlens.datasets.sheet import Sheet
 from lendlens.datasets.study import study_csv
 from lendlens.errors import NotEnoughData
 from lendlens.sources.store import Store
 from tests import brute_force
-from tests.support import frame
+from tests.support import command, frame
 
 AWKWARD = '''Id,Net.Pay,"when, exactly",note,blank,bad
 1, 1.0 ,2024-01-01T10:00:00,"żó, ""łć""
@@ -23,12 +22,6 @@ x",,1
 '''
 
 
-def command(spark, *arguments):
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(cli, "build_session", lambda: spark)
-        cli.main(list(map(str, arguments)))
-
-
 def test_profile_of_awkward_cells(spark, store, tmp_path):
     (tmp_path / "own.csv").write_text(AWKWARD, encoding="utf-8")
     command(spark, "profile", tmp_path / "own.csv", "--target", "bad", "--out", store.root)
@@ -46,6 +39,17 @@ def test_profile_of_awkward_cells(spark, store, tmp_path):
     assert dict(store.read("inferred_schema").drop("inferred_type").collect())["Net.Pay"] == "double"
 
 
+def test_profile_matches_files_by_header_and_counts_long_ids_exactly(spark, store, tmp_path):
+    (folder := tmp_path / "exports").mkdir()
+    (folder / "a.csv").write_text("ref,age,income\n" + "".join(f"{10**18 + at},30,5000\n" for at in range(60)))
+    (folder / "b.csv").write_text("income,age,ref\n" + "".join(f"5e3,55,{10**19 + at}.0\n" for at in range(40)))
+    command(spark, "profile", folder, "--out", store.root)
+    profile = frame(store.read("profile")).set_index("column_name")
+    assert profile["mean"]["age"] == 40 and profile.n_distinct.to_dict() == {"ref": 100, "age": 2, "income": 1}
+    types = dict(store.read("inferred_schema").drop("inferred_type").collect())
+    assert types == {"ref": "decimal(38,0)", "age": "bigint", "income": "bigint"}
+
+
 @pytest.fixture(scope="module")
 def loans():
     """Several columns are named like those that the study works with."""
@@ -54,7 +58,8 @@ def loans():
     bad = (debt + (kind == "rent") + draw.logistic(size=900) / 2 > 1).astype(float)
     names = [f"L{number}" for number in range(900)]
     columns = {"Loan No.": names, "pd": np.where(draw.random(900) < 0.1, np.nan, debt)}
-    columns |= {"features": kind, "leak": bad, "memo": names, "fold": draw.random(900)}
+    columns |= {"features": kind, "leak": bad, "branch": [f"B{code}" for code in draw.integers(300, size=900)]}
+    columns |= {"fold": draw.random(900)}
     return pd.DataFrame(columns | {"label": np.where(np.arange(900) < 50, np.nan, bad)})
 
 
@@ -77,12 +82,14 @@ def test_study_learns_from_its_training_side_and_the_permitted_columns_only(stud
     for _, sides in decided.side.groupby(loans.label):
         sizes = sides.value_counts()[["train", "valid", "test"]]
         assert_allclose(sizes, np.array([0.6, 0.2, 0.2]) * len(sides), atol=1)
-    assert sorted(frame(studied.read("leakage_audit")).query("kept").column_name) == ["features", "fold", "pd"]
+    audit = frame(studied.read("leakage_audit"))
+    assert sorted(audit.query("kept").column_name) == ["branch", "features", "fold", "pd"]
 
     train, levels = decided.side == "train", loans.features.str.strip().str.lower()
     parts = [loans.pd.fillna(loans.pd[train].median()), loans.pd.isna(), loans.fold, levels == "own", levels == "rent"]
-    z = brute_force.standardised(np.column_stack(parts), like=np.column_stack(parts)[train])
-    optimum = brute_force.logistic(z[train], loans.label[train])
+    design = np.column_stack([*parts, pd.get_dummies(loans.branch)])
+    z = brute_force.standardised(design, like=design[train])
+    optimum = brute_force.newton_logistic(z[train], loans.label[train])
     assert_allclose(decided.pd_logistic, brute_force.probabilities(z, optimum), atol=1e-5)
 
 
@@ -95,7 +102,11 @@ def test_study_chooses_on_validation_rows_and_saves_its_policy(spark, studied, d
     assert_allclose(decided.threshold, grid[np.argmin(costs)], atol=1e-6)
     reported = frame(studied.read("test_ranking")).set_index("model").auc["boosted"]
     assert reported == pytest.approx(brute_force.auc(test.outcome, test.pd_boosted)) and reported > 0.75
-    assert (frame(studied.read("fold_summary")).mean_auc > 0.75).all()
+    # The branch is noise, and its standardised levels are all but free for the logistic model to overfit.
+    folds = frame(studied.read("fold_summary")).set_index("model").mean_auc
+    assert folds["boosted"] > 0.75 and folds["logistic"] > 0.7
+    weights = frame(studied.read("feature_weights"))
+    assert weights.query("feature == 'branch'").level.nunique() > 200 and "branch_rate" in set(weights.feature)
 
     again = frame(studied.load_model("policy").decide(Sheet.read(spark, studied.path("loans.csv"))))
     assert again.groupby("csv_loan_no").declined.first()[decided.iloc[:, 0]].tolist() == decided.declined.tolist()

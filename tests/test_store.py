@@ -10,7 +10,6 @@ from lendlens import cli
 from lendlens.errors import TooManyRows
 from lendlens.runtime import cache_folder, collect_bounded, shared_folder
 from lendlens.sources import models
-from lendlens.sources.tables import read_csv
 from tests.support import JOBS
 
 
@@ -41,11 +40,6 @@ def test_a_model_file_can_only_name_fitted_objects(spark, tmp_path, module, name
         models.load(spark, str(tmp_path))
 
 
-def test_csv_types_are_inferred_and_nan_becomes_null(spark, tmp_path):
-    (tmp_path / "loans.csv").write_text("id,amount\n1,2.5\n2,NaN\n")
-    assert sorted(map(tuple, read_csv(spark, str(tmp_path / "loans.csv")).collect())) == [(1, 2.5), (2, None)]
-
-
 def test_a_collect_fails_rather_than_truncates(spark):
     with pytest.raises(TooManyRows):
         collect_bounded(spark.range(11), 10, "rows")
