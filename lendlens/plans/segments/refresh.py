@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from lendlens.functions.numeric import all_present
 from lendlens.jobs import job
 from lendlens.operators.cluster.features import SegmentFeatures
-from lendlens.operators.cluster.kmeans import agreement, kmeans
+from lendlens.operators.cluster.kmeans import kmeans
+from lendlens.operators.cluster.matching import agreement
 from lendlens.operators.core.ordering import first_per_group
 from lendlens.operators.evaluate.fairness import mix_drift
 from lendlens.plans.cards.features import KEY, with_features

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from lendlens.functions.randomness import SEED
 from lendlens.jobs import job
 from lendlens.operators.cluster.hierarchy import LINKAGES, Hierarchy, link
-from lendlens.operators.cluster.kmeans import Clustering, agreement, kmeans, kmeans_range, silhouettes
+from lendlens.operators.cluster.kmeans import Clustering, kmeans, kmeans_range, silhouettes
+from lendlens.operators.cluster.matching import agreement, cross_counts
 from lendlens.operators.core.reshape import melt, union_all
 from lendlens.operators.core.sampling import held_out, shuffle_columns
 from lendlens.plans.cards.features import KEY
@@ -47,17 +48,14 @@ def _without_delays(outputs: list[str]) -> list[str]:
     return [output for feature, output in zip(BEHAVIOUR, outputs) if feature != "months_delayed"]
 
 
-def cross_table(rows: DataFrame, base: Clustering, other: Clustering) -> np.ndarray:
+def cross_table(rows: DataFrame, base: Clustering, other: Clustering, segments: int = SEGMENTS) -> np.ndarray:
     """How many rows each pair of segments of two clusterings has in common."""
-    counts = np.zeros((SEGMENTS, SEGMENTS), np.int64)
-    for left, right, n in rows.groupBy(base.cluster().alias("base"), other.cluster().alias("other")).count().collect():
-        counts[left, right] = n
-    return counts
+    return cross_counts(rows, base.cluster(), other.cluster(), segments)
 
 
 @job("trial string, base_segment int, trial_segment int, n bigint, agreement double")
-def segment_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-tabulate the four segments with those from other starts, an 80% resample and one feature less.
+def segment_stability(spark: SparkSession, data_dir: str, segments: int = SEGMENTS) -> DataFrame:
+    """Cross-tabulate the segments with those from other starts, an 80% resample and one feature less.
 
     ``agreement`` is the share of accounts that stay together under the best matching of segments.
     """
@@ -68,10 +66,10 @@ def segment_stability(spark: SparkSession, data_dir: str) -> DataFrame:
         "resample": (rows.where(held_out(rows, KEY, None, RESAMPLE_SHARE)), scaler.outputs, SEED + 2),
         "drop_feature": (rows, _without_delays(scaler.outputs), SEED),
     }
-    fitted = in_parallel(lambda own: kmeans(own[0], KEY, own[1], SEGMENTS, seed=own[2]), trials.values())
+    fitted = in_parallel(lambda own: kmeans(own[0], KEY, own[1], segments, seed=own[2]), trials.values())
     clusterings = dict(zip(trials, fitted))
     base = clusterings.pop("base")
-    tables = in_parallel(lambda trial: cross_table(trials[trial][0], base, clusterings[trial]), clusterings)
+    tables = in_parallel(lambda trial: cross_table(trials[trial][0], base, clusterings[trial], segments), clusterings)
     cells = [
         (trial, *pair, n, agreement(counts))
         for trial, counts in zip(clusterings, tables)

@@ -8,7 +8,8 @@ from numpy.testing import assert_allclose
 from lendlens.operators.cluster import neighbours
 from lendlens.operators.cluster.density import dbscan
 from lendlens.operators.cluster.hierarchy import link
-from lendlens.operators.cluster.kmeans import agreement, kmeans, silhouettes
+from lendlens.operators.cluster.kmeans import kmeans, silhouettes
+from lendlens.operators.cluster.matching import agreement
 from lendlens.plans.applications.scoring import COMPARED
 from lendlens.plans.disputes.hot_spots import neighbour_distance_curve
 from lendlens.sources.tables import DISPUTE_POINTS
