@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendlens.functions.text import canonical
 from lendlens.jobs import job
-from lendlens.operators.explore import association, checks, profile, rates
+from lendlens.operators.explore import association, checks, profile, ranks, rates
 from lendlens.plans.applications import gaps
 from lendlens.plans.applications.inputs import (
     CATEGORIES,
@@ -165,6 +165,15 @@ def target_correlation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return association.target_correlations(rows, NUMERIC, TARGET)
 
 
+@job(
+    "column_a string, column_b string, n bigint, concordant bigint, discordant bigint, kendall_tau_a double, "
+    "spearman double"
+)
+def rank_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every two numeric features their exact Kendall and Spearman correlation, which no outlier can sway."""
+    return ranks.rank_correlations(applications(spark, data_dir, *NUMERIC), sorted(NUMERIC))
+
+
 @job("column_a string, column_b string, n bigint, levels_a bigint, levels_b bigint, chi2 double, cramers_v double")
 def categorical_association(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Measure Cramer's V for every pair among the categories and the target. Writes ``contingency_counts``."""

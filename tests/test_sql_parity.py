@@ -14,6 +14,7 @@ JOBS_WITH_LOOKUPS = [
     "impute_with_indicators",
     "naive_bayes_router",
     "quarterly_family_rules",
+    "rank_correlation_matrix",
     "similar_applications",
     "tfidf_matrix",
 ]
