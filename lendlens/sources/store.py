@@ -43,6 +43,12 @@ class Store:
         """Whether ``name`` has a finished version, or that particular one."""
         return any(self._finished(name, version))
 
+    def newest(self, name: str) -> str:
+        """The folder of the newest finished version."""
+        for _, folder in self._finished(name):
+            return folder
+        raise FileNotFoundError(f"{self.path(name)} has no finished version.")
+
     def write(self, name: str, df: DataFrame, version: int | None = None) -> DataFrame:
         """Write ``df`` as the next, or the given, version of a table and return it as read back."""
         with self._attempt(name, version) as folder:
@@ -55,7 +61,7 @@ class Store:
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """The newest finished version of a table."""
-        return self._load([self._newest(name)], schema)
+        return self._load([self.newest(name)], schema)
 
     def read_all(self, name: str, schema: str) -> DataFrame:
         """All finished versions of a table together, each once: the batches that a stream has appended."""
@@ -71,7 +77,7 @@ class Store:
 
     def load_model(self, name: str) -> Any:
         """The newest finished version of a fitted object."""
-        return models.load(self.spark, self._newest(name))
+        return models.load(self.spark, self.newest(name))
 
     def _load(self, folders: list[str], schema: str | StructType | None) -> DataFrame:
         return self.spark.read.load(folders, schema=schema, **self._options)
@@ -87,11 +93,6 @@ class Store:
             if version in (None, number) and files.exists(self.spark, f"{folder}/{FINISHED}"):
                 yield number, folder
 
-    def _newest(self, name: str) -> str:
-        for _, folder in self._finished(name):
-            return folder
-        raise FileNotFoundError(f"{self.path(name)} has no finished version.")
-
     @contextmanager
     def _attempt(self, name: str, version: int | None = None) -> Iterator[str]:
         if version is None:

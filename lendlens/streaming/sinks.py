@@ -52,11 +52,14 @@ def write_batches(
     tables: Callable[[DataFrame], Mapping[str, DataFrame]],
     mode: str = "append",
     ledger: Ledger | None = None,
-) -> None:
+    stateful: bool = False,
+    progress: str = "checkpoint",
+) -> list[tuple[int, int]]:
     """Write the ``tables`` made from each batch as the version with the batch's number.
 
     With a ``ledger``, they are made from the rows that are no copies. A batch that is replayed after a stop
-    leaves the versions that it had finished as they are.
+    leaves the versions that it had finished as they are. The stream resumes from the store's folder ``progress``.
+    Returns the numbers of the latest batches, each with the rows that a ``stateful`` stream held after it.
     """
 
     def write_tables(rows: DataFrame, number: int) -> None:
@@ -69,8 +72,10 @@ def write_batches(
             rows = ledger.unseen(batch, number, store)
             together(lambda: ledger.file(rows, number, store), lambda: write_tables(rows, number))
         else:
-            # Computing an aggregated batch commits its state, so that happens once, even if all was written.
-            write_tables(materialize(batch) if mode == "complete" else batch, number)
+            # Computing a stateful batch commits its state, so that happens once, even if all was written.
+            write_tables(materialize(batch) if stateful or mode == "complete" else batch, number)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(write)
-    writer.option("checkpointLocation", store.path("checkpoint")).trigger(availableNow=True).start().awaitTermination()
+    query = writer.option("checkpointLocation", store.path(progress)).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return [(done.batchId, sum(state.numRowsTotal for state in done.stateOperators)) for done in query.recentProgress]
