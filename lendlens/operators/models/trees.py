@@ -8,14 +8,16 @@ leaves that vote for the same class, which would erase the difference between a
 import math
 import operator
 import re
+import threading
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import pairwise
 
 import numpy as np
+from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +26,27 @@ from lendlens.functions.numeric import first_match, linear
 from lendlens.functions.randomness import SEED, uniform
 from lendlens.operators.core.sampling import held_out
 from lendlens.operators.models.base import Examples, MllibModel, score_all
-from lendlens.runtime import in_parallel, local_table
+from lendlens.runtime import CONCURRENT_ACTIONS, in_parallel, local_table, materialize, task_count
 
 # MLlib's limit on the depth of a tree.
 DEEPEST = 30
-TREES_PER_GROVE = 50
+TREES_PER_GROVE = 25
+# At every level of an ensemble, each task is sent all its nodes so far and returns sums for all open ones. With fewer
+# rows than this, that costs more than the rows do.
+LEAST_ROWS_PER_TASK = 50_000
+# Folds, models and groves each run side by side. This is the one limit on all the fits that they start.
+_growing = threading.BoundedSemaphore(CONCURRENT_ACTIONS)
+
+
+def _laid_out(examples: Examples, rows: int) -> DataFrame:
+    """The vectors of about that many ``rows``, stored once, in a layout that depends on the rows alone."""
+    dealt = examples.rows.repartition(task_count(rows, LEAST_ROWS_PER_TASK), examples.key)
+    return materialize(replace(examples, rows=dealt.sortWithinPartitions(examples.key)).vectors())
+
+
+def _grow(ensemble: Estimator, features: Sequence[str], vectors: DataFrame) -> MllibModel:
+    with _growing:
+        return MllibModel(features, ensemble.fit(vectors))
 
 
 @dataclass(frozen=True)
@@ -85,8 +103,9 @@ class Forest:
 
     def fit(self, examples: Examples) -> ForestModel:
         """The layout of the rows and the groves follow from the data and the settings, never from the cluster."""
-        drawn = uniform(examples.key, "forest rows", self.seed) < self.max_rows / sum(examples.class_sizes())
-        sample = examples.where(drawn).arranged().vectors()
+        rows = sum(examples.class_sizes())
+        drawn = uniform(examples.key, "forest rows", self.seed) < self.max_rows / rows
+        sample = _laid_out(examples.where(drawn), min(rows, self.max_rows))
         groves = math.ceil(self.trees / TREES_PER_GROVE)
         seeds = np.random.default_rng(self.seed).integers(2**31, size=groves).tolist()
 
@@ -100,7 +119,7 @@ class Forest:
                 checkpointInterval=5,
                 seed=seeds[number],
             )
-            return MllibModel(examples.features, grove.fit(sample))
+            return _grow(grove, examples.features, sample)
 
         return ForestModel(in_parallel(grow, range(groves)))
 
@@ -128,7 +147,7 @@ class BoostedTrees:
     seed: int = SEED
 
     def fit(self, examples: Examples) -> MllibModel:
-        examples.class_sizes()
+        vectors = _laid_out(examples, sum(examples.class_sizes()))
         booster = GBTClassifier(
             stepSize=self.rate,
             maxIter=self.trees,
@@ -137,7 +156,29 @@ class BoostedTrees:
             maxBins=64,
             seed=self.seed,
         )
-        return MllibModel(examples.features, booster.fit(examples.vectors()))
+        return _grow(booster, examples.features, vectors)
+
+
+@dataclass(frozen=True)
+class BoostedRegression(BoostedTrees):
+    """Gradient boosting on the squared error of any numeric label. It starts from the first tree, not the mean."""
+
+    bins: int = 256
+
+    def fit(self, examples: Examples) -> MllibModel:
+        if not (rows := examples.rows.count()):
+            raise NotEnoughData("Trees need rows.")
+        vectors = _laid_out(examples, rows)
+        booster = GBTRegressor(
+            # MLlib fits each tree to the gradient, which is twice the residual.
+            stepSize=self.rate / 2,
+            maxIter=self.trees,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf,
+            maxBins=self.bins,
+            seed=self.seed,
+        )
+        return _grow(booster, examples.features, vectors)
 
 
 @dataclass(frozen=True)
