@@ -20,6 +20,7 @@ from lendlens.operators.core.ordering import first_per_group, running, top_per_g
 from lendlens.operators.core.reshape import aliased, union_all
 from lendlens.operators.core.sampling import sample_rows
 from lendlens.operators.text.corpus import Corpus
+from lendlens.operators.text.crowds import BODY, crowd_parts
 from lendlens.runtime import materialize, together
 
 MATCH_SCHEMA = "id long, match_id long, cosine double"
@@ -28,6 +29,8 @@ WAVE_GROWTH = 8
 # A bucket's candidates are filed by their bound in this many shelves, and a shelf is cut into tiles of this size.
 SHELVES = 32
 TILE_ROWS = 64
+# Candidates with one telling term are a crowd if they and its queries are both more than this.
+CROWD_ROWS = 128
 ROUNDING = 1e-8
 
 
@@ -84,6 +87,18 @@ def _telling_terms(min_cosine: float) -> Column:
     return telling("terms", "weights", "length")
 
 
+def _with_parts(hopeful: DataFrame, min_cosine: float) -> DataFrame:
+    """Add ``parts``, which maps each telling term that gathers a crowd to the document's ``crowd_parts``."""
+    members = hopeful.withColumn("crowd", F.explode("telling.term")).drop("telling")
+    smaller_side = F.least(F.count_if("is_query"), F.count_if(~F.col("is_query"))).alias("n")
+    crowds = materialize(members.groupBy("crowd").agg(smaller_side).where(F.col("n") > CROWD_ROWS))
+    if crowds.isEmpty():
+        return hopeful.withColumn("parts", F.lit(None).cast("map<long, array<int>>"))
+    parts = crowd_parts(lookup(members, crowds, ["crowd"], "inner"), min_cosine)
+    by_term = F.map_from_entries(F.collect_list(F.struct("crowd", "parts"))).alias("parts")
+    return hopeful.join(parts.groupBy("id").agg(by_term), "id", "left")
+
+
 def _signatures(vectors: DataFrame, bands: int, hashes_per_band: int, seed: int) -> DataFrame:
     """One row per document and ``band``, with the band's MinHash values, the ``signature``, for its arrays."""
     salts = np.random.default_rng(seed).integers(2**64, size=bands * hashes_per_band, dtype=np.uint64)
@@ -166,13 +181,15 @@ def near_duplicates(
     Exact copies are always found, and with the default bands about 99 in 100 pairs at a cosine of 0.9.
 
     One match per query is enough, so crowded buckets are searched in waves that meet ever more of the
-    candidates, and in the end all of them. A query with many matches leaves after an early, small wave.
+    candidates, and in the end all of them. A query with many matches leaves after an early, small wave, and one
+    that stands apart from a whole crowd never enters its buckets.
     """
     vectors = _vectors(corpus, is_query)
     searched = vectors.where("is_query").unionByName(_best_of_each_shape(vectors, 1))
     hopeful = materialize(searched.withColumn("telling", _telling_terms(min_cosine))).where(F.size("telling") > 0)
-    keys = _signatures(hopeful, bands, hashes_per_band, seed).select("*", F.inline("telling"))
-    entries = keys.select("id", "is_query", "rest", F.xxhash64("term", "band", "signature").alias("bucket"))
+    keys = _signatures(_with_parts(hopeful, min_cosine), bands, hashes_per_band, seed).select("*", F.inline("telling"))
+    keys = keys.withColumn("part", F.explode(F.coalesce(F.col("parts")[F.col("term")], F.lit([BODY]))))
+    entries = keys.select("id", "is_query", "rest", F.xxhash64("term", "part", "band", "signature").alias("bucket"))
     waiting, candidates = _tiles(materialize(entries), min_cosine, seed)
 
     crowding = waiting.agg(F.avg("offered")).first()[0] or 0.0
