@@ -1,6 +1,7 @@
 """Hard negatives for training a retriever: rows of another label that score almost as high as a true match.
 
 Rows are dealt into blocks and anchors into groups, and a task scans one block for one group, column by column.
+A block is packed into columns of the narrowest integers once, and travels to its tasks as a single row.
 Neither side is broadcast or collected, and blocks are random, so one label or vector may hold any share of the rows.
 A first search finds each anchor's positives. A second one searches the window of scores just below each positive.
 """
@@ -20,42 +21,60 @@ from lendlens.operators.core.ordering import top_per_group
 from lendlens.operators.core.reshape import aliased
 from lendlens.runtime import materialize
 
+PACKED = "block long, dims int, kind string, ids binary, labels binary, columns binary"
 HITS = pa.schema(dict.fromkeys(["anchor", "window", "vec_id", "score"], pa.int64()))
 
 
-def _scan(anchors: pa.Table, rows: pa.Table, matches: Callable, k: int, scale: int) -> pa.Table:
+def _packed(rows: pa.Table, scale: int) -> pa.Table:
+    """A block's vectors of one length as one row, in the order of their ids."""
+    rows = rows.sort_by("vec_id")
+    steps = quantised(rows["embedding"], scale)
+    columns = steps.T.astype(np.min_scalar_type(-1 - np.abs(steps).max(initial=0)))
+    arrays = {"ids": rows["vec_id"].to_numpy(), "labels": rows["label"].to_numpy(), "columns": columns}
+    place = {"block": rows["block"][:1], "dims": rows["dims"][:1], "kind": [columns.dtype.str]}
+    return pa.table(place | {name: [values.tobytes()] for name, values in arrays.items()})
+
+
+def _scan(anchors: pa.Table, stored: pa.Table, matches: Callable, k: int, scale: int) -> pa.Table:
     """The block's best rows in each of the anchors' windows, among those whose label ``matches`` the anchor's."""
-    if not len(anchors) or not len(rows):
+    if not len(anchors) or not len(stored):
         return HITS.empty_table()
-    rows = rows.sort_by("vec_id")
-    block, labels = ColumnBlock.of(quantised(rows["embedding"], scale)), rows["label"].to_numpy()
-    asked = zip(quantised(anchors["embedding"], scale), anchors["label"].to_numpy(), anchors["windows"].to_pylist())
-    hits = [block.best_within(query, matches(labels, label), np.array(windows), k) for query, label, windows in asked]
+    [packed] = stored.to_pylist()
+    ids, labels = (np.frombuffer(packed[name], np.int64) for name in ("ids", "labels"))
+    block = ColumnBlock.of(np.frombuffer(packed["columns"], packed["kind"]).reshape(packed["dims"], len(ids)).T)
+    queries, asked = quantised(anchors["embedding"], scale), anchors.select(["vec_id", "label", "windows"]).to_pylist()
+    hits = [
+        block.best_within(query, matches(labels, own["label"]) & (ids != own["vec_id"]), np.array(own["windows"]), k)
+        for query, own in zip(queries, asked)
+    ]
     windows, found, scores, _ = zip(*hits)
     anchor = np.repeat(anchors["row"].to_numpy(), list(map(len, found)))
-    ids = rows["vec_id"].to_numpy()[np.concatenate(found)]
-    return pa.table([anchor, np.concatenate(windows), ids, np.concatenate(scores)], schema=HITS)
+    return pa.table([anchor, np.concatenate(windows), ids[np.concatenate(found)], np.concatenate(scores)], schema=HITS)
+
+
+def _part_of(parts: int) -> Column:
+    return F.pmod(F.xxhash64("row"), F.lit(parts))
 
 
 @dataclass(frozen=True)
 class _Tiles:
-    """One tile for each block of ``rows`` and group of anchors."""
+    """One tile for each of the ``packed`` blocks and each group of anchors."""
 
-    rows: DataFrame
+    packed: DataFrame
     blocks: int
     groups: int
     scale: int
 
     def _dealt(self, df: DataFrame, first_tile: Column, step: int, count: int) -> GroupedData:
         tiles = F.sequence(first_tile, first_tile + step * (count - 1), F.lit(step))
-        copies = df.withColumns({"tile": F.explode(tiles.cast("array<int>")), "dims": F.size("embedding")})
+        copies = df.withColumn("tile", F.explode(tiles.cast("array<int>")))
         return copies.repartitionById(self.blocks * self.groups, F.col("tile")).groupBy("tile", "dims")
 
     def search(self, anchors: DataFrame, matches: Callable, k: int) -> DataFrame:
         """The ``rank``, ``vec_id`` and ``score`` of the ``k`` best rows for each ``anchor`` and ``window``."""
-        block, group = (F.pmod(F.xxhash64("row"), F.lit(parts)) for parts in (self.blocks, self.groups))
-        asking = self._dealt(anchors.select("row", "label", "embedding", "windows"), group, self.groups, self.blocks)
-        stored = self._dealt(self.rows.toDF(*self.rows.columns), block * self.groups, 1, self.groups)
+        questions = anchors.select("row", "vec_id", "label", "dims", "embedding", "windows")
+        asking = self._dealt(questions, _part_of(self.groups), self.groups, self.blocks)
+        stored = self._dealt(self.packed, F.col("block") * self.groups, 1, self.groups)
         scale, schema = self.scale, ", ".join(f"{name} long" for name in HITS.names)
         hits = asking.cogroup(stored).applyInArrow(lambda own, rows: _scan(own, rows, matches, k, scale), schema)
         return top_per_group(hits, ["anchor", "window"], [F.desc("score"), "vec_id"], k)
@@ -85,13 +104,16 @@ def mine_hard_negatives(
     """
     named = embeddings.dropna(subset=["vec_id", "label"]).where(is_finite(F.col("embedding")))
     roles = aliased(vec_id=F.col("vec_id").cast("long"), label=F.xxhash64("label"), is_anchor=is_anchor)
-    rows = materialize(named.select(*roles, "embedding", F.monotonically_increasing_id().alias("row")))
+    places = aliased(dims=F.size("embedding"), row=F.monotonically_increasing_id())
+    rows = materialize(named.select(*roles, *places, "embedding"))
 
-    values = F.size("embedding") + 1
+    values = F.col("dims") + 1
     stored, asking = (total or 1 for total in rows.agg(F.sum(values), F.sum(F.when(rows.is_anchor, values))).first())
     blocks, cores = math.ceil(stored / block_values), rows.sparkSession.sparkContext.defaultParallelism
     groups = max(math.ceil(4 * asking / block_values), math.ceil(cores / blocks))
-    tiles, anchors = _Tiles(rows.drop("is_anchor"), blocks, groups, scale), rows.where("is_anchor")
+    dealt = rows.withColumn("block", _part_of(blocks)).repartition(blocks, "block").groupBy("block", "dims")
+    packed = materialize(dealt.applyInArrow(lambda own: _packed(own, scale), PACKED))
+    tiles, anchors = _Tiles(packed, blocks, groups, scale), rows.where("is_anchor")
 
     everything = F.array(F.array(F.lit(-math.inf), F.lit(math.inf)))
     best = tiles.search(anchors.withColumn("windows", everything), np.equal, positives)
