@@ -1,23 +1,25 @@
 """Groups of nearly equal embeddings, by an exact subspace pigeonhole join.
 
-Equal vectors are merged first. The others meet in the cells of each block (see ``subspaces``), where only their
-byte codes travel; a crowded cell is cut into tiles. The vectors that have a candidate then return to their tiles
-in full for the exact cosines. A tile reports each vector's number of links and a spanning forest, never its pairs.
+Equal vectors are merged first, and the links within a tight crowd are counted without pairs (see ``cliques``). All
+vectors then meet in the cells of each block (see ``subspaces``), where only their byte codes travel; a crowded cell is
+cut into tiles. The vectors that have a candidate return to their tiles in full for the exact cosines. A tile reports
+each vector's number of links and a spanning forest, never its pairs.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlens.functions.randomness import SEED
 from lendlens.llm.arrays import as_binary, from_binary
-from lendlens.llm.columns import shuffle_partitions
+from lendlens.llm.cliques import NO_CLIQUE, SAMPLE_ROWS, clique_centres, cliques_of
+from lendlens.llm.columns import one_to, shuffle_partitions
 from lendlens.llm.staging import stage
 from lendlens.llm.subspaces import Candidates, Subspaces, codes_of
 from lendlens.llm.vectors import is_finite, matrix_of
@@ -29,6 +31,10 @@ CELL = ["dims", "block", "cell"]
 TILE = [*CELL, "first_part", "second_part"]
 # With the points from across the cut, each half of a cell keeps about two thirds of its rows.
 THINNING_PER_CUT = 1.5
+# The components in one part of a tile. Two such parts take 128 MB as doubles.
+TILE_VALUES = 2**23
+# With its ids and its place, no row takes less room than this many components.
+LEAST_ROW_VALUES = 32
 
 
 def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -44,6 +50,11 @@ def _scaled(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     return rows, np.linalg.norm(rows, axis=1)
 
 
+def _units(vectors: pa.Array) -> np.ndarray:
+    rows, lengths = _scaled(vectors)
+    return rows / lengths[:, None]
+
+
 def _codes(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     return from_binary(rows["code"], np.int8)[0].reshape(len(rows), -1)
 
@@ -57,11 +68,12 @@ class _Join:
     cuts: int
     seed: int
 
-    def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(self, batches: Iterator[pa.RecordBatch], centres: Mapping[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         for dims, batch in _by_length(batches):
-            rows, lengths = _scaled(batch["vector"])
-            codes = codes_of(rows / lengths[:, None], self.seed)
-            yield batch.append_column("code", as_binary(codes.ravel(), np.arange(len(batch) + 1) * dims))
+            units = _units(batch["vector"])
+            codes = as_binary(codes_of(units, self.seed).ravel(), np.arange(len(batch) + 1) * dims)
+            cliques = cliques_of(units, centres.get(dims, units[:0]), self.min_cosine)
+            yield batch.append_column("code", codes).append_column("clique", pa.array(cliques))
 
     def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for dims, batch in _by_length(batches):
@@ -76,7 +88,7 @@ class _Join:
         is_first = tile["part"].to_numpy() == first_part
         right = None if first_part == second_part else np.flatnonzero(~is_first)
         spaces = Subspaces(dims, self.min_cosine, self.block_dims, self.cuts)
-        return spaces.candidates(_codes(tile), np.flatnonzero(is_first), right, block, cell)
+        return spaces.candidates(_codes(tile), tile["clique"].to_numpy(), np.flatnonzero(is_first), right, block, cell)
 
     def shortlist(self, tile: pa.Table) -> pa.Table:
         """The tile's rows that are part of a candidate pair."""
@@ -99,38 +111,67 @@ class _Join:
         return pa.table({"node": tile["node"], "root": tile["node"].take(root), "links": links}).filter(links > 0)
 
 
+def cell_parts(placed: DataFrame, tile_rows: int) -> DataFrame:
+    """For the ``n`` rows of each cell and clique: the ``own`` parts, from the ``first``, of the cell's ``parts``.
+
+    A clique that fills parts of its own is set apart in them. Its rows ``skip`` those when the parts are paired.
+    """
+    in_cell, skip = Window.partitionBy(CELL), F.col("skip")
+    filled = F.when(F.col("clique") != NO_CLIQUE, F.bround(F.count("*") / tile_rows)).otherwise(0).cast("long")
+    sizes = placed.groupBy(*CELL, "clique").agg(*aliased(n=F.count("*"), skip=filled))
+    mixed = F.ceil(F.sum(F.when(skip == 0, F.col("n")).otherwise(0)).over(in_cell) / tile_rows)
+    return sizes.withColumns(
+        {
+            "first": F.when(skip > 0, mixed + F.sum(skip).over(in_cell.orderBy("clique")) - skip).otherwise(0),
+            "own": F.when(skip > 0, skip).otherwise(mixed),
+            "parts": mixed + F.sum(skip).over(in_cell),
+        }
+    )
+
+
+def _clique_links(distinct: DataFrame) -> DataFrame:
+    """The links within cliques, in the form of ``_Join.verify``. The sample bounds the number of cliques."""
+    members = distinct.where(F.col("clique") != NO_CLIQUE).select("dims", "clique", "node", "copies")
+    cliques = members.groupBy("dims", "clique").agg(*aliased(root=F.min("node"), size=F.sum("copies")))
+    return members.join(F.broadcast(cliques), ["dims", "clique"]).select("node", "root", F.col("size") - F.col("copies"))
+
+
 def _links(distinct: DataFrame, join: _Join, tile_rows: int) -> DataFrame:
-    """What ``_Join.verify`` finds in all tiles."""
-    placed = distinct.select("node", "dims", "code").mapInArrow(
-        lambda batches: join.place(batches), "node long, dims int, code binary, block int, cell long"
+    """What ``_Join.verify`` finds in all tiles, and the links within cliques."""
+    placed = distinct.select("node", "dims", "code", "clique").mapInArrow(
+        lambda batches: join.place(batches), "node long, dims int, code binary, clique int, block int, cell long"
     )
-    sizes = stage(placed.groupBy(CELL).agg(*aliased(n=F.count("*"), parts=F.ceil(F.count("*") / tile_rows))))
-    dealt_rows = sizes.agg(F.sum(F.col("n") * F.col("parts"))).first()[0] or 0
-    tasks = max(shuffle_partitions(distinct), dealt_rows // (16 * tile_rows))
+    layout = stage(cell_parts(placed, tile_rows))
+    partners = F.col("parts") - F.col("skip")
+    dealt_values = layout.agg(F.sum(F.col("n") * F.col("dims") * partners)).first()[0] or 0
+    tasks = max(shuffle_partitions(distinct), dealt_values // (2 * TILE_VALUES))
 
-    parts = F.coalesce("parts", F.lit(1))
+    other = F.col("turn") - 1 + F.when(F.col("turn") > F.col("first"), F.col("skip")).otherwise(0)
     dealt = (
-        lookup(placed, sizes.where("parts > 1").drop("n"), CELL)
-        .withColumn("part", F.pmod(F.xxhash64("node"), parts))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .withColumns({"first_part": F.least("part", "other"), "second_part": F.greatest("part", "other")})
-        .select(*TILE, "part", "node", "code")
+        lookup(placed, layout.where("parts > 1 OR skip > 0").drop("n"), [*CELL, "clique"])
+        .fillna({"first": 0, "own": 1, "parts": 1, "skip": 0})
+        .withColumn("part", F.col("first") + F.pmod(F.xxhash64("node"), F.col("own")))
+        .withColumn("turn", F.explode(one_to(partners)))
+        .withColumns({"first_part": F.least("part", other), "second_part": F.greatest("part", other)})
+        .select(*TILE, "part", "node", "clique", "code")
     )
     tiles = dealt.repartition(tasks, *TILE).groupBy(TILE)
     wanted = stage(tiles.applyInArrow(lambda tile: join.shortlist(tile), dealt.drop("code").schema))
     full = wanted.join(distinct.select("node", "code", "vector", "copies"), "node").repartition(tasks, *TILE)
-    return stage(full.groupBy(TILE).applyInArrow(lambda tile: join.verify(tile), "node long, root long, links long"))
+    verified = full.groupBy(TILE).applyInArrow(lambda tile: join.verify(tile), "node long, root long, links long")
+    return stage(verified.union(_clique_links(distinct)))
 
 
 def embedding_duplicate_groups(
-    embeddings: DataFrame, min_cosine: float = 0.95, block_dims: int = 8, tile_rows: int = 16_384, seed: int = SEED
+    embeddings: DataFrame, min_cosine: float = 0.95, block_dims: int = 8, tile_rows: int | None = None, seed: int = SEED
 ) -> DataFrame:
     """Link all vectors whose cosine, in double precision, is at least ``min_cosine``, and no others.
 
     Returns per row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest id that
     links lead to) and ``kept`` (whether that is its own). ``block_dims``, ``tile_rows`` and ``seed`` change the cost
-    and never the result. Any number of exact copies cost as much as one vector. A crowd of different vectors that
-    are all close to each other takes quadratic work to count, in tiles of about twice ``tile_rows`` at most.
+    and never the result. A task holds about twice ``tile_rows`` vectors at most, by default as many as fit
+    ``TILE_VALUES``. Any number of exact copies cost as much as one vector, and a crowd within half the linking angle
+    of its centre costs linear work. In a looser crowd only its pairs can tell the number of links.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing. Vectors may
     have any length, but link only with those of their own. Repeated rows are linked with each other and share
@@ -140,13 +181,17 @@ def embedding_duplicate_groups(
     embedding = F.col("embedding")
     has_direction = is_finite(embedding) & F.exists(embedding, lambda component: component != 0)
     rows = embeddings.select(F.col("vec_id").cast("long"), F.when(has_direction, embedding).alias("vector"))
-    cuts = math.ceil(math.log(max(embeddings.count() / tile_rows, 1), THINNING_PER_CUT))
-    join = _Join(min_cosine, block_dims, cuts, seed)
+    n_rows = max(embeddings.count(), 1)
+    sample = rows.sample(min(SAMPLE_ROWS / n_rows, 1.0), seed).select("vector", F.size("vector").alias("dims")).dropna()
+    drawn = dict(_by_length(sample.toArrow().combine_chunks().to_batches()))
+    centres = {dims: clique_centres(_units(batch["vector"]), min_cosine) for dims, batch in drawn.items()}
+    tile_rows = tile_rows or math.ceil(TILE_VALUES / max([LEAST_ROW_VALUES, *drawn]))
+    join = _Join(min_cosine, block_dims, math.ceil(math.log(max(n_rows / tile_rows, 1), THINNING_PER_CUT)), seed)
 
     merged = rows.dropna(subset="vector").groupBy("vector").agg(*aliased(first=F.min("vec_id"), copies=F.count("*")))
     merged = merged.withColumns({"dims": F.size("vector"), "node": F.monotonically_increasing_id()})
-    coded = merged.withColumn("code", F.lit(None).cast("binary")).schema
-    distinct = stage(merged.mapInArrow(lambda batches: join.encode(batches), coded))
+    coded = merged.withColumns({"code": F.lit(None).cast("binary"), "clique": F.lit(None).cast("int")}).schema
+    distinct = stage(merged.mapInArrow(lambda batches: join.encode(batches, centres), coded))
 
     links = _links(distinct, join, tile_rows)
     components = connected_components(links.where("node != root").select("node", "root").toDF("src", "dst"))

@@ -7,6 +7,7 @@ that little has to travel and all tasks agree exactly on which pairs are candida
 
 A block's space is cut into cells. A point goes to every cell within half the radius, and a pair belongs to the cell
 that holds its midpoint, in the first block whose budget it keeps. So each candidate turns up in one place only.
+Every cut multiplies the copies, so cells are as large as a task can hold, and a k-d descent goes on within the task.
 """
 
 import math
@@ -18,10 +19,12 @@ import numpy as np
 
 from lendlens.functions.vectors import squared_distances
 from lendlens.llm.arrays import ranges
+from lendlens.llm.cliques import NO_CLIQUE
 
 # A typical rotated component is this many steps of a code. Clipping the few beyond a byte only shortens distances.
 CODE_DEVIATION = 32
-SWEEP_ROWS = 256
+LEAF_ROWS = 128
+MEASURED_AT_ONCE = 4_096
 
 Candidates = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -35,6 +38,43 @@ def codes_of(units: np.ndarray, seed: int) -> np.ndarray:
     return np.rint(units * CODE_DEVIATION * math.sqrt(dims)).clip(-127, 127).astype(np.int8)
 
 
+def _sides(cliques: np.ndarray, left: np.ndarray, right: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each clique of ``left`` that fills a leaf, with the rows of others that it has to meet, and then the rest."""
+    numbers, sizes = np.unique_counts(cliques[left])
+    for number in numbers[(numbers != NO_CLIQUE) & (sizes > LEAF_ROWS)]:
+        members, left = left[cliques[left] == number], left[cliques[left] != number]
+        yield members, left if right is None else right[cliques[right] != number]
+    if len(left):
+        yield left, left[:0] if right is None else right
+
+
+def leaves_in_reach(
+    points: np.ndarray, cliques: np.ndarray, left: np.ndarray, right: np.ndarray | None, budget: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Halve ``left`` by one axis after another, and give each leaf with the rows of ``right`` within reach of its box.
+
+    Without a right, each half meets the rows of the halves after it, unless both are of one clique.
+    """
+    axes, unbounded = np.ascontiguousarray(points.T, np.float32), ((-np.inf, np.inf),) * points.shape[1]
+    boxes = [(own, near, np.zeros(len(near), np.float32), unbounded, 0) for own, near in _sides(cliques, left, right)]
+    while boxes:
+        own, near, spent, bounds, axis = boxes.pop()
+        is_clique = cliques[own[0]] != NO_CLIQUE and (cliques[own] == cliques[own[0]]).all()
+        if is_clique and not len(near):
+            continue
+        if len(own) <= LEAF_ROWS:
+            yield own, near
+            continue
+        first, second = np.split(own[np.argpartition(axes[axis, own], len(own) // 2)], [len(own) // 2])
+        for half, later in ((first, second if right is None and not is_clique else second[:0]), (second, second[:0])):
+            others, side = np.append(near, later), (axes[axis, half].min(), axes[axis, half].max())
+            values = axes[axis, others]
+            total = (values - values.clip(*side)) ** 2 - (values - values.clip(*bounds[axis])) ** 2
+            total[: len(spent)] += spent
+            narrowed = (*bounds[:axis], side, *bounds[axis + 1 :])
+            boxes.append((half, others[total <= budget], total[total <= budget], narrowed, (axis + 1) % len(axes)))
+
+
 @dataclass(frozen=True)
 class Subspaces:
     """The blocks of codes with ``dims`` components. Each block's space is halved up to ``cuts`` times."""
@@ -76,37 +116,38 @@ class Subspaces:
             rows, cells, spent = (values[spent <= reach**2] for values in (rows, cells, spent))
         return rows, cells
 
-    def _range_join(self, points: np.ndarray, left: np.ndarray, right: np.ndarray | None) -> Iterator[Candidates]:
-        """Sweep along the last axis, measuring a few rows at a time against those within the radius on it."""
-        budget, along, alone = math.floor(self._budget(points.shape[1])), points[:, -1], right is None
-        left = left[np.argsort(along[left], kind="stable")]
-        right = left if alone else right[np.argsort(along[right], kind="stable")]
+    def _range_join(
+        self, points: np.ndarray, cliques: np.ndarray, left: np.ndarray, right: np.ndarray | None
+    ) -> Iterator[Candidates]:
+        """The pairs within the block's budget. Each leaf is measured against the rows within reach of its box."""
+        budget = math.floor(self._budget(points.shape[1]))
         # With two more columns, one product gives the squared distances. They are small integers, so floats are exact.
         squares, ones = (points**2).sum(axis=1), np.ones(len(points))
-        probes = np.column_stack([-2 * points, squares, ones])[left].astype(np.float32)
-        targets, places = np.column_stack([points, ones, squares])[right].astype(np.float32), along[right]
-        for start in range(0, len(left), SWEEP_ROWS):
-            own = left[start : start + SWEEP_ROWS]
-            first = start if alone else np.searchsorted(places, along[own[0]] - math.sqrt(budget))
-            end = np.searchsorted(places, along[own[-1]] + math.sqrt(budget), "right")
-            near = probes[start : start + SWEEP_ROWS] @ targets[first:end].T <= budget
-            if alone:
-                near[:, : len(own)] &= ~np.tri(len(own), dtype=bool)
-            rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-            yield own[rows], right[first + columns], near[np.ix_(rows, columns)]
+        probes = np.column_stack([-2 * points, squares, ones]).astype(np.float32)
+        targets = np.column_stack([points, ones, squares]).astype(np.float32)
+        for own, others in leaves_in_reach(points, cliques, left, right, budget):
+            others = np.append(own, others) if right is None else others
+            for start in range(0, len(others), MEASURED_AT_ONCE):
+                some = others[start : start + MEASURED_AT_ONCE]
+                near = probes[own] @ targets[some].T <= budget
+                if right is None and not start:
+                    near[:, : len(own)] &= ~np.tri(len(own), dtype=bool)
+                if (met := near.any(axis=0)).any():
+                    yield own, some[met], near[:, met]
 
     def candidates(
-        self, codes: np.ndarray, left: np.ndarray, right: np.ndarray | None, block: int, cell: int
+        self, codes: np.ndarray, cliques: np.ndarray, left: np.ndarray, right: np.ndarray | None, block: int, cell: int
     ) -> Iterator[Candidates]:
         """This cell's candidates between the rows ``left`` and ``right``, or among ``left`` if there is no right.
 
-        They come as some rows, some other rows, and a matrix that marks their pairs. Pairs whose whole codes
-        overspend the whole budget are left out.
+        They come as some rows, some other rows, and a matrix that marks their pairs. Pairs within one of the
+        ``cliques``, and those whose whole codes overspend the whole budget, are left out.
         """
         points = self._points(codes, block)
         bounds = self._bounds(points.shape[1])
         slabs = np.unravel_index(cell, [len(own) - 1 for own in bounds])
-        for rows, columns, marked in self._range_join(points, left, right):
+        for rows, columns, marked in self._range_join(points, cliques, left, right):
+            marked &= np.not_equal.outer(cliques[rows], cliques[columns]) | (cliques[columns] == NO_CLIQUE)
             marked &= squared_distances(codes[rows] * 1.0, codes[columns] * 1.0) <= self._budget(self.dims)
             kept = marked.any(axis=1), marked.any(axis=0)
             rows, columns, marked = rows[kept[0]], columns[kept[1]], marked[np.ix_(*kept)]

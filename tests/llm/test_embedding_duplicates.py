@@ -3,8 +3,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from lendlens.llm.embedding_duplicates import embedding_duplicate_groups
-from lendlens.llm.subspaces import Subspaces, codes_of
+from lendlens.llm.cliques import NO_CLIQUE, clique_centres, cliques_of
+from lendlens.llm.embedding_duplicates import cell_parts, embedding_duplicate_groups
+from lendlens.llm.subspaces import Subspaces, codes_of, leaves_in_reach
 from lendlens.operators.core import joins
 from tests.llm.embeddings import embeddings, is_whole, numbered, spoiled
 
@@ -42,10 +43,11 @@ def test_every_close_pair_is_a_candidate_in_exactly_one_cell(dims, block_dims, c
     first = np.vstack([units(draw.normal(size=(300, dims))), np.eye(dims)])
     vectors = np.vstack([first, turned(first, 0.95 + 1e-12, draw)])
     spaces, codes, found = Subspaces(dims, 0.95, block_dims, cuts), codes_of(vectors, seed=1), Counter()
+    free = np.full(len(codes), NO_CLIQUE)
     for block in range(spaces.blocks):
         rows, cells = spaces.cells(codes, block)
         for cell in np.unique(cells):
-            for left, right, marked in spaces.candidates(codes, rows[cells == cell], None, block, cell):
+            for left, right, marked in spaces.candidates(codes, free, rows[cells == cell], None, block, cell):
                 found.update(frozenset((left[i], right[j])) for i, j in np.argwhere(marked))
     cosines = np.triu(vectors @ vectors.T, 1)
     assert set(found.values()) == {1}
@@ -58,9 +60,36 @@ def test_cells_keep_most_unrelated_vectors_apart():
     assert sizes @ (sizes - 1) < 0.25 * 4_000**2 and sizes.max() < 40
 
 
+def measured_pairs(vectors, cliques):
+    points = codes_of(vectors, seed=1)[:, :8]
+    return sum(len(own) * len(near) for own, near in leaves_in_reach(points, cliques, np.arange(len(points)), None, 990))
+
+
+def test_the_descent_measures_an_ever_smaller_share_of_unrelated_pairs():
+    vectors = units(np.random.default_rng(7).normal(size=(64_000, 64)))
+    small, large = (measured_pairs(vectors[:n], np.full(n, NO_CLIQUE)) / (n * n / 2) for n in (8_000, 64_000))
+    assert large < 0.5 * small and large < 0.15
+
+
+@pytest.mark.parametrize("size", [5_000, 80_000])
+def test_a_tight_crowd_costs_linear_work_within_a_task(size):
+    draw = np.random.default_rng(8)
+    others = units(draw.normal(size=(200, 64)))
+    vectors = np.vstack([turned(np.tile(others[0], (size, 1)), 0.995, draw), others])
+    cliques = cliques_of(vectors, clique_centres(vectors[-1_000:], 0.95), 0.95)
+    assert cliques.tolist() == [0] * (size + 1) + [NO_CLIQUE] * 199
+    assert measured_pairs(vectors, cliques) < 200 * size
+
+
+def test_a_tight_crowd_is_copied_once_however_many_tiles_it_fills(spark):
+    placed = spark.range(10_050).selectExpr("64 AS dims", "0 AS block", "0 AS cell", "if(id < 50, -1, 0) AS clique")
+    layout = {row.clique: (row.first, row.own, row.parts - row.skip) for row in cell_parts(placed, 100).collect()}
+    assert layout == {NO_CLIQUE: (0, 1, 101), 0: (1, 100, 1)}
+
+
 @pytest.fixture(scope="module")
 def rows():
-    """Pairs on both sides of the limit, a long chain, a crowd, a vector with a third of the rows, and odd rows."""
+    """Pairs on both sides of the limit, a long chain, loose and tight crowds, many exact copies, and odd rows."""
     draw = np.random.default_rng(6)
     alone = units(draw.normal(size=(120, 24)))
     chain = [alone[0]]
@@ -68,6 +97,8 @@ def rows():
         chain.append(turned(chain[-1], 0.951, draw))
     near = [turned(alone[1:30], 0.95 + 1e-9, draw) * 7, turned(alone[30:60], 0.95 - 1e-9, draw), alone[60:62] * 1e200]
     crowd = turned(np.tile(alone[70], (90, 1)), 0.975, draw)
+    centres = np.repeat([alone[80], turned(alone[80], 0.93, draw), alone[81]], [130, 50, 12], axis=0)
+    near += [turned(centres, 0.995, draw), turned(centres[::9], 0.96, draw)]
     vectors = np.vstack([alone, chain[1:], *near, crowd, np.tile(crowd[0], (160, 1)), alone[62:64] * 1e-200]).tolist()
     vectors += [*spoiled(24), [], [0.0] * 24] * 2 + [[1.0, 0.0], [2.0, 0.1], [1.0, -0.0], [-1.0], [1.0] * 300]
     rows = list(zip(draw.permutation(len(vectors)).tolist(), vectors, draw.choice([1, None], len(vectors))))
