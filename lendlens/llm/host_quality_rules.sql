@@ -18,13 +18,15 @@ WITH split AS (
     FROM split LEFT JOIN covered USING (doc_id)
 ), hosts AS (
     SELECT host, count(*) AS docs, count_if(failed) AS failures FROM signals WHERE host IS NOT NULL GROUP BY host
-), moments AS (
-    SELECT avg(failures / docs) AS mean, var_samp(failures / docs) AS spread, avg(1 / docs) AS noise FROM hosts
+), priors AS (
+    SELECT 1 / (1 + exp(-place / 50)) AS mean, 2 * pow(500, step / 60) AS strength, step,
+           mean * strength AS alpha, strength - alpha AS beta
+    FROM range(-600, 601) AS places(place), range(61) AS steps(step)
 ), prior AS (
-    SELECT mean, spread - mean * (1 - mean) * noise AS excess,
-           CASE WHEN spread IS NULL THEN 0 WHEN excess <= 0 OR noise = 1 THEN 1e6
-                ELSE least(greatest(mean * (1 - mean) * (1 - noise) / excess - 1, 2), 1e6) END AS strength
-    FROM moments
+    SELECT mean, if(count(*) > 1, strength, 0) AS strength FROM priors, hosts GROUP BY mean, priors.strength, step
+    ORDER BY sum(lgamma(alpha + failures) - lgamma(alpha) + lgamma(beta + docs - failures) - lgamma(beta)
+                 - lgamma(priors.strength + docs) + lgamma(priors.strength)) + 1e-4 * step DESC
+    LIMIT 1
 ), rates AS (
     SELECT host, (failures + strength * mean) / (docs + strength) AS host_rate FROM hosts, prior
 )

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlens.llm.beta_binomial import beta_prior
 from lendlens.llm.columns import WORD, let, one_to, unpacked
 from lendlens.operators.core.joins import lookup
 from lendlens.runtime import materialize
@@ -17,8 +18,6 @@ SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 # Characters that are typical of markup and spam.
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
-# A prior counts as at least this many documents, and at most that many.
-PRIOR_STRENGTH = (2.0, 1e6)
 
 
 @dataclass(frozen=True)
@@ -93,24 +92,6 @@ def rule_signals(text: Column) -> Column:
     return let(all_words, lambda words: let(worded_lines, lambda lines: measure(words, lines)))
 
 
-def beta_prior(hosts: DataFrame) -> tuple[float, float]:
-    """The mean and strength (alpha + beta) of the beta distribution behind the hosts' failure rates.
-
-    This is the method of moments for groups of unequal size (Kleinman, 1973): what the rates vary beyond
-    binomial noise is put down to the hosts. Every host weighs the same, so a giant one cannot set the prior.
-    A single host has no others to learn from, and gets strength 0.
-    """
-    rate = F.col("host_failures") / F.col("host_docs")
-    mean, variance, noise = hosts.agg(F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("host_docs"))).first()
-    if variance is None:
-        return mean or 0.0, 0.0
-    weakest, strongest = PRIOR_STRENGTH
-    excess = variance - mean * (1 - mean) * noise
-    if excess <= 0 or noise == 1:
-        return mean, strongest
-    return mean, min(max(mean * (1 - mean) * (1 - noise) / excess - 1, weakest), strongest)
-
-
 def host_verdicts(outcomes: DataFrame, max_failure_rate: float) -> DataFrame:
     """From rows of ``host`` and ``failed``: each host's counts, posterior mean ``host_rate`` and ``host_rejected``."""
     counts = F.count("*").alias("host_docs"), F.count_if("failed").alias("host_failures")
@@ -131,8 +112,8 @@ def judge_documents(
     by a measured broadcast or a salted join, so one host may hold any share of the rows.
 
     Every row is judged and counted, repeated ones too. Null and empty texts fail as too short. A row without a
-    host is judged on its own text and has a null ``host_rate``. A rate equal to the limit passes. An empty table
-    gives no rows.
+    host is judged on its own text and has a null ``host_rate``. A rate equal to the limit passes. A very long
+    text is measured whole, within one task. An empty table gives no rows.
     """
     address = F.lower(F.trim(F.col(host).cast("string")))
     domain = F.regexp_extract(address, r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)", 1)

@@ -1,3 +1,4 @@
+import math
 import re
 from collections import Counter
 
@@ -5,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lendlens.llm.host_rules import SIGNALS, beta_prior, judge_documents
+from lendlens.llm.beta_binomial import beta_prior
+from lendlens.llm.host_rules import SIGNALS, host_verdicts, judge_documents
 from lendlens.runtime import local_table
 from tests.llm.corpus import ODD_TEXTS, Writer, by_id, documents, records, words_of
 
@@ -46,6 +48,33 @@ def test_the_prior_recovers_the_distribution_behind_the_hosts(spark):
     assert beta_prior(hosts) == pytest.approx((0.2, 10), rel=0.12)
 
 
+def plain_prior(counts):
+    """The likeliest of many priors for a Counter of (documents, failures)."""
+
+    def log_beta(a, b):
+        return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+
+    def likelihood(prior):
+        a, b = prior[0] * prior[1], (1 - prior[0]) * prior[1]
+        return sum(hosts * (log_beta(a + k, b + n - k) - log_beta(a, b)) for (n, k), hosts in counts.items())
+
+    means = [1 / (1 + math.exp(-place / 50)) for place in range(-150, 0)]
+    return max(((mean, 2 * 500 ** (step / 60)) for mean in means for step in range(61)), key=likelihood)
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_a_long_tail_of_tiny_hosts_does_not_hide_one_that_always_fails(spark, seed):
+    draw = np.random.default_rng(seed)
+    sizes = np.append(draw.integers(1, 4, 20_000), 10_000)
+    failures = np.append(draw.binomial(sizes[:-1], 0.15), 10_000)
+    hosts = local_table(spark, zip(range(len(sizes)), sizes, failures), "host long, n int, k int")
+    outcomes = hosts.select("host", F.explode(F.expr("transform(sequence(1, n), at -> at <= k)")).alias("failed"))
+    found = host_verdicts(outcomes, 0.5).toArrow().sort_by("host")
+    mean, strength = plain_prior(Counter(zip(sizes.tolist(), failures.tolist())))
+    np.testing.assert_allclose(found["host_rate"], (failures + strength * mean) / (sizes + strength))
+    assert np.flatnonzero(found["host_rejected"]).tolist() == [20_000] and found["host_rate"][-1].as_py() > 0.99
+
+
 def test_a_host_needs_evidence_to_be_rejected(spark):
     writer = Writer(15)
 
