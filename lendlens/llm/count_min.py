@@ -1,8 +1,6 @@
 """A count-min sketch (Cormode and Muthukrishnan, 2005) that is cut into slices, so that no task holds all of it."""
 
-import math
 from dataclasses import dataclass
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -22,32 +20,42 @@ class CountMin:
     depth: int
     slice_size: int
 
-    @classmethod
-    def sized(cls, width: int, depth: int, least_slices: int) -> Self:
-        return cls(width, depth, min(math.ceil(width * depth / least_slices), LARGEST_SLICE))
-
     def _cells(self, high: np.ndarray, low: np.ndarray) -> np.ndarray:
         """One counter per row and item, with the rows numbered one after another."""
         rows = np.arange(self.depth, dtype=np.uint64)[:, None]
         return (scrambled(high + rows * low) % self.width + rows * self.width).view(np.int64)
 
-    def parts(self, high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, pa.BinaryArray]:
-        """Sketch some items: the slices that they touch, and in each the counters, listed once or twice."""
-        hits = np.sort(self._cells(high, low), axis=None)
+    def _listed(self, hits: np.ndarray) -> tuple[np.ndarray, pa.BinaryArray]:
+        hits = np.sort(hits, axis=None)
         slices, cells = np.divmod(np.delete(hits, np.flatnonzero(hits[2:] == hits[:-2])), self.slice_size)
         offsets = run_offsets(slices)
         return slices[offsets[:-1]], as_gaps(cells, offsets)
 
-    def merged(self, parts: pa.ChunkedArray) -> pa.BinaryArray:
-        """Add up all parts of one slice, and tell each part which of its own counters have reached 2."""
+    def _have_reached_two(self, hits: np.ndarray, totals: pa.ChunkedArray) -> np.ndarray:
+        touched, places = np.unique(hits, return_inverse=True)
+        return from_bits(totals, np.diff(run_offsets(touched // self.slice_size)))[places]
+
+    def parts(self, high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, pa.BinaryArray]:
+        """Sketch some items: the slices that they touch, and in each the counters, listed once or twice."""
+        return self._listed(self._cells(high, low))
+
+    def relayed(self, parts: pa.ChunkedArray) -> tuple[np.ndarray, pa.BinaryArray]:
+        """Add up some parts of one wider slice, and cut their sum into ``parts`` of this sketch's slices."""
+        return self._listed(from_gaps(parts)[0])
+
+    def merged(self, parts: pa.ChunkedArray, totals: pa.ChunkedArray | None = None) -> pa.BinaryArray:
+        """Tell each part of one slice which of its own counters have reached 2.
+
+        Either these are all its parts, or they were ``relayed`` and the ``totals`` have come back in slice order.
+        """
         cells, offsets = from_gaps(parts)
+        is_new = run_starts(cells, owners(offsets))
+        if totals is not None:
+            return as_bits(self._have_reached_two(cells[is_new], totals), offsets_of(is_new)[offsets])
         counters = np.zeros(self.slice_size, np.uint32)
         np.add.at(counters, cells, np.uint32(1))
-        is_new = run_starts(cells, owners(offsets))
         return as_bits(counters[cells[is_new]] > 1, offsets_of(is_new)[offsets])
 
     def estimates(self, high: np.ndarray, low: np.ndarray, totals: pa.ChunkedArray) -> np.ndarray:
         """Each item's smallest counter, given the ``merged`` totals of these items' parts in slice order."""
-        touched, places = np.unique(self._cells(high, low), return_inverse=True)
-        counters = 1 + from_bits(totals, np.diff(run_offsets(touched // self.slice_size)))
-        return counters[places].min(axis=0)
+        return 1 + self._have_reached_two(self._cells(high, low), totals).min(axis=0)

@@ -8,10 +8,15 @@ Documents are dealt into blocks of a few megabytes, and the one shuffle of their
 2. A window whose smallest counter is 1 is certainly unique. Only the others are grouped, by a 128-bit
    fingerprint: first within their block, so that a popular passage leaves each block once, then across blocks.
 3. Each block removes the words under the windows that were not the first of their group.
+
+Blocks, slices and buckets all grow in number with the corpus, so a block cannot write to all of them. Both sums run
+through a butterfly: in each hop a relay combines what a few senders have, and cuts it more finely for a few receivers.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -21,30 +26,90 @@ from pyspark.sql import functions as F
 
 from lendlens.llm.arrays import as_binary, as_lists, from_binary, offsets_of, owners, run_offsets, run_starts
 from lendlens.llm.columns import id_and_text
-from lendlens.llm.count_min import CountMin
+from lendlens.llm.count_min import LARGEST_SLICE, CountMin
 from lendlens.llm.packing import as_gaps, from_gaps
 from lendlens.llm.words import Words
 
-SKETCH_PARTS = "slice int, block int, counters binary"
-SUSPECTS = "bucket int, block int, windows binary, starts binary"
-REPEATS = "block int, starts binary"
+SKETCH_PARTS = "receiver int, sender int, counters binary"
+SUSPECTS = "receiver int, sender int, windows binary, starts binary"
+REPEATS = "sender int, starts binary"
 RESULT = "doc_id long, n_words long, n_removed long, spans array<struct<start long, end long>>, text string"
 WINDOW = np.dtype([("high", "<u8"), ("low", "<u8"), ("doc_id", "<i8")])
 TIE_BITS = 31
+BLOCKS_PER_TASK = 16
+# With more receivers than this, a block's rows would hold too little to be worth their own bytes.
+MOST_PARTNERS = 8_192
+
+Key = tuple[pa.Scalar, ...]
+
+
+@dataclass(frozen=True)
+class Butterfly:
+    """Members whose numbers have one digit per hop. In each hop, a message's key replaces that digit."""
+
+    partners: int
+    hops: int
+
+    @classmethod
+    def spanning(cls, members: int, most_partners: int) -> Self:
+        hops = max(math.ceil(math.log(members, most_partners)), 1)
+        return cls(math.ceil(members ** (1 / hops)), hops)
+
+    @property
+    def members(self) -> int:
+        return self.partners**self.hops
+
+    def addresses(self, sender: pa.Scalar, hop: int, digits: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+        number, unit = sender.as_py(), self.partners**hop
+        receivers = number + (digits - number // unit % self.partners) * unit
+        return {"receiver": receivers.astype(np.int32), "sender": pa.repeat(sender, len(digits))}
 
 
 def _in_order(block: pa.Table) -> pa.Table:
     return block.sort_by([("doc_id", "ascending"), ("tie", "ascending"), ("text", "ascending")])
 
 
+def _judged(suspects: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows' windows with their offsets, and which repeat another. Under equal ids, an earlier row is first."""
+    windows, offsets = from_binary(suspects["windows"], WINDOW)
+    order = np.lexsort((windows["doc_id"], windows["low"], windows["high"]))
+    is_repeat = np.empty(len(order), bool)
+    is_repeat[order] = ~run_starts(windows["high"][order], windows["low"][order])
+    return windows, offsets, is_repeat
+
+
+@dataclass(frozen=True)
+class _Exchange:
+    """The shuffles of a butterfly, each into that many ``tasks``."""
+
+    hops: int
+    tasks: int
+
+    def dealt(self, df: DataFrame, number: str) -> GroupedData:
+        """Groups are numbered, so they can take turns over the tasks more evenly than a hash would deal them."""
+        return df.repartitionById(self.tasks, F.col(number)).groupBy(number)
+
+    def answers(self, sent: DataFrame, relay: Callable, answer: Callable, schema: str, hop: int = 1) -> GroupedData:
+        """By sender, the ``answer`` of the receivers, who first ``relay`` their rows over the remaining hops."""
+        received = self.dealt(sent, "receiver")
+        if hop == self.hops:
+            return self.dealt(received.applyInArrow(lambda key, rows: answer(hop, key, rows, None), schema), "sender")
+        relayed = received.applyInArrow(lambda key, rows: relay(hop, key, rows), sent.schema)
+        informed = received.cogroup(self.answers(relayed, relay, answer, schema, hop + 1))
+        return self.dealt(informed.applyInArrow(lambda key, rows, news: answer(hop, key, rows, news), schema), "sender")
+
+
 @dataclass(frozen=True)
 class _Passes:
     """What the tasks do with a block of documents, a slice of the sketch or a bucket of fingerprints."""
 
     width: int
-    buckets: int
+    net: Butterfly
     sketch: CountMin
 
+    def _sketch_at(self, hop: int) -> CountMin:
+        return replace(self.sketch, slice_size=self.sketch.slice_size * self.net.partners ** (self.net.hops - 1 - hop))
+
     def _windows(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The block's windows from first to last, and the position of each among the block's words."""
         block = _in_order(block)
@@ -55,49 +120,56 @@ class _Passes:
         windows["doc_id"] = np.repeat(block["doc_id"].fill_null(2**63 - 1).to_numpy(), np.diff(offsets))
         return windows, starts
 
-    def sketch_block(self, key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+    def sketch_block(self, key: Key, block: pa.Table) -> pa.Table:
         windows, _ = self._windows(block)
-        slices, counters = self.sketch.parts(windows["high"], windows["low"])
-        senders = pa.repeat(key[0], len(slices))
-        return pa.table({"slice": slices.astype(np.int32), "block": senders, "counters": counters})
-
-    def merge_slice(self, parts: pa.Table) -> pa.Table:
-        return parts.drop_columns("counters").append_column("counters", self.sketch.merged(parts["counters"]))
+        slices, counters = self._sketch_at(0).parts(windows["high"], windows["low"])
+        return pa.table({**self.net.addresses(key[0], 0, slices), "counters": counters})
+
+    def relay_parts(self, hop: int, key: Key, parts: pa.Table) -> pa.Table:
+        slices, counters = self._sketch_at(hop).relayed(parts["counters"])
+        return pa.table({**self.net.addresses(key[0], hop, slices), "counters": counters})
+
+    def merge_slice(self, hop: int, _: Key, parts: pa.Table, later: pa.Table | None) -> pa.Table:
+        if later is None:
+            counters = self.sketch.merged(parts["counters"])
+        else:
+            counters = self._sketch_at(hop).merged(parts["counters"], later.sort_by("receiver")["counters"])
+        return parts.drop_columns("counters").append_column("counters", counters)
+
+    def _by_bucket(self, hop: int, key: Key, windows: np.ndarray, starts: np.ndarray) -> pa.Table:
+        buckets = (windows["low"] // self.net.partners**hop % self.net.partners).astype(np.int64)
+        order = np.argsort(buckets, kind="stable")
+        offsets = run_offsets(buckets[order])
+        cargo = {"windows": as_binary(windows[order], offsets), "starts": as_gaps(starts[order], offsets)}
+        return pa.table(self.net.addresses(key[0], hop, buckets[order][offsets[:-1]]) | cargo)
 
-    def find_suspects(self, key: tuple[pa.Scalar, ...], block: pa.Table, totals: pa.Table) -> pa.Table:
+    def find_suspects(self, key: Key, block: pa.Table, totals: pa.Table) -> pa.Table:
         """Suspects by bucket. Repeats within the block need no fingerprint, and go to a negative bucket of its own."""
-        windows, starts = self._windows(block)
-        estimates = self.sketch.estimates(windows["high"], windows["low"], totals.sort_by("slice")["counters"])
+        (windows, starts), counters = self._windows(block), totals.sort_by("receiver")["counters"]
+        estimates = self._sketch_at(0).estimates(windows["high"], windows["low"], counters)
         windows, starts = windows[estimates > 1], starts[estimates > 1]
 
         order = np.lexsort((windows["low"], windows["high"]))
         is_first = np.empty(len(order), bool)
         is_first[order] = run_starts(windows["high"][order], windows["low"][order])
-        repeats, windows, starts = starts[~is_first], windows[is_first], starts[is_first]
+        suspects, repeats = self._by_bucket(0, key, windows[is_first], starts[is_first]), starts[~is_first]
+        own = [[-1 - key[0].as_py()], [key[0].as_py()], [b""], as_gaps(repeats, np.array([0, len(repeats)]))]
+        return pa.concat_tables([suspects, pa.table(own, schema=suspects.schema)])
 
-        buckets = (windows["low"] % self.buckets).astype(np.int64)
-        order = np.argsort(buckets, kind="stable")
-        offsets = run_offsets(buckets[order])
-        return pa.table(
-            {
-                "bucket": np.append(buckets[order][offsets[:-1]], -1 - key[0].as_py()).astype(np.int32),
-                "block": pa.repeat(key[0], len(offsets)),
-                "windows": as_binary(windows[order], np.append(offsets, len(order))),
-                "starts": as_gaps(np.append(starts[order], repeats), np.append(offsets, len(order) + len(repeats))),
-            }
-        )
+    def relay_suspects(self, hop: int, key: Key, suspects: pa.Table) -> pa.Table:
+        """Pass on the first of each group, which starts at its place among this relay's windows."""
+        windows, _, is_repeat = _judged(suspects.sort_by("sender"))
+        return self._by_bucket(hop, key, windows[~is_repeat], np.flatnonzero(~is_repeat))
 
-    def find_repeats(self, key: tuple[pa.Scalar, ...], suspects: pa.Table) -> pa.Table:
+    def find_repeats(self, _: int, key: Key, suspects: pa.Table, later: pa.Table | None) -> pa.Table:
         if key[0].as_py() < 0:
-            return suspects.select(["block", "starts"])
-        windows, offsets = from_binary(suspects["windows"], WINDOW)
-        starts, _ = from_gaps(suspects["starts"])
-        blocks = suspects["block"].to_numpy()[owners(offsets)]
-        order = np.lexsort((blocks, windows["doc_id"], windows["low"], windows["high"]))
-        is_repeat = np.empty(len(order), bool)
-        is_repeat[order] = ~run_starts(windows["high"][order], windows["low"][order])
+            return suspects.select(["sender", "starts"])
+        suspects = suspects.sort_by("sender")
+        (_, offsets, is_repeat), (starts, _) = _judged(suspects), from_gaps(suspects["starts"])
+        if later is not None:
+            is_repeat[from_gaps(later["starts"])[0]] = True
         offsets = offsets_of(is_repeat)[offsets]
-        repeats = pa.table({"block": suspects["block"], "starts": as_gaps(starts[is_repeat], offsets)})
+        repeats = pa.table({"sender": suspects["sender"], "starts": as_gaps(starts[is_repeat], offsets)})
         return repeats.filter(np.diff(offsets) > 0)
 
     def remove(self, block: pa.Table, repeats: pa.Table) -> pa.Table:
@@ -146,21 +218,19 @@ def remove_repeated_windows(
     """
     docs = id_and_text(docs)
     total_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 1
-    n_blocks = max(math.ceil(total_bytes / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    passes = _Passes(width, n_blocks, CountMin.sized(math.ceil(total_bytes * counters_per_byte), depth, n_blocks))
-
-    def dealt(df: DataFrame, number: str) -> GroupedData:
-        """Groups are numbered, so they can take turns over the tasks more evenly than a hash would deal them."""
-        return df.repartitionById(n_blocks, F.col(number)).groupBy(number)
+    cores, counters = docs.sparkSession.sparkContext.defaultParallelism, math.ceil(total_bytes * counters_per_byte)
+    least_blocks = math.ceil(max(total_bytes / block_bytes, depth * counters / LARGEST_SLICE, cores))
+    net = Butterfly.spanning(least_blocks, MOST_PARTNERS)
+    passes = _Passes(width, net, CountMin(counters, depth, math.ceil(depth * counters / net.members)))
+    exchange = _Exchange(net.hops, max(min(net.members, 8 * cores), net.members // BLOCKS_PER_TASK))
 
     # Blocks are ranges of the tie-breaking hash, so their numbers order equal ids as that hash does.
     tie = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - TIE_BITS)
-    block = F.shiftright(F.col("tie") * n_blocks, TIE_BITS).cast("int")
-    blocks = dealt(docs.withColumn("tie", tie).withColumn("block", block), "block")
+    block = F.shiftright(F.col("tie") * net.members, TIE_BITS).cast("int")
+    blocks = exchange.dealt(docs.withColumn("tie", tie).withColumn("block", block), "block")
 
     parts = blocks.applyInArrow(lambda key, rows: passes.sketch_block(key, rows), SKETCH_PARTS)
-    totals = dealt(parts, "slice").applyInArrow(lambda rows: passes.merge_slice(rows), SKETCH_PARTS)
-    informed = blocks.cogroup(dealt(totals, "block"))
+    informed = blocks.cogroup(exchange.answers(parts, passes.relay_parts, passes.merge_slice, SKETCH_PARTS))
     suspects = informed.applyInArrow(lambda key, rows, news: passes.find_suspects(key, rows, news), SUSPECTS)
-    repeats = dealt(suspects, "bucket").applyInArrow(lambda key, rows: passes.find_repeats(key, rows), REPEATS)
-    return blocks.cogroup(dealt(repeats, "block")).applyInArrow(lambda rows, news: passes.remove(rows, news), RESULT)
+    judged = blocks.cogroup(exchange.answers(suspects, passes.relay_suspects, passes.find_repeats, REPEATS))
+    return judged.applyInArrow(lambda rows, news: passes.remove(rows, news), RESULT)

@@ -1,4 +1,5 @@
 import hashlib
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -7,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lendlens.llm import repeats
 from lendlens.llm.count_min import LARGEST_SLICE, CountMin
 from lendlens.llm.packing import as_bits, as_gaps, from_bits, from_gaps
 from lendlens.llm.queries import repeated_window_dedup
@@ -49,8 +51,9 @@ def test_merged_sketches_never_underestimate(width, slice_size, most_false):
     assert (estimates[counts == 1] == 2).mean() <= most_false
 
 
-@pytest.mark.parametrize("width, counters_per_byte", [(20, 1.5), (3, 0.001)])
-def test_removal_equals_a_plain_scan_however_crowded_the_sketch(spark, width, counters_per_byte):
+@pytest.mark.parametrize("width, counters_per_byte, partners", [(20, 1.5, 100), (3, 0.001, 100), (3, 1.5, 3)])
+def test_removal_equals_a_plain_scan_however_crowded_the_sketch(spark, monkeypatch, width, counters_per_byte, partners):
+    monkeypatch.setattr(repeats, "MOST_PARTNERS", partners)
     writer = Writer(9)
     passage, exact, almost = writer.prose(60), writer.prose(20), writer.prose(19)
     texts = [f"{writer.prose(writer.randint(0, 40))}\n{passage}\t{writer.prose(9)}" for _ in range(40)]
@@ -65,6 +68,27 @@ def test_removal_equals_a_plain_scan_however_crowded_the_sketch(spark, width, co
         assert [at for span in row["spans"] for at in range(span["start"], span["end"])] == sorted(removed)
 
 
+def test_shuffled_rows_grow_about_linearly_over_sixteen_times_the_blocks(spark, monkeypatch):
+    writer, dealt, shuffled = Writer(10), repeats._Exchange.dealt, []
+    passages = [writer.prose(25) for _ in range(300)]
+    docs = documents(spark, [(at // 2, " ".join(writer.sample(passages, 3))) for at in range(1_500)])
+    total_bytes = sum(len(row["text"].encode()) + 8 for row in records(docs))
+
+    def noted(self, df, number):
+        shuffled.extend([df] if number == "receiver" and "counters" in df.columns else [])
+        return dealt(replace(self, tasks=2), df, number)
+
+    def outcome(blocks):
+        shuffled.clear()
+        found = remove_repeated_windows(docs, block_bytes=total_bytes // blocks + 1).collect()
+        return sum(df.count() for df in shuffled), sorted(found)
+
+    monkeypatch.setattr(repeats, "MOST_PARTNERS", 16)
+    monkeypatch.setattr(repeats._Exchange, "dealt", noted)
+    (few, expected), (many, found) = outcome(16), outcome(256)
+    assert few == 16 * 16 and many <= 2 * 16 * few and found == expected
+
+
 def test_repeated_rows_and_odd_ids(spark):
     rows = [(None, "a b c"), (5, "a b c"), (5, "a b c"), (6, "d e f g"), (6, "d e f h"), (None, None)]
     found = [(row["doc_id"], row["n_removed"]) for row in records(remove_repeated_windows(documents(spark, rows), 3))]
