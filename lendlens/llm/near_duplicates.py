@@ -5,7 +5,8 @@ listed. Instead, texts meet in tiles of bounded size, in two rounds:
 
 1. Each bucket's members are compared with its leader. That is linear, and settles every bucket of real copies.
 2. In a bucket that still holds several components, the members outside the largest one are compared with all
-   others. So no candidate pair is left undecided, and only near misses cost more than linear work.
+   others, so no candidate pair is left undecided. In a crowd of near misses, most texts have too many shingles of
+   their own to match each other, and only the remaining ones are compared with all.
 """
 
 from functools import partial
@@ -25,6 +26,9 @@ SKETCH_WEIGHT = 100
 COLUMN_TO_PROBES = 4
 # The narrowest column, as a share of the widest.
 NARROWEST_COLUMN = 1 / 32
+# Short texts make many pairs for their weight. So a side is also cut by their number, into a few strips at most.
+TEXTS_PER_STRIP = 256
+STRIPS_BY_NUMBER = 16
 
 
 def tile_grids(members: DataFrame, tile_weight: int) -> DataFrame:
@@ -35,12 +39,42 @@ def tile_grids(members: DataFrame, tile_weight: int) -> DataFrame:
     """
     probes = F.sum(F.when(F.col("is_probe"), F.col("weight")))
     width = F.least(F.greatest(COLUMN_TO_PROBES * probes, F.lit(NARROWEST_COLUMN * tile_weight)), F.lit(tile_weight))
+
+    def strips(by_weight: Column, texts: Column) -> Column:
+        by_number = F.least(texts / TEXTS_PER_STRIP, F.lit(STRIPS_BY_NUMBER))
+        return F.least(F.ceil(F.greatest(by_weight, by_number)), texts).cast("int")
+
     return members.groupBy("group").agg(
-        F.least(F.ceil(probes / tile_weight), F.count_if("is_probe")).cast("int").alias("rows"),
-        F.least(F.ceil(F.sum("weight") / width), F.count("*")).cast("int").alias("columns"),
+        strips(probes / tile_weight, F.count_if("is_probe")).alias("rows"),
+        strips(F.sum("weight") / width, F.count("*")).alias("columns"),
     )
 
 
+def _fewer_probes(members: DataFrame, texts: DataFrame, shingling: Shingling) -> DataFrame:
+    """In a group with many probes, let the members with few shingles of their own probe instead, if they are fewer.
+
+    The smaller text of a link shares enough to match one of its own size. So every link has an end whose shingles
+    suffice for that even without those that no other member holds. A group without such a member is left out.
+    """
+    members = stage(members)
+    crowded = stage(members.where("is_probe").groupBy("group").count().where(F.col("count") > TEXTS_PER_STRIP))
+    if crowded.isEmpty():
+        return members
+    crowds = lookup(members, crowded, ["group"], "inner").join(texts, "node").select("group", "node", "text")
+    held = crowds.mapInArrow(shingling.hashes, "group long, node long, shingles array<long>")
+    holders = held.select("group", "node", F.explode("shingles").alias("shingle")).groupBy("group", "shingle")
+    sole = holders.agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
+    own = sole.groupBy("group", "node").agg(F.count("*").alias("own"))
+
+    size, percent = F.col("weight") - SKETCH_WEIGHT, shingling.percent
+    suffices = (100 + percent) * (size - F.coalesce("own", F.lit(0))) >= 2 * percent * size
+    judged = stage(members.join(own, ["group", "node"], "left").withColumn("suffices", suffices))
+    counts = judged.groupBy("group").agg(F.count_if("suffices").alias("fewer"), F.count_if("is_probe").alias("probes"))
+    chosen = lookup(judged, counts.where("fewer < probes"), ["group"]).where(~F.col("fewer").eqNullSafe(0))
+    is_probe = F.when(F.isnull("fewer"), F.col("is_probe")).otherwise(F.col("suffices"))
+    return chosen.withColumn("is_probe", is_probe).select(members.columns)
+
+
 def _tile_links(members: DataFrame, texts: DataFrame, shingling: Shingling, tile_weight: int) -> DataFrame:
     """The links between the probes and all members of each ``group``.
 
@@ -103,7 +137,7 @@ def _components(
     # Buckets with the same largest component are mostly the same crowd in another band, so they are one group.
     rest = open_members.select("group", "node", "component", "weight").distinct()
     rest = rest.withColumn("is_probe", F.col("component") != F.col("group"))
-    late_links = _tile_links(rest, texts, shingling, tile_weight)
+    late_links = _tile_links(_fewer_probes(rest, texts, shingling), texts, shingling, tile_weight)
     return components if late_links.isEmpty() else connected_components(links.union(late_links))
 
 
@@ -138,7 +172,7 @@ def near_duplicate_groups(
     shingle. Texts are linked if 100 * intersection >= ``percent`` * union, which is confirmed on the full sets,
     and groups are the connected components. The bands miss a pair right at the threshold with a probability
     of about ``max_miss`` at most, and a closer pair far less often. No bucket is capped. A task holds texts
-    of about twice ``tile_weight`` shingles.
+    of about twice ``tile_weight`` shingles, or two longer ones, which are compared whole.
 
     Null, empty and blank texts have no shingles, are linked with nothing and are kept. Rows equal in id and text
     get the same result. Null ids count as last, and of equal ids in a group the text with the smaller hash is

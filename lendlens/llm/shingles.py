@@ -26,12 +26,43 @@ Batches = Iterator[pa.RecordBatch]
 # A pair is verified unless its estimate falls short of the threshold by this many standard errors.
 ESTIMATE_MARGIN = 5.5
 VERIFIED_AT_ONCE = 128
+# For fewer probes than this, an index of the tile costs more than comparing them with all its texts.
+LEAST_INDEXED_PROBES = 8
 
 
 def _registers(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     return from_binary(rows["registers"], hyperminhash.REGISTER)[0].reshape(-1, hyperminhash.BUCKETS)
 
 
+class PrefixIndex:
+    """The prefix and position filter (Xiao, Wang, Lin and Yu, 2008) over some sets, which rules out no match.
+
+    With each set's rarest shingles first, two sets overlap in no more than what either has left from the first one
+    that they share. That limits the size of a partner at each position. Near misses use up their own shingles before
+    they come to a shared one, and are then too large for each other.
+    """
+
+    def __init__(self, shingles: np.ndarray, offsets: np.ndarray, percent: int):
+        self._sizes, holders, texts = np.diff(offsets), np.bincount(shingles), owners(offsets)
+        shingles = shingles[np.lexsort((shingles, holders[shingles], texts))]
+        sizes, left = self._sizes[texts], offsets[texts + 1] - np.arange(len(texts))
+        usable = (holders[shingles] > 1) & (100 * left >= percent * sizes)
+        self._shingles, self._offsets = shingles[usable] << 32, offsets_of(usable)[offsets]
+        self._largest_partner = ((100 + percent) * left // percent - sizes)[usable].clip(max=2**32 - 1)
+        self._order = np.argsort(self._shingles | sizes[usable])
+        self._keys, self._texts = (self._shingles | sizes[usable])[self._order], texts[usable]
+
+    def partners(self, text: int) -> np.ndarray:
+        """Marks the sets that might match that one."""
+        own = slice(self._offsets[text], self._offsets[text + 1])
+        first = np.searchsorted(self._keys, self._shingles[own])
+        end = np.searchsorted(self._keys, self._shingles[own] | self._largest_partner[own], "right")
+        entries = self._order[ranges(first, end - first)]
+        marked = np.zeros(len(self._sizes), bool)
+        marked[self._texts[entries[self._largest_partner[entries] >= self._sizes[text]]]] = True
+        return marked
+
+
 @dataclass(frozen=True)
 class Shingling:
     """Texts are linked if their sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more."""
@@ -67,22 +98,33 @@ class Shingling:
             buckets = as_lists(keys.ravel(), np.arange(len(batch) + 1) * keys.shape[1])
             yield batch.drop_columns("registers").append_column("buckets", buckets)
 
+    def hashes(self, batches: Batches) -> Batches:
+        """Replace ``text`` by the list of its ``shingles``, as hashes and with their repeats."""
+        for batch in text_slices(batches):
+            words = self._words(batch["text"])
+            starts, offsets = words.windows(self.width)
+            hashes = words.window_hashes(starts, self.width)[0].view(np.int64)
+            yield batch.drop_columns("text").append_column("shingles", as_lists(hashes, offsets))
+
     def link(self, tile: pa.Table) -> pa.Table:
         """Compare a tile's probes with its targets, and return just enough links to connect all that match.
 
-        A pair is passed over if it is already in one ``component``, or if its sizes or its sketches rule it out.
+        A pair is passed over if it is already in one ``component``, or if sizes, prefixes or sketches rule it out.
         """
         shingles, offsets = self._sets(self._words(tile["text"]))
         sizes, registers = np.diff(offsets), _registers(tile)
         nodes, is_probe, is_target = (tile[name].to_numpy() for name in ("node", "is_probe", "is_target"))
         components = tile["component"].to_numpy().copy()
         in_probe = np.zeros(shingles.max(initial=0) + 1, bool)
+        index = PrefixIndex(shingles, offsets, self.percent) if is_probe.sum() >= LEAST_INDEXED_PROBES else None
         links = []
         for probe in np.flatnonzero(is_probe):
             # A probe that is a target too has already met the probes before it.
             eligible = is_target & ~(is_target[probe] & is_probe & (np.arange(len(nodes)) < probe))
             fits = 100 * np.minimum(sizes, sizes[probe]) >= self.percent * np.maximum(sizes, sizes[probe])
             others = np.flatnonzero(eligible & fits & (components != components[probe]))
+            if index and len(others):
+                others = others[index.partners(probe)[others]]
             others = self._plausible(probe, others, registers, sizes)
 
             own = shingles[offsets[probe] : offsets[probe + 1]]

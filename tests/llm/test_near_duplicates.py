@@ -2,9 +2,13 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from lendlens.llm import hyperminhash
+from lendlens.llm import hyperminhash, near_duplicates
 from lendlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, tile_grids
+from lendlens.llm.shingles import PrefixIndex
 from lendlens.runtime import local_table
 from tests.llm.corpus import ODD_TEXTS, Writer, by_id, documents, records, words_of
 
@@ -84,7 +88,44 @@ def test_a_crowd_around_one_probe_is_spread_and_no_grid_has_more_strips_than_tex
     rows = [(group, *member) for group, members in crowds.items() for member in members]
     grids = tile_grids(local_table(spark, rows, "group string, weight long, is_probe boolean"), 320_000)
     shapes = {group: tuple(shape) for group, *shape in grids.collect()}
-    assert shapes == {"copies": (1, 40), "near misses": (2, 2), "giants": (1, 2), "pair": (1, 1)}
+    assert shapes == {"copies": (1, 40), "near misses": (8, 8), "giants": (1, 2), "pair": (1, 1)}
+
+
+def indexed(sets, percent):
+    return PrefixIndex(np.array([one for own in sets for one in own]), np.cumsum([0, *map(len, sets)]), percent)
+
+
+@given(st.lists(st.sets(st.integers(0, 11), min_size=1), min_size=2, max_size=12), st.integers(30, 100))
+def test_prefixes_rule_out_no_match(sets, percent):
+    index = indexed(sets, percent)
+    for (a, first), (b, second) in combinations(enumerate(sets), 2):
+        if 100 * len(first & second) >= percent * len(first | second):
+            assert index.partners(a)[b] and index.partners(b)[a]
+
+
+@pytest.mark.parametrize("texts", [500, 2_000])
+def test_near_misses_in_a_tile_are_not_compared(texts):
+    """Each set is 77% like the others, and has one twin."""
+    index = indexed([[*range(100), *range(100 + at // 2 * 15, 115 + at // 2 * 15)] for at in range(texts)], 85)
+    assert sum(index.partners(at).sum() for at in range(texts)) == 2 * texts
+
+
+def test_a_crowd_of_near_misses_is_probed_only_by_the_few_that_could_match(spark, monkeypatch):
+    writer, tile_links, groups = Writer(20), near_duplicates._tile_links, []
+    form = " ".join(f"clause{number}" for number in range(102))
+    texts = [f"{form} {' '.join(f'own{at}-{word}' for word in range(15))}" for at in range(700)]
+    texts += [texts[at].rpartition(" ")[0] for at in writer.sample(range(700), 6)]
+
+    def counted(members, *others):
+        groups.extend(members.groupBy("group").agg(F.count("*"), F.count_if("is_probe")).collect())
+        return tile_links(members, *others)
+
+    monkeypatch.setattr(near_duplicates, "_tile_links", counted)
+    found = by_id(near_duplicate_groups(documents(spark, enumerate(texts)), 3, 85))
+    assert [(found[at]["n_shingles"], found[at]["component_id"]) for at in range(706)] == plain_groups(texts, 3, 85)
+    # The crowd meets its leader, and then the six pairs of twins. All other groups are of a bounded size.
+    probes = sorted(probes for _, size, probes in groups if size > near_duplicates.TEXTS_PER_STRIP + 2)
+    assert probes[0] == 1 and 2 <= probes[-1] <= 12
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
