@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlens.llm.arrays import as_lists, offsets_of, owners, text_slices
@@ -89,33 +89,61 @@ def _excerpts(batches: Batches, seed_filter: Broadcast, min_match: int) -> Batch
         yield excerpts.filter(np.diff(bounds) > 0)
 
 
-def _telling_seeds(seeds: DataFrame, min_match: int, percent: int) -> DataFrame:
-    """The ``(seed, item)`` pairs to join on, without an item's stock seeds if those alone cannot cover enough of it.
+def _new_tokens(start: str, within: list[str], min_match: int) -> Column:
+    """How many tokens a seed covers that the one before it in its group does not."""
+    return F.least(F.col(start) - F.lag(start).over(Window.partitionBy(within).orderBy(start)), F.lit(min_match))
 
-    A document that reaches the threshold must then share another seed too. This keeps a phrase of many
-    documents and many items from pairing them all. A seed covers at most ``reach`` tokens of its item, and the
-    item's listed seeds have to cover ``needed`` tokens even if all those left out are shared.
+
+def _templates(stock: DataFrame, min_match: int) -> DataFrame:
+    """Per ``item``: the tokens that its ``stock`` seeds cover, and as ``wording`` each seed's ``place`` among those.
+
+    Items that put different words into the gaps of the same wording have the same ``template``.
     """
-    spread = seeds.groupBy("seed").agg(F.count_distinct("item").alias("n_items"))
-    marked = stage(lookup(seeds, spread.where(F.col("n_items") > STOCK_ITEMS), ["seed"]))
-    under = F.explode(F.sequence("start", F.col("start") + min_match - 1)).alias("position")
-    stock = marked.dropna(subset="n_items").select("item", "n_tokens", under).distinct().groupBy("item", "n_tokens")
-    left_out = stock.count().where(100 * F.col("count") < percent * F.col("n_tokens")).select("item", "count")
-    telling = marked.join(left_out, "item", "left").where(F.isnull("n_items") | F.isnull("count"))
-    needed = F.ceil(percent * F.col("n_tokens") / 100) - F.coalesce("count", F.lit(0))
-    reach = (min_match * F.count("*")).alias("reach")
-    return stage(telling.groupBy("seed", "item", needed.alias("needed")).agg(reach))
+    place = F.sum("new").over(Window.partitionBy("item").orderBy("start"))
+    placed = stock.withColumn("new", _new_tokens("start", ["item"], min_match)).withColumn("place", place)
+    wording = F.sort_array(F.collect_list(F.struct("place", "seed"))).alias("wording")
+    items = placed.groupBy("item", "needed").agg(F.max("place").alias("stock"), wording)
+    return stage(items.withColumn("template", F.unhex(F.sha2(F.to_json("wording"), 256))))
+
+
+def _template_pairs(hits: DataFrame, templates: DataFrame, min_match: int) -> DataFrame:
+    """The pairs in which stock seeds alone cover enough. Documents meet templates, and only then their items."""
+    templates = templates.where("stock >= needed")
+    kinds = templates.groupBy("template", "wording").agg(F.min("needed").alias("needed"))
+    seeds = stage(kinds.select("template", "needed", F.inline("wording")))
+    if seeds.isEmpty():
+        return hits.select("key", F.col("seed").alias("item")).limit(0)
+
+    # However many templates hold a phrase, a document with too little of any wording meets none of them.
+    uses = seeds.groupBy("seed", "template", "needed").count().groupBy("seed")
+    limits = stage(uses.agg(F.min("needed").alias("least"), (min_match * F.max("count")).alias("reach")))
+    known = lookup(hits, limits, ["seed"], "inner").withColumn("reach", F.sum("reach").over(Window.partitionBy("key")))
+    met = lookup(known.where("reach >= least").select("key", "seed"), seeds, ["seed"], "inner")
+    new = met.withColumn("new", _new_tokens("place", ["key", "template"], min_match))
+    covered = new.groupBy("key", "template", "needed").agg(F.sum("new").alias("covered")).where("covered >= needed")
+    pairs = lookup(covered.drop("needed"), templates.select("template", "item", "needed"), ["template"], "inner")
+    return pairs.where("covered >= needed").select("key", "item")
 
 
 def candidate_pairs(hits: DataFrame, seeds: DataFrame, min_match: int, percent: int) -> DataFrame:
     """The ``(key, item)`` pairs that share enough seeds for tiles to cover ``percent`` of the item.
 
     ``hits`` are the ``(key, seed)`` of documents, and ``seeds`` the ``(item, n_tokens, start, seed)`` of items.
-    The bound never falls short of the true coverage, so it only spares tiling the pairs that meet by chance.
+    A stock seed is never joined to items, so a phrase of many documents and many items does not pair them all.
+    Either a pair shares another seed, and all the item's stock wording is counted as shared, or it is found
+    through the item's template. Neither bound falls short of the true coverage.
     """
-    shared = lookup(hits, _telling_seeds(seeds, min_match, percent), ["seed"], "inner")
-    bounds = shared.groupBy("key", "item", "needed").agg(F.sum("reach").alias("reach"))
-    return bounds.where(F.col("reach") >= F.col("needed")).select("key", "item")
+    spread = seeds.groupBy("seed").agg(F.count_distinct("item").alias("n_items"))
+    needed = F.ceil(percent * F.col("n_tokens") / 100)
+    marked = stage(lookup(seeds.withColumn("needed", needed), spread.where(F.col("n_items") > STOCK_ITEMS), ["seed"]))
+    templates = _templates(marked.dropna(subset="n_items"), min_match)
+
+    own = marked.where(F.isnull("n_items")).join(templates.select("item", "stock"), "item", "left")
+    lacking = (F.col("needed") - F.coalesce("stock", F.lit(0))).alias("lacking")
+    telling = stage(own.groupBy("seed", "item", lacking).agg((min_match * F.count("*")).alias("reach")))
+    bounds = lookup(hits, telling, ["seed"], "inner").groupBy("key", "item", "lacking").agg(F.sum("reach").alias("reach"))
+    by_own_seeds = bounds.where("reach >= lacking").select("key", "item")
+    return by_own_seeds.union(_template_pairs(hits, templates, min_match)).distinct()
 
 
 class _Excerpt:
@@ -206,7 +234,7 @@ def find_contamination(
     Null texts and texts of fewer than ``min_match`` tokens match nothing, on either side. Items with the same
     tokens count once, and of items with equal coverage the smallest id is named. Rows equal in id and text get
     the same result, and ids may be null. With no items every document is clean; no documents give no rows.
-    Other columns are ignored.
+    A very long text is searched whole, and only its excerpt travels. Other columns are ignored.
     """
 
     def best(field: str) -> Column:

@@ -4,6 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from lendlens.llm import contamination
 from lendlens.llm.contamination import candidate_pairs, drop_contaminated, find_contamination
 from lendlens.llm.tiling import greedy_tiles
 from lendlens.runtime import local_table
@@ -122,3 +123,21 @@ def test_only_pairs_whose_seeds_could_cover_the_threshold_are_tiled(spark):
     hits = local_table(spark, [(key, seed) for key, own in shared.items() for seed in own], "key string, seed long")
     pairs = candidate_pairs(hits, local_table(spark, seeds, "item long, n_tokens int, start int, seed long"), 5, 50)
     assert set(pairs.collect()) == {("lead-in and ten tokens", 1), ("twenty tokens", 10), ("one seed throughout", 11)}
+
+
+@pytest.mark.parametrize("size", [100, 400])
+def test_a_phrase_of_a_templated_benchmark_does_not_pair_all_documents_with_all_items(spark, monkeypatch, size):
+    writer, lookup, joined = Writer(8), contamination.lookup, []
+    form = writer.words(30)
+    items = [" ".join([*form[:18], *(f"gap{at}x{word}" for word in range(8 + at % 3)), *form[18:]]) for at in range(size)]
+    texts = [" ".join([f"start{at}", *form[2 : 7 + at % 10], "end"]) for at in range(size)] + [" ".join(form)]
+
+    def counted(*arguments):
+        rows = lookup(*arguments)
+        joined.extend([rows.count()] if "key" in rows.columns else [])
+        return rows
+
+    monkeypatch.setattr(contamination, "lookup", counted)
+    found = by_id(find_contamination(documents(spark, enumerate(texts)), benchmark(spark, items)))
+    assert {doc_id: row["n_items"] for doc_id, row in found.items() if row["contaminated"]} == {size: size}
+    assert sum(joined) < 30 * size
