@@ -64,6 +64,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     A response of the very same instant is not earlier. Of responses with equal dates, the greatest record id
     wins. Repeated responses count once, and repeated revisits each get a row. An empty table gives no rows.
+    A payload may be empty or very long, and is passed on whole.
     """
     kind, status = F.col("warc_type"), F.col("status")
     is_full = (kind == "response") & (status == 200) & ~F.col("truncated").eqNullSafe(True) & F.isnotnull("payload")

@@ -3,8 +3,8 @@
 import gzip
 import io
 import re
-from collections.abc import Iterator
-from typing import BinaryIO
+import zlib
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,8 @@ from lendlens.llm.arrays import SLICE_BYTES
 from lendlens.llm.columns import let
 
 HEAD_END = "\r\n\r\n"
+LARGEST_RECORD = 2**30
+SPLIT = pa.schema({"record": pa.binary(), "torn_file": pa.string()})
 # Query parameters that identify a click and not a page.
 TRACKING_PARAMETER = r"(?i)^(utm_[^=]*|gclid|fbclid|msclkid)(=|$)"
 # Scheme, host, port, path and query of an absolute URL.
@@ -21,34 +23,72 @@ URL = r"(?s)^<?([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:>]+)(?
 DEFAULT_PORTS = ("http:80", "https:443")
 
 
-def _records_of(stream: BinaryIO) -> Iterator[bytes]:
-    head = b""
+class _Salvaged(io.RawIOBase):
+    """The bytes of a gzip file up to its end or its first damage, after which it is ``damaged``."""
+
+    def __init__(self, content: bytes):
+        self._members, self.damaged = gzip.GzipFile(fileobj=io.BytesIO(content)), False
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            return 0 if self.damaged else self._members.readinto1(buffer)
+        except (EOFError, gzip.BadGzipFile, zlib.error):
+            self.damaged = True
+            return 0
+
+
+def _records_of(content: bytes) -> Iterator[tuple[bytes, bool]]:
+    """A file's records, each with whether the file breaks off in it. Damage between records gives an empty one."""
+    salvaged = _Salvaged(content) if content.startswith(b"\x1f\x8b") else None
+    stream, head = io.BufferedReader(salvaged) if salvaged else io.BytesIO(content), b""
     for line in stream:
         if head or line.startswith(b"WARC/"):
             head += line
         if head and not line.strip():
             length = re.search(rb"(?im)^content-length:[ \t]*(\d+)", head)
-            yield head + stream.read(int(length[1]) if length else 0)
+            claimed = int(length[1]) if length else 0
+            block = stream.read(min(claimed, LARGEST_RECORD))
+            yield head + block, len(block) < claimed
+            if len(block) < min(claimed, LARGEST_RECORD):
+                return
             head = b""
+    if head or (salvaged and salvaged.damaged):
+        yield head, True
 
 
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    records, size = [], 0
-    for content in (cell.as_py() for batch in batches for cell in batch["content"]):
-        stream = io.BytesIO(content)
-        for record in _records_of(gzip.open(stream) if content.startswith(b"\x1f\x8b") else stream):
-            records.append(record)
+    rows, size = [], 0
+    for path, content in (cells for batch in batches for cells in zip(batch["path"], batch["content"])):
+        for record, torn in _records_of(content.as_py()):
+            rows.append({"record": record, "torn_file": path.as_py() if torn else None})
             size += len(record)
             if size >= SLICE_BYTES:
-                yield pa.record_batch({"record": records})
-                records, size = [], 0
-    yield pa.record_batch({"record": pa.array(records, pa.binary())})
+                yield pa.RecordBatch.from_pylist(rows, SPLIT)
+                rows, size = [], 0
+    yield pa.RecordBatch.from_pylist(rows, SPLIT)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The parsed records of plain or gzipped WARC files. A file is read by one task and may have up to 2 GB."""
-    files = spark.read.format("binaryFile").load(path).select("content")
-    return parse_records(files.mapInArrow(_split_files, "record binary"))
+    """The parsed records of plain or gzipped WARC files. A file is read by one task and may have up to 2 GB.
+
+    A file that is cut off or damaged gives all its records up to there, and then one more that is ``truncated`` and
+    names the file as ``torn_file``. An empty file gives no rows, and a block over a gigabyte is truncated likewise.
+    """
+    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    records = parse_records(files.mapInArrow(_split_files, "record binary, torn_file string"), carry=["torn_file"])
+    return records.withColumn("truncated", F.col("truncated") | F.isnotnull("torn_file"))
+
+
+def write_warc(raw: DataFrame, path: str, record: str = "record") -> None:
+    """Write whole records, given as bytes, into gzipped files in a new folder. Null ones are left out."""
+    # The text sink copies bytes as they are, and its separator stands in for the empty lines that end a record.
+    content = F.col(record).cast("binary")
+    ended = F.endswith(content, F.lit(HEAD_END.encode())).cast("int")
+    bare = F.substr(content, F.lit(1), F.octet_length(content) - ended * len(HEAD_END)).cast("string")
+    raw.where(content.isNotNull()).select(bare).write.text(path, compression="gzip", lineSep=HEAD_END)
 
 
 def header_fields(head: Column) -> Column:
@@ -78,22 +118,24 @@ def _cut_head(message: Column) -> Column:
     return let(F.octet_length(F.substring_index(message.cast("string"), HEAD_END, 1)) + 1, cut)
 
 
-def parse_records(raw: DataFrame, record: str = "record") -> DataFrame:
+def parse_records(raw: DataFrame, record: str = "record", carry: Sequence[str] = ()) -> DataFrame:
     """Parse a column that holds the bytes of one WARC record per row.
 
     Returns ``record_id``, ``warc_type``, ``target_uri``, ``warc_date``, ``profile``, ``payload_digest`` and
     ``truncated``, and of the HTTP response inside, ``status``, ``headers`` and ``payload``. A record that is
-    shorter than it claims counts as truncated. Whatever is missing or malformed is null.
+    shorter than it claims counts as truncated. Whatever is missing or malformed is null, so a null or empty record
+    still has its row, as has each repeated one. An empty table gives no rows. Of other columns, ``carry`` stay.
     """
-    parts = raw.select(F.inline(F.array(_cut_head(F.col(record).cast("binary")))))
-    parts = parts.select(header_fields(F.col("head")).alias("warc"), "rest")
+    parts = raw.select(*carry, F.inline(F.array(_cut_head(F.col(record).cast("binary")))))
+    parts = parts.select(*carry, header_fields(F.col("head")).alias("warc"), "rest")
 
     def warc(name: str) -> Column:
         return header(F.col("warc"), name)
 
     claimed = F.coalesce(warc("content-length").try_cast("int"), F.octet_length("rest"))
     http = _cut_head(F.substr("rest", F.lit(1), claimed))
-    parts = parts.select("warc", (F.octet_length("rest") < claimed).alias("cut_short"), F.inline(F.array(http)))
+    cut_short = (F.octet_length("rest") < claimed).alias("cut_short")
+    parts = parts.select(*carry, "warc", cut_short, F.inline(F.array(http)))
     return parts.select(
         warc("warc-record-id").alias("record_id"),
         F.lower(warc("warc-type")).alias("warc_type"),
@@ -105,6 +147,7 @@ def parse_records(raw: DataFrame, record: str = "record") -> DataFrame:
         F.regexp_extract("head", r"^HTTP/\S+ +(\d{3})", 1).try_cast("int").alias("status"),
         header_fields(F.col("head")).alias("headers"),
         F.col("rest").alias("payload"),
+        *carry,
     )
 
 

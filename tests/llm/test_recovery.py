@@ -5,15 +5,26 @@ from pyspark.sql import functions as F
 
 from lendlens.llm import queries
 from lendlens.llm.hard_negatives import mine_hard_negatives
-from lendlens.llm.tables import EMBEDDINGS
+from lendlens.llm.revisits import resolve_revisits
+from lendlens.llm.tables import EMBEDDINGS, PAGES
+from lendlens.llm.warc import parse_records
 from lendlens.runtime import in_parallel
+from tests.llm.test_revisits import response, revisit
 
 
 def hard_negatives(spark, data_dir):
     return mine_hard_negatives(EMBEDDINGS.read(spark, data_dir), F.col("vec_id") % 20 == 0)
 
 
+def resolved_revisits(spark, data_dir):
+    pages = PAGES.read(spark, data_dir).collect()
+    raw = [(response(f"full {number}", url, 0, "ETag: t", body=html.encode()),) for number, url, html in pages]
+    raw += [(revisit(f"again {number}", url, 1, "ETag: t"),) for number, url, _ in pages]
+    return resolve_revisits(parse_records(spark.createDataFrame(raw, "record binary")))
+
+
 REPORTS = [
+    resolved_revisits,
     queries.huffman_token_files,
     queries.line_chunk_dedup,
     queries.benchmark_contamination,

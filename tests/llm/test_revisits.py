@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendlens.llm.revisits import resolve_revisits
-from lendlens.llm.warc import canonical_url, parse_records, read_warc
+from lendlens.llm.warc import canonical_url, parse_records, read_warc, write_warc
 from lendlens.runtime import local_table
 from tests.llm.corpus import records
 
@@ -152,3 +152,30 @@ def test_plain_and_gzipped_files_are_read_record_by_record(spark, tmp_path):
     rows = records(resolve_revisits(read_warc(spark, str(tmp_path))))
     assert {row["record_id"]: row["payload"] for row in rows} == {"first": nested, "second": nested}
     assert rows[0]["original_date"] == START
+
+
+def test_a_cut_file_keeps_its_whole_records_and_names_itself(spark, tmp_path):
+    body = random.Random(3).randbytes(20_000)
+    whole, last = (response(name, "http://a.test/", 0, body=body) for name in ("whole", "last"))
+    packed = gzip.compress(whole) + gzip.compress(last)
+    # Deliberately damaged files.
+    contents = {
+        "in_block.gz": packed[:-5_000],
+        "in_member_header.gz": packed[: len(gzip.compress(whole)) + 4],
+        "junk_after.gz": gzip.compress(whole) + b"junk",
+        "in_head": whole + last[:30],
+    }
+    for name, content in (contents | {"empty": b""}).items():
+        (tmp_path / name).write_bytes(content)
+    rows = records(read_warc(spark, str(tmp_path)))
+    assert [(row["payload"], row["torn_file"]) for row in rows if not row["truncated"]] == [(body, None)] * 4
+    torn = {row["torn_file"].rpartition("/")[2]: row for row in rows if row["truncated"]}
+    assert set(torn) == set(contents) and len(rows) == 8
+    assert torn["in_block.gz"]["record_id"] == "last" and body[:9_000] in torn["in_block.gz"]["payload"]
+
+
+def test_written_files_give_back_every_byte(spark, tmp_path):
+    bodies = {"binary": bytes(range(256)) + b"\r\n\r\n", "empty": b""}
+    raw = [(response(name, "http://a.test/", 0, body=body),) for name, body in bodies.items()]
+    write_warc(spark.createDataFrame([*raw, (None,)], "record binary"), str(tmp_path / "crawl"))
+    assert {row["record_id"]: row["payload"] for row in records(read_warc(spark, str(tmp_path / "crawl")))} == bodies
