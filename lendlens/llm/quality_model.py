@@ -28,7 +28,10 @@ def _measure(batches: Batches) -> Batches:
 
 
 def document_features(docs: DataFrame) -> DataFrame:
-    """Per row, ``doc_id`` and the ``features`` of its whole text. No other column is read; a null text is empty."""
+    """Per row, ``doc_id`` and the ``features`` of its whole text, however long.
+
+    A null text counts as empty, and repeated rows each get their row. No other column is read.
+    """
     return id_and_text(docs).mapInArrow(_measure, "doc_id long, features array<float>")
 
 

@@ -110,7 +110,8 @@ def shard_by_bytes(
     task and knows its first slot from the histogram, so no shard passes through one task.
 
     Every row is placed, and a null text has size 1. Null and equal ids are allowed; rows equal in id and text
-    stay together. With few documents some shards are empty, and an empty table gives no rows.
+    stay together. With few documents some shards are empty, and an empty table gives no rows. A very long text is
+    never cut, so it can leave its shard heavier by up to its own size.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

@@ -103,3 +103,38 @@ def test_training_rows_are_bounded_and_an_empty_table_gives_no_rows(spark):
     assert fit_quality_model(features, labels, max_training_rows=10).intercept == pytest.approx(np.log(10.5 / 0.5))
     none = document_features(documents(spark, []))
     assert score_quality(none, fit_quality_model(none, labels)).collect() == []
+
+
+def plain_stump(features, edges, term, errors, curvatures):
+    """Each row's Newton step under the best single cut on a term's features, found by trying all, and its gain."""
+
+    def leaf(rows):
+        return errors[rows].sum() / (curvatures[rows].sum() + 2), errors[rows].sum() ** 2 / (curvatures[rows].sum() + 2)
+
+    whole, worth = leaf(slice(None))
+    sides = [features[:, feature] <= cut for feature in term for cut in edges[feature]]
+    best = max(sides, key=lambda left: leaf(left)[1] + leaf(~left)[1])
+    gain = leaf(best)[1] + leaf(~best)[1] - worth
+    return (np.where(best, leaf(best)[0], leaf(~best)[0]), gain) if gain >= 4 else (np.full(len(errors), whole), 0.0)
+
+
+def test_the_tables_equal_a_plain_booster_that_works_row_by_row():
+    draw = np.random.default_rng(12)
+    features = draw.normal(size=(400, 3))
+    labels = (2 * np.abs(features[:, 0]) + features[:, 1] + draw.logistic(size=400) > 1.5).astype(float)
+    model = CyclicBooster(rounds=6, rate=0.2, depth=1, pairs=2).fit(features, labels)
+    logits = np.full(400, np.log((labels.sum() + 0.5) / (400.5 - labels.sum())))
+
+    def stump(term):
+        chances = 1 / (1 + np.exp(-logits))
+        return plain_stump(features, model.edges, term, labels - chances, chances * (1 - chances))
+
+    for term in [(0,), (1,), (2,)] * 6:
+        logits += 0.2 * stump(term)[0]
+    for term in model.terms[3:] * 6:
+        logits += 0.2 * stump(term)[0]
+    np.testing.assert_allclose(model.probabilities(features), 1 / (1 + np.exp(-logits)))
+    for row, logit in zip(features, logits):
+        bins = [sum(cut < value for cut in cuts) for value, cuts in zip(row, model.edges)]
+        entries = (table[tuple(bins[feature] for feature in term)] for term, table in zip(model.terms, model.tables))
+        assert model.intercept + sum(entries) == pytest.approx(logit)
