@@ -58,6 +58,11 @@ def _is_removable(chunk: Column) -> Column:
     return (chunk.n_lines > 1) & chunk.text.rlike(WORD)
 
 
+def removable_chunks(text: Column, window: int = 2, radius: int = 1) -> Column:
+    """Those of a text's ``line_chunks`` that go if they occur earlier."""
+    return F.filter(line_chunks(text, window, radius), _is_removable)
+
+
 def _numbers_by_document(places: DataFrame, name: str) -> DataFrame:
     return places.groupBy(F.col("place.key").alias("key")).agg(F.collect_list("place.number").alias(name))
 
@@ -82,7 +87,8 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1, fi
 
     Single lines and blank chunks always stay, and null and empty texts are unchanged. A text that loses every
     chunk becomes empty. Rows equal in id and text are one document and get the same result. Null ids count as
-    last, and equal ids are ordered by a hash of their texts. An empty table gives no rows.
+    last, and equal ids are ordered by a hash of their texts. A very long text is cut whole, within one task, and
+    sends on only its chunks. An empty table gives no rows.
     """
     text = F.col("text").cast("string")
     texts = docs.select(document_key().alias("key"), text).dropDuplicates(["key"])

@@ -31,18 +31,20 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
         24: writer.edited(clean[2].replace("\n", " "), 1),
         25: " ".join([writer.prose(50), *item[20:], writer.prose(50), *item[:20]]),
         26: None,
+        27: writer.edited(clean[4], 3),
+        28: "\n".join([clean[5], "a few words more"]),
     }
     docs = described(documents(spark, [*enumerate(clean), *planted.items(), (3, clean[3])]))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     write_benchmark(tmp_path, " ".join(item))
 
     encoded = by_id(corpus_pipeline.run(spark, str(tmp_path), out=str(tmp_path / "out")))
-    store, left, gone = Store(spark, str(tmp_path / "out")), set(range(27)), []
+    store, left, gone = Store(spark, str(tmp_path / "out")), set(range(29)), []
     for name, _ in corpus_pipeline.STAGES[:-1]:
         assert store.read(name).columns == DOCUMENTS.columns
         gone.append(left - {row["doc_id"] for row in records(store.read(name))})
         left -= gone[-1]
-    assert gone == [{20, 21, 26}, {22}, {24}, {25}]
+    assert gone == [{20, 21, 26}, {22, 27, 28}, {24}, {25}]
 
     final = by_id(store.read("decontamination"))
     assert [final[at]["text"] for at in range(20)] == clean
@@ -59,5 +61,9 @@ def test_every_stage_takes_odd_rows_and_empty_tables(spark, tmp_path):
     rows = [*enumerate(ODD_TEXTS), *[(None, Writer(28).prose(20_000))] * 2]
     odd = described(documents(spark, rows)).withColumns(dict.fromkeys(["lang", "source"], F.lit(None).cast("string")))
     cases = [(stage, docs) for docs in (odd, odd.limit(0)) for _, stage in corpus_pipeline.STAGES]
-    counts = in_parallel(lambda case: len(case[0](spark, case[1], str(tmp_path)).collect()), cases)
-    assert counts == [2, 9, 8, 9, 9, 0, 0, 0, 0, 0]
+    *filtered, encoded = (results := in_parallel(lambda case: records(case[0](spark, case[1], str(tmp_path))), cases))[:5]
+    kept = [sorted(((row["doc_id"], row["text"]) for row in own), key=str) for own in filtered]
+    assert kept == [rows[-2:], rows, rows[:-1], rows] and results[5:] == [[]] * 5
+    library = SentencePieceProcessor(model_file=str(tokenizer_file(PIECE_MODEL)))
+    ids = sorted(((row["doc_id"], row["ids"]) for row in encoded), key=str)
+    assert ids == [(doc_id, library.encode(text or "")) for doc_id, text in rows]
