@@ -5,40 +5,60 @@ from pyspark.sql import functions as F
 
 from lendlens.llm.columns import WORD
 from lendlens.llm.contamination import drop_contaminated
-from lendlens.llm.host_rules import judge_documents
+from lendlens.llm.host_rules import Rules, judge_documents
 from lendlens.llm.line_chunks import remove_repeated_chunks
 from lendlens.llm.near_duplicates import drop_near_duplicates
 from lendlens.llm.queries import checked_pieces
+from lendlens.llm.remnants import mark_remnants
 from lendlens.llm.tables import BENCHMARK, DOCUMENTS
 from lendlens.sources.store import Store
 
+SHINGLE_WORDS = 5
+PERCENT_ALIKE = 80
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short and repetitive documents, null and empty ones among them, and all those of failing sources."""
+    """Drop short and repetitive documents, null and empty ones among them, and all those of failing sources.
+
+    A very long text is judged as a whole.
+    """
     return judge_documents(docs.select(DOCUMENTS.columns)).where("kept").select(DOCUMENTS.columns)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated runs of lines out of the texts and update ``n_chars``. A document that loses every word goes."""
-    shortened = remove_repeated_chunks(docs.select(DOCUMENTS.columns))
+    """Cut repeated runs of lines out of the texts, however long, and update ``n_chars``.
+
+    What is left of a text goes too if it is too short for the quality rules, or is the remnant of a near copy, which
+    the next stage could no longer recognise. Null and empty texts lose nothing and stay.
+    """
+    shortened = remove_repeated_chunks(mark_remnants(docs.select(DOCUMENTS.columns), SHINGLE_WORDS, PERCENT_ALIKE))
     untouched = F.col("n_removed_chunks") == 0
+    worth_keeping = ~F.col("is_remnant") & (F.regexp_count("text", F.lit(WORD)) >= Rules().min_words)
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
-    remaining = shortened.where(untouched | F.col("text").rlike(WORD))
-    return remaining.withColumn("n_chars", n_chars).select(DOCUMENTS.columns)
+    return shortened.where(untouched | worth_keeping).withColumn("n_chars", n_chars).select(DOCUMENTS.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles, and wordless ones."""
-    return drop_near_duplicates(docs.select(DOCUMENTS.columns), shingle_words=5, percent=80)
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    Null and empty texts stay, and very long ones are compared whole.
+    """
+    return drop_near_duplicates(docs.select(DOCUMENTS.columns), SHINGLE_WORDS, PERCENT_ALIKE)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half or more of a benchmark item. Null and empty texts stay."""
+    """Drop the documents that hold half or more of a benchmark item, anywhere in a text of any length.
+
+    Null and empty texts stay.
+    """
     return drop_contaminated(docs.select(DOCUMENTS.columns), BENCHMARK.read(spark, sf_dir))
 
 
 def sentence_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each text as piece ids and confirm that they decode to it. Null and empty texts have no ids."""
+    """Encode each text as piece ids and confirm that they decode to it.
+
+    Null and empty texts have no ids. A very long text is encoded by several tasks and gets the same ids as by one.
+    """
     return checked_pieces(docs)
 
 
