@@ -141,7 +141,8 @@ def candidate_pairs(hits: DataFrame, seeds: DataFrame, min_match: int, percent:
     own = marked.where(F.isnull("n_items")).join(templates.select("item", "stock"), "item", "left")
     lacking = (F.col("needed") - F.coalesce("stock", F.lit(0))).alias("lacking")
     telling = stage(own.groupBy("seed", "item", lacking).agg((min_match * F.count("*")).alias("reach")))
-    bounds = lookup(hits, telling, ["seed"], "inner").groupBy("key", "item", "lacking").agg(F.sum("reach").alias("reach"))
+    shared = lookup(hits, telling, ["seed"], "inner")
+    bounds = shared.groupBy("key", "item", "lacking").agg(F.sum("reach").alias("reach"))
     by_own_seeds = bounds.where("reach >= lacking").select("key", "item")
     return by_own_seeds.union(_template_pairs(hits, templates, min_match)).distinct()
 

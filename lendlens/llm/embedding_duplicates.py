@@ -133,7 +133,7 @@ def _clique_links(distinct: DataFrame) -> DataFrame:
     """The links within cliques, in the form of ``_Join.verify``. The sample bounds the number of cliques."""
     members = distinct.where(F.col("clique") != NO_CLIQUE).select("dims", "clique", "node", "copies")
     cliques = members.groupBy("dims", "clique").agg(*aliased(root=F.min("node"), size=F.sum("copies")))
-    return members.join(F.broadcast(cliques), ["dims", "clique"]).select("node", "root", F.col("size") - F.col("copies"))
+    return members.join(F.broadcast(cliques), ["dims", "clique"]).selectExpr("node", "root", "size - copies")
 
 
 def _links(distinct: DataFrame, join: _Join, tile_rows: int) -> DataFrame:

@@ -129,7 +129,8 @@ def test_only_pairs_whose_seeds_could_cover_the_threshold_are_tiled(spark):
 def test_a_phrase_of_a_templated_benchmark_does_not_pair_all_documents_with_all_items(spark, monkeypatch, size):
     writer, lookup, joined = Writer(8), contamination.lookup, []
     form = writer.words(30)
-    items = [" ".join([*form[:18], *(f"gap{at}x{word}" for word in range(8 + at % 3)), *form[18:]]) for at in range(size)]
+    gaps = [[f"gap{at}x{word}" for word in range(8 + at % 3)] for at in range(size)]
+    items = [" ".join([*form[:18], *gap, *form[18:]]) for gap in gaps]
     texts = [" ".join([f"start{at}", *form[2 : 7 + at % 10], "end"]) for at in range(size)] + [" ".join(form)]
 
     def counted(*arguments):

@@ -61,8 +61,8 @@ def test_cells_keep_most_unrelated_vectors_apart():
 
 
 def measured_pairs(vectors, cliques):
-    points = codes_of(vectors, seed=1)[:, :8]
-    return sum(len(own) * len(near) for own, near in leaves_in_reach(points, cliques, np.arange(len(points)), None, 990))
+    leaves = leaves_in_reach(codes_of(vectors, seed=1)[:, :8], cliques, np.arange(len(vectors)), None, budget=990)
+    return sum(len(own) * len(near) for own, near in leaves)
 
 
 def test_the_descent_measures_an_ever_smaller_share_of_unrelated_pairs():

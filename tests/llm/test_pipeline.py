@@ -61,7 +61,8 @@ def test_every_stage_takes_odd_rows_and_empty_tables(spark, tmp_path):
     rows = [*enumerate(ODD_TEXTS), *[(None, Writer(28).prose(20_000))] * 2]
     odd = described(documents(spark, rows)).withColumns(dict.fromkeys(["lang", "source"], F.lit(None).cast("string")))
     cases = [(stage, docs) for docs in (odd, odd.limit(0)) for _, stage in corpus_pipeline.STAGES]
-    *filtered, encoded = (results := in_parallel(lambda case: records(case[0](spark, case[1], str(tmp_path))), cases))[:5]
+    results = in_parallel(lambda case: records(case[0](spark, case[1], str(tmp_path))), cases)
+    *filtered, encoded = results[:5]
     kept = [sorted(((row["doc_id"], row["text"]) for row in own), key=str) for own in filtered]
     assert kept == [rows[-2:], rows, rows[:-1], rows] and results[5:] == [[]] * 5
     library = SentencePieceProcessor(model_file=str(tokenizer_file(PIECE_MODEL)))
