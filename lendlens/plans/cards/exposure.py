@@ -42,7 +42,7 @@ def exposure_regression_study(spark: SparkSession, data_dir: str, out: str | Non
     models = store.load_model("models")
     forecasts = store.write("forecasts", score_all(examples.rows, **models).drop(*features))
 
-    rivals = {**named(models), "by_mean": F.lit(float(moments.mean[-1]))}
+    rivals = {**named(list(models)), "by_mean": F.lit(float(moments.mean[-1]))}
     tested = melt(forecasts.where("is_test"), rivals, ["exposure"], "model", "forecast")
     store.write("test_errors", tested.groupBy("model").agg(*regression_errors(F.col("exposure"), F.col("forecast"))))
     return forecasts

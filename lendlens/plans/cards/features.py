@@ -77,9 +77,9 @@ def split_examples(spark: SparkSession, data_dir: str, *carried: str) -> Example
     return examples.with_columns(is_test=held_out(examples.rows, KEY, TARGET, TEST_SHARE))
 
 
-def folded_examples(spark: SparkSession, data_dir: str, test_share: float = 0.0) -> Examples:
+def folded_examples(spark: SparkSession, data_dir: str, test_share: float = 0.0, *carried: str) -> Examples:
     """``card_examples`` with a stratified ``fold``."""
-    examples = card_examples(spark, data_dir)
+    examples = card_examples(spark, data_dir, *carried)
     return examples.with_columns(fold=fold_numbers(examples.rows, KEY, TARGET, len(FOLDS), test_share))
 
 
