@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lendlens.functions.numeric import wide
 from lendlens.operators.core.joins import lookup
@@ -76,7 +77,8 @@ def _ranked_cells(rows: DataFrame, width: int, stripe_rows: int) -> DataFrame:
     first, last = (F.floor(position / stripe_rows) for position in (upto - n, upto - 1))
     ranks = F.array(*(2 * F.col(f"upto{b}") - F.col(f"n{b}") - F.col(f"upto{b}_total") for b in range(width)))
     cell = F.struct(*aliased(stripe=2 * first + (last > first).cast("int"), ranks=ranks))
-    described = lookup(values.drop("values"), materialize(placed.select("a", "value", cell.alias("cell"))), ["a", "value"])
+    by_value = materialize(placed.select("a", "value", cell.alias("cell")))
+    described = lookup(values.drop("values"), by_value, ["a", "value"])
     by_column = described.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("a", "cell"))).alias("cells"))
     return materialize(by_column.select(F.array(*(F.col("cells")[a] for a in range(width))).alias("cells")))
 
@@ -113,7 +115,7 @@ def rank_correlations(df: DataFrame, columns: Sequence[str], stripe_rows: int =
     # Rows that share stripes of both columns are counted by the first, and tie for the second.
     places = F.transform(cells, lambda cell, at: F.when(at < a, cell.stripe).otherwise(cell.ranks[at]).cast("double"))
     striped = own.select(a, "own.stripe", places.alias("places")).where(F.col("stripe") % 2 == 0)
-    within = striped.groupBy("a", "stripe").applyInArrow(_within_stripe, "a int, b int, concordant long, discordant long")
+    within = striped.groupBy("a", "stripe").applyInArrow(_within_stripe, from_arrow_schema(TALLIES))
 
     paired = own.select(a, "own", F.posexplode(cells).alias("b", "other")).where((a < b) & F.isnotnull("other"))
     x, y = F.col("own.ranks")[b].cast("double"), F.col("other.ranks")[a].cast("double")
@@ -122,7 +124,7 @@ def rank_correlations(df: DataFrame, columns: Sequence[str], stripe_rows: int =
     grid = materialize(paired.groupBy(*PAIR, *stripes).agg(*aliased(**sums)))
 
     tallies = _across_stripes(grid, 2 * (n_rows // stripe_rows) + 1).union(within)
-    listed = [(first, second, columns[first], columns[second]) for first, second in combinations(range(len(columns)), 2)]
+    listed = [(i, j, first, second) for (i, first), (j, second) in combinations(enumerate(columns), 2)]
     pairs = local_table(df.sparkSession, listed, "a int, b int, column_a string, column_b string")
     n, concordant, discordant = (F.coalesce(F.sum(name), F.lit(0)) for name in ("n", "concordant", "discordant"))
     measures = aliased(

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.operators.core.joins import lookup
-from lendlens.operators.core.reshape import aliased
 from lendlens.runtime import materialize
 
 BODY, STRAGGLERS = 0, 1
@@ -20,7 +19,7 @@ ANGLE_ROUNDING = 1e-6
 
 
 def _angle_to_centre() -> Column:
-    return F.acos(F.least(F.sum(F.col("weight") * F.col("centre")), F.lit(1.0)))
+    return F.acos(F.least(F.sum(F.col("weight") * F.col("centre")), F.lit(1.0))).alias("angle")
 
 
 def crowd_parts(members: DataFrame, min_cosine: float) -> DataFrame:
@@ -36,8 +35,8 @@ def crowd_parts(members: DataFrame, min_cosine: float) -> DataFrame:
 
     sums = materialize(offered.groupBy("crowd", "term").agg(F.sum("weight").alias("total")))
     lengths = sums.groupBy("crowd").agg(F.sqrt(F.sum(F.col("total") ** 2)).alias("length"))
-    centres = lookup(sums, lengths, ["crowd"]).select("crowd", "term", (F.col("total") / F.col("length")).alias("centre"))
-    angles = materialize(lookup(offered, centres, ["crowd", "term"]).groupBy(own).agg(_angle_to_centre().alias("angle")))
+    centres = lookup(sums, lengths, ["crowd"]).selectExpr("crowd", "term", "total / length AS centre")
+    angles = materialize(lookup(offered, centres, ["crowd", "term"]).groupBy(own).agg(_angle_to_centre()))
 
     usual = F.avg("angle") + STRAGGLING_DEVIATIONS * F.stddev_pop("angle")
     radii = materialize(angles.groupBy("crowd").agg((F.least(usual, F.max("angle")) + ANGLE_ROUNDING).alias("radius")))
@@ -46,7 +45,7 @@ def crowd_parts(members: DataFrame, min_cosine: float) -> DataFrame:
     heaviest = body.groupBy("crowd", "term").agg(F.max("weight").alias("heaviest"))
     profiles = materialize(centres.join(heaviest, ["crowd", "term"], "left").fillna(0.0, ["heaviest"]))
 
-    measures = aliased(angle=_angle_to_centre(), by_weights=F.sum(F.col("weight") * F.col("heaviest")))
+    measures = _angle_to_centre(), F.sum(F.col("weight") * F.col("heaviest")).alias("by_weights")
     asked = lookup(entries.where("is_query"), profiles, ["crowd", "term"], "inner").groupBy(own).agg(*measures)
     by_radius = F.cos(F.greatest(F.col("angle") - F.col("radius"), F.lit(0.0)))
     hopeful = F.least(by_radius, F.col("by_weights")) + ANGLE_ROUNDING >= min_cosine

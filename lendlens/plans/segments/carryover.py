@@ -22,6 +22,9 @@ from lendlens.sources.card_feed import typed_records
 from lendlens.sources.store import Store
 from lendlens.sources.tables import CARD_ACCOUNTS, CARD_FEED, PAY_STATUSES
 
+# Fine segments have many borders, along which a few accounts keep changing sides for hundreds of steps.
+TOLERANCE = 1e-4
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -35,8 +38,8 @@ class Recipe:
 
 
 def _described(portfolio: DataFrame) -> DataFrame:
-    described = with_behaviour(with_features(portfolio)).where(all_present([*BEHAVIOUR, *PAY_STATUSES]))
-    return staged(materialize(described.select(KEY, *BEHAVIOUR)), KEY)
+    described = with_behaviour(with_features(materialize(portfolio)))
+    return staged(described.where(all_present([*BEHAVIOUR, *PAY_STATUSES])).select(KEY, *BEHAVIOUR), KEY)
 
 
 def _carryover_reports(spark: SparkSession, counts: np.ndarray) -> dict[str, DataFrame]:
@@ -63,7 +66,7 @@ def segment_name_carryover(
     scaler = Scaler.fit(old, BEHAVIOUR)
 
     def segment(rows: DataFrame, name: str) -> tuple[Clustering, DataFrame]:
-        clustering = kmeans(scaler.transform(rows), KEY, scaler.outputs, segments, seed=seed)
+        clustering = kmeans(scaler.transform(rows), KEY, scaler.outputs, segments, seed=seed, tolerance=TOLERANCE)
         if len(clustering.centres) < segments:
             raise NotEnoughData(f"There are too few distinct accounts for {segments} segments.")
         return clustering, scaler.transform(rows).select(KEY, clustering.cluster().alias(name))

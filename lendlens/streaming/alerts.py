@@ -61,7 +61,7 @@ def stream_closed_day_alerts(spark: SparkSession, data_dir: str, out: str | None
     left_out = first_arrivals(decisions.where(~timely), KEY, "logged_at", LATENESS).select(log.columns)
     sizes, _ = together(
         lambda: write_batches(days, store, lambda new: {"closed_days": _with_alerts(new, baseline)}, stateful=True),
-        lambda: write_batches(left_out, store, lambda new: {"untimely": new}, stateful=True, progress="untimely_progress"),
+        lambda: write_batches(left_out, store, lambda new: {"untimely": new}, stateful=True, progress="late_progress"),
     )
     store.write_all(
         untimely_count=store.read_all("untimely", f"{KEY} bigint").agg(F.count("*").alias("n")),

@@ -1,5 +1,6 @@
 WITH scored AS (
-    SELECT DISTINCT *, (champion_pd >= 0.26)::INT AS declined FROM credit_decisions WHERE champion_pd BETWEEN 0 AND 1
+    SELECT DISTINCT *, (champion_pd >= 0.26)::INT AS declined FROM credit_decisions
+    WHERE isfinite(champion_pd) AND champion_pd BETWEEN 0 AND 1
 ), timely AS (
     SELECT * FROM scored WHERE logged_at >= decided_at AND logged_at < decided_at + INTERVAL 48 HOUR
 ), days AS (
