@@ -1,4 +1,5 @@
 import os
+from contextlib import closing
 from pathlib import Path
 
 import pytest
@@ -6,6 +7,7 @@ import pytest
 from lendlens.session import local_session
 from lendlens.sources.store import Store
 from tests import made_up
+from tests.large_runs import LargeRuns
 from tests.support import Runs
 
 
@@ -46,6 +48,24 @@ def run_jobs(spark, data_dir, tmp_path_factory):
     return lambda *names, on=data_dir: Runs(spark, names, on, tmp_path_factory.mktemp("runs"))
 
 
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda item: "large_runs" in item.fixturenames)
+
+
+@pytest.fixture(scope="session")
+def large_runs(sample_dir, tmp_path_factory):
+    names = "model_tournament", "calibrated_default_model", "exposure_regression_study"
+    with closing(LargeRuns(names, str(Path(sample_dir).with_name("sf0.1")), tmp_path_factory.mktemp("large"))) as runs:
+        yield runs
+
+
+@pytest.fixture(scope="session", autouse=True)
+def head_start(request):
+    """The large runs start before the first test, and the tests that wait for them come last."""
+    if "TEST_DATA_DIR" in os.environ and any("large_runs" in item.fixturenames for item in request.session.items):
+        request.getfixturevalue("large_runs")
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "out"))

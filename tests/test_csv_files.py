@@ -16,7 +16,7 @@ from lendlens.datasets.loading import load_csv
 from lendlens.sources.delimited import open_after, read_csv
 from tests.support import settings
 
-PIECES = ['"', '""', ",", "\n", "\r", "\r\n", "\n\n", " ", "\t", "\\", "#", "'", "a", "żó", "😞", " ", "NA", "\x00"]
+PIECES = ['"', '""', ",", "\n", "\r", "\r\n", "\n\n", " ", "\t", "\\", "#", "'", "żó", "😞", "\u2028", "NA", "\x00"]
 
 
 def cells_of(files):
@@ -51,7 +51,8 @@ def test_ragged_records_blank_lines_and_stray_quotes(spark, tmp_path):
     (tmp_path / "b.csv").write_text("y,z\n")
     files = read_csv(spark, str(tmp_path))
     assert files.headers == ["x", "y", "x_3", "_4", "z"]
-    assert [",".join(row) for row in cells_of(files)] == ["1,2,3,4,", '5" disk,1,2,3,', "no,line,end,here,", "short,,,,"]
+    joined = [",".join(row) for row in cells_of(files)]
+    assert joined == ["1,2,3,4,", '5" disk,1,2,3,', "no,line,end,here,", "short,,,,"]
     assert [row[1:] for row in sorted(files.report().collect())] == [(4, 1, ["z"]), (0, 0, ["x", "x_3", "_4"])]
 
 
@@ -68,7 +69,9 @@ def test_loading_finds_one_lossless_type_across_files(spark, store, tmp_path):
         "id,ref,rate,zip,note,at,day,mixed,Source_File\n"
         f"{2**63 - 1},1,2,007,NA,2024-03-10T02:30:00.000001,2024-02-29,0.5,\n"
     )
-    (folder / "b.csv").write_text(f'at,note,zip,rate,ref,id,mixed\n2024-01-01 01:00:00+02," a\n",12,1e-3,{10**30},-4,{10**17 + 1}\n')
+    (folder / "b.csv").write_text(
+        f'at,note,zip,rate,ref,id,mixed\n2024-01-01 01:00:00+02," a\n",12,1e-3,{10**30},-4,{10**17 + 1}\n'
+    )
     table = load_csv(spark, str(folder), store.root)
     early, late = datetime(2024, 3, 10, 2, 30, 0, 1), datetime(2023, 12, 31, 23)
     assert sorted(map(tuple, table.collect())) == [

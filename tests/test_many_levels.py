@@ -35,7 +35,8 @@ def test_relays_deliver_and_add_up_what_a_dense_product_would(spark, monkeypatch
     monkeypatch.setattr(sparse, "PARTNERS", 2)
     dense = np.random.default_rng(1).poisson(0.05, (30, 300))
     rows = [(at % 6, np.repeat(np.arange(300), counts).astype(str).tolist()) for at, counts in enumerate(dense)]
-    with sparse.term_matrix(spark.createDataFrame(rows, "part int, terms array<string>").repartition(7, "part"), 1) as matrix:
+    dealt = spark.createDataFrame(rows, "part int, terms array<string>").repartition(7, "part")
+    with sparse.term_matrix(dealt, 1) as matrix:
         (n_rows, n_terms), shards = matrix.step(
             lambda shard: (np.array([shard["terms"].tolist()], float), np.array(len(shard["terms"]))),
             lambda block, values, n_terms: (
@@ -44,9 +45,9 @@ def test_relays_deliver_and_add_up_what_a_dense_product_would(spark, monkeypatch
             ),
             lambda _, totals, __: ({"totals": totals[0]}, 1),
         )
-        found = {int(term): total for term, total in matrix.terms(lambda shard: [shard["totals"]], "t double").collect()}
+        found = dict(matrix.terms(lambda shard: [shard["totals"]], "total double").collect())
     expected = dense.T @ dense @ np.arange(300)
-    assert found == {term: expected[term] for term in np.flatnonzero(dense.any(axis=0))}
+    assert found == {str(term): expected[term] for term in np.flatnonzero(dense.any(axis=0))}
     assert (n_rows, n_terms) == pytest.approx((30, len(found))) and (shards >= 4) == (values_per_shard == 60)
 
 

@@ -55,11 +55,18 @@ def test_clumps_that_know_only_themselves_are_joined_by_the_radius(spark, metric
 
 
 def test_a_crowd_within_one_radius_gives_about_one_edge_per_site(spark):
-    sites = pd.DataFrame(np.random.default_rng(3).uniform(0, 0.1, (3_000, 2)), columns=["x", "y"]).reset_index(names="group")
+    positions = np.random.default_rng(3).uniform(0, 0.1, (3_000, 2))
+    sites = pd.DataFrame(positions, columns=["x", "y"]).reset_index(names="group")
     edges = frame(linked_groups(spark.createDataFrame(sites), euclidean(["x", "y"]), 1.0))
     assert len(edges) < 10 * len(sites) and set(edges.src) | set(edges.dst) == set(sites.group)
 
 
+def test_too_few_rows_are_all_noise_and_incomplete_ones_take_no_part(spark):
+    rows = spark.createDataFrame([(1, 0.0), (2, 0.0), (3, None)], "id long, x double")
+    found = Neighbourhoods.of(rows, "id", euclidean(["x"]), 3).clusters(1.0)
+    assert sorted(found.collect()) == [(1, None, "noise", -1), (2, None, "noise", -1)]
+
+
 def test_a_radius_is_strictly_above_its_knee():
     assert [next_multiple(knee, 0.01) for knee in (0.0, 0.29, 0.2899999, 1.004)] == [0.01, 0.3, 0.29, 1.01]
 
@@ -76,7 +83,7 @@ def test_six_behaviour_features_cluster_as_all_pairs_would(runs, data_dir):
 
     noise = found[found.kind == "noise"]
     assert sorted(runs.report("behaviour_density_outliers", "shortlist").account_id) == sorted(noise.index)
-    profiles = runs.report("behaviour_density_outliers", "cluster_profiles").fillna({"cluster_id": -2}).set_index("cluster_id")
+    profiles = runs.report("behaviour_density_outliers", "cluster_profiles").fillna(-2).set_index("cluster_id")
     assert profiles.default_rate[[-1, -2]].tolist() == pytest.approx([noise.defaulted.mean(), found.defaulted.mean()])
 
 
@@ -113,7 +120,7 @@ def test_twenty_segments_keep_as_many_numbers_as_they_can(runs, data_dir):
         assert brute_force.inertia(z, segments) <= 1.05 * brute_force.inertia(z, brute_force.kmeans(z, 20))
     assert found.old_segment.value_counts().sort_index().is_monotonic_decreasing
 
-    counts = pd.crosstab(found.old_segment, found.new_segment).reindex(range(20), columns=range(20), fill_value=0).to_numpy()
+    counts = np.histogram2d(found.old_segment, found.new_segment, np.arange(21))[0]
     assert not can_be_improved(counts)
     overall = runs.report("segment_name_carryover", "kept_shares").query("old_segment.isna()")
     assert overall.share.item() == pytest.approx(counts.trace() / counts.sum())

@@ -1,7 +1,6 @@
 """The tree, ensemble and network jobs: held-out accuracy, and the identities that their outputs must obey."""
 
 import math
-from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -11,7 +10,6 @@ import pytest
 from numpy.testing import assert_allclose
 
 from lendlens.operators.models.network import Network
-from lendlens.operators.models.trees import BoostedTrees
 from lendlens.plans.cards.explanations import UTILISATION_GRID
 from lendlens.plans.cards.features import SCORING_FEATURES
 from lendlens.sources.tables import CARD_ACCOUNTS, CARD_VALUES
@@ -20,18 +18,6 @@ from tests.brute_force import auc
 from tests.support import frame, query, write_table
 
 
-@pytest.fixture(scope="module", autouse=True)
-def short_boosting():
-    """Every tree costs several Spark jobs and these jobs fit forty boosters, so each gets 15 rounds here.
-
-    The full 100 rounds are tested on the large portfolio.
-    """
-    fit = BoostedTrees.fit
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(BoostedTrees, "fit", lambda self, rows: fit(replace(self, trees=min(self.trees, 15)), rows))
-        yield
-
-
 @pytest.fixture(scope="module")
 def runs(run_jobs):
     return run_jobs(
@@ -107,6 +93,10 @@ def test_variants_share_the_tournaments_test_set(runs):
     assert variants.shape == (6, 2) and (variants > 0.65).all(axis=None)
     assert_allclose(variants.engineered[["logistic", "tree"]], tested[["logistic", "tree"]])
     assert (variants.loc["boosted"] > variants.loc["hasty"]).all()
+    plain, raw = (own.set_index("model").sort_index() for _, own in runs["tournament_variants"].groupby("features"))
+    folds = runs.report("model_tournament", "fold_summary").set_index("model")
+    assert_allclose(*(own.loc[["logistic", "tree"], ["mean_auc", "sd_auc"]] for own in (plain, folds)))
+    assert (raw.beats_spread == (raw.mean_auc - plain.mean_auc > plain.sd_auc)).all() and not plain.beats_spread.any()
 
 
 def test_nested_search_scores_every_training_account_once_per_repeat(runs, cards, useful):
