@@ -56,7 +56,9 @@ def test_ragged_records_blank_lines_and_stray_quotes(spark, tmp_path):
     assert [row[1:] for row in sorted(files.report().collect())] == [(4, 1, ["z"]), (0, 0, ["x", "x_3", "_4"])]
 
 
-@pytest.mark.parametrize(("text", "complaint"), [('a,b\n1,"never closed\n2,3\n', "within a quoted"), ("\n", "header")])
+@pytest.mark.parametrize(
+    ("text", "complaint"), [('a,b\n1,"never closed\n2,3\n', "quoted cell"), ("\n", "header"), ("a\r1\r", "CR alone")]
+)
 def test_a_file_that_is_no_table_is_refused(spark, tmp_path, text, complaint):
     (tmp_path / "broken.csv").write_text(text)
     with pytest.raises(ValueError, match=complaint):
