@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lendlens.llm.columns import WORD, document_key, let, one_to, unpacked
 from lendlens.llm.line_chunks import removable_chunks
 from lendlens.llm.staging import stage
-from lendlens.operators.core.joins import lookup
+from lendlens.operators.core.joins import lookup, salted_join
 
 
 def _shingles(text: str, width: int) -> Column:
@@ -44,7 +44,7 @@ def mark_remnants(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     involved = stage(pairs.select(F.explode(F.array("key", "original")).alias("key")).distinct())
     sets = lookup(keyed, involved, ["key"], "inner").select("key", _shingles("text", shingle_words).alias("own"))
     sets = stage(sets.dropDuplicates(["key"]))
-    compared = lookup(pairs.join(sets, "key"), sets.toDF("original", "other"), ["original"], "inner")
+    compared = salted_join(pairs.join(sets, "key"), sets.toDF("original", "other"), ["original"], "inner")
     overlap = F.size(F.array_intersect("own", "other")).cast("long")
     alike = (100 + percent) * overlap >= percent * (F.size("own").cast("long") + F.size("other"))
     marks = stage(compared.where(alike).select("key", F.lit(True).alias("mark")))
