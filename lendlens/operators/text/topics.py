@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from lendlens.errors import NotConverged, NotEnoughData
 from lendlens.functions.numeric import translate
 from lendlens.functions.randomness import SEED
+from lendlens.operators.core.entries import Part, by_row, by_term
 from lendlens.operators.core.reshape import aliased
-from lendlens.operators.core.sparse import NOTHING, Message, Part, TermMatrix, by_row, by_term, send_nothing
+from lendlens.operators.core.sparse import NOTHING, Message, TermMatrix, send_nothing
 from lendlens.operators.text.corpus import Corpus
 from lendlens.operators.text.matrix import document_matrix, smoothed_idf, term_noise, unit_weights
 

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
-from lendlens.operators.core import joins, sparse
+from lendlens.operators.core import entries, joins, sparse
 from lendlens.operators.models.base import Examples
 from lendlens.operators.models.levels import SparseLogistic
 from lendlens.sources.store import Store
@@ -40,7 +40,7 @@ def test_relays_deliver_and_add_up_what_a_dense_product_would(spark, monkeypatch
         (n_rows, n_terms), shards = matrix.step(
             lambda shard: (np.array([shard["terms"].tolist()], float), np.array(len(shard["terms"]))),
             lambda block, values, n_terms: (
-                sparse.by_term(block, block["count"], sparse.by_row(block, block["count"], values)),
+                entries.by_term(block, block["count"], entries.by_row(block, block["count"], values)),
                 block["size"] * np.array([1, n_terms / 30]),
             ),
             lambda _, totals, __: ({"totals": totals[0]}, 1),
