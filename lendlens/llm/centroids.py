@@ -125,7 +125,7 @@ def fit_centroids(embeddings: DataFrame, dims: int, k: int, rounds: int, scale:
     Vectors that are null, do not have ``dims`` components, or hold a null or non-finite one take no part. Repeated
     rows all count. Null ids come last among the starts, and equal ids are ordered by their vectors. Fewer than ``k``
     vectors give that many centroids, and an empty table gives none. Other columns are ignored. A vector that is
-    too large for exact integers at this scale is an error.
+    2^30 steps long or more at this scale is an error, since its distances might not fit a long.
     """
     vectors = _usable(embeddings, dims)
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from lendlens.llm.vectors import is_finite, quantised
+from lendlens.llm.vectors import LARGEST_SQUARE, is_finite, quantised
 from lendlens.llm.vertical_scan import ColumnBlock
 from lendlens.operators.core.ordering import top_per_group
 from lendlens.operators.core.reshape import aliased
@@ -41,8 +41,9 @@ def _scan(anchors: pa.Table, stored: pa.Table, matches: Callable, k: int, scale:
         return HITS.empty_table()
     [packed] = stored.to_pylist()
     ids, labels = (np.frombuffer(packed[name], np.int64) for name in ("ids", "labels"))
-    block = ColumnBlock.of(np.frombuffer(packed["columns"], packed["kind"]).reshape(packed["dims"], len(ids)).T)
     queries, asked = quantised(anchors["embedding"], scale), anchors.select(["vec_id", "label", "windows"]).to_pylist()
+    columns = np.frombuffer(packed["columns"], packed["kind"]).reshape(packed["dims"], len(ids))
+    block = ColumnBlock.of(columns.T, queries)
     hits = [
         block.best_within(query, matches(labels, own["label"]) & (ids != own["vec_id"]), np.array(own["windows"]), k)
         for query, own in zip(queries, asked)
@@ -99,8 +100,8 @@ def mine_hard_negatives(
 
     Rows with a null id, label or vector, or with a null or non-finite component, take no part. Vectors may have any
     length, but meet only those of their own; empty ones all score 0. Repeated rows all count, on both sides. An
-    empty table gives no rows, and other columns are ignored. A vector that is too large for exact integers at this
-    scale is an error.
+    empty table gives no rows, and other columns are ignored. A vector that is 2^30 steps long or more at this
+    scale is an error, since its scores might not fit a long.
     """
     named = embeddings.dropna(subset=["vec_id", "label"]).where(is_finite(F.col("embedding")))
     roles = aliased(vec_id=F.col("vec_id").cast("long"), label=F.xxhash64("label"), is_anchor=is_anchor)
@@ -115,14 +116,14 @@ def mine_hard_negatives(
     packed = materialize(dealt.applyInArrow(lambda own: _packed(own, scale), PACKED))
     tiles, anchors = _Tiles(packed, blocks, groups, scale), rows.where("is_anchor")
 
-    everything = F.array(F.array(F.lit(-math.inf), F.lit(math.inf)))
+    everything = F.array(F.array(F.lit(-2 * LARGEST_SQUARE), F.lit(2 * LARGEST_SQUARE)))
     best = tiles.search(anchors.withColumn("windows", everything), np.equal, positives)
     listed = F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("positives")
     anchors = materialize(anchors.join(best.groupBy(F.col("anchor").alias("row")).agg(listed), "row"))
 
     def window(positive: Column) -> Column:
         floor = F.ceil(positive.score.cast("decimal(20, 0)") * min_percent / 100)
-        return F.array(floor, positive.score).cast("array<double>")
+        return F.array(floor, positive.score).cast("array<long>")
 
     hard = tiles.search(anchors.withColumn("windows", F.transform("positives", window)), np.not_equal, negatives)
     owners = anchors.select(*aliased(anchor=F.col("row"), anchor_id=F.col("vec_id")), "positives")

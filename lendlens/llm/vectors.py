@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from lendlens.functions.numeric import holds
 from lendlens.llm.arrays import whole
 
-# Below this squared length, inner products and squared distances are exact in doubles as well as in longs.
-LARGEST_SQUARE = 2**51
+# Below this squared length, all inner products and squared distances fit a long.
+LARGEST_SQUARE = 2**60
 
 
 def is_finite(vector: Column) -> Column:

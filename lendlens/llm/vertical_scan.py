@@ -6,6 +6,7 @@ and rows that can no longer make it are struck from the candidates before the ne
 """
 
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -13,6 +14,8 @@ import numpy as np
 DIMS_PER_STEP = 8
 # While more than this share of the rows are candidates, reading whole columns is cheaper than picking from them.
 DENSE_SHARE = 0.2
+# The types for scores, fastest first, each with a size up to which its integers are exact.
+EXACT_BELOW = {np.float64: 2**52, np.int64: 2**62}
 
 
 class Hits(NamedTuple):
@@ -24,23 +27,25 @@ class Hits(NamedTuple):
     read: int
 
 
-def _remaining(contributions: np.ndarray) -> np.ndarray:
+def _remaining(contributions: np.ndarray) -> list[int]:
     """For each number of dimensions read, the sum over the others."""
-    return np.append(np.cumsum(contributions[::-1])[::-1], 0)
+    return list(accumulate(contributions[::-1].tolist(), initial=0))[::-1]
 
 
 @dataclass(frozen=True)
 class ColumnBlock:
-    """Integer vectors by dimension, held as doubles in which all their inner products are exact."""
+    """Integer vectors by dimension, held in a type in which their inner products with the queries are exact."""
 
     columns: np.ndarray
     least: np.ndarray
     greatest: np.ndarray
 
     @classmethod
-    def of(cls, rows: np.ndarray) -> Self:
-        columns = np.ascontiguousarray(rows.T, np.float64)
-        return cls(columns, columns.min(axis=1), columns.max(axis=1))
+    def of(cls, rows: np.ndarray, queries: np.ndarray) -> Self:
+        # No part of an inner product exceeds the product of the two lengths.
+        largest = np.prod([np.linalg.norm(side, axis=-1).max(initial=1) for side in (rows, queries)])
+        kind = next(kind for kind, limit in EXACT_BELOW.items() if largest < limit)
+        return cls(np.ascontiguousarray(rows.T, kind), rows.min(axis=0), rows.max(axis=0))
 
     def best_within(self, query: np.ndarray, eligible: np.ndarray, windows: np.ndarray, k: int) -> Hits:
         """For each window ``(floor, ceiling)``, the ``k`` eligible rows with the highest inner product inside it.
@@ -49,13 +54,13 @@ class ColumnBlock:
         score that the worst of them can get.
         """
         order = np.argsort(-np.abs(query), kind="stable")
-        weights = query[order].astype(np.float64)
-        extremes = weights * self.least[order], weights * self.greatest[order]
+        weights = query[order].astype(self.columns.dtype)
+        extremes = (query * self.least)[order], (query * self.greatest)[order]
         at_least, at_most = _remaining(np.minimum(*extremes)), _remaining(np.maximum(*extremes))
-        floors, ceilings = windows.T.astype(np.float64)
+        floors, ceilings = windows.T.tolist()
 
         rows = np.flatnonzero(eligible)
-        scores, read = np.zeros(len(rows)), 0
+        scores, read = np.zeros(len(rows), self.columns.dtype), 0
         for start in range(0, len(order), DIMS_PER_STEP):
             end = min(start + DIMS_PER_STEP, len(order))
             if len(rows) > DENSE_SHARE * len(eligible):
@@ -68,11 +73,12 @@ class ColumnBlock:
             for window, ceiling in enumerate(ceilings):
                 sure = scores[(scores >= floors[window] - at_least[end]) & (scores <= ceiling - at_most[end])]
                 if len(sure) >= k:
-                    floors[window] = np.partition(sure, -k)[-k] + at_least[end]
+                    floors[window] = int(np.partition(sure, -k)[-k]) + at_least[end]
                 bitmap |= (scores >= floors[window] - at_most[end]) & (scores <= ceiling - at_least[end])
             rows, scores = rows[bitmap], scores[bitmap]
 
         ranking = np.argsort(-scores, kind="stable")
-        inside = (scores[ranking] >= floors[:, None]) & (scores[ranking] <= ceilings[:, None])
+        rows, scores = rows[ranking], scores[ranking].astype(np.int64)
+        inside = np.array([(scores >= floor) & (scores <= ceiling) for floor, ceiling in zip(floors, ceilings)])
         window, place = np.nonzero(inside & (inside.cumsum(axis=1) <= k))
-        return Hits(window, rows[ranking[place]], scores[ranking[place]].astype(np.int64), read)
+        return Hits(window, rows[place], scores[place], read)

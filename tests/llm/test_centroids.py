@@ -33,7 +33,7 @@ def plain_clusters(rows, dims, k, rounds):
 @given(
     arrays(np.int64, st.tuples(st.integers(13, 30), st.integers(1, 5)), elements=st.integers(-3, 3)),
     st.integers(1, 12),
-    st.sampled_from([0, 10**7]),
+    st.sampled_from([0, 10**7, 4 * 10**8]),
 )
 def test_the_search_equals_measuring_every_centroid_even_among_ties(points, k, offset):
     rows, centroids = points[k:] + offset, points[:k] + offset
@@ -82,6 +82,14 @@ def test_few_vectors_give_few_centroids_and_none_give_no_rows(spark):
     assert nothing.assign(two).collect() == nothing.table(spark).collect() == []
 
 
+def test_one_far_outlier_is_clustered_exactly(spark):
+    rows = numbered([*np.random.default_rng(3).normal(size=(30, 2)).tolist(), [9e6 + 1 / 64, -5e6]])
+    model = fit_centroids(embeddings(spark, rows), dims=2, k=1, rounds=2)
+    expected = plain_clusters(rows, dims=2, k=1, rounds=2)[1]
+    assert sorted(map(tuple, model.assign(embeddings(spark, rows)).collect())) == expected
+    assert model.inertias == [sum(distance for *_, distance in expected)] and model.inertias[0] > 2**53
+
+
 def test_a_vector_beyond_exact_integers_is_refused(spark):
     with pytest.raises(OverflowError):
         fit_centroids(embeddings(spark, numbered([[1e30]])), dims=1, k=1, rounds=1)

@@ -36,13 +36,13 @@ def test_the_scan_equals_scoring_every_row(vectors, windows, k):
         for number, (floor, ceiling) in enumerate(windows)
         for hit in [(number, row, -low) for low, row in ranking if eligible[row] and floor <= -low <= ceiling][:k]
     ]
-    assert list(zip(*ColumnBlock.of(rows).best_within(query, eligible, windows, k)[:3])) == expected
+    assert list(zip(*ColumnBlock.of(rows, query).best_within(query, eligible, windows, k)[:3])) == expected
 
 
 def test_a_peaked_query_leaves_most_values_unread():
     draw = np.random.default_rng(3)
     rows, query = draw.integers(0, 100, (5_000, 64)), draw.permutation((1_000 * 0.6 ** np.arange(64)).astype(int))
-    hits = ColumnBlock.of(rows).best_within(query, np.ones(5_000, bool), np.array([[-np.inf, np.inf]]), 5)
+    hits = ColumnBlock.of(rows, query).best_within(query, np.ones(5_000, bool), np.array([[-np.inf, np.inf]]), 5)
     assert hits.score.tolist() == sorted(rows @ query)[:-6:-1] and hits.read < 0.15 * rows.size
 
 
@@ -67,5 +67,13 @@ def test_both_ends_of_the_window_count(spark):
     assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 3, 100, 100, 1), (0, 1, 2, 4, 100, 80, 1)]
 
 
+@pytest.mark.parametrize("size", [2**11, 2**13, 2**29])
+def test_scores_of_long_vectors_are_exact_to_the_last_digit(spark, size):
+    small = np.random.default_rng(5).integers(-3, 4, (60, 11)) / 256
+    rows = [(at, [(size + 1) / 256, *own], at % 3) for at, own in enumerate(small.tolist())]
+    found = mine_hard_negatives(embeddings(spark, rows), F.col("vec_id") % 10 == 0)
+    assert sorted(map(tuple, found.collect())) == plain_negatives(rows, every=10) != []
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert mine_hard_negatives(embeddings(spark, []), F.lit(True)).collect() == []
