@@ -6,6 +6,7 @@ and rows that can no longer make it are struck from the candidates before the ne
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple, Self
 
@@ -15,7 +16,7 @@ DIMS_PER_STEP = 8
 # While more than this share of the rows are candidates, reading whole columns is cheaper than picking from them.
 DENSE_SHARE = 0.2
 # The types for scores, fastest first, each with a size up to which its integers are exact.
-EXACT_BELOW = {np.float64: 2**52, np.int64: 2**62}
+EXACT_BELOW = {np.float32: 2**23, np.float64: 2**52, np.int64: 2**62}
 
 
 class Hits(NamedTuple):
@@ -32,6 +33,17 @@ def _remaining(contributions: np.ndarray) -> list[int]:
     return list(accumulate(contributions[::-1].tolist(), initial=0))[::-1]
 
 
+def _within_any(scores: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
+    """The bitmap of the scores in any of the ``spans``. Spans that overlap, as most do, are tested as one."""
+    joined = []
+    for low, high in sorted(spans):
+        if joined and low <= joined[-1][1]:
+            joined[-1][1] = max(high, joined[-1][1])
+        else:
+            joined.append([low, high])
+    return reduce(np.logical_or, ((scores >= low) & (scores <= high) for low, high in joined))
+
+
 @dataclass(frozen=True)
 class ColumnBlock:
     """Integer vectors by dimension, held in a type in which their inner products with the queries are exact."""
@@ -69,13 +81,13 @@ class ColumnBlock:
                 scores += weights[start:end] @ self.columns[np.ix_(order[start:end], rows)]
             read += len(rows) * (end - start)
 
-            bitmap = np.zeros(len(rows), bool)
             for window, ceiling in enumerate(ceilings):
-                sure = scores[(scores >= floors[window] - at_least[end]) & (scores <= ceiling - at_most[end])]
-                if len(sure) >= k:
+                low, high = floors[window] - at_least[end], ceiling - at_most[end]
+                if low <= high and len(sure := scores[(scores >= low) & (scores <= high)]) >= k:
                     floors[window] = int(np.partition(sure, -k)[-k]) + at_least[end]
-                bitmap |= (scores >= floors[window] - at_most[end]) & (scores <= ceiling - at_least[end])
-            rows, scores = rows[bitmap], scores[bitmap]
+            hopeful = [(floor - at_most[end], ceiling - at_least[end]) for floor, ceiling in zip(floors, ceilings)]
+            if not (bitmap := _within_any(scores, hopeful)).all():
+                rows, scores = rows[bitmap], scores[bitmap]
 
         ranking = np.argsort(-scores, kind="stable")
         rows, scores = rows[ranking], scores[ranking].astype(np.int64)
