@@ -11,7 +11,8 @@ from lendlens.functions.randomness import SEED
 from lendlens.functions.vectors import expit, rowwise
 from lendlens.operators.core.blocks import as_matrix
 from lendlens.operators.core.sampling import sample_rows
-from lendlens.operators.models.base import Examples, MllibModel
+from lendlens.operators.models.base import Examples
+from lendlens.operators.models.boosting import BoostedModel
 from lendlens.operators.models.trees import leaves
 from lendlens.runtime import widened
 
@@ -60,14 +61,14 @@ class ShapleyExplainer:
     interactions of two features would cause. The values of a row sum exactly to its score less ``base``.
     """
 
-    model: MllibModel
+    model: BoostedModel
     background: np.ndarray
     base: float
     order_pairs: int = 8
     seed: int = SEED
 
     @classmethod
-    def fit(cls, examples: Examples, model: MllibModel, background_rows: int = 128, seed: int = SEED) -> Self:
+    def fit(cls, examples: Examples, model: BoostedModel, background_rows: int = 128, seed: int = SEED) -> Self:
         """Draw the background evenly across the scores of a random pool, so that its mean is typical."""
         pool = sample_rows(examples.rows, examples.key, BACKGROUND_POOL, seed)
         scored = as_matrix(model.score(pool, "pd").select(*model.features, "pd").toArrow())
@@ -85,7 +86,7 @@ class ShapleyExplainer:
             for cut in leaf.path:
                 (lower if cut.above else upper)[row, features.index(cut.feature)] = cut.threshold
         boxes, box_of_leaf = np.unique(np.hstack([lower, upper]), axis=0, return_inverse=True)
-        # MLlib's boosted trees sum to half the log-odds.
+        # Boosted trees sum to half the log-odds.
         return *np.hsplit(boxes, 2), np.bincount(box_of_leaf, [2 * leaf.value for leaf in found])
 
     def explain(self, df: DataFrame, key: str) -> DataFrame:
