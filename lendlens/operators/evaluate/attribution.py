@@ -3,11 +3,13 @@
 A walk starts at a background row and reveals the explained row's features one at a time, crediting each with the
 change in score. The rows on the way are never stored: they are generated, scored by ``Model.score`` and summed within
 one stage. A feature in which the two rows agree takes no step, and the scores at both ends are known beforehand.
+A model that offers ``on_matrices`` takes the same walks on NumPy batches, where a step costs no row of a table.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import permutations
 from typing import Self
 
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 
 from lendlens.errors import NotEnoughData
 from lendlens.functions.randomness import SEED
+from lendlens.functions.vectors import rowwise
+from lendlens.operators.core.blocks import as_matrix
 from lendlens.operators.core.ordering import top_rows
 from lendlens.operators.core.reshape import aliased, fan_out
 from lendlens.operators.core.sampling import sample_rows
@@ -36,6 +40,27 @@ def reveal_orders(features: int, background_rows: int, orders_per_row: int, seed
     return np.hstack([drawn, drawn[:, ::-1]]).reshape(-1, features)[:walks].reshape(background_rows, -1, features)
 
 
+def _mean_gains(
+    rows: np.ndarray, score: Callable[[np.ndarray], np.ndarray], background: np.ndarray, orders: np.ndarray
+) -> np.ndarray:
+    """Each row's attributions. The ``rows`` and the ``background`` have their scores in a last column."""
+    own, ends = np.ascontiguousarray(rows[:, :-1].T), rows[:, -1].copy()
+    gains = np.zeros(own.shape)
+    for hidden, order in zip(np.repeat(background, orders.shape[1], axis=0), np.concatenate(orders)):
+        mixed, previous = np.tile(hidden[:-1], (len(rows), 1)), hidden[-1]
+        differs = own != hidden[:-1, None]
+        remaining = differs.sum(axis=0)
+        for feature in order:
+            mixed[:, feature] = own[feature]
+            remaining -= differs[feature]
+            current = np.where(differs[feature], ends, previous)
+            between = np.flatnonzero(differs[feature] & (remaining > 0))
+            current[between] = score(mixed.take(between, axis=0))
+            gains[feature] += current - previous
+            previous = current
+    return gains.T / math.prod(orders.shape[:2])
+
+
 @dataclass(frozen=True)
 class ScoreExplainer:
     """A model of any kind with a ``background`` of scored rows, whose mean score is the ``base``.
@@ -101,19 +126,35 @@ class ScoreExplainer:
         ends = fan_out(walks, [first, last], [self.key, "_pd"])
         return self.model.score(mixtures, "_score").select(ends.columns).union(ends)
 
-    def explain(self, df: DataFrame) -> DataFrame:
-        """Per row and ``feature``: the score ``pd``, the ``base``, the ``attribution`` and ``in_background``."""
-        members = [key for (key,) in self.background.select(self.key).collect()]
-        scored = self.model.score(widened(df.select(self.key, *self.features), self.key), "_pd")
+    def _gains_from_tables(self, scored: DataFrame, background_rows: int) -> DataFrame:
         rows = materialize(scored.select(self.key, "_pd", F.struct(*self.features).alias("_own")))
-        walks, n_walks = self._walks(rows, len(members))
+        walks, n_walks = self._walks(rows, background_rows)
 
         def mean_gain(place: int) -> Column:
             sign = F.when(F.col("_last") == place, 1).when(F.col("_next") == place, -1).otherwise(0)
             return F.sum(sign * F.col("_score")) / n_walks
 
         gains = F.array(*map(mean_gain, range(len(self.features)))).alias("_gains")
-        explained = self._scores_on_the_way(walks).groupBy(self.key, "_pd").agg(gains)
+        return self._scores_on_the_way(walks).groupBy(self.key, "_pd").agg(gains)
+
+    def _gains_from_matrices(self, scored: DataFrame, inputs: Sequence[Column], score: Callable) -> DataFrame:
+        hidden = self.background.orderBy("_slot").select("_hidden.*", "_score")
+        background = as_matrix(hidden.select(*inputs, "_score").toArrow())
+        orders = reveal_orders(len(self.features), len(background), self.orders_per_row, self.seed)
+        walk = partial(_mean_gains, score=score, background=background, orders=orders)
+        walked = scored.select(self.key, "_pd", rowwise(walk, [*inputs, "_pd"], "array<double>").alias("_gains"))
+        gains = F.array(*(F.sum(F.col("_gains")[place]) for place in range(len(inputs)))).alias("_gains")
+        return walked.groupBy(self.key, "_pd").agg(gains)
+
+    def explain(self, df: DataFrame) -> DataFrame:
+        """Per row and ``feature``: the score ``pd``, the ``base``, the ``attribution`` and ``in_background``."""
+        members = [key for (key,) in self.background.select(self.key).collect()]
+        scored = self.model.score(widened(df.select(self.key, *self.features), self.key), "_pd")
+        inputs, score = self.model.on_matrices() if hasattr(self.model, "on_matrices") else ({}, None)
+        if list(inputs) == list(self.features):
+            explained = self._gains_from_matrices(scored, list(inputs.values()), score)
+        else:
+            explained = self._gains_from_tables(scored, len(members))
         pairs = F.explode(F.map_from_arrays(F.lit(list(self.features)), "_gains")).alias("feature", "attribution")
         shared = aliased(pd=F.col("_pd"), base=F.lit(self.base), in_background=F.col(self.key).isin(members))
         return explained.select(self.key, *shared, pairs)
