@@ -149,3 +149,17 @@ def test_a_delivery_is_scored_by_header_with_the_saved_model(spark, store, tmp_p
     gaps = frame(store.read("feature_gaps")).set_index("feature")
     assert gaps.loc["debt"].tolist() == pytest.approx([0.5, 0, history.debt.isna().mean(), 0])
     assert gaps.unseen_share["shop"] == pytest.approx(unseen["shop"].mean()) and unseen["town"].any()
+
+
+def test_wide_rows_are_dealt_into_more_blocks(spark, monkeypatch):
+    blocks = []
+
+    def watched(rows, values_per_term):
+        blocks.append(rows.rdd.getNumPartitions())
+        return sparse.term_matrix(rows, values_per_term)
+
+    monkeypatch.setattr("lendlens.operators.models.levels.NUMBERS_PER_BLOCK", 100)
+    monkeypatch.setattr("lendlens.operators.models.levels.term_matrix", watched)
+    rows = spark.range(100).selectExpr("id", "id % 7 AS x", "id % 5 AS y", "string(id % 3) AS kind", "id % 2 AS bad")
+    SparseLogistic().fit(Examples(rows, "id", ["x", "y", "kind"], "bad"))
+    assert blocks == [3]
