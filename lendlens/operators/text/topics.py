@@ -21,6 +21,8 @@ SETTLED_SHARE = 0.002
 NUDGE = 1e-6
 SPARE_DIMENSIONS = 30
 RESIDUAL_TOLERANCE = 3e-7
+# Single precision serves the shuffles as long as the residuals are above this and falling.
+COARSE_RESIDUAL = 1e-5
 # Squared singular values below this share of the largest are rounding error.
 RANK_TOLERANCE = 1e-12
 
@@ -149,6 +151,7 @@ def latent_dimensions(corpus: Corpus, count: int, seed: int = SEED) -> tuple[lis
     mix = np.eye(width)
     with document_matrix(corpus, width) as matrix:
         _learn_idf(matrix)
+        worst = np.inf
         for step in range(MAX_STEPS):
             drawn, n = {"mix": mix, "seed": seed}, len(mix)
             _, products = matrix.step(partial(_send_directions, **drawn), _images, partial(_keep_basis, **drawn))
@@ -164,6 +167,9 @@ def latent_dimensions(corpus: Corpus, count: int, seed: int = SEED) -> tuple[lis
                     "idf double, loadings array<double>",
                 )
                 return np.sqrt(squares[:count]).tolist(), vocabulary
+            before, worst = worst, residuals[:count].max()
+            stays_coarse = len(squares) == width and (not step or matrix.precision is np.float32)
+            matrix.precision = np.float32 if stays_coarse and COARSE_RESIDUAL**2 < worst < before else np.float64
             # Shifting the unwanted part of the spectrum to both sides of zero halves the steps.
             shift = squares[-1] / 2 if step and len(squares) == width else 0.0
             mix = np.hstack([-shift * axes, axes])
