@@ -122,6 +122,15 @@ def _signatures(vectors: DataFrame, bands: int, hashes_per_band: int, seed: int)
     return banded.withColumn("signature", signature).drop("all", "terms", "weights", "length", "shape")
 
 
+def _shared_bands(vectors: DataFrame, bands: int, hashes_per_band: int, seed: int) -> DataFrame:
+    """Per document, as ``bands``, the hashes of those on which it agrees with any document of the other side."""
+    signed = _signatures(vectors, bands, hashes_per_band, seed)
+    hashed = materialize(signed.select("id", "is_query", F.xxhash64("band", "signature").alias("band")))
+    sides = hashed.groupBy("band").agg((F.max("is_query") & ~F.min("is_query")).alias("on_both"))
+    shared = lookup(hashed, materialize(sides.where("on_both").select("band")), ["band"], "inner")
+    return shared.groupBy("id", "is_query").agg(F.collect_list("band").alias("bands"))
+
+
 def _pair_cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The cosine of the two vectors in each row."""
     for batch in batches:
@@ -187,9 +196,12 @@ def near_duplicates(
     vectors = _vectors(corpus, is_query)
     searched = vectors.where("is_query").unionByName(_best_of_each_shape(vectors, 1))
     hopeful = materialize(searched.withColumn("telling", _telling_terms(min_cosine))).where(F.size("telling") > 0)
-    keys = _signatures(_with_parts(hopeful, min_cosine), bands, hashes_per_band, seed).select("*", F.inline("telling"))
+    # Most bands meet nothing, so they are dropped before the telling terms multiply them.
+    shared = _shared_bands(hopeful, bands, hashes_per_band, seed)
+    banded = _with_parts(hopeful, min_cosine).join(shared, ["id", "is_query"])
+    keys = banded.withColumn("band", F.explode("bands")).select("*", F.inline("telling"))
     keys = keys.withColumn("part", F.explode(F.coalesce(F.col("parts")[F.col("term")], F.lit([BODY]))))
-    entries = keys.select("id", "is_query", "rest", F.xxhash64("term", "part", "band", "signature").alias("bucket"))
+    entries = keys.select("id", "is_query", "rest", F.xxhash64("term", "part", "band").alias("bucket"))
     waiting, candidates = _tiles(materialize(entries), min_cosine, seed)
 
     crowding = waiting.agg(F.avg("offered")).first()[0] or 0.0
