@@ -17,40 +17,60 @@ from lendlens.operators.models.trees import leaves
 from lendlens.runtime import widened
 
 BACKGROUND_POOL = 10_000
+ROWS_PER_CHUNK = 5_000
 
 # The leaves as boxes ``lower < x <= upper``, with what each adds to the log-odds.
 Boxes = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def _misses(rows: np.ndarray, lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
-    """For every row and leaf, a bit per feature on which the row lies outside the leaf's box."""
-    bits = np.min_scalar_type(2 ** rows.shape[1] - 1).type
-    masks = np.zeros((len(rows), len(lower)), bits)
-    for feature, values in enumerate(rows.T[:, :, None]):
-        masks |= ((values <= lower[:, feature]) | (values > upper[:, feature])) * bits(1 << feature)
-    return masks
+def _inside(values: np.ndarray, lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
+    """For every value of one feature and every leaf, whether the leaf's box admits the value."""
+    return (values[:, None] > lower) & (values[:, None] <= upper)
+
+
+def _refined(cells: np.ndarray, bins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Split the rows' ``cells`` by their ``bins``: each row's new cell, and each new cell's old cell and bin."""
+    width = bins.max() + 1
+    codes = cells * width + bins
+    taken = np.bincount(codes) > 0
+    return (taken.cumsum() - 1)[codes], *np.divmod(np.flatnonzero(taken), width)
 
 
 def _attribute(rows: np.ndarray, boxes: Boxes, background: np.ndarray, orders: np.ndarray) -> np.ndarray:
     """Reveal the features in each order against its share of the background, and average the gains.
 
-    A row that takes some features from the explained row and the rest from a background row lies in a leaf
-    if neither misses the leaf on the features it supplies. That scores all such rows in one matrix product.
+    A row that takes some features from the explained row and the rest from a background row lies in a leaf if the
+    leaf admits what each supplies. Revealing a feature only moves rows in and out of the leaves that cut on it, and
+    rows that no cut on the revealed features tells apart form a cell, which is scored once.
     """
     lower, upper, log_odds = boxes
-    own, theirs = _misses(rows, lower, upper), _misses(background, lower, upper)
-    gains = np.zeros(rows.shape)
+    admits, bins = [], []
+    for values, low, high in zip(rows.T, lower.T, upper.T):
+        tops = np.unique(np.append([low, high], np.inf))
+        admits.append(np.ascontiguousarray(_inside(tops, low, high).T))
+        bins.append(tops.searchsorted(values))
+    theirs = np.array([*map(_inside, background.T, lower.T, upper.T)])
+    cut_on, gains = (np.isfinite(lower) | np.isfinite(upper)).T, np.zeros(rows.shape[::-1])
     for index, order in enumerate(orders):
-        hidden, revealed = theirs[index :: len(orders)], own.dtype.type(0)
-        previous = expit((hidden == 0) @ log_odds).sum()
+        hidden, cells, revealed = theirs[:, index :: len(orders)].copy(), np.zeros(len(rows), np.intp), {}
+        margins = (hidden.all(axis=0) @ log_odds)[:, None]
+        previous = expit(margins).sum(axis=0)
         for feature in order:
-            revealed |= own.dtype.type(1 << int(feature))
-            reachable = (hidden & ~revealed) == 0
-            live = reachable.any(axis=0)
-            current = expit(((own[:, live] & revealed) == 0) @ (reachable[:, live] * log_odds[live]).T).sum(axis=1)
-            gains[:, feature] += current - previous
+            before, hidden[feature] = hidden.all(axis=0), True
+            moved = np.flatnonzero(cut_on[feature] & (after := hidden.all(axis=0)).any(axis=0))
+            cells, parents, own_bins = _refined(cells, bins[feature])
+            revealed = {other: own[parents] for other, own in revealed.items()}
+            held = np.ones((len(moved), len(parents)), bool)
+            for other, own in revealed.items():
+                shared = np.flatnonzero(cut_on[other, moved])
+                held[shared] &= admits[other][moved[shared]].take(own, axis=1)
+            staying = held & admits[feature][moved].take(own_bins, axis=1)
+            margins = margins.take(parents, axis=1) + (after * log_odds)[:, moved] @ staying
+            margins -= (before * log_odds)[:, moved] @ held
+            revealed[feature], current = own_bins, expit(margins).sum(axis=0)
+            gains[feature] += (current - previous[parents])[cells]
             previous = current
-    return gains / len(background)
+    return gains.T / len(background)
 
 
 @dataclass(frozen=True)
@@ -98,7 +118,7 @@ class ShapleyExplainer:
         orders, background = np.vstack([drawn, drawn[:, ::-1]]), self.background
 
         def attribute(rows: np.ndarray) -> np.ndarray:
-            chunks = np.array_split(rows, max(1, len(rows) // 256))
+            chunks = np.array_split(rows, max(1, len(rows) // ROWS_PER_CHUNK))
             return np.vstack([_attribute(chunk, boxes, background, orders) for chunk in chunks])
 
         features = list(self.model.features)
