@@ -7,8 +7,9 @@ import pytest
 from numpy.testing import assert_allclose
 from pyspark.ml.classification import GBTClassifier
 
+from lendlens.operators.evaluate import explanations
 from lendlens.operators.models import boosting
-from lendlens.operators.models.base import Examples, MllibModel, score_all
+from lendlens.operators.models.base import Examples, MllibModel, PreparedModel, SideBySide, score_all
 from lendlens.operators.models.trees import BoostedTrees, impurity_importances, leaves
 from lendlens.runtime import local_table
 from tests.support import frame
@@ -49,3 +50,13 @@ def test_a_small_table_takes_fewer_jobs_than_trees(spark, examples):
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("boosting")) < 20
+
+
+def test_shuffles_are_scored_from_one_reading_of_each_row(monkeypatch, examples):
+    model, groups = BOOSTER.fit(examples), {"smooth": ["smooth"], "pair": ["flag", "stepped"], "same": ["same"]}
+    expected = explanations.permutation_importance(examples, PreparedModel(SideBySide([]), model), 2, groups).collect()
+    score, sizes = boosting.BoostedModel.score, []
+    monkeypatch.setattr(boosting.BoostedModel, "score", lambda *own: sizes.append(own[1].count()) or score(*own))
+    found = explanations.permutation_importance(examples, model, 2, groups).collect()
+    assert_allclose(*([row[1:] for row in sorted(rows)] for rows in (found, expected)), rtol=0, atol=1e-14)
+    assert sizes == [1_500]
