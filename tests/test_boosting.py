@@ -60,3 +60,12 @@ def test_shuffles_are_scored_from_one_reading_of_each_row(monkeypatch, examples)
     found = explanations.permutation_importance(examples, model, 2, groups).collect()
     assert_allclose(*([row[1:] for row in sorted(rows)] for rows in (found, expected)), rtol=0, atol=1e-14)
     assert sizes == [1_500]
+
+
+def test_a_grid_is_scored_from_one_reading_of_each_row(monkeypatch, examples):
+    model, grid = BOOSTER.fit(examples), [-2, -0.5, 0, 0.3, 1, 2]
+    twice = replace(examples, rows=examples.rows.union(examples.rows.where("id < 50")))
+    expected = explanations.score_falls(twice, PreparedModel(SideBySide([]), model), "smooth", grid).collect()
+    monkeypatch.setattr(boosting.BoostedModel, "score", None)
+    assert sorted(explanations.score_falls(twice, model, "smooth", grid).collect()) == sorted(expected)
+    assert any(row.n_falls for row in expected)
