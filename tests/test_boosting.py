@@ -12,6 +12,7 @@ from lendlens.operators.models import boosting
 from lendlens.operators.models.base import Examples, MllibModel, PreparedModel, SideBySide, score_all
 from lendlens.operators.models.trees import BoostedTrees, impurity_importances, leaves
 from lendlens.runtime import local_table
+from tests.stages import stage_widths
 from tests.support import frame
 
 BOOSTER = BoostedTrees(rate=0.3, trees=5, min_leaf=25)
@@ -69,3 +70,17 @@ def test_a_grid_is_scored_from_one_reading_of_each_row(monkeypatch, examples):
     monkeypatch.setattr(boosting.BoostedModel, "score", None)
     assert sorted(explanations.score_falls(twice, model, "smooth", grid).collect()) == sorted(expected)
     assert any(row.n_falls for row in expected)
+
+
+def test_tasks_are_sized_by_their_bins_and_summed_in_one_stage(spark, monkeypatch, examples):
+    stump = replace(BOOSTER, trees=2, max_depth=1)
+    expected, total, stages = leaves(stump.fit(examples)), boosting.Blocks.total, []
+
+    def watched(self, *arguments):
+        stages.append(stage_widths(spark, lambda: stages.append(total(self, *arguments))))
+        return stages.pop(-2)
+
+    monkeypatch.setattr(boosting, "BINS_PER_TASK", 500)
+    monkeypatch.setattr(boosting.Blocks, "total", watched)
+    assert leaves(stump.fit(examples)) == expected
+    assert stages[-1] == [12]
