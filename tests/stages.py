@@ -15,3 +15,17 @@ def stage_widths(spark, action) -> list[int]:
     tracker = context.statusTracker()
     stages = sorted(stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
     return [info.numTasks for info in map(tracker.getStageInfo, stages) if info and info.numCompletedTasks]
+
+
+def shuffled_rows(spark, action) -> int:
+    """The number of rows that the stages of ``action`` write to shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setJobGroup(group, "Counted rows")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
