@@ -13,7 +13,7 @@ from lendlens.operators.models.trees import BoostedTrees
 from lendlens.operators.models.validation import out_of_fold_scores
 from lendlens.plans.cards.features import KEY, folded_examples
 from lendlens.plans.policy import FOLDS, TARGET, TEST_SHARE
-from lendlens.runtime import in_parallel, materialize, together
+from lendlens.runtime import cached, in_parallel, materialize, together
 from lendlens.sources.store import Store
 
 
@@ -27,18 +27,21 @@ def calibrated_default_model(spark: SparkSession, data_dir: str, out: str | None
     store, examples = Store(spark, out), folded_examples(spark, data_dir, TEST_SHARE).arranged()
     is_test = F.col("fold") == TEST_FOLD
     train = examples.where(~is_test)
-    in_parallel(lambda fold: train.where(F.col("fold") == fold).class_sizes(), FOLDS)
-    out_of_fold, boosted, network = together(
-        lambda: out_of_fold_scores(train, {"boosted": BoostedTrees()}, "fold", FOLDS),
-        lambda: BoostedTrees().fit(train),
-        lambda: Network().fit(train),
-    )
-    model = CalibratedModel(boosted, monotone_curve(out_of_fold, "pd", TARGET))
-    store.save_model("model", model)
+    # Seven fits each read the accounts several times, and mostly a few of their columns.
+    with cached(examples.rows):
+        in_parallel(lambda fold: train.where(F.col("fold") == fold).class_sizes(), FOLDS)
+        out_of_fold, boosted, network = together(
+            lambda: out_of_fold_scores(train, {"boosted": BoostedTrees()}, "fold", FOLDS),
+            lambda: BoostedTrees().fit(train),
+            lambda: Network().fit(train),
+        )
+        model = CalibratedModel(boosted, monotone_curve(out_of_fold, "pd", TARGET))
+        store.save_model("model", model)
 
-    raw = out_of_fold.select(KEY, "pd").union(boosted.score(examples.rows.where(is_test)).select(KEY, "pd"))
-    calibrated = model.calibrate(raw.withColumnRenamed("pd", "pd_boosted"), "pd_boosted", "pd_calibrated")
-    scored = materialize(network.score(examples.rows, "pd_network").join(calibrated, KEY))
+        raw = out_of_fold.select(KEY, "pd").union(boosted.score(examples.rows.where(is_test)).select(KEY, "pd"))
+        calibrated = model.calibrate(raw.withColumnRenamed("pd", "pd_boosted"), "pd_boosted", "pd_calibrated")
+        by_network = network.score(examples.rows, "pd_network").select(KEY, "fold", TARGET, "pd_network")
+        scored = materialize(by_network.join(calibrated, KEY))
     test = melt(scored.where(is_test), ["pd_boosted", "pd_calibrated", "pd_network"], [TARGET], "model", "pd")
     store.write_all(
         test_reliability=reliability(test, "pd", TARGET, ["model"]), test_auc=auc_by(test, "pd", TARGET, ["model"])

@@ -7,10 +7,13 @@ import pytest
 from numpy.testing import assert_allclose
 from pyspark.ml.classification import GBTClassifier
 
+from lendlens.errors import NotEnoughData
 from lendlens.operators.evaluate import explanations
 from lendlens.operators.models import boosting
 from lendlens.operators.models.base import Examples, MllibModel, PreparedModel, SideBySide, score_all
+from lendlens.operators.models.network import Network
 from lendlens.operators.models.trees import BoostedTrees, impurity_importances, leaves
+from lendlens.plans.cards.pricing import calibrated_default_model
 from lendlens.runtime import local_table
 from tests.stages import stage_widths
 from tests.support import frame
@@ -84,3 +87,31 @@ def test_tasks_are_sized_by_their_bins_and_summed_in_one_stage(spark, monkeypatc
     monkeypatch.setattr(boosting.Blocks, "total", watched)
     assert leaves(stump.fit(examples)) == expected
     assert stages[-1] == [12]
+
+
+def test_only_the_first_root_counts_its_rows(monkeypatch, examples):
+    stump = replace(BOOSTER, trees=3, max_depth=1)
+    expected, total, counted = leaves(stump.fit(examples)), boosting.Blocks.total, []
+
+    def watched(*arguments):
+        histogram = total(*arguments)
+        counted.append(histogram[0, 0].sum())
+        return histogram
+
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 800)
+    monkeypatch.setattr(boosting.Blocks, "total", watched)
+    assert leaves(stump.fit(examples)) == expected
+    assert counted == [1_500, 0, 0]
+
+
+def test_the_fits_of_a_calibration_share_one_cache_of_the_accounts(spark, monkeypatch, data_dir):
+    plans = []
+
+    def refuse(_, examples):
+        plans.append(examples.rows._jdf.queryExecution().optimizedPlan().toString())
+        raise NotEnoughData("Only the plan is wanted.")
+
+    for learner in (BoostedTrees, Network):
+        monkeypatch.setattr(learner, "fit", refuse)
+    calibrated_default_model(spark, data_dir)
+    assert ["InMemoryRelation" in plan for plan in plans] == [True] * 7
